@@ -19,6 +19,9 @@ WHISKER_REACH = 1.5
 DENSITY_POINTS = 200
 # This many bandwidths from its centre a normal density is 1e-37 of its peak, too little to change a sum.
 _KERNEL_REACH = 13
+# The sample deviation around a known mean; the second sum corrects for the rounding of that mean.
+_DEVIATION = """sqrt(try_divide(
+    greatest(sum(n * pow(value - mean, 2)) - pow(sum(n * (value - mean)), 2) / sum(n), 0), sum(n) - 1))"""
 
 
 def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +63,7 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     summary = _beside_quartiles(
         counts,
         keys,
-        "sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1)) AS std",
+        f"{_DEVIATION} AS std",
         "min(value) AS min_value",
         "max(value) AS max_value",
     )
@@ -165,7 +168,7 @@ def _bandwidths(counts: DataFrame, series: Sequence[str]) -> DataFrame:
         counts.join(broadcast_if_small(means), list(series))
         .groupBy(*series)
         .agg(
-            F.expr("sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1)) * pow(sum(n), -0.2D) AS bandwidth"),
+            F.expr(f"{_DEVIATION} * pow(sum(n), -0.2D) AS bandwidth"),
             F.expr("min(value) < max(value) AS varies"),
         )
         .where("varies AND bandwidth > 0")

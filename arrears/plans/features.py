@@ -2,16 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.jobs import exploration
+from arrears.jobs import datasets, exploration
 from arrears.operators import components, information, selection
 from arrears.operators.neighbor_information import neighbor_relevance
-from arrears.operators.rows import name_features
+from arrears.operators.rows import long_values, name_features
 from arrears.schema import FEATURES
-from arrears.sources.splits import train_rows
+from arrears.sources.splits import SPLIT_KEYS, feature_columns, train_rows
 from arrears.sources.tables import read_table, small_table
 from arrears.sources.workspace import new_folder
 
 
+def build_pca_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored principal components that explain 80% of training variance, one row per account and component."""
+    stored = datasets.build_pca_dataset(read_table(spark, data_dir, "feature_splits"), new_folder(spark, "pca"))
+    values = long_values(stored, feature_columns(stored), SPLIT_KEYS)
+    return values.selectExpr("id", "feature_no + 1 AS component", "split_name", "label", "value AS component_value")
+
+
+def build_mrmr_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 stored features chosen by mRMR, one row per account and feature."""
+    stored = datasets.build_mrmr_dataset(read_table(spark, data_dir, "feature_splits"), new_folder(spark, "mrmr"))
+    chosen = feature_columns(stored)
+    values = name_features(long_values(stored, chosen, SPLIT_KEYS), chosen)
+    return values.selectExpr("id", "feature", "split_name", "label", "value AS feature_value")
+
+
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scree table of the train rows."""
     return components.fit_components(_train(spark, data_dir), FEATURES).variance_table(spark)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arrears.jobs import datasets, exports
 from arrears.operators import cleaning, encoding, rows, sampling, scaling
 from arrears.schema import BILLS, FEATURES, STATUSES
-from arrears.sources.splits import SPLIT_KEYS, feature_columns, train_rows
+from arrears.sources.splits import SPLIT_KEYS, train_rows
 from arrears.sources.tables import read_table
 from arrears.sources.workspace import new_folder
 
@@ -65,21 +65,6 @@ def build_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.build_training_split(read_table(spark, data_dir, "card_accounts"), new_folder(spark, "split"))
 
 
-def build_pca_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored principal components that explain 80% of training variance, one row per account and component."""
-    stored = datasets.build_pca_dataset(read_table(spark, data_dir, "feature_splits"), new_folder(spark, "pca"))
-    values = rows.long_values(stored, feature_columns(stored), SPLIT_KEYS)
-    return values.selectExpr("id", "feature_no + 1 AS component", "split_name", "label", "value AS component_value")
-
-
-def build_mrmr_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 stored features chosen by mRMR, one row per account and feature."""
-    stored = datasets.build_mrmr_dataset(read_table(spark, data_dir, "feature_splits"), new_folder(spark, "mrmr"))
-    chosen = feature_columns(stored)
-    values = rows.name_features(rows.long_values(stored, chosen, SPLIT_KEYS), chosen)
-    return values.selectExpr("id", "feature", "split_name", "label", "value AS feature_value")
-
-
 def build_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the three training sets that one restartable run builds from the raw sheet."""
     return datasets.build_all_datasets(read_table(spark, data_dir, "card_accounts"), new_folder(spark, "datasets"))
