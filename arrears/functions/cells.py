@@ -16,21 +16,23 @@ def is_integer(text: str) -> str:
 def decimal(text: str) -> str:
     """The decimal number in a cell, or null. One too large for a double comes out infinite.
 
-    A plain cast would also accept '1d', '0x1p3', 'NaN' and 'inf'.
+    A plain cast would also accept '1d', '0x1p3', 'NaN' and 'inf'. Most cells are integers in their usual
+    spelling, and recognizing those by a cast there and back takes a third of the time of the pattern.
     """
-    return f"IF({text} RLIKE r'{_DECIMAL}', double({text}), NULL)"
+    likely = f"IF({text} >= '-' AND {text} < ':' AND NOT contains({text}, '.'), {text}, NULL)"
+    return f"""CASE WHEN string(try_cast({likely} AS BIGINT)) = {text} THEN double(bigint({text}))
+                    WHEN {text} RLIKE r'{_DECIMAL}' THEN double({text}) END"""
 
 
 def flag_or_decimal(text: str) -> str:
     """1 or 0 for true or false in any case, otherwise the cell's decimal number."""
-    word = f"lower(trim({text}))"
-    return f"coalesce({decimal(text)}, CASE {word} WHEN 'false' THEN 0D WHEN 'true' THEN 1D END)"
+    flag = f"CASE lower(trim({text})) WHEN 'false' THEN 0D WHEN 'true' THEN 1D END"
+    return f"IF({text} >= 'A', {flag}, coalesce({decimal(text)}, {flag}))"
 
 
 def whole(number: str) -> str:
     """The number as an int, or null unless it is whole and fits into 32 bits."""
-    fits = f"{number} >= -2147483648 AND {number} <= 2147483647"
-    return f"IF({number} = rint({number}) AND {fits}, int({number}), NULL)"
+    return f"IF(try_cast({number} AS INT) = {number}, try_cast({number} AS INT), NULL)"
 
 
 def binary_label(number: str) -> str:

@@ -37,6 +37,11 @@ def vector(columns: Iterable[str]) -> str:
     return f"CAST({array(f'double({quoted(name)})' for name in columns)} AS ARRAY<DOUBLE>)"
 
 
+def elements(values: str, names: Iterable[str]) -> list[str]:
+    """The entries of an array as output columns with the given names."""
+    return [f"get({values}, {no}) AS {quoted(name)}" for no, name in enumerate(names)]
+
+
 def all_filled(columns: Iterable[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
 

@@ -11,14 +11,14 @@ from arrears.models.scorer import PROJECTION_TABLE
 from arrears.operators.cleaning import clean, normalize_columns
 from arrears.operators.components import fit_components
 from arrears.operators.distributions import count_values, describe
-from arrears.operators.encoding import encode
+from arrears.operators.encoding import encode, restore_types
 from arrears.operators.neighbors import APPROXIMATE, EXACT
 from arrears.operators.oversampling import synthetic_rows, with_synthetic
 from arrears.operators.rows import long_values, name_features
 from arrears.operators.sampling import SPLIT_SEED, TEST_SHARE, class_balance, stratified_split
 from arrears.operators.scaling import numeric_features, standardize
 from arrears.operators.selection import SELECTED_FEATURES, binned_information, select_features
-from arrears.schema import CLEAN_COLUMNS, FEATURES
+from arrears.schema import CLEAN_COLUMNS
 from arrears.session import concurrently
 from arrears.sources.files import write_json
 from arrears.sources.splits import SPLIT_KEYS, WRITERS, feature_columns, read_splits, train_rows, write_splits
@@ -44,14 +44,25 @@ def build_training_split(
     raw: DataFrame, output: str, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED, file_format: str = "parquet"
 ) -> DataFrame:
     """Clean, encode and split the sheet into ``cleaned``, ``train`` and ``test``, with a ``class_balance`` report."""
-    return _split_cleaned(clean_accounts(raw, output, file_format), output, test_share, seed, file_format)
+    return split_cleaned(clean_accounts(raw, output, file_format), output, test_share, seed, file_format)
+
+
+def split_cleaned(
+    cleaned: DataFrame, output: str, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED, file_format: str = "parquet"
+) -> DataFrame:
+    """Encode and split accounts that are already cleaned, such as merged exports. Ids must be unique."""
+    encoded = encode(restore_types(cleaned))
+    stored = write_splits(stratified_split(encoded, test_share, seed), output, file_format)
+    for row in write_table(class_balance(stored), f"{output}/class_balance").collect():
+        log.info("%s has %d rows, %.1f%% with label %d", row.split_name, row.split_rows, 100 * row.share, row.label)
+    return stored
 
 
 def build_pca_dataset(
     splits: DataFrame, output: str, components: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Write both sets as principal components of the train rows, and save the projection for scoring."""
-    projection = fit_components(train_rows(splits), FEATURES).projection(components)
+    projection = fit_components(train_rows(splits), feature_columns(splits)).projection(components)
     write_table(projection.to_table(splits.sparkSession), table_path(output, PROJECTION_TABLE))
     log.info("Kept %d principal components", len(projection.components))
     return write_splits(projection.transform(splits, keep=SPLIT_KEYS), output, file_format)
@@ -61,9 +72,9 @@ def build_mrmr_dataset(
     splits: DataFrame, output: str, features: int = SELECTED_FEATURES, file_format: str = "parquet"
 ) -> DataFrame:
     """Write both sets with the features chosen on the train rows, which ``selection.json`` lists."""
-    information = binned_information(train_rows(splits), FEATURES)
+    information = binned_information(train_rows(splits), feature_columns(splits))
     chosen = select_features(information, features)
-    constant = [name for name in FEATURES if name not in information.relevance]
+    constant = [name for name in feature_columns(splits) if name not in information.relevance]
     write_json(splits.sparkSession, f"{output}/selection.json", {"chosen": chosen, "constant": constant})
     log.info("Chose %s; dropped the constant features %s", chosen, constant)
     return write_splits(splits.select("id", *chosen, "label", "split_name"), output, file_format)
@@ -86,7 +97,7 @@ def build_all_datasets(raw: DataFrame, output: str, test_share: float = TEST_SHA
     spark, stages, settings = raw.sparkSession, Stages(raw, output), {"test_share": test_share, "seed": seed}
 
     def split() -> None:
-        _split_cleaned(spark.read.parquet(f"{output}/cleaned"), f"{output}/original", test_share, seed, "parquet")
+        split_cleaned(spark.read.parquet(f"{output}/cleaned"), f"{output}/original", test_share, seed)
 
     def reduce_features(name: str) -> None:
         build = {"pca": build_pca_dataset, "mrmr": build_mrmr_dataset}[name]
@@ -106,15 +117,8 @@ def build_all_datasets(raw: DataFrame, output: str, test_share: float = TEST_SHA
 def reload_split_summary(splits: DataFrame, output: str) -> DataFrame:
     """Store both sets as CSV, load them under their declared types, standardize them and describe the result."""
     reloaded = write_splits(splits, output, "csv")
-    numeric = numeric_features(reloaded, FEATURES)
+    numeric = numeric_features(reloaded, feature_columns(reloaded))
     keys = ["split_name", "feature_no"]
     summary = describe(count_values(long_values(standardize(reloaded, numeric), numeric, ["split_name"]), keys), keys)
     figures = (f"{zero_below(name, 1e-9)} AS {name}" for name, kind in summary.dtypes if kind == "double")
     return name_features(summary.selectExpr(*keys, "n", *figures), numeric)
-
-
-def _split_cleaned(cleaned: DataFrame, prefix: str, test_share: float, seed: int, file_format: str) -> DataFrame:
-    stored = write_splits(stratified_split(encode(cleaned), test_share, seed), prefix, file_format)
-    for row in write_table(class_balance(stored), f"{prefix}/class_balance").collect():
-        log.info("%s has %d rows, %.1f%% with label %d", row.split_name, row.split_rows, 100 * row.share, row.label)
-    return stored

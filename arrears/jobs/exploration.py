@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.sql import literal_array
-from arrears.operators import distributions, profiling
+from arrears.functions.sql import feature_group, literal_array
+from arrears.operators import components, distributions, profiling, selection
 from arrears.operators.cleaning import clean, decode, drop_incomplete
-from arrears.operators.components import fit_components, loadings_by_component
 from arrears.operators.encoding import encode
 from arrears.operators.moments import correlation_matrix
 from arrears.operators.rows import long_values, name_features
-from arrears.operators.selection import RANKED_FEATURES, binned_information, mrmr_steps, selection_summary
 from arrears.schema import BILLS, CATEGORICALS, FEATURES, NUMERICS, PAYMENTS
 from arrears.session import concurrently
 from arrears.sources.csv_files import write_csv
-from arrears.sources.tables import write_table
+from arrears.sources.tables import write_table, write_tables
 from arrears.sources.workspace import materialize
 
 # The number of bins in each numeric column's chart. Larger payments would hide the rest and are left out.
@@ -54,7 +52,7 @@ def descriptions(cleaned: DataFrame) -> DataFrame:
 
 
 def exploration_report(raw: DataFrame, output: str) -> DataFrame:
-    """Write all eleven profile tables and return one summary line per feature. The sheet is parsed once."""
+    """Write all eleven profile tables and a ``summary`` line per feature, which is returned. The sheet is parsed once."""
     spark = raw.sparkSession
     decoded = materialize(decode(raw))
     cleaned = drop_incomplete(decoded)
@@ -74,26 +72,57 @@ def exploration_report(raw: DataFrame, output: str) -> DataFrame:
         "chi_square_tests": lambda: profiling.chi_square_tests(input_levels),
     }
     stored = concurrently(spark, lambda name: write_table(reports[name](), f"{output}/{name}"), reports)
-    return _summary(dict(zip(reports, stored)))
+    return write_table(_summary(dict(zip(reports, stored))), f"{output}/summary")
 
 
 def account_loadings(raw: DataFrame) -> DataFrame:
     """How each feature loads on the first five principal components of all complete accounts."""
-    return fit_components(encode(clean(raw)), FEATURES).loadings(raw.sparkSession)
+    return components.fit_components(encode(clean(raw)), FEATURES).loadings(raw.sparkSession)
 
 
 def loadings_report(raw: DataFrame, output: str) -> DataFrame:
     """Write ``account_loadings`` to ``loadings`` as CSV with a column per component, and return them."""
     loadings = account_loadings(raw)
-    write_csv(loadings_by_component(loadings), f"{output}/loadings")
+    write_csv(components.loadings_by_component(loadings), f"{output}/loadings")
     return loadings.drop("feature_no")
 
 
-def selection_report(raw: DataFrame, features: int = RANKED_FEATURES) -> DataFrame:
+def selection_report(raw: DataFrame, features: int = selection.RANKED_FEATURES) -> DataFrame:
     """The features that mRMR chooses on all complete accounts, with their family, type and relevance."""
-    information = binned_information(materialize(encode(clean(raw), keep=["label"])), FEATURES)
-    chosen = [step.feature for step in mrmr_steps(information, features)]
-    return selection_summary(raw.sparkSession, information.relevance, chosen)
+    return _selection(materialize(encode(clean(raw), keep=["label"])), features)
+
+
+def feature_report(raw: DataFrame, output: str) -> DataFrame:
+    """Write every table on components and selection; return per feature its weight in both. The sheet is parsed once.
+
+    ``loading_weight`` sums the magnitudes of a feature's first five loadings. ``selection_rank`` and
+    ``mutual_info`` are null for a feature that mRMR doesn't choose.
+    """
+    spark, encoded = raw.sparkSession, materialize(encode(clean(raw), keep=["label"]))
+    fitted, chosen = components.fit_components(encoded, FEATURES), _selection(encoded, selection.RANKED_FEATURES)
+    loadings = fitted.loadings(spark)
+    tables = {
+        "pca_variance": fitted.variance_table(spark),
+        "pca_loadings": components.loadings_by_component(loadings),
+        "pca_top_loadings": components.top_loadings(loadings),
+        "pca_signed_contributors": components.signed_contributors(loadings),
+        "pca_feature_ranking": components.feature_ranking(loadings, len(FEATURES)),
+        "pca_group_stats": components.group_stats(loadings),
+        "selection_report": chosen,
+        "selection_group_counts": selection.group_counts(chosen, len(FEATURES)),
+    }
+    stored = write_tables(tables, output)
+    weights = stored["pca_feature_ranking"].selectExpr(
+        "feature", f"{feature_group('feature')} AS feature_group", "importance AS loading_weight"
+    )
+    ranks = stored["selection_report"].selectExpr("feature", "rank_no AS selection_rank", "mutual_info")
+    return weights.join(ranks, "feature", "left")
+
+
+def _selection(encoded: DataFrame, features: int) -> DataFrame:
+    information = selection.binned_information(encoded, FEATURES)
+    chosen = [step.feature for step in selection.mrmr_steps(information, features)]
+    return selection.selection_summary(encoded.sparkSession, information.relevance, chosen)
 
 
 def _chart(counts: DataFrame) -> tuple[DataFrame, DataFrame]:

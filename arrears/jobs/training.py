@@ -1,6 +1,6 @@
 """Training one classifier: prepare features, tune, refit, save, and evaluate on the test set."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,25 +15,26 @@ from arrears.models.scorer import Classifier, Preparation, Scorer
 from arrears.models.tuning import Folds, Grid, Search, balanced, candidates_of, make_folds
 from arrears.operators.components import fit_components
 from arrears.operators.selection import binned_information, select_features
-from arrears.schema import FEATURES
 from arrears.session import concurrently
-from arrears.sources.splits import holdout_rows, train_rows
+from arrears.sources.splits import feature_columns, holdout_rows, train_rows
 from arrears.sources.tables import write_table, write_tables
 
+# How each dataset is fitted to the train rows and their feature columns.
+PREPARATIONS: dict[str, Callable[[DataFrame, list[str]], Preparation]] = {
+    "original": lambda train, features: Preparation(tuple(features)),
+    "pca": lambda train, features: Preparation.projecting(fit_components(train, features).projection()),
+    "mrmr": lambda train, features: Preparation(tuple(select_features(binned_information(train, features)))),
+}
 
-def fit_preparation(train: DataFrame, dataset: str) -> Preparation:
-    """The 'original' features, their principal components ('pca') or the selected ones ('mrmr')."""
-    if dataset == "original":
-        return Preparation(FEATURES)
-    if dataset == "pca":
-        return Preparation.projecting(fit_components(train, FEATURES).projection())
-    if dataset == "mrmr":
-        return Preparation(tuple(select_features(binned_information(train, FEATURES))))
-    raise ValueError(f"Unknown dataset {dataset!r}")
 
+def fit_preparation(train: DataFrame, dataset: str = "original") -> Preparation:
+    """The 'original' features, their principal components ('pca') or a selection ('mrmr')."""
+    return PREPARATIONS[dataset](train, feature_columns(train))
 
-def fit_untuned(train: DataFrame, kind: str, preparation: Preparation = Preparation(), smote: bool = False) -> Scorer:
-    """Fit a classifier with its default settings."""
+
+def fit_untuned(train: DataFrame, kind: str, preparation: Preparation | None = None, smote: bool = False) -> Scorer:
+    """Fit a classifier with its default settings, by default to all feature columns as they are."""
+    preparation = preparation or fit_preparation(train)
     rows = preparation.vectors(train)
     if smote:
         rows = balanced(rows, preparation.feature_types(train))
@@ -46,7 +47,8 @@ def fit_untuned(train: DataFrame, kind: str, preparation: Preparation = Preparat
     return Scorer(fit_forest(rows, preparation.features, kind), preparation)
 
 
-def prepare_folds(train: DataFrame, count: int, preparation: Preparation = Preparation(), smote: bool = False) -> Folds:
+def prepare_folds(train: DataFrame, count: int, preparation: Preparation, smote: bool = False) -> Folds:
+    """The train rows as prepared vectors in ``count`` folds."""
     return make_folds(preparation.vectors(train), preparation.feature_types(train), count, smote)
 
 
@@ -63,19 +65,21 @@ def tune(kind: str, datasets: Sequence[Folds], grid: Grid | None = None) -> list
 def search_tables(spark: SparkSession, kind: str, search: Search) -> dict[str, DataFrame]:
     """The tables that document a search, by name."""
     candidates = search.candidate_table(spark)
+    charted = RECIPES[kind].curve if RECIPES[kind].curve in search.best else next(iter(search.best))
     return {
         "candidates": candidates,
         "winner": candidates.where("is_best").drop("is_best"),
         "fold_scores": search.fold_table(spark),
-        "validation_curve": search.validation_curve(spark, RECIPES[kind].curve),
+        "validation_curve": search.validation_curve(spark, charted),
     }
 
 
 def grid_search(splits: DataFrame, output: str, kind: str, grid: Grid | None = None) -> DataFrame:
     """Tune on the original features, write the search tables, save the refitted ``model``, return the candidates."""
-    spark = splits.sparkSession
-    [(classifier, search)] = tune(kind, [prepare_folds(train_rows(splits), RECIPES[kind].folds)], grid)
-    Scorer(classifier).save(spark, f"{output}/model")
+    spark, train = splits.sparkSession, train_rows(splits)
+    preparation = fit_preparation(train)
+    [(classifier, search)] = tune(kind, [prepare_folds(train, RECIPES[kind].folds, preparation)], grid)
+    Scorer(classifier, preparation).save(spark, f"{output}/model")
     return write_tables(search_tables(spark, kind, search), output)["candidates"]
 
 

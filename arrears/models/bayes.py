@@ -1,13 +1,16 @@
-"""Gaussian naive Bayes: one aggregation to fit, one built-in expression to score."""
+"""Gaussian naive Bayes: one aggregation to fit, and no shuffle to score."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arrears.functions.sql import array, literal, quoted
+from arrears.functions.arrow import to_matrix
+from arrears.functions.sql import literal
 from arrears.operators.moments import value_moments
 from arrears.operators.ordering import over
 from arrears.sources.tables import small_table
@@ -25,17 +28,11 @@ class ClassDensity:
     means: Sequence[float]
     variances: Sequence[float]
 
-    def log_likelihood(self) -> str:
-        """The log of prior times density, up to a constant, of ``vector`` times ``_shrink``."""
+    def log_likelihood(self, rows: np.ndarray) -> np.ndarray:
+        """The log of prior times density, up to a constant."""
         # The variance is 0 only if no feature varies at all, and then any common value does.
-        variances = [variance or 1.0 for variance in self.variances]
-        start = math.log(self.prior) - sum(map(math.log, variances)) / 2
-        normals = array(
-            f"struct({literal(mean)} AS mean, {literal(0.5 / variance)} AS weight)"
-            for mean, variance in zip(self.means, variances)
-        )
-        terms = f"zip_with(vector, {normals}, (x, normal) -> pow(x * _shrink - normal.mean, 2) * normal.weight)"
-        return f"({literal(start)} - aggregate({terms}, 0D, (total, term) -> total + term))"
+        variances = np.array([variance or 1.0 for variance in self.variances])
+        return np.log(self.prior) - (np.log(variances).sum() + ((rows - self.means) ** 2 / variances).sum(axis=1)) / 2
 
 
 @dataclass(frozen=True)
@@ -45,12 +42,17 @@ class GaussianBayes:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Likelihoods are compared as logarithms, so the score is defined however small both are."""
-        logs = {0: literal(-math.inf), 1: literal(-math.inf)}
-        logs.update({one.label: one.log_likelihood() for one in self.classes if one.prior > 0})
-        shrink = f"{literal(_LARGEST)} / greatest({literal(_LARGEST)}, array_max(vector), -array_min(vector))"
-        score = f"round(1 / (1 + exp({logs[0]} - {logs[1]})), {SCORE_DECIMALS}) AS score"
-        others = [quoted(name) for name in rows.columns if name != "vector"]
-        return rows.selectExpr("*", f"{shrink} AS _shrink").selectExpr(*others, score)
+
+        @F.arrow_udf("double")
+        def probability(vectors: pa.Array) -> pa.Array:
+            matrix = np.nan_to_num(to_matrix(vectors))
+            matrix *= _LARGEST / np.abs(matrix).max(axis=1, initial=_LARGEST, keepdims=True)
+            logs = np.full((2, len(matrix)), -np.inf)
+            for density in self.classes:
+                logs[density.label] = density.log_likelihood(matrix)
+            return pa.array(np.exp(-np.logaddexp(0, logs[0] - logs[1])).round(SCORE_DECIMALS))
+
+        return rows.withColumn("score", probability("vector")).drop("vector")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(one.label, one.prior, one.means, one.variances) for one in self.classes]

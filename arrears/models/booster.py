@@ -64,6 +64,10 @@ class Booster:
         nodes["cut"] = UNSPLIT
         return cls(settings, widths, nodes)
 
+    @property
+    def histogram_bytes(self) -> int:
+        return self.widths.sum() * self.nodes.shape[1] * np.dtype(np.complex64).itemsize
+
     def completed(self, pass_no: int) -> int:
         """The number of trees that are complete before a pass."""
         return min(max(pass_no - self.settings.max_depth + 1, 0), self.settings.trees)
@@ -82,40 +86,47 @@ class Booster:
         return margins
 
     def histogram(self, block: Block, margins: np.ndarray, pass_no: int) -> np.ndarray:
-        """The block's sums of gradient and curvature, by feature and bin (rows) and node of this pass."""
+        """The block's sums of gradient and curvature, by feature, then bin, then node of this pass."""
         probability = 1 / (1 + np.exp(-margins))
         derivatives = (probability - block.labels + 1j * probability * (1 - probability)).astype(np.complex64)
         growing = self._growing(pass_no)
         nodes = np.array([self._walk(block, tree, depth) for tree, depth in growing])
         weights = np.concatenate([derivatives * self._sees_rows(block, tree) for tree, _ in growing])
-        heap = self.nodes.shape[1]
-        sums = np.zeros((self.widths.sum(), heap), np.complex64)
-        for bins, own_sums in zip(block.bins, np.split(sums, np.cumsum(self.widths)[:-1])):
-            np.add.at(own_sums.ravel(), (nodes + bins * np.intp(heap)).ravel(), weights)
+        heap = np.intp(self.nodes.shape[1])
+        sums = np.zeros(self.widths.sum() * heap, np.complex64)
+        for bins, start in zip(block.bins, (self._first_bins * heap).tolist()):
+            np.add.at(sums[start:], (nodes + bins * heap).ravel(), weights)
         return sums
 
     def best_splits(self, histogram: np.ndarray, pass_no: int) -> np.ndarray:
         """The heap of this pass's splits from the histogram of all rows, with the leaves of the deepest."""
         settings, heap = self.settings, self.nodes.shape[1]
-        feature = np.arange(len(self.widths)).repeat(self.widths)
-        first_bin = np.cumsum(self.widths) - self.widths
-        running = np.vstack([np.zeros(heap, complex), histogram]).cumsum(axis=0)
-        total = running[self.widths[0]]
-        left = running[1:] - running[first_bin[feature]]
-        right = total - left
-        gain = _fit(left) + _fit(right) - _fit(total)
-        gain[np.minimum(left.imag, right.imag) < MIN_CHILD_CURVATURE] = 0
-        gain[first_bin + self.widths - 1] = 0
+        histogram, feature = histogram.reshape(-1, heap), np.arange(len(self.widths)).repeat(self.widths)
+        total = histogram[: self.widths[0]].sum(axis=0)
+        allowed = np.zeros((len(self.widths), heap), bool)
         for tree, depth in self._growing(pass_no):
-            gain[~self._sees_features(tree)[feature], 2**depth : 2 ** (depth + 1)] = 0
-
-        best, node = gain.argmax(axis=0), np.arange(heap)
-        splits = gain[best, node] > max(settings.min_gain, _LEAST_GAIN)
-        goes_left = np.where(splits, left[best, node], total)
+            allowed[:, 2**depth : 2 ** (depth + 1)] = self._sees_features(tree)[:, None]
+
+        nodes = np.flatnonzero(total.imag >= 2 * MIN_CHILD_CURVATURE)
+        # Taking each feature's sum off the next one's first bin restarts the running sum there.
+        left = histogram.take(nodes, axis=1)
+        left[self._first_bins[1:]] -= np.add.reduceat(left, self._first_bins)[:-1]
+        left.cumsum(axis=0, out=left)
+        right = total[nodes] - left
+        fit = _fit(left)
+        fit += _fit(right)
+        fit *= allowed[:, nodes][feature] & (left.imag >= MIN_CHILD_CURVATURE) & (right.imag >= MIN_CHILD_CURVATURE)
+        fit[self._first_bins + self.widths - 1] = 0
+
+        best, column = fit.argmax(axis=0), np.arange(len(nodes))
+        gain = fit[best, column] - _fit(total[nodes])
+        splits = gain > max(settings.min_gain, _LEAST_GAIN)
+        nodes, best, found, goes_left = nodes[splits], best[splits], np.zeros(heap, NODE), total.copy()
+        found["cut"] = UNSPLIT
+        found["cut"][nodes] = best - self._first_bins[feature[best]]
+        found["feature"][nodes], found["gain"][nodes] = feature[best], gain[splits]
+        goes_left[nodes] = left[best, column[splits]]
         leaves = np.column_stack([goes_left, total - goes_left])[heap // 2 :].ravel()
-        found = np.zeros(heap, NODE)
-        found["feature"], found["gain"] = feature[best], gain[best, node]
-        found["cut"] = np.where(splits, best - first_bin[feature[best]], UNSPLIT)
         found["leaf"] = -settings.learning_rate * leaves.real / (leaves.imag + LEAF_PENALTY)
         return found
 
@@ -142,6 +153,10 @@ class Booster:
         feature, leaf, gain = (nodes[name].copy() for name in ("feature", "leaf", "gain"))
         return Trees("boosting", features, place[:, 1], children.reshape(-1, 2), feature, threshold, leaf, gain=gain)
 
+    @property
+    def _first_bins(self) -> np.ndarray:
+        return self.widths.cumsum() - self.widths
+
     def _growing(self, pass_no: int) -> list[tuple[int, int]]:
         """The (tree, depth) of every level that is split in a pass."""
         depths = range(self.settings.max_depth)

@@ -21,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arrears.functions.arrow import to_matrix
+from arrears.functions.draws import uniform
 from arrears.functions.sql import literal_array, lookup
 from arrears.models.booster import NODE, Block, Booster, BoostingSettings
 from arrears.models.ensemble import Trees, validate_trees
@@ -33,16 +35,19 @@ from arrears.sources.workspace import RollingCheckpoint
 BINS = 32
 BLOCK_ROWS = 32_768
 
+_ROWS_FOR_EDGES = 10_000
 _SMALLEST_BLOCK_ROWS = 2_048
 _BLOCKS_PER_TASK = 32
 _PASSES_PER_CHECKPOINT = 8
 # No task adds up the histograms of more than this many others.
 _FAN_IN = 256
+# Histograms of up to this many bytes in all are collected, which saves a stage in every pass.
+_MAX_COLLECTED_BYTES = 2 << 20
 # Below this many values, growing every candidate on all rows costs less than further passes for the winner.
 _CHEAP_VALUES = 30_000_000
 
 _BLOCKS = "models array<int>, bins binary, labels binary, keys binary, margins binary"
-_PAYLOADS = "model int, payload binary"
+_PAYLOADS = StructType().add("model", "integer").add("payload", "binary")
 
 
 @dataclass(frozen=True)
@@ -110,27 +115,22 @@ def tune_boosting(
 
 
 def _binnings(sets: DataFrame) -> dict[int, _Binning]:
-    """Cut every feature of every set at its approximate quantiles, in one aggregation."""
-    shares = literal_array(no / BINS for no in range(BINS))
-    quantiles = (
-        sets.selectExpr("set_no", "label", "posexplode(vector) AS (feature_no, value)")
+    """Count each set's rows, and place its bin edges at the quantiles of a sample of them."""
+    sizes = sets.groupBy("set_no").agg(F.count("*"), F.sum("label")).collect()
+    if not sizes:
+        return {}
+    shares = {set_no: _ROWS_FOR_EDGES / rows for set_no, rows, _ in sizes}
+    quantiles = f"percentile_approx(value, {literal_array(no / BINS for no in range(BINS))}, {16 * BINS})"
+    found = (
+        sets.where(f"{uniform(0, 'id')} < {lookup('set_no', shares)}")
+        .selectExpr("set_no", "posexplode(vector) AS (feature_no, value)")
         .groupBy("set_no", "feature_no")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("sum(label) AS defaults"),
-            F.expr(f"array_remove(array_distinct(percentile_approx(value, {shares}, 1000)), max(value)) AS edges"),
-        )
-        .toPandas()
-        .sort_values("feature_no")
+        .agg(F.expr(f"array_remove(array_distinct({quantiles}), max(value))"))
     )
-    return {
-        int(set_no): _Binning(
-            int(own["rows"].iloc[0]),
-            int(own["defaults"].iloc[0]),
-            np.array([[*edges, *[np.inf] * (BINS - len(edges))] for edges in own["edges"]]),
-        )
-        for set_no, own in quantiles.groupby("set_no")
-    }
+    edges: dict[int, list] = {set_no: [] for set_no in shares}
+    for set_no, _, own in sorted(found.collect()):
+        edges[set_no].append([*own, *[np.inf] * (BINS - len(own))])
+    return {set_no: _Binning(rows, defaults, np.array(edges[set_no])) for set_no, rows, defaults in sorted(sizes)}
 
 
 def _fit_all(
@@ -157,8 +157,8 @@ def _fit_all(
                 state.advance(_advanced(state.table, [one.since(stored, pass_no) for one in boosters], pass_no))
                 stored = pass_no
             recent = [one.since(stored, pass_no) for one in boosters]
-            for model, splits in _best_splits(state.table, tasks, recent, pass_no).collect():
-                boosters[model].record(np.frombuffer(splits, NODE), pass_no)
+            for found in _best_splits(state.table, tasks, recent, pass_no).to_pylist():
+                boosters[found["model"]].record(np.frombuffer(found["payload"], NODE), pass_no)
     return {
         (set_no, settings): booster.to_trees(features[set_no], binnings[set_no].edges, binnings[set_no].base_margin)
         for (set_no, settings), booster in zip(jobs, boosters)
@@ -224,7 +224,7 @@ def _advanced(blocks: DataFrame, boosters: Sequence[Booster], pass_no: int) -> D
     return blocks.mapInArrow(advance, _BLOCKS)
 
 
-def _best_splits(blocks: DataFrame, tasks: int, boosters: Sequence[Booster], pass_no: int) -> DataFrame:
+def _best_splits(blocks: DataFrame, tasks: int, boosters: Sequence[Booster], pass_no: int) -> pa.Table:
     """One pass: each task's histograms, added up by model, and the splits that they give."""
 
     def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,8 +255,10 @@ def _best_splits(blocks: DataFrame, tasks: int, boosters: Sequence[Booster], pas
         tasks = math.ceil(tasks / _FAN_IN)
         histograms = histograms.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
         histograms = histograms.mapInArrow(sum_tasks, _PAYLOADS)
+    if tasks * sum(booster.histogram_bytes for booster in boosters) <= _MAX_COLLECTED_BYTES:
+        return pa.Table.from_batches(choose(histograms.toArrow().to_batches()))
     reducers = min(len(boosters), task_slots(blocks.sparkSession))
-    return histograms.repartitionById(reducers, "model").mapInArrow(choose, _PAYLOADS)
+    return histograms.repartitionById(reducers, "model").mapInArrow(choose, _PAYLOADS).toArrow()
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[Block, Iterator[tuple[int, np.ndarray]]]]:

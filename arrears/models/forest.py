@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from arrears.models.ensemble import Trees, validate_trees
 from arrears.models.tuning import Candidate, Folds, Search
-from arrears.session import concurrently
-from arrears.sources.workspace import new_folder
+from arrears.session import concurrently, shuffle_width
+from arrears.sources.workspace import materialize, new_folder
 
 # The deepest tree that MLlib grows; it stands for "no limit".
 UNLIMITED_DEPTH = 30
+_ROWS_PER_TASK = 4_000
 _BINS = {"tree": 64, "forest": 32}
 # A split that gains less than this per row gains only rounding noise.
 _LEAST_GAIN = 1e-12
@@ -45,7 +46,47 @@ DEFAULT_SETTINGS = {"tree": ForestSettings(min_leaf=10), "forest": ForestSetting
 
 def fit_forest(rows: DataFrame, features: Sequence[str], kind: str, settings: ForestSettings | None = None) -> Trees:
     """Fit a 'tree' to all rows and features, or a 'forest' to bootstrap samples and random feature subsets."""
-    settings = settings or DEFAULT_SETTINGS[kind]
+    # Growing costs far more than reading, so the rows are spread over the cluster however they were stored.
+    tasks = min(1 + rows.count() // _ROWS_PER_TASK, shuffle_width(rows.sparkSession))
+    spread = rows.repartition(tasks, "id").sortWithinPartitions("id")
+    return _grow(_with_ml_vectors(spread), features, kind, settings or DEFAULT_SETTINGS[kind])
+
+
+def tune_forest(
+    folds: Folds, kind: str, candidates: Sequence[Candidate], measure: str = "recall"
+) -> tuple[Trees, Search]:
+    """Cross-validate the candidates, and fit the best to all rows."""
+    spark = folds.rows.sparkSession
+    wanted = [replace(DEFAULT_SETTINGS[kind], **candidate) for candidate in candidates]
+    most_trees, deepest = max(one.trees for one in wanted), max(one.max_depth for one in wanted)
+    largest = {one: replace(one, trees=most_trees, max_depth=deepest, min_split=2) for one in wanted}
+    synthetic = None if folds.synthetic is None else _with_ml_vectors(folds.synthetic)
+    converted = replace(folds, rows=_with_ml_vectors(folds.rows), synthetic=synthetic)
+
+    def fit(job: tuple[int, ForestSettings]) -> Trees:
+        return _grow(converted.fitting([job[0]]), folds.features, kind, job[1])
+
+    jobs = list(itertools.product(range(folds.count), dict.fromkeys(largest.values())))
+    fitted = dict(zip(jobs, concurrently(spark, fit, jobs)))
+
+    @functools.cache
+    def derived(fold: int, source: ForestSettings, max_depth: int, min_split: int) -> Trees:
+        return fitted[fold, source].pruned(max_depth, min_split)
+
+    models = [
+        [(derived(fold, largest[one], one.max_depth, one.min_split), one.trees) for one in wanted]
+        for fold in range(folds.count)
+    ]
+    search = validate_trees(folds, candidates, models, measure)
+    return fit((folds.full_set, wanted[search.best_no])), search
+
+
+def _with_ml_vectors(rows: DataFrame) -> DataFrame:
+    """Convert the vectors once, since every fit reads them several times."""
+    return materialize(rows.withColumn("vector", array_to_vector(F.col("vector"))))
+
+
+def _grow(rows: DataFrame, features: Sequence[str], kind: str, settings: ForestSettings) -> Trees:
     # The variance of a 0/1 label is half its Gini impurity, so the regressor finds the classifier's splits.
     # It also keeps sibling leaves with the same majority, which the classifier merges at a cost in ranking.
     is_gini = settings.impurity == "gini"
@@ -60,11 +101,10 @@ def fit_forest(rows: DataFrame, features: Sequence[str], kind: str, settings: Fo
         featureSubsetStrategy="sqrt" if kind == "forest" else "all",
         seed=settings.seed,
     )
-    model = learner.fit(rows.select("label", array_to_vector(F.col("vector")).alias("features")))
-
-    # Python has no view of a fitted model's nodes, but its saved form is a table of them.
+    # Python has no view of a fitted model's nodes, but its saved form is a table of them. ``fit`` would also
+    # build a Python wrapper for every tree, which takes longer than growing a small forest.
     folder = new_folder(rows.sparkSession, "fitted-trees")
-    model.save(folder)
+    learner._fit_java(rows.selectExpr("label", "vector AS features")).save(folder)
     share = "prediction" if is_gini else "coalesce(get(impurityStats, 1), 0) / rawCount"
     nodes = (
         rows.sparkSession.read.parquet(f"{folder}/data")
@@ -82,30 +122,3 @@ def fit_forest(rows: DataFrame, features: Sequence[str], kind: str, settings: Fo
         )
     )
     return Trees.from_nodes(kind, features, nodes.toArrow().to_pandas()).pruned(settings.max_depth, settings.min_split)
-
-
-def tune_forest(
-    folds: Folds, kind: str, candidates: Sequence[Candidate], measure: str = "recall"
-) -> tuple[Trees, Search]:
-    """Cross-validate the candidates, and fit the best to all rows."""
-    spark = folds.rows.sparkSession
-    wanted = [replace(DEFAULT_SETTINGS[kind], **candidate) for candidate in candidates]
-    most_trees, deepest = max(one.trees for one in wanted), max(one.max_depth for one in wanted)
-    largest = {one: replace(one, trees=most_trees, max_depth=deepest, min_split=2) for one in wanted}
-
-    def fit(job: tuple[int, ForestSettings]) -> Trees:
-        return fit_forest(folds.fitting([job[0]]), folds.features, kind, job[1])
-
-    jobs = list(itertools.product(range(folds.count), dict.fromkeys(largest.values())))
-    fitted = dict(zip(jobs, concurrently(spark, fit, jobs)))
-
-    @functools.cache
-    def derived(fold: int, source: ForestSettings, max_depth: int, min_split: int) -> Trees:
-        return fitted[fold, source].pruned(max_depth, min_split)
-
-    models = [
-        [(derived(fold, largest[one], one.max_depth, one.min_split), one.trees) for one in wanted]
-        for fold in range(folds.count)
-    ]
-    search = validate_trees(folds, candidates, models, measure)
-    return fit((folds.full_set, wanted[search.best_no])), search

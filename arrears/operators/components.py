@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix, to_vectors
-from arrears.functions.sql import feature_group
+from arrears.functions.sql import elements, feature_group
 from arrears.operators.moments import correlate
 from arrears.operators.ordering import rank_features
 from arrears.operators.rows import with_vector
@@ -52,7 +52,7 @@ class Projection:
     def transform(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and pc1 to pck."""
         projected = with_vector(table, self.features, keep).withColumn("vector", self.project(F.col("vector")))
-        return projected.selectExpr(*keep, *(f"get(vector, {no}) AS {name}" for no, name in enumerate(self.components)))
+        return projected.selectExpr(*keep, *elements("vector", self.components))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = zip(self.features, self.center, self.spread, self.weights.tolist())

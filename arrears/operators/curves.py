@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.sql import finite, literal_array, ratio
+from arrears.functions.sql import finite, literal_array
 from arrears.operators.ordering import over, running_totals, with_ranges
 from arrears.sources.workspace import materialize
 
@@ -67,7 +67,7 @@ def curve_areas(thresholds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.expr("sum(neg) AS negatives"),
         F.expr("count(*) AS n_thresholds"),
         F.expr("try_divide(sum(neg * (tp - pos / 2)), double(sum(pos)) * sum(neg)) AS roc_auc"),
-        F.expr(f"{ratio(f'sum(pos * ({_PRECISION}))', 'sum(pos)')} AS average_precision"),
+        F.expr(f"sum(pos * ({_PRECISION})) / greatest(sum(pos), 1) AS average_precision"),
         F.expr(f"(1 + sum({_PRECISION})) / (1 + count(*)) AS mean_precision"),
     )
 

@@ -87,17 +87,17 @@ def unpivot_dummies(wide: DataFrame) -> DataFrame:
     return long.selectExpr(quoted(key), f"string({literal_array(dummies)}[dummy_no]) AS dummy", "is_set")
 
 
-def restore_types(encoded: DataFrame) -> DataFrame:
-    """Give the features and the label their types again after a trip through text or another tool.
+def restore_types(table: DataFrame) -> DataFrame:
+    """Give features, statuses and the label their types again after a trip through text or another tool.
 
-    Flags may come as true/false or 1/0 and delays as '2.0'. Absent features are skipped.
+    Flags may come as true/false or 1/0 and delays as '2.0'. Absent columns are skipped.
     """
-    encoded = normalize_columns(encoded)
-    types = {**FEATURE_TYPES, "label": "int"}
-    return encoded.withColumns(
+    table = normalize_columns(table)
+    types = {**FEATURE_TYPES, **dict.fromkeys([*STATUSES, "label"], "int")}
+    return table.withColumns(
         {
             name: F.expr(f"try_cast({_number(name, kind)} AS {types[name]})")
-            for name, kind in encoded.dtypes
+            for name, kind in table.dtypes
             if types.get(name, kind) != kind
         }
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_lists, to_matrix
 from arrears.functions.draws import choice, normal
-from arrears.functions.special import digamma
+from arrears.functions.special import digamma, digamma_sum
 from arrears.functions.sql import literal, literal_array
 from arrears.operators.moments import feature_moments
 from arrears.operators.ordering import range_cuts, with_ranges
@@ -33,6 +33,7 @@ _GRID_STEPS = 2.0**60
 _BEYOND_GRID = 2**62
 # The noise grows with the table, so that even a value shared by all rows is spread over enough steps.
 _NOISE_STEPS_PER_ROW = 1000.0
+_SAMPLE_ROWS_PER_PARTITION = 200
 _RANGE = ["feature_no", "range_no"]
 _RIM = pa.list_(pa.struct({"label": pa.int64(), "x": pa.int64(), "open": pa.bool_()}))
 
@@ -55,8 +56,11 @@ def neighbor_relevance(table: DataFrame, features: Sequence[str], k: int = 3, se
     steps = _GRID_STEPS / (by_feature["max_value"].max() - low).replace(0.0, math.inf)
     on_grid = f"bigint((value - {literal_array(low)}[feature_no]) * {literal_array(steps)}[feature_no])"
     noise = f"floor({literal(_NOISE_STEPS_PER_ROW * rows)} * {normal(seed, 'id', 'feature_no')})"
-    points = long_values(table, features, ["id", "label"]).selectExpr("feature_no", "label", f"{on_grid} + {noise} AS x")
-    cuts = range_cuts(points, "x")
+    place = ["feature_no", "label", f"{on_grid} + {noise} AS x"]
+    # A sample is enough to cut the lines into ranges of similar sizes; the estimate doesn't depend on the cuts.
+    sample = table.sample(min(_SAMPLE_ROWS_PER_PARTITION * shuffle_width(table.sparkSession) / rows, 1.0), seed)
+    points, sampled = (long_values(part, features, ["id", "label"]).selectExpr(*place) for part in (table, sample))
+    cuts = range_cuts(sampled, "x")
     ranges = materialize(_settle_ranges(with_ranges(points, "x", cuts), k))
     sums = ranges.select("feature_no", "digamma_sum").unionByName(_settle_rims(ranges, cuts, k))
     ceiling = float(digamma(rows) + digamma(k) - label_rows @ digamma(label_rows) / rows)
@@ -118,7 +122,7 @@ def _settle_ranges(points: DataFrame, k: int) -> DataFrame:
         for label in np.unique(labels):
             fellows = np.sort(x[labels == label])
             from_end = np.minimum(np.arange(len(fellows)), np.arange(len(fellows))[::-1])
-            total += digamma(_count_nearer(line, fellows, _kth_distance(fellows, k))[from_end >= k]).sum()
+            total += digamma_sum(_count_nearer(line, fellows, _kth_distance(fellows, k))[from_end >= k])
             outer = zip(fellows[from_end < 2 * k], from_end[from_end < 2 * k])
             rim += [(label, value, place < k) for value, place in outer]
         found = {"line": to_lists(line, [len(line)]), "digamma_sum": [total], "rim": pa.array([rim], _RIM)}
@@ -187,7 +191,7 @@ def _mixed_information(levels: np.ndarray, x: np.ndarray, k: int) -> float:
     sizes = np.array([len(fellows) for fellows in groups])
     ks = np.minimum(k, sizes - 1)
     nearer = [_count_nearer(line, fellows, _kth_distance(fellows, own_k)) for fellows, own_k in zip(groups, ks)]
-    return digamma(len(line)) + sizes @ (digamma(ks) - digamma(sizes)) / len(line) - digamma(np.concatenate(nearer)).mean()
+    return digamma(len(line)) + (sizes @ (digamma(ks) - digamma(sizes)) - sum(map(digamma_sum, nearer))) / len(line)
 
 
 def _continuous_information(x: np.ndarray, y: np.ndarray, k: int) -> float:
@@ -197,5 +201,5 @@ def _continuous_information(x: np.ndarray, y: np.ndarray, k: int) -> float:
         return 0.0
     distances = np.maximum(np.abs(x[:, None] - x), np.abs(y[:, None] - y))
     radius = np.partition(distances, k, axis=1)[:, k].clip(min=1)
-    margins = sum(digamma(_count_nearer(np.sort(axis), axis, radius)).mean() for axis in (x, y))
-    return digamma(len(x)) + digamma(k) - margins
+    margins = sum(digamma_sum(_count_nearer(np.sort(axis), axis, radius)) for axis in (x, y))
+    return digamma(len(x)) + digamma(k) - margins / len(x)

@@ -35,7 +35,9 @@ _SMALLEST_TILE_ROWS = 1_000
 _MAX_CELLS = 2**14
 _SAMPLE_ROWS_PER_CELL = 32
 _MAX_BROADCAST_TILES = 1_000_000
-_TASK = ["set_no", "tile", "lane"]
+_TASKS_PER_SLOT = 2
+_TILES_PER_TASK = 8
+_MEETING = ["task", "set_no", "tile", "lane"]
 
 
 def nearest_neighbors(
@@ -149,13 +151,17 @@ class _Search:
     ) -> DataFrame:
         """Bring each tile together with its visitors, copying it once for every ``lane_rows`` of them."""
         lanes = queries.groupBy("set_no", "tile").agg(F.expr(f"ceil(count(*) / {self.lane_rows}) AS lanes"))
-        if sum(tiling.tiles for tiling in self.tilings.values()) <= _MAX_BROADCAST_TILES:
+        tiles = sum(tiling.tiles for tiling in self.tilings.values())
+        if tiles <= _MAX_BROADCAST_TILES:
             lanes = F.broadcast(lanes)
-        visitors = _in_lanes(queries, lanes, "pmod(xxhash64(query_no), lanes)")
-        copies = _in_lanes(pool, lanes, "explode(sequence(0L, lanes - 1))")
+        # Searches cost far more than their bytes suggest, so they are dealt out in turn instead of by size.
+        slots = task_slots(pool.sparkSession)
+        tasks = max(slots, min(tiles, _TASKS_PER_SLOT * slots), tiles // _TILES_PER_TASK)
+        visitors = _deal(queries, lanes, "pmod(xxhash64(query_no), lanes)", tasks)
+        copies = _deal(pool, lanes, "explode(sequence(0L, lanes - 1))", tasks)
         neighbor = pool.select(*self.neighbor_columns).schema.toNullable().toDDL()
         schema = f"{columns}, found array<struct<distance double, {neighbor}>>"
-        return visitors.groupBy(*_TASK).cogroup(copies.groupBy(*_TASK)).applyInArrow(visit, schema)
+        return visitors.groupBy(*_MEETING).cogroup(copies.groupBy(*_MEETING)).applyInArrow(visit, schema)
 
     def _search_tile(self, asking: pa.Table, radius: np.ndarray, tile: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
         """Each query's list of neighbours in the tile, and its radius, narrowed if the list is full."""
@@ -172,17 +178,22 @@ class _Search:
         return to_lists(neighbors, counts), narrowed
 
 
-def _in_lanes(side: DataFrame, lanes: DataFrame, lane: str) -> DataFrame:
-    """One side of a meeting with its ``lane``. Its columns are named afresh, as both sides may share a source."""
+def _deal(side: DataFrame, lanes: DataFrame, lane: str, tasks: int) -> DataFrame:
+    """One side of a meeting, sent to its ``task``. Columns are named afresh, as both sides may share a source."""
     laned = side.join(lanes, ["set_no", "tile"]).withColumn("lane", F.expr(lane)).drop("lanes")
-    return laned.toDF(*laned.columns)
+    dealt = laned.withColumn("task", F.expr(f"int(pmod(5 * set_no + tile + 7919 * lane, {tasks}))"))
+    return dealt.toDF(*dealt.columns).repartitionById(tasks, "task")
 
 
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
-    """Keep the first k of identical rows. Spark applies the limit within each task before it shuffles."""
+    """Keep the first k of identical rows. Spark applies the limit within each task before it shuffles.
+
+    Vectors are told apart by 128 bits of hashes, which sort many times faster than arrays.
+    """
     details = ["id", *(name for name in pool.columns if name not in ("set_no", "id", "vector"))]
-    copies = f"OVER (PARTITION BY xxhash64(vector), set_no, vector ORDER BY {', '.join(map(quoted, details))})"
-    first = pool.selectExpr("*", f"row_number() {copies} AS copy_no").where(f"copy_no <= {k}")
+    hashed = pool.selectExpr("*", *(f"xxhash64({half}, set_no, vector) AS hash_{half}" for half in (1, 2)))
+    copies = over(["hash_1", "hash_2"], ", ".join(map(quoted, details)))
+    first = hashed.selectExpr("*", f"row_number() {copies} AS copy_no").where(f"copy_no <= {k}")
     return first.selectExpr("set_no", "vector", *(f"{quoted(name)} AS {quoted(f'neighbor_{name}')}" for name in details))
 
 

@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.functions.arrow import to_matrix, to_vectors
 from arrears.functions.draws import choice, uniform
 from arrears.functions.sql import literal_array, lookup, quoted
 from arrears.operators.neighbors import EXACT, nearest_neighbors
@@ -19,7 +22,6 @@ NEIGHBORS = 5
 SEED = 42
 
 _DRAWS_PER_TASK = 100_000
-_AS_IS, _TRUNCATED, _FLAG = range(3)
 
 
 class Shortfall(NamedTuple):
@@ -80,15 +82,8 @@ def synthetic_vectors(sets: DataFrame, types: Sequence[str], reach: float = EXAC
         .join(minority, ["set_no", "id"])
     )
     label = lookup("set_no", {set_no: need.label for set_no, need in needs.items()})
-    return parents.selectExpr(
-        "set_no",
-        "synthetic_no",
-        "id AS base_id",
-        "neighbor_id",
-        "gap",
-        f"{label} AS label",
-        f"{_in_types('zip_with(vector, neighbor, (a, b) -> a + gap * (b - a))', types)} AS vector",
-    )
+    origin = ["set_no", "synthetic_no", F.col("id").alias("base_id"), "neighbor_id", "gap"]
+    return parents.select(*origin, F.expr(label).alias("label"), _interpolated(types).alias("vector"))
 
 
 def synthetic_rows(train: DataFrame, features: Sequence[str], reach: float = EXACT, seed: int = SEED) -> DataFrame:
@@ -138,9 +133,13 @@ def _draws(sets: DataFrame, needs: dict[int, Shortfall], seed: int) -> DataFrame
     )
 
 
-def _in_types(vector: str, types: Sequence[str]) -> str:
-    rules = [_FLAG if kind == "boolean" else _TRUNCATED if kind.endswith("int") else _AS_IS for kind in types]
-    if set(rules) == {_AS_IS}:
-        return vector
-    restored = f"CASE rule WHEN {_FLAG} THEN double(x != 0) WHEN {_TRUNCATED} THEN double(bigint(x)) ELSE x END"
-    return f"zip_with({vector}, {literal_array(rules)}, (x, rule) -> {restored})"
+def _interpolated(types: Sequence[str]) -> Column:
+    is_flag, is_integer = np.array(types) == "boolean", np.char.endswith(types, "int")
+
+    @F.arrow_udf("array<double>")
+    def between(bases: pa.Array, neighbors: pa.Array, gaps: pa.Array) -> pa.Array:
+        start = to_matrix(bases)
+        values = start + gaps.to_numpy()[:, None] * (to_matrix(neighbors) - start)
+        return to_vectors(np.where(is_flag, values != 0, np.where(is_integer, np.trunc(values), values)))
+
+    return between("vector", "neighbor", "gap")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.cells import csv_cells, decimal, flag_or_decimal, heading_name, is_integer
-from arrears.functions.sql import all_filled, finite, literal, literal_array
+from arrears.functions.sql import all_filled, elements, finite, literal, literal_array, vector
 from arrears.operators.cleaning import decode
 from arrears.operators.encoding import encode
 from arrears.operators.rows import where_computed
@@ -72,7 +72,7 @@ def rejected_uploads(lines: DataFrame) -> DataFrame:
 
 
 def parse_upload_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
-    """Read every line under its own header: ``keep``, ``status``, id, label and the 42 features as doubles.
+    """Read every line under its own header: ``keep``, ``status``, id, label and a ``vector`` of the 42 features.
 
     The status is 'rejected' for an unacceptable header, 'malformed' for a wrong number of cells,
     'incomplete' for a raw line with a missing value, and otherwise 'usable'. Raw lines are cleaned and
@@ -81,27 +81,29 @@ def parse_upload_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> Data
     """
     headers = broadcast_if_small(describe_headers(lines.select("header_line").distinct()))
     cells = lines.join(headers, "header_line").withColumn("cells", F.expr(csv_cells("line_text")))
-    given = f"transform(feature_places, place -> {flag_or_decimal('get(cells, place)')})"
+    carried = [*keep, "cells", "feature_places"]
     raw = cells.selectExpr(
-        *keep,
+        *carried,
         """CASE WHEN NOT accepted THEN 'rejected'
                 WHEN size(cells) != n_columns THEN 'malformed'
                 WHEN layout = 'encoded' THEN 'usable' END AS status""",
-        f"transform({given}, number -> coalesce({finite('number')}, 0D)) AS given",
         *(f"get(cells, get(raw_places, {no})) AS {name}" for no, name in enumerate(RAW_COLUMNS)),
     )
-    decoded = decode(raw, keep=[*keep, "status", "given"]).withColumn(
+    decoded = decode(raw, keep=[*carried, "status"]).withColumn(
         "status", F.expr(f"coalesce(status, IF({all_filled(ACCOUNT_COLUMNS)}, 'usable', 'incomplete'))")
     )
-    leading = [*keep, "status", "id", "label"]
-    return encode(decoded, keep=[*leading, "given"]).selectExpr(
-        *leading, *(f"coalesce(get(given, {no}), double({name})) AS {name}" for no, name in enumerate(FEATURES))
+    given = "transform(feature_places, place -> get(cells, place))"
+    given = f"transform({given}, cell -> {flag_or_decimal('cell')})"
+    given = f"transform({given}, number -> coalesce({finite('number')}, 0D))"
+    return encode(decoded, keep=[*carried, "status", "id", "label"]).selectExpr(
+        *keep, "status", "id", "label", f"coalesce({given}, {vector(FEATURES)}) AS vector"
     )
 
 
 def usable_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """The lines that can be scored, as ``keep``, id, label and the 42 features. Repeats are still in."""
-    return where_computed(parse_upload_lines(lines, keep), "status = 'usable'").drop("status")
+    usable = where_computed(parse_upload_lines(lines, keep), "status = 'usable'")
+    return usable.selectExpr(*keep, "id", "label", *elements("vector", FEATURES))
 
 
 def once_per_line(rows: DataFrame) -> DataFrame:

@@ -102,6 +102,11 @@ def selection_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.group_counts(selection_report(spark, data_dir), len(FEATURES))
 
 
+def feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's weight in the leading components and its place in the selection, after writing both reports."""
+    return exploration.feature_report(read_table(spark, data_dir, "card_accounts"), new_folder(spark, "features"))
+
+
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_rows(read_table(spark, data_dir, "feature_splits"))
 

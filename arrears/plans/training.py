@@ -55,8 +55,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-fold cross-validated F1 of each number of neighbours."""
-    recipe = RECIPES["knn"]
-    folds = training.prepare_folds(train_rows(_splits(spark, data_dir)), recipe.folds)
+    recipe, train = RECIPES["knn"], train_rows(_splits(spark, data_dir))
+    folds = training.prepare_folds(train, recipe.folds, training.fit_preparation(train))
     return search_neighbors(folds, candidates_of(recipe.grid), recipe.measure).candidate_table(spark)
 
 

@@ -28,6 +28,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path, schema=schema, mode="FAILFAST")
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that share one header, with every cell as text for cleaning to judge."""
+    return spark.read.options(**_DIALECT, enforceSchema=False).csv(path)
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Spreadsheet exports as (file_name, line_no, exported_at, line_text), dated by modification time."""
     return _numbered_lines(spark, path).selectExpr(

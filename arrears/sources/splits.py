@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from arrears.session import concurrently
 from arrears.sources.csv_files import read_csv, write_csv
+from arrears.sources.files import exists
 from arrears.sources.tables import write_table
 
 SPLIT_NAMES = ("train", "test")
@@ -43,11 +44,14 @@ def write_splits(splits: DataFrame, prefix: str, file_format: str = "parquet") -
 def read_splits(
     spark: SparkSession, prefix: str, file_format: str = "parquet", schema: StructType | str | None = None
 ) -> DataFrame:
-    """Load both sets. CSV files are read under ``schema``, or with inferred types if there is none."""
-    paths = [f"{prefix}/{name}" for name in SPLIT_NAMES]
-    if file_format == "csv":
-        return _together(*(read_csv(spark, path, schema) for path in paths))
-    return _together(*(spark.read.parquet(path) for path in paths))
+    """Load both sets, or one table that already has ``split_name``. CSV without a schema has its types inferred."""
+
+    def read(path: str) -> DataFrame:
+        return read_csv(spark, path, schema) if file_format == "csv" else spark.read.parquet(path)
+
+    if not exists(spark, f"{prefix}/train"):
+        return read(prefix)
+    return _together(*(read(f"{prefix}/{name}") for name in SPLIT_NAMES))
 
 
 def _together(train: DataFrame, test: DataFrame) -> DataFrame:

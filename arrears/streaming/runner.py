@@ -4,10 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.session import default_settings
 from arrears.sources.files import is_file
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late, so the keys seen are kept for good. RocksDB holds them on disk, not on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,15 +33,8 @@ def run_stream(stream: DataFrame, output: str, handle: Callable[[DataFrame, int]
     Without ``every``, this returns once all that has arrived is done. With an interval such as '1 minute' it
     runs until it is stopped. The batch in progress at a stop is handed over again under the same number.
     """
-    spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output}/_progress")
-    # No row is ever too late, so the keys seen are kept for good. RocksDB holds them on disk, not on the heap.
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKS_DB)
-    try:
+    with default_settings(stream.sparkSession, STREAM_SETTINGS):
         query = writer.trigger(**trigger).start()
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
     query.awaitTermination()

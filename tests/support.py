@@ -60,3 +60,21 @@ def pairwise_auc(labels, scores) -> float:
 def all_distances(queries: np.ndarray, pool: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return np.sqrt(sum((queries[:, [no]] - pool[:, no]) ** 2 for no in range(pool.shape[1])))
+
+
+def numpy_components(train: np.ndarray):
+    """Variance shares, loadings, and a function that projects rows on the components that explain 80%."""
+    mean, spread = train.mean(axis=0), np.where(np.ptp(train, axis=0) > 0, train.std(axis=0), 1)
+    _, singular, directions = np.linalg.svd((train - mean) / spread, full_matrices=False)
+    loadings = np.array([row * np.sign(row[np.abs(row).round(9).argmax()]) for row in directions]).T
+    shares = singular**2 / (singular**2).sum()
+    kept = loadings[:, : (shares.cumsum() < 0.8).sum() + 1]
+    return shares, loadings, lambda rows: (rows - mean) / spread @ kept
+
+
+def numpy_bayes(train: np.ndarray, labels: np.ndarray, test: np.ndarray) -> np.ndarray:
+    logs = []
+    for own in (train[labels == 0], train[labels == 1]):
+        variance = own.var(axis=0) + 1e-9 * train.var(axis=0).max()
+        logs.append(np.log(len(own)) - (np.log(variance) + (test - own.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2)
+    return np.exp(logs[1] - np.logaddexp(*logs)).round(9)
