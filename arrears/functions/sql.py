@@ -46,6 +46,10 @@ def all_filled(columns: Iterable[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
 
 
+def any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(conditions) or "false"
+
+
 def finite(value: str) -> str:
     """``value``, or null for NaN and the infinities, which are the numbers that 0 times gives NaN."""
     return f"nanvl(({value}) + 0 * ({value}), NULL)"

@@ -11,7 +11,7 @@ from arrears.models.scorer import PROJECTION_TABLE
 from arrears.operators.cleaning import clean, normalize_columns
 from arrears.operators.components import fit_components
 from arrears.operators.distributions import count_values, describe
-from arrears.operators.encoding import encode, restore_types
+from arrears.operators.encoding import encode, restore_types, zero_fill
 from arrears.operators.neighbors import APPROXIMATE, EXACT
 from arrears.operators.oversampling import synthetic_rows, with_synthetic
 from arrears.operators.rows import long_values, name_features
@@ -71,7 +71,11 @@ def build_pca_dataset(
 def build_mrmr_dataset(
     splits: DataFrame, output: str, features: int = SELECTED_FEATURES, file_format: str = "parquet"
 ) -> DataFrame:
-    """Write both sets with the features chosen on the train rows, which ``selection.json`` lists."""
+    """Write both sets with the features chosen on the train rows, which ``selection.json`` lists.
+
+    Missing values count as 0, and features that are constant in training are never chosen.
+    """
+    splits = zero_fill(splits, feature_columns(splits))
     information = binned_information(train_rows(splits), feature_columns(splits))
     chosen = select_features(information, features)
     constant = [name for name in feature_columns(splits) if name not in information.relevance]

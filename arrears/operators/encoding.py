@@ -19,6 +19,7 @@ from arrears.schema import (
     PAID_DULY,
     STATUSES,
 )
+from arrears.sources.splits import feature_columns
 from arrears.sources.tables import require_columns
 
 Levels = Mapping[str, Sequence[str]]
@@ -53,6 +54,12 @@ def encode(decoded: DataFrame, keep: Sequence[str] = ("id", "label")) -> DataFra
     return normalize_columns(one_hot(with_payment_history(decoded), LEVELS)).selectExpr(*keep, *FEATURES)
 
 
+def text_features(table: DataFrame) -> list[str]:
+    """The columns that need one-hot encoding: all text columns but the id, the split and the label."""
+    types = dict(table.dtypes)
+    return [name for name in feature_columns(table) if types[name] == "string"]
+
+
 def fit_levels(table: DataFrame, columns: Sequence[str], max_levels: int = MAX_DUMMY_COLUMNS) -> Levels:
     """The sorted distinct values of each column as text, found in one pass.
 
@@ -103,6 +110,11 @@ def restore_types(table: DataFrame) -> DataFrame:
     )
 
 
+def zero_fill(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace missing values of the features by 0, or false for flags."""
+    return table.fillna(0, list(features)).fillna(False, list(features))
+
+
 def align_features(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Exactly the features a model expects, as doubles: absent columns and unreadable values are 0."""
     types = dict(table.dtypes)

@@ -6,6 +6,7 @@ are broken by vanishingly small noise. Values are placed on a fine grid of whole
 are exact and the noise can't be lost to rounding.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator, Sequence
@@ -20,9 +21,8 @@ from arrears.functions.draws import choice, normal
 from arrears.functions.special import digamma, digamma_sum
 from arrears.functions.sql import literal, literal_array
 from arrears.operators.moments import feature_moments
-from arrears.operators.ordering import range_cuts, with_ranges
+from arrears.operators.ordering import range_count, range_cuts, with_ranges
 from arrears.operators.rows import long_values, with_vector
-from arrears.session import shuffle_width
 from arrears.sources.tables import small_table
 from arrears.sources.workspace import materialize
 
@@ -33,7 +33,10 @@ _GRID_STEPS = 2.0**60
 _BEYOND_GRID = 2**62
 # The noise grows with the table, so that even a value shared by all rows is spread over enough steps.
 _NOISE_STEPS_PER_ROW = 1000.0
-_SAMPLE_ROWS_PER_PARTITION = 200
+# Ranges are cut along the lines of all features laid end to end, and hold about this many values at most.
+_END_TO_END = f"feature_no + x / {_BEYOND_GRID} AS along"
+_RANGE_VALUES = 2_000_000
+_SAMPLE_ROWS_PER_RANGE = 20
 _RANGE = ["feature_no", "range_no"]
 _RIM = pa.list_(pa.struct({"label": pa.int64(), "x": pa.int64(), "open": pa.bool_()}))
 
@@ -57,11 +60,15 @@ def neighbor_relevance(table: DataFrame, features: Sequence[str], k: int = 3, se
     on_grid = f"bigint((value - {literal_array(low)}[feature_no]) * {literal_array(steps)}[feature_no])"
     noise = f"floor({literal(_NOISE_STEPS_PER_ROW * rows)} * {normal(seed, 'id', 'feature_no')})"
     place = ["feature_no", "label", f"{on_grid} + {noise} AS x"]
+    count = max(range_count(table.sparkSession), rows * len(features) // _RANGE_VALUES)
     # A sample is enough to cut the lines into ranges of similar sizes; the estimate doesn't depend on the cuts.
-    sample = table.sample(min(_SAMPLE_ROWS_PER_PARTITION * shuffle_width(table.sparkSession) / rows, 1.0), seed)
-    points, sampled = (long_values(part, features, ["id", "label"]).selectExpr(*place) for part in (table, sample))
-    cuts = range_cuts(sampled, "x")
-    ranges = materialize(_settle_ranges(with_ranges(points, "x", cuts), k))
+    sample = table.sample(min(_SAMPLE_ROWS_PER_RANGE * count / rows, 1.0), seed)
+    points, sampled = (
+        long_values(part, features, ["id", "label"]).selectExpr(*place).selectExpr("*", _END_TO_END)
+        for part in (table, sample)
+    )
+    cuts = range_cuts(sampled, "along", count)
+    ranges = materialize(_settle_ranges(with_ranges(points, "along", cuts).drop("along"), k))
     sums = ranges.select("feature_no", "digamma_sum").unionByName(_settle_rims(ranges, cuts, k))
     ceiling = float(digamma(rows) + digamma(k) - label_rows @ digamma(label_rows) / rows)
     return sums.groupBy("feature_no").agg(
@@ -102,7 +109,7 @@ def neighbor_redundancy(
     return (
         with_vector(table, features, keep=["id"])
         .withColumn("block", F.expr(choice(str(blocks), seed, "id", "0")))
-        .repartition(4 * shuffle_width(table.sparkSession), "block")
+        .repartition(min(2 * blocks, range_count(table.sparkSession)), "block")
         .groupBy("block")
         .applyInArrow(estimate, "a int, b int, n bigint, estimate double")
         .groupBy("a", "b")
@@ -140,7 +147,8 @@ def _settle_rims(ranges: DataFrame, cuts: Sequence[float], k: int) -> DataFrame:
         rims = rims.sort_by("x")
         x = rims["x"].to_numpy()
         radius = _kth_distance(x, k)
-        first, last = (np.searchsorted(cuts, (x + side * radius).astype(float), side="right") for side in (-1, 1))
+        ends = rims["feature_no"].to_numpy() + np.array([x - radius, x + radius], dtype=float) / _BEYOND_GRID
+        first, last = np.searchsorted(cuts, ends, side="right")
         found = {"row_no": np.arange(len(x)), "radius": radius, "first_range": first, "last_range": last}
         return pa.table({**{name: rims[name] for name in ("feature_no", "label", "x")}, **found}).filter(rims["open"])
 
@@ -173,8 +181,9 @@ def _settle_rims(ranges: DataFrame, cuts: Sequence[float], k: int) -> DataFrame:
 def _kth_distance(line: np.ndarray, k: int) -> np.ndarray:
     """Each sorted value's distance to its k-th nearest other: the best of the k + 1 windows around it."""
     padded = np.concatenate([np.full(k, -_BEYOND_GRID), line, np.full(k, _BEYOND_GRID)])
-    windows = np.lib.stride_tricks.sliding_window_view(padded, len(line))
-    return np.maximum(line - windows[: k + 1], windows[k:] - line).min(axis=0).clip(min=1)
+    shifted = np.lib.stride_tricks.sliding_window_view(padded, len(line))
+    reaches = (np.maximum(line - shifted[start], shifted[start + k] - line) for start in range(k + 1))
+    return functools.reduce(np.minimum, reaches).clip(min=1)
 
 
 def _count_nearer(line: np.ndarray, x: np.ndarray, radius: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.draws import random_bits
@@ -25,9 +25,14 @@ def over(keys: Sequence[str], order: str = "") -> str:
     return f"OVER ({partition} {f'ORDER BY {order}' if order else ''})"
 
 
-def range_cuts(table: DataFrame, column: str) -> list[float]:
+def range_count(spark: SparkSession) -> int:
+    """Enough ranges that each is a fraction of one shuffle partition."""
+    return RANGES_PER_PARTITION * shuffle_width(spark)
+
+
+def range_cuts(table: DataFrame, column: str, count: int | None = None) -> list[float]:
     """Ascending values that cut a numeric column into similar shares, from one pass of a quantile sketch."""
-    count = RANGES_PER_PARTITION * shuffle_width(table.sparkSession)
+    count = count or range_count(table.sparkSession)
     cuts = table.approxQuantile(column, [no / count for no in range(1, count + 1)], 0.25 / count)
     return sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)}) or [0.0]
 
@@ -43,6 +48,13 @@ def with_ranges(table: DataFrame, column: str, cuts: Sequence[float] | None = No
     return ranged.selectExpr(*map(quoted, table.columns), "int(_bucket) AS range_no")
 
 
+def with_random_ranges(table: DataFrame, column: str, seed: int) -> DataFrame:
+    """Add a seeded ``draw`` for each value of the column, and its leading bits as an even ``range_no``."""
+    bits = (range_count(table.sparkSession) - 1).bit_length()
+    drawn = table.selectExpr("*", f"{random_bits(seed, quoted(column))} AS draw")
+    return drawn.selectExpr("*", f"int(shiftright(draw, {64 - bits})) AS range_no")
+
+
 def running_totals(
     ranged: DataFrame,
     keys: Sequence[str],
@@ -94,12 +106,8 @@ def sorted_positions(table: DataFrame, keys: Sequence[str], column: str) -> Data
 
 
 def shuffled_positions(table: DataFrame, keys: Sequence[str], column: str, seed: int) -> DataFrame:
-    """Add ``position`` in a seeded random order of a unique column, ``group_size`` and the row's ``draw``."""
-    # Draws are uniform, so their leading bits cut them evenly without a look at the data.
-    bits = (RANGES_PER_PARTITION * shuffle_width(table.sparkSession) - 1).bit_length()
-    drawn = table.selectExpr("*", f"{random_bits(seed, quoted(column))} AS draw")
-    ranged = drawn.selectExpr("*", f"int(shiftright(draw, {64 - bits})) AS range_no")
-    return _positions(ranged, keys, ["draw", column])
+    """Add ``position``, from 0 in a seeded random order of a column that is unique in its group, and ``group_size``."""
+    return _positions(with_random_ranges(table, column, seed), keys, ["draw", column]).drop("draw")
 
 
 def rank_features(report: DataFrame, keys: Sequence[str], value: str, tolerance: float) -> DataFrame:

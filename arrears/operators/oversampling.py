@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix, to_vectors
 from arrears.functions.draws import choice, uniform
-from arrears.functions.sql import literal_array, lookup, quoted
+from arrears.functions.sql import any_of, literal_array, lookup, quoted
 from arrears.operators.neighbors import EXACT, nearest_neighbors
 from arrears.operators.ordering import over, shuffled_positions
 from arrears.operators.rows import with_vector
@@ -95,9 +95,13 @@ def synthetic_rows(train: DataFrame, features: Sequence[str], reach: float = EXA
 
 
 def with_synthetic(splits: DataFrame, synthetic: DataFrame) -> DataFrame:
-    """A train/test set with ``synthetic_rows`` added to train. They have a ``synthetic_no`` instead of an id."""
-    added = synthetic.drop("base_id", "neighbor_id", "gap").withColumn("split_name", F.lit("train"))
-    return splits.unionByName(added, allowMissingColumns=True)
+    """A train/test set with ``synthetic_rows`` added to train, under ids below all others or 'synthetic-N'."""
+    if dict(splits.dtypes)["id"] == "string":
+        new_id = "concat('synthetic-', synthetic_no)"
+    else:
+        new_id = f"{min(splits.agg(F.min('id')).first()[0] or 0, 0)} - synthetic_no"
+    added = synthetic.selectExpr("*", f"{new_id} AS id", "'train' AS split_name")
+    return splits.unionByName(added.select(*splits.columns))
 
 
 def oversample(splits: DataFrame, features: Sequence[str], reach: float = EXACT, seed: int = SEED) -> DataFrame:
@@ -110,8 +114,8 @@ def _as_one_set(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _rarer_rows(sets: DataFrame, needs: dict[int, Shortfall]) -> DataFrame:
-    is_rarer = " OR ".join(f"(set_no = {set_no} AND label = {need.label})" for set_no, need in needs.items())
-    return sets.where(is_rarer or "false").select("set_no", "id", "vector")
+    is_rarer = any_of(f"(set_no = {set_no} AND label = {need.label})" for set_no, need in needs.items())
+    return sets.where(is_rarer).select("set_no", "id", "vector")
 
 
 def _draws(sets: DataFrame, needs: dict[int, Shortfall], seed: int) -> DataFrame:

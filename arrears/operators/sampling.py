@@ -1,6 +1,7 @@
 """Train/test splits, cross-validation folds and samples of exact sizes, the same under any partitioning."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.draws import random_bits
-from arrears.functions.sql import literal, quoted
-from arrears.operators.ordering import over, shuffled_positions, sorted_positions
+from arrears.functions.sql import any_of, literal, quoted
+from arrears.operators.ordering import over, shuffled_positions, sorted_positions, with_random_ranges
 
 TEST_SHARE = 0.2
 SPLIT_SEED = 12345
@@ -32,20 +33,29 @@ def holdout_quotas(sizes: Mapping[int, int], test_share: float = TEST_SHARE) ->
 def stratified_split(table: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split_name``: 'test' for an exact random quota of each label, 'train' for the rest.
 
-    Only ids are ranked, to find each label's last test row in a seeded random order. The full rows are
-    then compared with it where they lie and are never shuffled.
+    Each label's last test row in a seeded random order is found by counting the ids per range of that order
+    and sorting the one range in which the quota runs out. The rows are compared with it where they lie.
     """
-    keys = table.select("id", "label")
-    quotas = holdout_quotas(dict(keys.groupBy("label").count().collect()), test_share)
-    is_last = [f"(label = {label} AND position = {quota - 1})" for label, quota in quotas.items()]
-    last_rows = shuffled_positions(keys, ["label"], "id", seed).where(_any(is_last)).collect()
+    keys = with_random_ranges(table.select("id", "label"), "id", seed)
+    ranges = sorted(keys.groupBy("label", "range_no").count().collect())
+    sizes: Counter[int] = Counter()
+    for label, _, rows in ranges:
+        sizes[label] += rows
+    places, in_last_range, is_last = holdout_quotas(sizes, test_share), [], []
+    for label, range_no, rows in ranges:
+        if 0 < places[label] <= rows:
+            in_last_range.append(f"(label = {label} AND range_no = {range_no})")
+            is_last.append(f"(label = {label} AND place = {places[label]})")
+        places[label] -= rows
+    ranked = keys.where(any_of(in_last_range)).selectExpr("*", f"row_number() {over(['label'], 'draw, id')} AS place")
+    last_rows = ranked.where(any_of(is_last)).collect()
     draw = random_bits(seed, "id")
     is_test = [
         f"(label = {last.label} AND ({draw} < {last.draw} OR {draw} = {last.draw} AND id <= {literal(last.id)}))"
         for last in last_rows
     ]
     others = (quoted(name) for name in table.columns if name != "id")
-    return table.selectExpr("id", f"IF({_any(is_test)}, 'test', 'train') AS split_name", *others)
+    return table.selectExpr("id", f"IF({any_of(is_test)}, 'test', 'train') AS split_name", *others)
 
 
 def class_balance(splits: DataFrame) -> DataFrame:
@@ -76,7 +86,3 @@ def exact_sample(table: DataFrame, size: int, seed: int = SAMPLE_SEED) -> DataFr
     draw = random_bits(seed, "id")
     drawn = table.orderBy(F.expr(draw), "id").limit(size)
     return drawn.selectExpr(f"row_number() {over([], f'{draw}, id')} AS draw_no", "*")
-
-
-def _any(conditions: Sequence[str]) -> str:
-    return " OR ".join(conditions) or "false"

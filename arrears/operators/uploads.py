@@ -56,8 +56,7 @@ def describe_headers(headers: DataFrame) -> DataFrame:
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per upload with its layout, its size and the required columns that it lacks."""
-    # The header is left out of the count so that it isn't shuffled with every line.
-    keyed = lines.withColumn("header_key", F.xxhash64("header_line"))
+    keyed = _with_header_key(lines)
     sizes = keyed.groupBy("upload_id", "header_key").agg(F.count_distinct("line_no").alias("n_lines"))
     headers = describe_headers(keyed.select("upload_id", "header_key", "header_line").distinct())
     return headers.join(sizes, ["upload_id", "header_key"]).select(
@@ -116,16 +115,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Every line with as many cells as its header has a say.
     """
-    headers = broadcast_if_small(
-        lines.select("upload_id", "header_line")
-        .distinct()
-        .selectExpr("upload_id", "xxhash64(header_line) AS header_key", f"{csv_cells('header_line')} AS headings")
-    )
-    # The copies go after the join, so that the lines are spread evenly again however it was done.
+    keyed = _with_header_key(lines)
     sized = once_per_line(
-        lines.selectExpr(*LINE_KEY, "xxhash64(header_line) AS header_key", "line_text")
-        .join(headers, ["upload_id", "header_key"])
-        .selectExpr(*LINE_KEY, "header_key", "line_text", "size(headings) AS n_columns")
+        keyed.selectExpr(*LINE_KEY, "header_key", "line_text", f"size({csv_cells('header_line')}) AS n_columns")
     )
     column = ["upload_id", "header_key", "position"]
     kinds = (
@@ -144,7 +136,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             *(F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("boolean", "integer", "double")),
         )
     )
-    columns = headers.selectExpr("*", "posexplode(headings) AS (position, column_name)")
+    headers = keyed.select("upload_id", "header_key", "header_line").distinct()
+    columns = headers.selectExpr("*", f"posexplode({csv_cells('header_line')}) AS (position, column_name)")
     return columns.join(kinds, column, "left").selectExpr(
         "upload_id",
         "position + 1 AS column_no",
@@ -156,3 +149,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
                 WHEN filled = integers + doubles THEN 'double'
                 ELSE 'string' END AS inferred_type""",
     )
+
+
+def _with_header_key(lines: DataFrame) -> DataFrame:
+    """Add a hash that stands in for the long header wherever lines are shuffled."""
+    return lines.withColumn("header_key", F.xxhash64("header_line"))

@@ -43,7 +43,8 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column's histogram for each label, in shared bins."""
-    return exploration.histograms(exploration.numeric_counts(_cleaned(spark, data_dir)))
+    # Bins need no order, so the values are read twice as they are instead of being counted and shuffled.
+    return exploration.histograms(exploration.numeric_values(_cleaned(spark, data_dir)).selectExpr("*", "1L AS n"))
 
 
 def density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

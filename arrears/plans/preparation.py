@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arrears.jobs import datasets, exports
 from arrears.operators import cleaning, encoding, rows, sampling, scaling
 from arrears.schema import BILLS, FEATURES, STATUSES
-from arrears.sources.splits import SPLIT_KEYS, train_rows
+from arrears.sources.splits import SPLIT_KEYS, read_splits, train_rows, write_splits
 from arrears.sources.tables import read_table
 from arrears.sources.workspace import new_folder
 
@@ -75,6 +75,14 @@ def reload_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.reload_split_summary(read_table(spark, data_dir, "feature_splits"), new_folder(spark, "csv-split"))
 
 
+def restore_split_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test rows as read back from CSV files without a schema, with their proper types restored."""
+    folder = new_folder(spark, "csv-split")
+    write_splits(read_table(spark, data_dir, "feature_splits"), folder, "csv")
+    restored = encoding.restore_types(read_splits(spark, folder, "csv"))
+    return restored.selectExpr("bigint(id) AS id", "split_name", "label", *FEATURES)
+
+
 def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's extremes in training, and whether ``scaling.drop_constant`` keeps it."""
     return scaling.feature_extremes(train_rows(read_table(spark, data_dir, "feature_splits")), FEATURES)

@@ -105,6 +105,8 @@ WITH cells AS (
 SELECT c_custkey, name || '_' || level AS dummy, coalesce(value = level, false) AS is_set
 FROM cells JOIN (SELECT DISTINCT name, value AS level FROM cells WHERE value IS NOT NULL) USING (name)"""
 
+RESTORE_SPLIT_TYPES = f"SELECT id, split_name, label, {', '.join(FEATURES)} FROM feature_splits"
+
 CONSTANT_FEATURES = f"""
 SELECT feature, min(value) AS min_value, max(value) AS max_value, min(value) < max(value) AS kept
 FROM ({long_form(TRAIN, FEATURES)}) GROUP BY feature"""

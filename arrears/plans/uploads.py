@@ -58,6 +58,12 @@ def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.retrain_and_score(accounts, _lines(spark, data_dir), new_folder(spark, "retrained"))
 
 
+def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete account of the raw sheet scored by the saved decision tree, after writing its evaluation."""
+    accounts, tree = read_table(spark, data_dir, "card_accounts"), Scorer.load(spark, data_dir, "tree")
+    return scoring.score_table(accounts, tree, new_folder(spark, "scored-accounts"))
+
+
 def score_account_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded sample of exactly 200 raw accounts, scored by the saved forest."""
     accounts, forest = read_table(spark, data_dir, "card_accounts"), Scorer.load(spark, data_dir, "forest")

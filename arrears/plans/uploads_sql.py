@@ -98,18 +98,20 @@ SELECT label, class_prior, 'pc' || generate_subscripts(means, 1) AS feature, unn
 FROM saved_bayes"""
 
 
-def _leaves(cells: str, kinds: str) -> str:
-    """The leaf that each line reaches in each saved tree of the given kinds."""
+def _leaves(cells: str, kinds: str, keys: str = _LINE) -> str:
+    """The leaf that each row of (keys, feature, value) cells reaches in each saved tree of the given kinds."""
     return f"""
-WITH RECURSIVE cells AS MATERIALIZED ({cells}),
+WITH RECURSIVE cells AS MATERIALIZED (SELECT *, dense_rank() OVER (ORDER BY {keys}) AS row_no FROM ({cells})),
 walk AS (
-    SELECT {_LINE}, model_kind, tree_no, node_no
-    FROM (SELECT DISTINCT {_LINE} FROM cells) JOIN saved_trees ON node_no = 0 AND model_kind IN ({kinds})
+    SELECT row_no, model_kind, tree_no, node_no
+    FROM (SELECT DISTINCT row_no FROM cells) JOIN saved_trees ON node_no = 0 AND model_kind IN ({kinds})
     UNION ALL
-    SELECT upload_id, line_no, walk.id, model_kind, tree_no, IF(value <= threshold, left_node, right_node)
-    FROM walk JOIN saved_trees USING (model_kind, tree_no, node_no) JOIN cells USING (upload_id, line_no, feature)
+    SELECT row_no, model_kind, tree_no, IF(value <= threshold, left_node, right_node)
+    FROM walk JOIN saved_trees USING (model_kind, tree_no, node_no) LEFT JOIN cells USING (row_no, feature)
+    WHERE left_node != -1
 )
-SELECT * FROM walk JOIN saved_trees USING (model_kind, tree_no, node_no) WHERE left_node = -1"""
+SELECT * FROM walk JOIN saved_trees USING (model_kind, tree_no, node_no)
+JOIN (SELECT DISTINCT row_no, {keys} FROM cells) USING (row_no) WHERE left_node = -1"""
 
 
 SCORE_UPLOADS_BAYES = bayes_scores(_COMPONENTS, _SAVED_BAYES, _LINE)
@@ -135,3 +137,7 @@ FROM (
 GROUP BY upload_id, outcome"""
 
 RETRAIN_AND_SCORE = bayes_scores(_FEATURES, bayes_model(f"({ENCODE_ACCOUNTS})"), _LINE)
+
+SCORE_ACCOUNTS = f"""
+SELECT id, label, leaf_value AS score, {PREDICTION}
+FROM ({_leaves(long_form(f"({ENCODE_ACCOUNTS})", FEATURES, "id, label,"), "'tree'", "id, label")})"""

@@ -6,71 +6,66 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from arrears.sources.files import list_names, write_json
+from arrears.sources.files import count_entries, write_json
 from arrears.sources.tables import small_table, write_table
 
+# Part of the stored layout: changing it makes existing tables unreadable.
+BATCHES_PER_SNAPSHOT = 16
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Upserts and running aggregates on plain Parquet, at a cost that follows the size of the batch.
+    """Upserts and running aggregates on plain Parquet, mostly at a cost that follows the size of the batch.
 
     ``combine`` reduces rows to one per key, for instance the latest or their sum, and must give the same
     result however the rows are grouped into calls. Without it, batches are appended.
 
-    A batch goes to ``changes-N``. Every ``snapshot_every`` batches it is merged with the current content
-    into ``snapshot-N`` instead, which supersedes all earlier folders. A folder counts once its marker is
-    in ``_finished``, so a stop at any point leaves the table as it was and the batch can be applied again.
+    Batch N goes to the folder ``batch-N``, and readers combine the folders. Every sixteenth batch is stored
+    together with all that came before it, so that they never have to read more than that many. A batch counts
+    once its marker is in ``_finished``: a stop at any point leaves the table as it was.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 16
 
     def read(self) -> DataFrame:
         """The current content."""
-        parts = self._live_parts()
-        rows = self._rows(parts)
-        return self.combine(rows) if self.combine and len(parts) > 1 else rows
+        live = self._live_batches()
+        return self.combine(self._rows(live)) if self.combine and len(live) > 1 else self._rows(live)
 
     def next_batch_no(self) -> int:
-        return _following(self._live_parts())
+        return count_entries(self.spark, f"{self.path}/_finished")
 
     def apply(self, batch_no: int, rows: DataFrame) -> None:
-        """Add a batch, unless the table already has it."""
-        parts = self._live_parts()
-        if batch_no < _following(parts):
+        """Add a batch, unless the table already has it. Batches are numbered from 0 without gaps."""
+        live = self._live_batches()
+        if batch_no > live.stop:
+            raise ValueError(f"{self.path} lacks the batches from {live.stop} to {batch_no - 1}")
+        if batch_no < live.stop:
             # A stream that repeats a batch still has to run it, to bring its own state up to date.
             rows.write.format("noop").mode("append").save()
             return
-        kind = "changes"
-        if self.combine and len(parts) >= self.snapshot_every:
-            kind, rows = "snapshot", self._rows(parts).unionByName(rows)
-        write_table(self.combine(rows) if self.combine else rows, f"{self.path}/{kind}-{batch_no}")
-        write_json(self.spark, f"{self.path}/_finished/{kind}-{batch_no}", batch_no)
+        if self.combine:
+            is_snapshot = live and batch_no % BATCHES_PER_SNAPSHOT == 0
+            rows = self.combine(self._rows(live).unionByName(rows) if is_snapshot else rows)
+        write_table(rows, self._folder(batch_no))
+        write_json(self.spark, f"{self.path}/_finished/{batch_no}", batch_no)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that are no longer read, for a retention job to remove."""
-        live = set(self._live_parts())
-        return [f"{self.path}/{part}" for part in self._parts() if part not in live]
+        """The folders that are no longer read, for a retention job to remove."""
+        return [self._folder(batch_no) for batch_no in range(self._live_batches().start)]
 
-    def _parts(self) -> list[str]:
-        return sorted(list_names(self.spark, f"{self.path}/_finished"), key=_batch_no)
+    def _live_batches(self) -> range:
+        count = self.next_batch_no()
+        last_snapshot = max(count - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        return range(last_snapshot if self.combine else 0, count)
 
-    def _live_parts(self) -> list[str]:
-        parts = self._parts()
-        return parts[max((i for i, part in enumerate(parts) if part.startswith("snapshot")), default=0) :]
+    def _folder(self, batch_no: int) -> str:
+        return f"{self.path}/batch-{batch_no}"
 
-    def _rows(self, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _rows(self, batches: range) -> DataFrame:
+        if not batches:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part}" for part in parts))
-
-
-def _batch_no(part: str) -> int:
-    return int(part.rpartition("-")[2])
-
-
-def _following(parts: list[str]) -> int:
-    return _batch_no(parts[-1]) + 1 if parts else 0
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))

@@ -23,12 +23,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it doesn't exist."""
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder; 0 if it doesn't exist."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return len(system.listStatus(location)) if system.exists(location) else 0
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -98,6 +98,15 @@ def test_fitted_levels_encode_other_tables_too(spark):
     assert rows_of(wide) == [(1, False, True), (2, False, False), (3, False, False)]
 
 
+def test_the_text_columns_of_an_account_are_its_three_categories(accounts):
+    assert encoding.text_features(cleaning.clean(accounts)) == ["sex", "education", "marriage"]
+
+
+def test_missing_features_are_filled_with_zero_but_a_missing_label_is_not(spark):
+    table = spark.createDataFrame([(None, math.nan, None, None)], "label int, x double, n int, flag boolean")
+    assert rows_of(encoding.zero_fill(table, ["x", "n", "flag"])) == [(None, 0.0, 0, False)]
+
+
 def test_a_column_without_levels_has_no_dummies(spark):
     table = spark.createDataFrame([(1, None)], "id int, tier string")
     assert encoding.unpivot_dummies(encoding.one_hot(table, encoding.fit_levels(table, ["tier"]))).count() == 0

@@ -132,7 +132,7 @@ def test_oversampling_balances_train_repeatably_and_leaves_the_rest(splits):
     balanced = oversampling.oversample(splits, FEATURES).cache()
     counts = dict(train_rows(balanced).groupBy("label").count().collect())
     assert counts[0] == counts[1]
-    assert_same_rows(balanced.where("synthetic_no IS NULL").drop("synthetic_no"), splits, atol=0)
+    assert_same_rows(balanced.join(splits, "id", "left_semi"), splits, atol=0)
     assert rows_of(oversampling.oversample(splits.repartition(5), FEATURES)) == rows_of(balanced)
 
 

@@ -27,24 +27,27 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     assert rows_of(uploaded.selectExpr(name, "line_no", "line_text", "header_line")) == with_header
 
 
-def test_a_batch_table_counts_each_batch_once_across_snapshots(spark, output):
+def test_a_batch_table_counts_each_batch_once_across_snapshots(spark, output, monkeypatch):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = BatchTable(spark, output, "id bigint, n bigint", add_up, snapshot_every=2)
+    monkeypatch.setattr("arrears.sources.batch_table.BATCHES_PER_SNAPSHOT", 2)
+    table = BatchTable(spark, output, "id bigint, n bigint", add_up)
     assert table.read().count() == 0
     for batch_no in (0, 1, 1, 2, 0, 2, 3):
         table.apply(batch_no, spark.range(batch_no + 1).selectExpr("id", "1L AS n"))
     assert rows_of(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
-    assert table.superseded_folders() == [f"{output}/changes-0", f"{output}/changes-1"]
+    assert table.superseded_folders() == [f"{output}/batch-0", f"{output}/batch-1"]
 
 
 def test_a_half_written_batch_is_invisible_and_is_replaced(spark, output):
     table = BatchTable(spark, output, "id bigint")
-    spark.range(5).write.parquet(f"{output}/changes-0")
+    spark.range(5).write.parquet(f"{output}/batch-0")
     assert (table.read().count(), table.next_batch_no()) == (0, 0)
     table.apply(0, spark.range(2))
     assert table.read().count() == 2
+    with pytest.raises(ValueError, match="lacks the batches from 1 to 2"):
+        table.apply(3, spark.range(2))
 
 
 def test_a_stage_is_redone_for_other_settings_other_input_or_a_torn_marker(accounts, splits, output):
