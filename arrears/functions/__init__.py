@@ -1,6 +1,7 @@
-"""Scalar building blocks.
+"""Scalar building blocks of two kinds.
 
-Each function takes Spark SQL expressions as text and returns one, ready for ``selectExpr`` or ``expr``.
-The tables here are wide, and one parsed string per column reaches the JVM much faster than hundreds of
-``Column`` calls. Everything is evaluated by Spark's built-in functions.
+Most take Spark SQL expressions as text and return one, ready for ``selectExpr`` or ``expr``. The tables here are
+wide, and one parsed string per column reaches the JVM much faster than hundreds of ``Column`` calls.
+
+The others work on the NumPy arrays of one bounded batch, block or tile inside a task.
 """

@@ -54,7 +54,7 @@ def csv_cells(line: str) -> str:
     """The cells of one CSV line, however many there are, without their enclosing quotes.
 
     ``from_csv`` needs one fixed schema and hides the number of cells, whereas the lines here follow
-    different headers and are judged by that number. Lines without a quote take the cheap route.
+    different headers and are checked by that number. Lines without a quote take the cheap route.
     """
     written = f"regexp_extract_all(concat({line}, ','), r'{_CELL_AND_COMMA}', 1)"
     unquoted = """IF(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""

@@ -3,6 +3,8 @@
 Unlike ``rand()``, they stay the same under any row order, partitioning or task retry.
 """
 
+import numpy as np
+
 
 def random_bits(seed: int, *keys: str) -> str:
     """64 random bits as a bigint."""
@@ -19,6 +21,15 @@ def choice(count: str, seed: int, *keys: str) -> str:
     return f"pmod({random_bits(seed, *keys)}, {count})"
 
 
-def normal(seed: int, *keys: str) -> str:
-    """A standard normal value, by the Box-Muller transform."""
-    return f"(sqrt(-2 * ln(1 - {uniform(seed, *keys, '1')})) * cos(2 * pi() * {uniform(seed, *keys, '2')}))"
+def redrawn(bits: np.ndarray, draw_no: int) -> np.ndarray:
+    """Inside a task: further, independent bits from each row's unsigned ``random_bits``, by SplitMix64."""
+    bits = bits + np.uint64((draw_no + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return bits ^ bits >> 31
+
+
+def normal_noise(bits: np.ndarray, count: int) -> np.ndarray:
+    """Inside a task: ``count`` standard normal values for each row, by the Box-Muller transform."""
+    shares = np.array([redrawn(bits, draw_no) >> 11 for draw_no in range(2 * count)]) / 2**53
+    return np.sqrt(-2 * np.log1p(-shares[:count])) * np.cos(2 * np.pi * shares[count:])

@@ -108,7 +108,7 @@ def nearest_in_tile(
 def _shortlist(
     queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, point) pairs that may be among the k nearest, judged by fast but rounded matrix products.
+    """The (query, point) pairs that may be among the k nearest, going by fast but inexact matrix products.
 
     The tile is cut into leaves. A query scans its own leaf, and then those that its shrunken bound reaches.
     """

@@ -16,7 +16,7 @@ from arrears.operators.neighbors import APPROXIMATE, EXACT
 from arrears.operators.oversampling import synthetic_rows, with_synthetic
 from arrears.operators.rows import long_values, name_features
 from arrears.operators.sampling import SPLIT_SEED, TEST_SHARE, class_balance, stratified_split
-from arrears.operators.scaling import numeric_features, standardize
+from arrears.operators.scaling import drop_constant, feature_extremes, numeric_features, standardize
 from arrears.operators.selection import SELECTED_FEATURES, binned_information, select_features
 from arrears.schema import CLEAN_COLUMNS
 from arrears.session import concurrently
@@ -48,7 +48,11 @@ def build_training_split(
 
 
 def split_cleaned(
-    cleaned: DataFrame, output: str, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED, file_format: str = "parquet"
+    cleaned: DataFrame,
+    output: str,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Encode and split accounts that are already cleaned, such as merged exports. Ids must be unique."""
     encoded = encode(restore_types(cleaned))
@@ -58,6 +62,13 @@ def split_cleaned(
     return stored
 
 
+def drop_constant_features(splits: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
+    """Write both sets without the features that are constant in training; return every feature's ``extremes``."""
+    extremes = write_table(feature_extremes(train_rows(splits), feature_columns(splits)), f"{output}/extremes")
+    write_splits(drop_constant(splits, extremes), output, file_format)
+    return extremes
+
+
 def build_pca_dataset(
     splits: DataFrame, output: str, components: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
@@ -92,7 +103,9 @@ def build_balanced_dataset(splits: DataFrame, output: str, approximate: bool = F
     return synthetic
 
 
-def build_all_datasets(raw: DataFrame, output: str, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+def build_all_datasets(
+    raw: DataFrame, output: str, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
     """Write ``cleaned`` and, from one split, ``original``, ``pca`` and ``mrmr``; return their sizes.
 
     Every stage reads what the one before it stored, so a restart keeps the finished stages and gives the

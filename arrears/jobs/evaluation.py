@@ -55,7 +55,10 @@ def compare_variants(log: DataFrame, runs: DataFrame) -> DataFrame:
     areas = curves.curve_areas(curves.threshold_counts(once_per_event(log), RUN), RUN)
     rank = f"row_number() {over(['model_kind'], 'roc_auc DESC NULLS LAST, run_id')}"
     return runs.join(areas, RUN, "left").selectExpr(
-        *runs.columns, "coalesce(positives + negatives, 0) AS n", "roc_auc", f"IF(roc_auc IS NULL, NULL, {rank}) AS rank_no"
+        *runs.columns,
+        "coalesce(positives + negatives, 0) AS n",
+        "roc_auc",
+        f"IF(roc_auc IS NULL, NULL, {rank}) AS rank_no",
     )
 
 

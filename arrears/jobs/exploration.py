@@ -52,7 +52,7 @@ def descriptions(cleaned: DataFrame) -> DataFrame:
 
 
 def exploration_report(raw: DataFrame, output: str) -> DataFrame:
-    """Write all eleven profile tables and a ``summary`` line per feature, which is returned. The sheet is parsed once."""
+    """Write all eleven profile tables from one parse of the sheet, and return a ``summary`` line per feature."""
     spark = raw.sparkSession
     decoded = materialize(decode(raw))
     cleaned = drop_incomplete(decoded)
@@ -134,7 +134,7 @@ def _chart(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Read each feature's figures off the written tables. Each contributes its columns, and one grouping lines them up."""
+    """Read each feature's figures off the written tables; one grouping lines their columns up."""
     with_label = tables["correlation_matrix"].where("feature_b = 'label'")
     facts = [
         tables["column_profile"].selectExpr("column_name AS feature", "n_missing"),

@@ -35,16 +35,17 @@ def merge_export_files(lines: DataFrame, output: str, batches: int = MERGE_BATCH
     spark = lines.sparkSession
     files = lines.groupBy("file_name", "exported_at").agg(F.count("*").alias("n_lines"))
     ledger = BatchTable(spark, f"{output}/applied_files", files.schema)
-    accounts = BatchTable(spark, f"{output}/accounts", clean_lines(parse_export_lines(lines)).schema, latest_accounts)
-
     waiting = broadcast_if_small(files.join(ledger.read(), files.columns, "left_anti"))
+    new_lines = lines.join(waiting, ["file_name", "exported_at"], "left_semi")
+    arrived = materialize(clean_lines(parse_export_lines(new_lines)))
+    accounts = BatchTable(spark, f"{output}/accounts", arrived.schema, latest_accounts)
+
     times = waiting.select(F.unix_seconds("exported_at").alias("time"))
     cuts = sorted(set(times.approxQuantile("time", [no / batches for no in range(batches)], 0.01)))
     for start, end in zip(cuts, [*cuts[1:], None]):
         in_batch = F.col("exported_at") >= F.timestamp_seconds(F.lit(int(start)))
         if end is not None:
             in_batch &= F.col("exported_at") < F.timestamp_seconds(F.lit(int(end)))
-        arrived = lines.where(in_batch).join(waiting, ["file_name", "exported_at"], "left_semi")
-        accounts.apply(accounts.next_batch_no(), clean_lines(parse_export_lines(arrived)))
+        accounts.apply(accounts.next_batch_no(), arrived.where(in_batch))
         ledger.apply(ledger.next_batch_no(), waiting.where(in_batch))
     return accounts.read()

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from arrears.jobs.evaluation import evaluate_predictions
 from arrears.jobs.training import fit_untuned
@@ -12,7 +11,7 @@ from arrears.operators.cleaning import clean, normalize_columns
 from arrears.operators.encoding import encode, prepare_table
 from arrears.operators.metrics import prediction_counts
 from arrears.operators.sampling import SAMPLE_SEED, exact_sample
-from arrears.operators.uploads import LINE_KEY, once_per_line, rejected_uploads, usable_lines
+from arrears.operators.uploads import LINE_KEY, rejected_uploads, usable_lines
 from arrears.schema import FEATURES
 from arrears.sources.tables import write_table, write_tables
 from arrears.sources.workspace import materialize
@@ -24,13 +23,13 @@ _LINE = (*LINE_KEY, "id")
 
 def prepare_uploads(lines: DataFrame, output: str) -> DataFrame:
     """Write the 42 ``features`` of every usable line and the ``rejected_uploads``; return the features."""
-    tables = {"features": once_per_line(usable_lines(lines)), "rejected_uploads": rejected_uploads(lines)}
+    tables = {"features": usable_lines(lines), "rejected_uploads": rejected_uploads(lines)}
     return write_tables(tables, output)["features"]
 
 
 def score_lines(lines: DataFrame, scorer: Scorer) -> DataFrame:
     """One score and prediction per usable line."""
-    return once_per_line(scorer.score(usable_lines(lines), keep=_LINE))
+    return scorer.score(usable_lines(lines), keep=_LINE)
 
 
 def score_uploads(lines: DataFrame, scorer: Scorer, output: str) -> DataFrame:
@@ -46,7 +45,7 @@ def score_uploads_with_each(lines: DataFrame, scorers: Sequence[Scorer], output:
         scored = scored.withColumnsRenamed({"score": f"{kind}_score", "prediction": f"{kind}_prediction"})
     models = ", ".join(f"'{kind}', id, {kind}_score, {kind}_prediction" for kind in kinds)
     stacked = f"stack({len(kinds)}, {models}) AS (model_kind, id, score, prediction)"
-    return _write_predictions(once_per_line(scored).selectExpr(*LINE_KEY, stacked), lines, output)
+    return _write_predictions(scored.selectExpr(*LINE_KEY, stacked), lines, output)
 
 
 def upload_prediction_counts(lines: DataFrame, scorer: Scorer) -> DataFrame:
@@ -90,4 +89,5 @@ def score_account_sample(
 
 
 def _write_predictions(predictions: DataFrame, lines: DataFrame, output: str) -> DataFrame:
-    return write_tables({"predictions": predictions, "rejected_uploads": rejected_uploads(lines)}, output)["predictions"]
+    tables = {"predictions": predictions, "rejected_uploads": rejected_uploads(lines)}
+    return write_tables(tables, output)["predictions"]

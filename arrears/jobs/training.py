@@ -15,7 +15,6 @@ from arrears.models.scorer import Classifier, Preparation, Scorer
 from arrears.models.tuning import Folds, Grid, Search, balanced, candidates_of, make_folds
 from arrears.operators.components import fit_components
 from arrears.operators.selection import binned_information, select_features
-from arrears.session import concurrently
 from arrears.sources.splits import feature_columns, holdout_rows, train_rows
 from arrears.sources.tables import write_table, write_tables
 

@@ -13,6 +13,7 @@ from arrears.functions.arrow import to_matrix
 from arrears.functions.sql import literal
 from arrears.operators.moments import value_moments
 from arrears.operators.ordering import over
+from arrears.operators.rows import long_vectors
 from arrears.sources.tables import small_table
 
 VARIANCE_SMOOTHING = 1e-9
@@ -56,7 +57,8 @@ class GaussianBayes:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(one.label, one.prior, one.means, one.variances) for one in self.classes]
-        return small_table(spark, rows, "label bigint, class_prior double, means array<double>, variances array<double>")
+        schema = "label bigint, class_prior double, means array<double>, variances array<double>"
+        return small_table(spark, rows, schema)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "GaussianBayes":
@@ -80,8 +82,7 @@ def bayes_parameters(moments: DataFrame) -> DataFrame:
     """
     feature = over(["feature_no"])
     return (
-        moments.repartition(1)
-        .selectExpr(
+        moments.selectExpr(
             "*", f"n / sum(n) {feature} AS class_prior", f"sum(n * mean) {feature} / sum(n) {feature} AS pooled_mean"
         )
         .selectExpr("*", f"sum(class_prior * (variance + pow(mean - pooled_mean, 2))) {feature} AS pooled_variance")
@@ -97,5 +98,5 @@ def bayes_parameters(moments: DataFrame) -> DataFrame:
 
 
 def fit_bayes(rows: DataFrame) -> GaussianBayes:
-    values = rows.selectExpr("label", "posexplode(vector) AS (feature_no, value)")
-    return GaussianBayes.from_moments(value_moments(values, ["label"]))
+    """Fit the model to rows of (label, vector)."""
+    return GaussianBayes.from_moments(value_moments(long_vectors(rows, ["label"]), ["label"]))

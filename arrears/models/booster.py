@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from arrears.functions.draws import redrawn
 from arrears.models.ensemble import Trees
 
 LEAF_PENALTY = 1.0
@@ -138,21 +139,6 @@ class Booster:
             if depth == self.settings.max_depth - 1:
                 self.nodes["leaf"][tree] = found["leaf"]
 
-    def to_trees(self, features: tuple[str, ...], edges: np.ndarray, base_margin: float) -> Trees:
-        """The finished model on unbinned values. Unsplit nodes are bypassed, and the first tree adds the base."""
-        count, heap = self.nodes.shape
-        place = np.arange(count * 2 * heap, dtype=np.int32).reshape(count, 2 * heap)
-        children = np.stack([place, place], axis=2)
-        for node in range(heap - 1, 0, -1):
-            children[:, node] = place[:, 2 * node : 2 * node + 2]
-            place[:, node] = np.where(self.nodes["cut"][:, node] == UNSPLIT, place[:, 2 * node], place[:, node])
-        nodes = np.hstack([self.nodes, self.nodes])
-        nodes["leaf"][0] += base_margin
-        nodes = nodes.ravel()
-        threshold = edges[nodes["feature"], nodes["cut"].clip(max=edges.shape[1] - 1)]
-        feature, leaf, gain = (nodes[name].copy() for name in ("feature", "leaf", "gain"))
-        return Trees("boosting", features, place[:, 1], children.reshape(-1, 2), feature, threshold, leaf, gain=gain)
-
     @property
     def _first_bins(self) -> np.ndarray:
         return self.widths.cumsum() - self.widths
@@ -176,19 +162,31 @@ class Booster:
     def _sees_rows(self, block: Block, tree: int) -> np.ndarray | bool:
         if self.settings.row_share >= 1:
             return True
-        return _scrambled(block.keys, self.settings.seed, tree) < np.uint64(self.settings.row_share * 2**64)
+        return self._draws(block.keys, tree) < np.uint64(self.settings.row_share * 2**64)
 
     def _sees_features(self, tree: int) -> np.ndarray:
-        draws = _scrambled(np.arange(len(self.widths), dtype=np.uint64), self.settings.seed, tree)
+        draws = self._draws(np.arange(len(self.widths), dtype=np.uint64), tree)
         return draws <= np.sort(draws)[max(int(self.settings.feature_share * len(draws)), 1) - 1]
 
+    def _draws(self, keys: np.ndarray, tree: int) -> np.ndarray:
+        return redrawn(keys, (self.settings.seed << 32) + tree)
 
-def _fit(sums: np.ndarray) -> np.ndarray:
-    return sums.real**2 / (np.abs(sums.imag) + LEAF_PENALTY)
 
+def finished_trees(booster: Booster, features: tuple[str, ...], edges: np.ndarray, base_margin: float) -> Trees:
+    """The model for unbinned values. Unsplit nodes are bypassed, and the first tree adds the base margin."""
+    count, heap = booster.nodes.shape
+    place = np.arange(count * 2 * heap, dtype=np.int32).reshape(count, 2 * heap)
+    children = np.stack([place, place], axis=2)
+    for node in range(heap - 1, 0, -1):
+        children[:, node] = place[:, 2 * node : 2 * node + 2]
+        place[:, node] = np.where(booster.nodes["cut"][:, node] == UNSPLIT, place[:, 2 * node], place[:, node])
+    # Each tree's records are laid down twice: first as its splits, and then as the leaves below them.
+    nodes = np.hstack([booster.nodes, booster.nodes])
+    nodes["leaf"][0] += base_margin
+    feature, cut, gain, leaf = (nodes[name].flatten() for name in NODE.names)
+    threshold = edges[feature, cut.clip(max=edges.shape[1] - 1)]
+    return Trees("boosting", features, place[:, 1], children.reshape(-1, 2), feature, threshold, leaf, gain=gain)
 
-def _scrambled(keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
-    """Random bits for each key that are independent from tree to tree, by the SplitMix64 mixing steps."""
-    bits = keys + np.uint64((seed * 1_000_003 + tree) * 0x9E3779B97F4A7C15 % 2**64)
-    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    return (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+
+def _fit(sums: np.ndarray) -> np.ndarray:
+    return sums.real**2 / (np.abs(sums.imag) + LEAF_PENALTY)

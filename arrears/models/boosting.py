@@ -26,9 +26,10 @@ from pyspark.sql.types import StructType
 from arrears.functions.arrow import to_matrix
 from arrears.functions.draws import uniform
 from arrears.functions.sql import literal_array, lookup
-from arrears.models.booster import NODE, Block, Booster, BoostingSettings
+from arrears.models.booster import NODE, Block, Booster, BoostingSettings, finished_trees
 from arrears.models.ensemble import Trees, validate_trees
 from arrears.models.tuning import Candidate, Folds, Search
+from arrears.operators.rows import long_vectors
 from arrears.session import concurrently, task_slots
 from arrears.sources.workspace import RollingCheckpoint
 
@@ -109,8 +110,9 @@ def tune_boosting(
     searches = concurrently(sets.sparkSession, validate, range(len(datasets)))
     winners = [(set_no, wanted[search.best_no]) for set_no, search in zip(full_sets, searches)]
     if is_cheap:
-        return [(fitted[set_no, longest[one]].first(one.trees), search) for (set_no, one), search in zip(winners, searches)]
-    refitted = _fit_all(sets, binnings, features, winners)
+        refitted = {(set_no, one): fitted[set_no, longest[one]].first(one.trees) for set_no, one in winners}
+    else:
+        refitted = _fit_all(sets, binnings, features, winners)
     return [(refitted[winner], search) for winner, search in zip(winners, searches)]
 
 
@@ -121,12 +123,8 @@ def _binnings(sets: DataFrame) -> dict[int, _Binning]:
         return {}
     shares = {set_no: _ROWS_FOR_EDGES / rows for set_no, rows, _ in sizes}
     quantiles = f"percentile_approx(value, {literal_array(no / BINS for no in range(BINS))}, {16 * BINS})"
-    found = (
-        sets.where(f"{uniform(0, 'id')} < {lookup('set_no', shares)}")
-        .selectExpr("set_no", "posexplode(vector) AS (feature_no, value)")
-        .groupBy("set_no", "feature_no")
-        .agg(F.expr(f"array_remove(array_distinct({quantiles}), max(value))"))
-    )
+    values = long_vectors(sets.where(f"{uniform(0, 'id')} < {lookup('set_no', shares)}"), ["set_no"])
+    found = values.groupBy("set_no", "feature_no").agg(F.expr(f"array_remove(array_distinct({quantiles}), max(value))"))
     edges: dict[int, list] = {set_no: [] for set_no in shares}
     for set_no, _, own in sorted(found.collect()):
         edges[set_no].append([*own, *[np.inf] * (BINS - len(own))])
@@ -159,10 +157,11 @@ def _fit_all(
             recent = [one.since(stored, pass_no) for one in boosters]
             for found in _best_splits(state.table, tasks, recent, pass_no).to_pylist():
                 boosters[found["model"]].record(np.frombuffer(found["payload"], NODE), pass_no)
-    return {
-        (set_no, settings): booster.to_trees(features[set_no], binnings[set_no].edges, binnings[set_no].base_margin)
-        for (set_no, settings), booster in zip(jobs, boosters)
-    }
+    fitted = {}
+    for (set_no, settings), booster in zip(jobs, boosters):
+        binning = binnings[set_no]
+        fitted[set_no, settings] = finished_trees(booster, features[set_no], binning.edges, binning.base_margin)
+    return fitted
 
 
 def _pack(

@@ -162,7 +162,7 @@ class Trees:
 def validate_trees(
     folds: Folds, candidates: Sequence[Candidate], models: Sequence[Sequence[tuple[Trees, int]]], measure: str
 ) -> Search:
-    """Judge the candidates, given for each fold and candidate a model and its number of leading trees."""
+    """Score the candidates on the held-out rows, given per fold and candidate a model and how many trees to use."""
     per_fold = (
         _validation_counts(folds.held_out().where(f"set_no = {fold}"), models[fold]).withColumn("set_no", F.lit(fold))
         for fold in range(folds.count)

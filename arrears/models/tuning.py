@@ -32,7 +32,7 @@ class Folds:
     """Training rows cut into ``count`` stratified folds.
 
     Fitting set f is every fold but f, and fitting set ``count`` is all rows, for the final model. Real rows
-    are stored once. Each set has synthetic rows of its own, so none leaks into the fold it is judged on.
+    are stored once. Each set has synthetic rows of its own, so none leaks into the fold it is validated on.
     """
 
     features: tuple[str, ...]
@@ -50,8 +50,8 @@ class Folds:
 
     def fitting(self, set_nos: Sequence[int]) -> DataFrame:
         """The rows of the given fitting sets as (set_no, id, label, vector)."""
-        wanted = F.array(*map(F.lit, set_nos))
-        real = self.rows.select(F.explode(F.array_remove(wanted, F.col("fold"))).alias("set_no"), "id", "label", "vector")
+        sets_of_row = F.array_remove(F.array(*map(F.lit, set_nos)), F.col("fold"))
+        real = self.rows.select(F.explode(sets_of_row).alias("set_no"), "id", "label", "vector")
         if self.synthetic is None:
             return real
         return real.unionByName(self.synthetic.where(F.col("set_no").isin(list(set_nos))))

@@ -14,8 +14,7 @@ from arrears.schema import (
     CODES,
     LEVEL_ORDER,
     NUMERICS,
-    RAW_FIRST_STATUS,
-    RAW_LABEL,
+    RAW_NAMES,
     STATUSES,
     column_name,
 )
@@ -25,7 +24,7 @@ from arrears.sources.tables import require_columns
 def normalize_columns(table: DataFrame) -> DataFrame:
     """Give columns their standard names: lower case with underscores, ``pay_1`` and ``label``."""
     names = [column_name(heading) for heading in table.columns]
-    for raw, standard in ((RAW_FIRST_STATUS, "pay_1"), (RAW_LABEL, "label")):
+    for standard, raw in RAW_NAMES.items():
         if standard not in names:
             names = [standard if name == raw else name for name in names]
     return table if names == table.columns else table.toDF(*names)

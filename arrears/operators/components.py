@@ -44,7 +44,7 @@ class Projection:
         @F.arrow_udf("array<double>")
         def components(vectors: pa.Array) -> pa.Array:
             scaled = (to_matrix(vectors) - self.center) / self.spread
-            # Unlike a BLAS product, einsum rounds a row the same way wherever it lies in the batch.
+            # Unlike a BLAS product, einsum gives a row the same last digits wherever it lies in the batch.
             return to_vectors(np.einsum("rf,fc->rc", scaled, self.weights))
 
         return components(vector)

@@ -40,10 +40,12 @@ def roc_curve(thresholds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """From ``threshold_counts``: the curve from (0, 0), without points that merely repeat the step before."""
     point = "struct(tp, fp, threshold)"
     start = "struct(0L AS tp, 0L AS fp, double('inf') AS threshold)"
-    return (
-        thresholds.where(f"{_IS_FIRST} OR NOT (pos <=> pos_next AND neg <=> neg_next)")
-        .selectExpr(*keys, "positives", "negatives", f"inline(IF({_IS_FIRST}, array({start}, {point}), array({point})))")
-        .selectExpr(*keys, "tp", "fp", "threshold", "try_divide(tp, positives) AS tpr", "try_divide(fp, negatives) AS fpr")
+    corners = thresholds.where(f"{_IS_FIRST} OR NOT (pos <=> pos_next AND neg <=> neg_next)")
+    points = corners.selectExpr(
+        *keys, "positives", "negatives", f"inline(IF({_IS_FIRST}, array({start}, {point}), array({point})))"
+    )
+    return points.selectExpr(
+        *keys, "tp", "fp", "threshold", "try_divide(tp, positives) AS tpr", "try_divide(fp, negatives) AS fpr"
     )
 
 

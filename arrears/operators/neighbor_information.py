@@ -1,15 +1,12 @@
 """Mutual information, in nats, from nearest-neighbour distances instead of bins.
 
-The estimators are those of Ross (PLoS ONE, 2014) for a discrete and a continuous variable, and of Kraskov,
-Stögbauer and Grassberger (Phys. Rev. E, 2004) for two continuous ones. Both need distinct values, so ties
-are broken by vanishingly small noise. Values are placed on a fine grid of whole numbers, where distances
-are exact and the noise can't be lost to rounding.
+The estimators need distinct values, so ties are broken by vanishingly small noise. Values are first placed on a
+fine grid of whole numbers, where that noise can't be lost to rounding.
 """
 
-import functools
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,58 +14,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_lists, to_matrix
-from arrears.functions.draws import choice, normal
+from arrears.functions.draws import normal_noise, random_bits, uniform
+from arrears.functions.estimators import continuous_information, count_nearer, kth_distance, mixed_information
 from arrears.functions.special import digamma, digamma_sum
-from arrears.functions.sql import literal, literal_array
+from arrears.functions.sql import literal, literal_array, vector
 from arrears.operators.moments import feature_moments
-from arrears.operators.ordering import range_count, range_cuts, with_ranges
-from arrears.operators.rows import long_values, with_vector
+from arrears.operators.ordering import range_count
+from arrears.session import task_slots
 from arrears.sources.tables import small_table
 from arrears.sources.workspace import materialize
 
 SEED = 12345
+RANGE_ROWS = 1_000_000
 BLOCK_ROWS = 1024
 
 _GRID_STEPS = 2.0**60
-_BEYOND_GRID = 2**62
 # The noise grows with the table, so that even a value shared by all rows is spread over enough steps.
-_NOISE_STEPS_PER_ROW = 1000.0
-# Ranges are cut along the lines of all features laid end to end, and hold about this many values at most.
-_END_TO_END = f"feature_no + x / {_BEYOND_GRID} AS along"
-_RANGE_VALUES = 2_000_000
-_SAMPLE_ROWS_PER_RANGE = 20
+_NOISE_STEPS_PER_ROW = 10_000.0
+_SAMPLE_ROWS_PER_RANGE = 100
 _RANGE = ["feature_no", "range_no"]
-_RIM = pa.list_(pa.struct({"label": pa.int64(), "x": pa.int64(), "open": pa.bool_()}))
+_RIM = pa.list_(pa.struct({"label": pa.int32(), "x": pa.int64(), "open": pa.bool_()}))
 
+# Turns a batch of (key, vector) rows into one line of grid values per feature.
+Placement = Callable[[pa.RecordBatch], np.ndarray]
 
-def neighbor_relevance(table: DataFrame, features: Sequence[str], k: int = 3, seed: int = SEED) -> DataFrame:
-    """(feature_no, mutual_info) with the label over all rows, null if a label has no more than k rows.
 
-    For each row the estimator counts the rows that are nearer than the k-th nearest of its own label. Each
-    feature's line is cut into ranges. A row with k fellows on both sides within its range is settled right
+def neighbor_relevance(
+    table: DataFrame, features: Sequence[str], k: int = 3, seed: int = SEED, range_rows: int = RANGE_ROWS
+) -> DataFrame:
+    """(feature_no, mutual_info) with the label by Ross's estimator; null if a label has no more than k rows.
+
+    For each row, the rows of the whole table are counted that are nearer than the k-th nearest of its own label.
+    Each feature's line is cut into ranges. A row with k fellows on both sides within its range is settled right
     there. The few rows at the rims of the ranges are then counted against every range that they reach.
     """
-    moments = feature_moments(table, features, ["label"]).toPandas()
+    spark, moments = table.sparkSession, feature_moments(table, features, ["label"]).toPandas()
     label_rows = moments.groupby("label")["n"].max().to_numpy()
     if len(label_rows) < 2 or label_rows.min() <= k:
-        unknown = [(no, None) for no in range(len(features))]
-        return small_table(table.sparkSession, unknown, "feature_no int, mutual_info double")
+        return small_table(spark, [(no, None) for no in range(len(features))], "feature_no int, mutual_info double")
 
     rows, by_feature = int(label_rows.sum()), moments.groupby("feature_no")
-    low = by_feature["min_value"].min()
-    steps = _GRID_STEPS / (by_feature["max_value"].max() - low).replace(0.0, math.inf)
-    on_grid = f"bigint((value - {literal_array(low)}[feature_no]) * {literal_array(steps)}[feature_no])"
-    noise = f"floor({literal(_NOISE_STEPS_PER_ROW * rows)} * {normal(seed, 'id', 'feature_no')})"
-    place = ["feature_no", "label", f"{on_grid} + {noise} AS x"]
-    count = max(range_count(table.sparkSession), rows * len(features) // _RANGE_VALUES)
-    # A sample is enough to cut the lines into ranges of similar sizes; the estimate doesn't depend on the cuts.
-    sample = table.sample(min(_SAMPLE_ROWS_PER_RANGE * count / rows, 1.0), seed)
-    points, sampled = (
-        long_values(part, features, ["id", "label"]).selectExpr(*place).selectExpr("*", _END_TO_END)
-        for part in (table, sample)
-    )
-    cuts = range_cuts(sampled, "along", count)
-    ranges = materialize(_settle_ranges(with_ranges(points, "along", cuts).drop("along"), k))
+    low, high = by_feature["min_value"].min().to_numpy(), by_feature["max_value"].max().to_numpy()
+
+    def place(batch: pa.RecordBatch) -> np.ndarray:
+        return _on_grid((to_matrix(batch["vector"]) - low) / np.where(high > low, high - low, 1), batch["key"], rows)
+
+    keyed = table.selectExpr("label", f"{random_bits(seed, 'id')} AS key", f"{vector(features)} AS vector")
+    cuts = _cuts(keyed, place, rows, ranges=max(rows // range_rows, task_slots(spark) // len(features), 2))
+    ranges = materialize(_settle_ranges(_pieces(keyed, place, cuts), k))
     sums = ranges.select("feature_no", "digamma_sum").unionByName(_settle_rims(ranges, cuts, k))
     ceiling = float(digamma(rows) + digamma(k) - label_rows @ digamma(label_rows) / rows)
     return sums.groupBy("feature_no").agg(
@@ -86,30 +79,28 @@ def neighbor_redundancy(
     once per pair of features. The variance falls with the whole table, the resolution with the block size.
     """
     types = dict(table.dtypes)
-    discrete = [types[name] not in ("float", "double") for name in features]
+    is_discrete = [types[name] not in ("float", "double") for name in features]
     pairs = np.array(list(itertools.combinations(range(len(features)), 2)), dtype=np.int32).reshape(-1, 2)
 
     def estimate(block: pa.Table) -> pa.Table:
-        values = to_matrix(block.sort_by("id")["vector"])
-        scaled = (values - values.mean(axis=0)) / np.where(values.std(axis=0) > 0, values.std(axis=0), 1)
-        noise = np.random.default_rng([seed, block["block"][0].as_py()]).normal(size=values.shape)
-        points = (2.0**50 * scaled + 2.0**22 * noise).astype(np.int64).T
-        found = [
-            _mixed_information(values[:, a], points[b], k)
-            if discrete[a]
-            else _mixed_information(values[:, b], points[a], k)
-            if discrete[b]
-            else _continuous_information(points[a], points[b], k)
-            for a, b in pairs
-        ]
-        sizes = np.full(len(pairs), len(block))
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": sizes, "estimate": np.array(found, dtype=float)})
+        values = to_matrix(block["vector"])
+        # No z-score of n values exceeds the square root of n.
+        reach = np.where(values.std(axis=0) > 0, values.std(axis=0), 1) * math.sqrt(len(block))
+        points = _on_grid((values - values.mean(axis=0)) / reach, block["key"], len(block))
+
+        def shared(a: int, b: int) -> float:
+            if is_discrete[a]:
+                return mixed_information(values[:, a], points[b], k)
+            return shared(b, a) if is_discrete[b] else continuous_information(points[a], points[b], k)
+
+        found = np.array([shared(a, b) for a, b in pairs], dtype=float)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": np.full(len(pairs), len(block)), "estimate": found})
 
     blocks = max(math.ceil(table.count() / block_rows), 1)
     return (
-        with_vector(table, features, keep=["id"])
-        .withColumn("block", F.expr(choice(str(blocks), seed, "id", "0")))
-        .repartition(min(2 * blocks, range_count(table.sparkSession)), "block")
+        table.selectExpr(f"{random_bits(seed, 'id')} AS key", f"{vector(features)} AS vector")
+        .withColumn("block", F.expr(f"int(pmod(key, {blocks}))"))
+        .repartitionById(min(blocks, range_count(table.sparkSession)), "block")
         .groupBy("block")
         .applyInArrow(estimate, "a int, b int, n bigint, estimate double")
         .groupBy("a", "b")
@@ -117,98 +108,92 @@ def neighbor_redundancy(
     )
 
 
-def _settle_ranges(points: DataFrame, k: int) -> DataFrame:
+def _on_grid(shares: np.ndarray, keys: pa.Array, rows: int) -> np.ndarray:
+    """Rows of values between -1 and 1 as noisy whole numbers, one line per feature."""
+    noise = _NOISE_STEPS_PER_ROW * rows * normal_noise(keys.to_numpy().view(np.uint64), shares.shape[1])
+    return (_GRID_STEPS * shares.T).astype(np.int64) + np.floor(noise).astype(np.int64)
+
+
+def _pieces(keyed: DataFrame, place: Placement, cuts: dict[int, np.ndarray]) -> DataFrame:
+    """Each batch's values as one list per feature, label and range, which is far cheaper to shuffle than rows."""
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            labels, found = batch["label"].to_numpy(), []
+            for (feature_no, line), label in itertools.product(enumerate(place(batch)), np.unique(labels)):
+                fellows = np.sort(line[labels == label])
+                ranges, sizes = np.unique(np.searchsorted(cuts.get(feature_no, []), fellows), return_counts=True)
+                found.append((np.full(len(sizes), feature_no), ranges, np.full(len(sizes), label), fellows, sizes))
+            *keys, values, sizes = (np.concatenate(column) for column in zip(*found))
+            yield pa.record_batch([*np.int32(keys), to_lists(values, sizes)], names=[*_RANGE, "label", "xs"])
+
+    return keyed.mapInArrow(cut_up, "feature_no int, range_no int, label int, xs array<bigint>")
+
+
+def _cuts(keyed: DataFrame, place: Placement, rows: int, ranges: int) -> dict[int, np.ndarray]:
+    """Where to cut each feature's line. A sample is enough for that, as the estimate doesn't depend on the cuts."""
+    sample = keyed.where(f"{uniform(0, 'key')} < {literal(_SAMPLE_ROWS_PER_RANGE * ranges / rows)}")
+    values = _pieces(sample, place, cuts={}).selectExpr("feature_no", "explode(xs) AS x")
+    quantiles = f"percentile_approx(x, {literal_array(no / ranges for no in range(1, ranges))}, {10 * ranges})"
+    found = values.groupBy("feature_no").agg(F.expr(quantiles))
+    return {feature_no: np.array(cuts) for feature_no, cuts in found.collect()}
+
+
+def _settle_ranges(pieces: DataFrame, k: int) -> DataFrame:
     """One row per range: its sorted ``line``, the ``digamma_sum`` of its inner rows, and its ``rim``.
 
     The rim holds each label's outer 2k values. The outer k are ``open``, and the others are their fellows.
     """
 
-    def settle(key: tuple, rows: pa.Table) -> pa.Table:
-        x, labels = rows["x"].to_numpy(), rows["label"].to_numpy()
+    def settle(own: pa.Table) -> pa.Table:
+        lists = own["xs"].combine_chunks()
+        x, labels = lists.flatten().to_numpy(), own["label"].to_numpy().repeat(lists.value_lengths())
         line, total, rim = np.sort(x), 0.0, []
         for label in np.unique(labels):
             fellows = np.sort(x[labels == label])
             from_end = np.minimum(np.arange(len(fellows)), np.arange(len(fellows))[::-1])
-            total += digamma_sum(_count_nearer(line, fellows, _kth_distance(fellows, k))[from_end >= k])
-            outer = zip(fellows[from_end < 2 * k], from_end[from_end < 2 * k])
-            rim += [(label, value, place < k) for value, place in outer]
+            total += digamma_sum(count_nearer(line, fellows, kth_distance(fellows, k))[from_end >= k])
+            rim += [(label, fellows[no], from_end[no] < k) for no in np.flatnonzero(from_end < 2 * k)]
         found = {"line": to_lists(line, [len(line)]), "digamma_sum": [total], "rim": pa.array([rim], _RIM)}
-        return pa.table({**{name: pa.repeat(value, 1) for name, value in zip(_RANGE, key)}, **found})
+        return pa.table({**{name: own[name][:1] for name in _RANGE}, **found})
 
     schema = """feature_no int, range_no int, line array<bigint>, digamma_sum double,
-                rim array<struct<label bigint, x bigint, open boolean>>"""
-    return points.groupBy(*_RANGE).applyInArrow(settle, schema)
+                rim array<struct<label int, x bigint, open boolean>>"""
+    return pieces.groupBy(*_RANGE).applyInArrow(settle, schema)
 
 
-def _settle_rims(ranges: DataFrame, cuts: Sequence[float], k: int) -> DataFrame:
+def _settle_rims(ranges: DataFrame, cuts: dict[int, np.ndarray], k: int) -> DataFrame:
     """(feature_no, digamma_sum) for each open rim row. A label's rims hold at most 4k rows per range."""
 
     def find_radii(rims: pa.Table) -> pa.Table:
         rims = rims.sort_by("x")
         x = rims["x"].to_numpy()
-        radius = _kth_distance(x, k)
-        ends = rims["feature_no"].to_numpy() + np.array([x - radius, x + radius], dtype=float) / _BEYOND_GRID
-        first, last = np.searchsorted(cuts, ends, side="right")
-        found = {"row_no": np.arange(len(x)), "radius": radius, "first_range": first, "last_range": last}
+        radius = kth_distance(x, k)
+        first, last = np.searchsorted(cuts[rims["feature_no"][0].as_py()], [x - radius, x + radius])
+        found = {"row_no": np.arange(len(x)), "radius": radius, "first": first, "last": last}
         return pa.table({**{name: rims[name] for name in ("feature_no", "label", "x")}, **found}).filter(rims["open"])
 
     def count_in_range(probes: pa.Table, found: pa.Table) -> pa.Table:
         line = found["line"].combine_chunks().flatten().to_numpy()
-        x, radius = probes["x"].to_numpy(), probes["radius"].to_numpy()
-        return probes.select(["feature_no", "label", "row_no"]).append_column("n", [_count_nearer(line, x, radius)])
+        counts = count_nearer(line, probes["x"].to_numpy(), probes["radius"].to_numpy())
+        return probes.select(["feature_no", "label", "row_no"]).append_column("n", [counts])
 
     @F.arrow_udf("double")
-    def digamma_of(counts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(digamma(batch)) for batch in counts)
+    def digamma_of(counts: pa.Array) -> pa.Array:
+        return pa.array(digamma(counts))
 
-    row = "feature_no int, label bigint"
+    row = "feature_no int, label int, row_no bigint"
     probes = (
         ranges.selectExpr("feature_no", "inline(rim)")
         .groupBy("feature_no", "label")
-        .applyInArrow(find_radii, f"{row}, x bigint, row_no bigint, radius bigint, first_range bigint, last_range bigint")
-        .selectExpr("*", "explode(sequence(int(first_range), int(last_range))) AS range_no")
+        .applyInArrow(find_radii, f"{row}, x bigint, radius bigint, first bigint, last bigint")
+        .selectExpr("*", "explode(sequence(int(first), int(last))) AS range_no")
     )
     return (
         probes.groupBy(*_RANGE)
         .cogroup(ranges.select(*_RANGE, "line").groupBy(*_RANGE))
-        .applyInArrow(count_in_range, f"{row}, row_no bigint, n bigint")
+        .applyInArrow(count_in_range, f"{row}, n bigint")
         .groupBy("feature_no", "label", "row_no")
         .agg(F.sum("n").alias("n"))
         .select("feature_no", digamma_of("n").alias("digamma_sum"))
     )
-
-
-def _kth_distance(line: np.ndarray, k: int) -> np.ndarray:
-    """Each sorted value's distance to its k-th nearest other: the best of the k + 1 windows around it."""
-    padded = np.concatenate([np.full(k, -_BEYOND_GRID), line, np.full(k, _BEYOND_GRID)])
-    shifted = np.lib.stride_tricks.sliding_window_view(padded, len(line))
-    reaches = (np.maximum(line - shifted[start], shifted[start + k] - line) for start in range(k + 1))
-    return functools.reduce(np.minimum, reaches).clip(min=1)
-
-
-def _count_nearer(line: np.ndarray, x: np.ndarray, radius: np.ndarray) -> np.ndarray:
-    """How many of the sorted values lie strictly within the radius of each x."""
-    return np.searchsorted(line, x + radius, side="left") - np.searchsorted(line, x - radius, side="right")
-
-
-def _mixed_information(levels: np.ndarray, x: np.ndarray, k: int) -> float:
-    """Ross's estimate within one block. A level with a single row has no distances and says nothing."""
-    groups = [fellows for level in np.unique(levels) if len(fellows := np.sort(x[levels == level])) > 1]
-    if len(groups) < 2:
-        return 0.0
-    line = np.sort(np.concatenate(groups))
-    sizes = np.array([len(fellows) for fellows in groups])
-    ks = np.minimum(k, sizes - 1)
-    nearer = [_count_nearer(line, fellows, _kth_distance(fellows, own_k)) for fellows, own_k in zip(groups, ks)]
-    return digamma(len(line)) + (sizes @ (digamma(ks) - digamma(sizes)) - sum(map(digamma_sum, nearer))) / len(line)
-
-
-def _continuous_information(x: np.ndarray, y: np.ndarray, k: int) -> float:
-    """The Kraskov estimate within one block, under the maximum norm."""
-    k = min(k, len(x) - 1)
-    if k < 1:
-        return 0.0
-    distances = np.maximum(np.abs(x[:, None] - x), np.abs(y[:, None] - y))
-    radius = np.partition(distances, k, axis=1)[:, k].clip(min=1)
-    margins = sum(digamma_sum(_count_nearer(np.sort(axis), axis, radius)) for axis in (x, y))
-    return digamma(len(x)) + digamma(k) - margins / len(x)

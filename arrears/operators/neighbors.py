@@ -194,7 +194,7 @@ def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     hashed = pool.selectExpr("*", *(f"xxhash64({half}, set_no, vector) AS hash_{half}" for half in (1, 2)))
     copies = over(["hash_1", "hash_2"], ", ".join(map(quoted, details)))
     first = hashed.selectExpr("*", f"row_number() {copies} AS copy_no").where(f"copy_no <= {k}")
-    return first.selectExpr("set_no", "vector", *(f"{quoted(name)} AS {quoted(f'neighbor_{name}')}" for name in details))
+    return first.select("set_no", "vector", *(F.col(quoted(name)).alias(f"neighbor_{name}") for name in details))
 
 
 def _tilings(pool: DataFrame, tile_rows: int) -> dict[int, _Tiling]:

@@ -30,6 +30,12 @@ def long_values(table: DataFrame, features: Sequence[str], keep: Sequence[str] =
     return table.selectExpr(*map(quoted, keep), f"posexplode({vector(features)}) AS (feature_no, value)")
 
 
+def long_vectors(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``long_values`` of rows that already have a ``vector``."""
+    # For a plain posexplode, Spark would compute every vector a second time just to see that it isn't empty.
+    return rows.selectExpr(*keep, "posexplode_outer(vector) AS (feature_no, value)")
+
+
 def name_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the column ``feature_no`` by ``feature``, the name at that position."""
     name = f"{literal_array(features)}[feature_no] AS feature"

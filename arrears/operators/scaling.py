@@ -30,10 +30,9 @@ def varying_features(table: DataFrame, features: Sequence[str]) -> list[str]:
     return [name for name in features if name in kept]
 
 
-def drop_constant(splits: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Both sets without the features that are constant in training."""
-    varying = varying_features(train_rows(splits), features)
-    return splits.drop(*(name for name in features if name not in varying))
+def drop_constant(table: DataFrame, extremes: DataFrame) -> DataFrame:
+    """The table without the features that ``feature_extremes`` found constant."""
+    return table.drop(*(row.feature for row in extremes.collect() if not row.kept))
 
 
 def standardize(splits: DataFrame, features: Sequence[str]) -> DataFrame:

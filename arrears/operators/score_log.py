@@ -34,14 +34,15 @@ def attach_outcomes(log: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def metrics_by_segment(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``binary_metrics`` per run and level of sex, education and marriage, over the complete accounts."""
-    segments = clean(accounts.withColumn("account", F.col("id")), keep=["account"])
-    events = once_per_event(log.join(segments.selectExpr("account AS id", *CODES), "id"))
+    """``binary_metrics`` per run and level of sex, education and marriage, over the complete accounts.
+
+    The log is counted per account and run before the join, so no account is a hot key.
+    """
+    segments = clean(accounts.withColumn("account", F.col("id")), keep=["account"]).selectExpr("account AS id", *CODES)
+    counts = confusion_counts(once_per_event(log), ["id", "run_id"]).join(segments, "id")
     levels = ", ".join(f"'{name}', {name}" for name in CODES)
-    counts = confusion_counts(events, ["run_id", *CODES]).selectExpr(
-        "run_id", *CELLS, f"stack({len(CODES)}, {levels}) AS (feature, level)"
-    )
-    return binary_metrics(add_counts(counts, ["run_id", "feature", "level"]))
+    by_level = counts.selectExpr("run_id", *CELLS, f"stack({len(CODES)}, {levels}) AS (feature, level)")
+    return binary_metrics(add_counts(by_level, ["run_id", "feature", "level"]))
 
 
 def latest_scores(log: DataFrame) -> DataFrame:

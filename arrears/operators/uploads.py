@@ -1,8 +1,7 @@
 """CSV files sent in for scoring, each with its own header and either raw or already encoded.
 
 Work is spread by line and never grouped by upload, so one huge file is no slower than many small ones.
-A line may be delivered twice. Since its copies are identical, they are removed as late as possible,
-where rows are narrowest.
+A line may be delivered twice. The one shuffle that removes its copies also spreads the costly parsing evenly.
 """
 
 from collections.abc import Sequence
@@ -71,15 +70,19 @@ def rejected_uploads(lines: DataFrame) -> DataFrame:
 
 
 def parse_upload_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
-    """Read every line under its own header: ``keep``, ``status``, id, label and a ``vector`` of the 42 features.
+    """Read each line once, under its own header: ``keep``, ``status``, id, label and a ``vector`` of the 42 features.
 
     The status is 'rejected' for an unacceptable header, 'malformed' for a wrong number of cells,
     'incomplete' for a raw line with a missing value, and otherwise 'usable'. Raw lines are cleaned and
     encoded. Encoded lines are taken as they are, with 0 for anything absent or unreadable.
     Each distinct header is parsed only once, and both layouts are read in the same pass.
     """
-    headers = broadcast_if_small(describe_headers(lines.select("header_line").distinct()))
-    cells = lines.join(headers, "header_line").withColumn("cells", F.expr(csv_cells("line_text")))
+    headers = describe_headers(_with_header_key(lines.select("header_line").distinct()))
+    cells = (
+        once_per_line(_with_header_key(lines).select(*keep, "header_key", "line_text"))
+        .join(broadcast_if_small(headers.drop("header_line")), "header_key")
+        .withColumn("cells", F.expr(csv_cells("line_text")))
+    )
     carried = [*keep, "cells", "feature_places"]
     raw = cells.selectExpr(
         *carried,
@@ -100,7 +103,7 @@ def parse_upload_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> Data
 
 
 def usable_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
-    """The lines that can be scored, as ``keep``, id, label and the 42 features. Repeats are still in."""
+    """The lines that can be scored, as ``keep``, id, label and the 42 features."""
     usable = where_computed(parse_upload_lines(lines, keep), "status = 'usable'")
     return usable.selectExpr(*keep, "id", "label", *elements("vector", FEATURES))
 

@@ -4,13 +4,15 @@ from arrears.plans.exploration_sql import axes, density_curves
 from arrears.plans.preparation_sql import CLEAN_ACCOUNTS
 
 EVENTS = "(SELECT DISTINCT * REPLACE (IF(isnan(score), NULL, score) AS score) FROM model_scores)"
-CELL_COUNTS = """count(*) FILTER (label = 1 AND prediction = 1) AS tp, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
+CELL_COUNTS = """
+    count(*) FILTER (label = 1 AND prediction = 1) AS tp, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
     count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 0 AND prediction = 0) AS tn"""
 RECALL = "coalesce(tp / nullif(tp + fn, 0), 0) AS recall"
 
-_JUDGED = f"(SELECT * FROM {EVENTS} WHERE label IN (0, 1) AND prediction IN (0, 1))"
+_KNOWN = f"(SELECT * FROM {EVENTS} WHERE label IN (0, 1) AND prediction IN (0, 1))"
 _METRICS = f"""count(*) AS n, {CELL_COUNTS}, (tp + tn) / n AS accuracy,
-    coalesce(tp / nullif(tp + fp, 0), 0) AS "precision", {RECALL}, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
+    coalesce(tp / nullif(tp + fp, 0), 0) AS "precision", {RECALL},
+    coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
     avg(label) AS actual_default_rate, avg(prediction) AS predicted_default_rate"""
 
 ATTACH_OUTCOMES = f"""
@@ -18,7 +20,7 @@ SELECT score_id, run_id, id, prediction, score,
        IF(default_payment_next_month IN (0, 1), default_payment_next_month, NULL) AS outcome
 FROM {EVENTS} JOIN card_accounts USING (id)"""
 
-BINARY_METRICS = f"SELECT run_id, {_METRICS} FROM {_JUDGED} GROUP BY run_id"
+BINARY_METRICS = f"SELECT run_id, {_METRICS} FROM {_KNOWN} GROUP BY run_id"
 
 CONFUSION_MATRIX = f"""
 SELECT run_id, label, prediction, cell AS n, 100 * cell / total AS percent
@@ -33,7 +35,7 @@ WITH classes AS (
     SELECT run_id, class::VARCHAR AS entry, {_METRICS}, tp + fn AS support
     FROM (
         SELECT run_id, class, (label = class)::INT AS label, (prediction = class)::INT AS prediction
-        FROM (SELECT *, unnest([0, 1]) AS class FROM {_JUDGED})
+        FROM (SELECT *, unnest([0, 1]) AS class FROM {_KNOWN})
     ) GROUP BY run_id, class
 )
 SELECT run_id, entry, "precision", recall, f1, support FROM classes
@@ -46,7 +48,7 @@ METRICS_BY_SEGMENT = f"""
 SELECT run_id, feature, level, n, actual_default_rate, predicted_default_rate, "precision", recall
 FROM (
     SELECT run_id, feature, level, {_METRICS}
-    FROM {_JUDGED} JOIN (
+    FROM {_KNOWN} JOIN (
         SELECT id::BIGINT AS id, unnest(['sex', 'education', 'marriage']) AS feature,
                unnest([sex, education, marriage]) AS level
         FROM ({CLEAN_ACCOUNTS})
@@ -55,7 +57,8 @@ FROM (
 
 _THRESHOLDS = f"""
 SELECT *, (sum(pos) OVER down)::BIGINT AS tp, (sum(neg) OVER down)::BIGINT AS fp,
-       (sum(pos) OVER (PARTITION BY run_id))::BIGINT AS positives, (sum(neg) OVER (PARTITION BY run_id))::BIGINT AS negatives,
+       (sum(pos) OVER (PARTITION BY run_id))::BIGINT AS positives,
+       (sum(neg) OVER (PARTITION BY run_id))::BIGINT AS negatives,
        row_number() OVER down > 1 AND pos = lead(pos) OVER down AND neg = lead(neg) OVER down AS redundant
 FROM (
     SELECT run_id, score AS threshold, sum(label) AS pos, sum(1 - label) AS neg
@@ -76,12 +79,14 @@ FROM ({_THRESHOLDS}) GROUP BY run_id, positives, negatives"""
 
 PRECISION_RECALL_CURVE = f"""
 WITH points AS ({_THRESHOLDS})
-SELECT run_id, tp + fp AS flagged, threshold, tp / (tp + fp) AS "precision", IF(positives = 0, 1, tp / positives) AS recall
+SELECT run_id, tp + fp AS flagged, threshold, tp / (tp + fp) AS "precision",
+       IF(positives = 0, 1, tp / positives) AS recall
 FROM points
 UNION ALL SELECT DISTINCT run_id, 0, NULL, 1, 0 FROM points"""
 
 AVERAGE_PRECISION = f"""
-SELECT run_id, count(*) AS n_thresholds, coalesce(sum(pos * tp / (tp + fp)) / nullif(sum(pos), 0), 0) AS average_precision,
+SELECT run_id, count(*) AS n_thresholds,
+       coalesce(sum(pos * tp / (tp + fp)) / nullif(sum(pos), 0), 0) AS average_precision,
        (1 + sum(tp / (tp + fp))) / (1 + count(*)) AS mean_precision
 FROM ({_THRESHOLDS}) GROUP BY run_id"""
 
@@ -101,7 +106,7 @@ SCORE_DENSITY = f"{_CHART} {density_curves('run_id', 'run_id')}"
 
 COMPARE_VARIANTS = f"""
 SELECT model_runs.*, coalesce(positives + negatives, 0) AS n, roc_auc,
-       IF(roc_auc IS NULL, NULL, row_number() OVER (PARTITION BY model_kind ORDER BY roc_auc DESC NULLS LAST, run_id))::INT
+       IF(roc_auc IS NULL, NULL, row_number() OVER (PARTITION BY model_kind ORDER BY roc_auc DESC, run_id))::INT
            AS rank_no
 FROM model_runs LEFT JOIN ({ROC_AUC}) USING (run_id)"""
 

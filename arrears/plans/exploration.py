@@ -75,7 +75,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary line per feature, after writing all profile tables."""
-    return exploration.exploration_report(read_table(spark, data_dir, "card_accounts"), new_folder(spark, "exploration"))
+    raw = read_table(spark, data_dir, "card_accounts")
+    return exploration.exploration_report(raw, new_folder(spark, "exploration"))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def density_curves(key: str, series: str) -> str:
     return f"""
 SELECT {series}, point_no::INT AS point_no, x, IF(height < 1e-9, 0, height) AS height
 FROM (
-    SELECT {series}, point_no, x, sum((hi - lo) / b * exp(-0.5 * ((x - value) / h) ** 2) / (h * sqrt(2 * pi()))) AS height
+    SELECT {series}, point_no, x,
+           sum((hi - lo) / b * exp(-0.5 * ((x - value) / h) ** 2) / (h * sqrt(2 * pi()))) AS height
     FROM (
         SELECT *, lo + (point_no - 1) * (hi - lo) / 199 AS x
         FROM (SELECT *, unnest(range(1, 201)) AS point_no FROM axes)
@@ -124,7 +125,9 @@ EXPLORATION_REPORT = f"""
 SELECT column_name AS feature, IF(data_type = 'double', 'numeric', 'categorical') AS role, n_missing,
        (SELECT count(*) FROM ({CLEAN_ACCOUNTS})) AS n_rows, n_levels, coalesce(cramers_v, correlation) AS association
 FROM ({COLUMN_PROFILE})
-LEFT JOIN (SELECT feature AS column_name, count(*) AS n_levels FROM ({LEVEL_FREQUENCIES}) GROUP BY 1) USING (column_name)
+LEFT JOIN (
+    SELECT feature AS column_name, count(*) AS n_levels FROM ({LEVEL_FREQUENCIES}) GROUP BY 1
+) USING (column_name)
 LEFT JOIN (SELECT feature AS column_name, cramers_v FROM ({CHI_SQUARE_TESTS})) USING (column_name)
 LEFT JOIN ({CORRELATION_MATRIX}) ON feature_a = column_name AND feature_b = 'label'
 WHERE column_name NOT IN ('id', 'label')"""

@@ -21,7 +21,8 @@ levels AS MATERIALIZED (
 ), shared AS MATERIALIZED (
     SELECT a, b, IF(sum(term) < 1e-12, 0, sum(term)) AS mutual_info
     FROM (
-        SELECT a, b, p * ln(p / sum(p) OVER (PARTITION BY a, b, level_a) / sum(p) OVER (PARTITION BY a, b, level_b)) AS term
+        SELECT a, b, sum(p) OVER (PARTITION BY a, b, level_a) AS p_a, sum(p) OVER (PARTITION BY a, b, level_b) AS p_b,
+               p * ln(p / p_a / p_b) AS term
         FROM joint
     ) GROUP BY a, b
 ), relevance AS MATERIALIZED (
@@ -44,7 +45,9 @@ steps(step, chosen, feature, relevance, redundancy) AS (
         FROM (
             SELECT step, chosen, r.feature, r.feature_no, r.mutual_info,
                    avg(shared.mutual_info) FILTER (list_contains(chosen, b)) AS redundancy
-            FROM steps JOIN relevance r ON varies AND NOT list_contains(chosen, feature_no) JOIN shared ON a = feature_no
+            FROM steps
+            JOIN relevance r ON varies AND NOT list_contains(chosen, feature_no)
+            JOIN shared ON a = feature_no
             WHERE step < 20 GROUP BY ALL
         ) QUALIFY merit >= max(merit) OVER () * (1 - 1e-6)
     ) QUALIFY feature_no = min(feature_no) OVER ()

@@ -15,7 +15,8 @@ SIMILAR_ACCOUNTS = 5
 
 def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest train rows of every test row, exactly."""
-    return _similar(spark, data_dir, neighbors.EXACT).select("id", "rank_no", "neighbor_id", "neighbor_label", "distance")
+    similar = _similar(spark, data_dir, neighbors.EXACT)
+    return similar.select("id", "rank_no", "neighbor_id", "neighbor_label", "distance")
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

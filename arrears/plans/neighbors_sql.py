@@ -3,7 +3,8 @@
 from arrears.plans.preparation_sql import TEST, TRAIN
 from arrears.schema import FEATURES
 
-_SQUARES = " + ".join(f"(q.{name}::DOUBLE - p.{name}::DOUBLE) * (q.{name}::DOUBLE - p.{name}::DOUBLE)" for name in FEATURES)
+_GAPS = [f"(q.{name}::DOUBLE - p.{name}::DOUBLE)" for name in FEATURES]
+_SQUARES = " + ".join(f"{gap} * {gap}" for gap in _GAPS)
 
 
 def nearest(queries: str, pool: str, keys: tuple[str, ...], k: int, condition: str = "true") -> str:

@@ -84,8 +84,9 @@ def restore_split_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's extremes in training, and whether ``scaling.drop_constant`` keeps it."""
-    return scaling.feature_extremes(train_rows(read_table(spark, data_dir, "feature_splits")), FEATURES)
+    """Each feature's extremes in training and whether it is kept, after writing both sets without the others."""
+    splits = read_table(spark, data_dir, "feature_splits")
+    return datasets.drop_constant_features(splits, new_folder(spark, "varying-features"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ FROM (
 STRATIFIED_FOLDS = f"""
 SELECT id, label, (r * 3 // m)::INT AS fold_3, (r * 5 // m)::INT AS fold_5, (r * 10 // m)::INT AS fold_10
 FROM (
-    SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY id) - 1 AS r, count(*) OVER (PARTITION BY label) AS m
+    SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY id) - 1 AS r,
+           count(*) OVER (PARTITION BY label) AS m
     FROM {TRAIN}
 )"""
 

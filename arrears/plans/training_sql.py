@@ -23,7 +23,8 @@ def bayes_scores(cells: str, model: str, keys: str) -> str:
 SELECT {keys}, round(1 / (1 + exp(least(sum(IF(class = 0, log_likelihood, -log_likelihood)), 700))), 9) AS score,
        {PREDICTION}
 FROM (
-    SELECT {keys}, class, ln(any_value(class_prior)) - sum(ln(variance) + (value - mean) ** 2 / variance) / 2 AS log_likelihood
+    SELECT {keys}, class,
+           ln(any_value(class_prior)) - sum(ln(variance) + (value - mean) ** 2 / variance) / 2 AS log_likelihood
     FROM ({cells}) JOIN (SELECT * RENAME (label AS class) FROM ({model})) USING (feature) GROUP BY ALL
 ) GROUP BY {keys}"""
 

@@ -17,14 +17,16 @@ from arrears.schema import ACCOUNT_COLUMNS, FEATURES, RAW_COLUMNS
 _LINE = "upload_id, line_no, id"
 
 _HEADERS = f"""
-SELECT header_line, list_transform({csv_cells("header_line")}, lambda h: replace(lower(trim(h, ' ')), ' ', '_')) AS names
+SELECT header_line,
+       list_transform({csv_cells("header_line")}, lambda h: replace(lower(trim(h, ' ')), ' ', '_')) AS names
 FROM (SELECT DISTINCT header_line FROM upload_lines)"""
 
 _LAYOUTS = f"""
 SELECT *, layout = 'encoded' OR len(absent) = 0 AS accepted
 FROM (
     SELECT *, list_filter(IF(layout = 'encoded', {list(FEATURES)}, {list(RAW_COLUMNS[:-1])}), lambda wanted:
-                  NOT list_contains(names, wanted) AND NOT (wanted = 'pay_0' AND list_contains(names, 'pay_1'))) AS absent
+                  NOT list_contains(names, wanted)
+                  AND NOT (wanted = 'pay_0' AND list_contains(names, 'pay_1'))) AS absent
     FROM (
         SELECT *, IF(len(list_filter(names, lambda n:
                       starts_with(n, 'pay_') AND regexp_matches(n, '_delay|_no_consumption|_paid_duly'))) > 0,
@@ -36,7 +38,8 @@ FROM (
 CHECK_UPLOAD_HEADERS = f"""
 SELECT upload_id, header_line, layout, len(names)::INT AS n_columns, count(DISTINCT line_no) AS n_lines,
        coalesce(array_to_string(list_sort(absent), ','), '') AS missing_columns, accepted
-FROM upload_lines JOIN ({_LAYOUTS}) USING (header_line) GROUP BY upload_id, header_line, layout, names, absent, accepted"""
+FROM upload_lines JOIN ({_LAYOUTS}) USING (header_line)
+GROUP BY upload_id, header_line, layout, names, absent, accepted"""
 
 UPLOAD_COLUMN_TYPES = f"""
 WITH lines AS (
@@ -44,7 +47,8 @@ WITH lines AS (
     FROM (SELECT DISTINCT * FROM upload_lines)
 ), cells AS (
     SELECT upload_id, column_no, column_name,
-           IF(fits AND trim(cell, ' ') NOT IN ('', 'NaN', 'nan', 'NULL', 'null', 'NA', 'N/A', 'n/a'), trim(cell, ' '), NULL) AS cell
+           IF(fits AND trim(cell, ' ') NOT IN ('', 'NaN', 'nan', 'NULL', 'null', 'NA', 'N/A', 'n/a'),
+              trim(cell, ' '), NULL) AS cell
     FROM (
         SELECT upload_id, len(cells) = len(headings) AS fits, unnest(range(1, len(headings) + 1)) AS column_no,
                unnest(headings) AS column_name, unnest(cells[:len(headings)]) AS cell
@@ -65,7 +69,8 @@ def _cell(name: str) -> str:
     return f"cells[coalesce({first_status}list_position(names, '{name}'))]"
 
 
-_GIVEN = f"""list_transform(list_transform({list(FEATURES)}, lambda name: cells[list_position(names, name)]), lambda cell:
+_FEATURE_CELLS = f"list_transform({list(FEATURES)}, lambda name: cells[list_position(names, name)])"
+_GIVEN = f"""list_transform({_FEATURE_CELLS}, lambda cell:
     coalesce({number("cell")}, (lower(trim(cell, ' ')) = 'true')::DOUBLE, 0))"""
 
 _CELLS = f"""(
@@ -81,7 +86,7 @@ FROM ({decoded(_CELLS, "upload_id, line_no, uploaded_at, given, layout, accepted
 
 PREPARE_UPLOADS = f"""
 SELECT {_LINE}, label,
-       {", ".join(f"IF(layout = 'encoded', given[{no + 1}], {name}::DOUBLE) AS {name}" for no, name in enumerate(FEATURES))}
+       {", ".join(f"IF(layout = 'raw', {name}::DOUBLE, given[{no}]) AS {name}" for no, name in enumerate(FEATURES, 1))}
 FROM ({PARSED_LINES}) WHERE status = 'usable'"""
 
 _FEATURES = long_form(f"({PREPARE_UPLOADS})", FEATURES, f"{_LINE},")

@@ -27,10 +27,11 @@ LEVELS = {column: tuple(sorted(codes.values())) for column, codes in CODES.items
 # The raw sheet calls the latest status pay_0 and spells out the label.
 RAW_FIRST_STATUS = "pay_0"
 RAW_LABEL = "default_payment_next_month"
+RAW_NAMES = {"pay_1": RAW_FIRST_STATUS, "label": RAW_LABEL}
 
 ACCOUNT_COLUMNS = ("id", "limit_bal", *CODES, "age", *STATUSES, *BILLS, *PAYMENTS)
 CLEAN_COLUMNS = (*ACCOUNT_COLUMNS, "label")
-RAW_COLUMNS = tuple({"pay_1": RAW_FIRST_STATUS, "label": RAW_LABEL}.get(name, name) for name in CLEAN_COLUMNS)
+RAW_COLUMNS = tuple(RAW_NAMES.get(name, name) for name in CLEAN_COLUMNS)
 
 # What each month's status is turned into, by column suffix.
 HISTORY_TYPES = {"_no_consumption": "boolean", "_paid_duly": "boolean", "_delay": "int"}

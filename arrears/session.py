@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Over TCP, every short Python task stalls for some 40 ms, which adds up in iterative fits.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -29,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, with every cell as text for cleaning to judge."""
+    """CSV files that share one header, with every cell as text for cleaning to parse."""
     return spark.read.options(**_DIALECT, enforceSchema=False).csv(path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from arrears.schema import FEATURE_TYPES
+from arrears.schema import FEATURE_TYPES, RAW_NAMES
 from arrears.session import concurrently
 
 UPLOAD_LINES = "upload_id bigint, line_no bigint, uploaded_at timestamp, header_line string, line_text string"
@@ -53,4 +53,5 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
     present = set(table.columns)
     absent = [name for name in names if name not in present]
     if absent:
-        raise ValueError(f"Required columns are absent: {', '.join(absent)}")
+        spellings = (f"{name} (or {RAW_NAMES[name]})" if name in RAW_NAMES else name for name in absent)
+        raise ValueError(f"Required columns are absent: {', '.join(spellings)}")

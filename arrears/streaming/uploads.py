@@ -42,7 +42,8 @@ def audit_upload_stream(lines: DataFrame, output: str, every: str | None = None)
             with cached(verdicts):
                 unusable = verdicts.where("status != 'usable'")
                 quarantine.apply(batch_no, unusable.selectExpr(*LINE_KEY, "status AS reason", "line_text"))
-                counts.apply(batch_no, verdicts.selectExpr(f"{utc_date('uploaded_at')} AS upload_day", "status", "1L AS n"))
+                day = f"{utc_date('uploaded_at')} AS upload_day"
+                counts.apply(batch_no, verdicts.selectExpr(day, "status", "1L AS n"))
 
     run_stream(once_per_line(lines), output, audit, every)
     return counts.read()

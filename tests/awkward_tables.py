@@ -17,7 +17,8 @@ from arrears.schema import BILLS, FEATURE_TYPES, FEATURES, NUMERICS, PAYMENTS, R
 FILES_PER_TABLE = 3
 
 _RAW_STATUSES = ("pay_0", "pay_2", "pay_3", "pay_4", "pay_5", "pay_6")
-_NOT_NUMBERS = ["", " ", "n/a", "NaN", "inf", "1,250", "１２", "1d", "0x1p3", "1e999", "\t5", "1_000", ".", 'see "note"' * 300]
+_LONG_REMARK = 'see "note"' * 300
+_NOT_NUMBERS = ["", " ", "n/a", "NaN", "inf", "1,250", "１２", "1d", "0x1p3", "1e999", "\t5", "1_000", ".", _LONG_REMARK]
 _ODD_NUMBERS = [" 12", "+12 ", "0012", "12.00", "1.2e+01", ".5", "7.", "-0", "1E3"]
 _ARROW_TYPES = {"double": pa.float64(), "int": pa.int32(), "boolean": pa.bool_()}
 _START = datetime(2024, 3, 1, 23, 30, tzinfo=UTC)
@@ -114,13 +115,14 @@ def _garbled(rng: random.Random, line: str, header: str) -> str:
 
 def _export_lines(rng: random.Random) -> pa.Table:
     header, rows = csv_line(name.upper() for name in RAW_COLUMNS), []
-    files = [("b.csv", 0, 90), ("B.csv", 0, 30), ("é, 2.csv", 0, 30), ("old.csv", -900, 40), ("new.csv", 9, 30), ("z.csv", 3, 0)]
+    files = [("b.csv", 0, 90), ("B.csv", 0, 30), ("é, 2.csv", 0, 30)]
+    files += [("old.csv", -900, 40), ("new.csv", 9, 30), ("z.csv", 3, 0)]
     for name, day, count in files:
         accounts = [_spoiled(rng, raw_account(rng, rng.randint(1, 80)), as_text=True) for _ in range(count)]
         banner = csv_line(raw_account(rng, 999).values())
         lines = [banner, header, *(_garbled(rng, csv_line(account.values()), header) for account in accounts)]
         for line_no, text in enumerate(lines, start=1):
-            rows.append({"file_name": name, "line_no": line_no, "exported_at": _START + timedelta(day), "line_text": text})
+            rows.append(dict(file_name=name, line_no=line_no, exported_at=_START + timedelta(day), line_text=text))
     return pa.Table.from_pylist(rows)
 
 
@@ -144,7 +146,8 @@ def _upload_lines(rng: random.Random) -> pa.Table:
         for line_no in range(2, count + 2):
             text = _garbled(rng, csv_line(_upload_cells(rng, names, idle=line_no % 3 == 0)), header)
             uploaded_at = _START + timedelta(hours=8 * upload_id)
-            row = dict(upload_id=upload_id, line_no=line_no, uploaded_at=uploaded_at, header_line=header, line_text=text)
+            row = dict(upload_id=upload_id, line_no=line_no, uploaded_at=uploaded_at)
+            row.update(header_line=header, line_text=text)
             rows += [row] * rng.choice([1, 1, 1, 1, 2, 3])
     return pa.Table.from_pylist(rows)
 
@@ -170,7 +173,8 @@ def _feature_splits(rng: random.Random) -> pa.Table:
             raw["education"] = 4
         rows.append({"id": raw["id"], "split_name": split_name, "label": raw[RAW_LABEL], **encoded_account(raw)})
     types = {name: _ARROW_TYPES[kind] for name, kind in FEATURE_TYPES.items()}
-    return pa.Table.from_pylist(rows, pa.schema({"id": pa.int64(), "split_name": pa.string(), "label": pa.int32(), **types}))
+    keys = {"id": pa.int64(), "split_name": pa.string(), "label": pa.int32()}
+    return pa.Table.from_pylist(rows, pa.schema(keys | types))
 
 
 def _model_scores(rng: random.Random) -> pa.Table:
@@ -196,7 +200,8 @@ def _model_scores(rng: random.Random) -> pa.Table:
         }
         rows += [row] * rng.choice([1] * 8 + [2, 3])
     types = {"score_id": pa.int64(), "run_id": pa.int64(), "id": pa.int64(), "scored_at": pa.timestamp("us", "UTC")}
-    return pa.Table.from_pylist(rows, pa.schema(types | {"label": pa.int32(), "prediction": pa.int32(), "score": pa.float64()}))
+    types.update(label=pa.int32(), prediction=pa.int32(), score=pa.float64())
+    return pa.Table.from_pylist(rows, pa.schema(types))
 
 
 def _model_runs() -> pa.Table:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from arrears.functions.cells import csv_cells
 from arrears.functions.sql import feature_group, utc_date
-from arrears.operators import cleaning, encoding, scaling
+from arrears.operators import cleaning, encoding
 from arrears.schema import BILLS, CLEAN_COLUMNS, FEATURE_TYPES, FEATURES, RAW_LABEL, STATUSES
 from tests.awkward_tables import csv_line, encoded_account, raw_account
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -52,7 +52,7 @@ def test_spreadsheet_headings_and_pay_1_are_accepted(accounts):
 def test_absent_columns_are_named(accounts):
     with pytest.raises(ValueError, match="age, bill_amt3"):
         cleaning.clean(accounts.drop("age", "bill_amt3"))
-    with pytest.raises(ValueError, match="pay_1, pay_5"):
+    with pytest.raises(ValueError, match=r"pay_1 \(or pay_0\), pay_5"):
         encoding.with_payment_history(accounts.drop("pay_0", "pay_5"))
 
 
@@ -117,13 +117,6 @@ def test_too_many_levels_are_an_error_rather_than_cut_off(spark):
         encoding.fit_levels(spark.range(6), ["id"], max_levels=5)
 
 
-def test_a_feature_that_varies_only_in_test_is_dropped_from_both_sets(splits):
-    assert splits.where("education_others").count() > 0
-    reduced = scaling.drop_constant(splits, FEATURES)
-    assert set(splits.columns) - set(reduced.columns) == {"education_others"}
-    assert reduced.count() == splits.count()
-
-
 def test_an_empty_sheet_cleans_to_an_empty_table(accounts):
     cleaned = cleaning.clean(accounts.where("false"))
     assert (cleaned.columns, cleaned.count()) == (list(CLEAN_COLUMNS), 0)

@@ -47,7 +47,8 @@ def test_rankings_of_loadings(spark, awkward_dir, loadings):
     top = frame_of(features.pca_top_loadings(spark, awkward_dir), "component", "rank_no")
     assert top["feature"].tolist() == [name for column in loadings.T for name in ranking(abs(column), 20)]
     signed = frame_of(features.pca_signed_contributors(spark, awkward_dir), "component", "side", "rank_no")
-    assert signed["feature"].tolist() == [name for column in loadings.T for sign in (1, -1) for name in ranking(sign * column, 5)]
+    expected = [name for column in loadings.T for sign in (1, -1) for name in ranking(sign * column, 5)]
+    assert signed["feature"].tolist() == expected
     overall = frame_of(features.pca_feature_ranking(spark, awkward_dir), "rank_no")
     assert overall["feature"].tolist() == ranking(abs(loadings).sum(axis=1), 10)
 
@@ -73,7 +74,7 @@ def test_two_proportional_columns_are_one_component_at_any_scale(spark):
 
 
 def test_binned_information_of_a_copy_a_constant_and_a_key(spark):
-    table = spark.range(100).selectExpr("int(id % 2) AS label", "id % 2 = 0 AS copy", "1D AS constant", "int(id) AS key")
+    table = spark.range(100).selectExpr("int(id % 2) AS label", "id % 2 = 0 AS copy", "1D AS constant", "id AS key")
     found = rows_of(information.label_information(table, ["constant", "copy", "key"]))
     assert found == [("constant", 0, 3), ("copy", approx(math.log(2)), 1), ("key", approx(math.log(2)), 2)]
 
@@ -92,7 +93,7 @@ def test_neighbour_relevance_equals_the_estimator_over_all_pairs(spark, k):
         return max(digamma(1500) + digamma(k) - mean_terms.mean(), 0)
 
     table = spark.createDataFrame(pa.table({"id": np.arange(1500), "label": label, **columns}))
-    found = [value for _, value in rows_of(neighbor_relevance(table, list(columns), k))]
+    found = [value for _, value in rows_of(neighbor_relevance(table, list(columns), k, range_rows=40))]
     assert found == approx([estimate(x) for x in columns.values()], abs=1e-9)
 
 

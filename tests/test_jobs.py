@@ -73,8 +73,12 @@ def test_exports_merge_to_the_same_table_in_any_order_and_after_a_stop(spark, aw
     lines = read_table(spark, awkward_dir, "export_lines")
     exports.merge_export_files(lines.where("file_name IN ('new.csv', 'b.csv')"), output, batches=1)
     apply = exports.BatchTable.apply
+
+    def stop_before_the_ledger(table, *batch):
+        return stop() if table.path.endswith("applied_files") else apply(table, *batch)
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(exports.BatchTable, "apply", lambda table, *batch: (apply if table.combine else stop)(table, *batch))
+        patch.setattr(exports.BatchTable, "apply", stop_before_the_ledger)
         exports.merge_export_files(lines, output)
     expected = run_sql(preparation_sql.MERGE_EXPORT_FILES, awkward_dir)
     assert_same_rows(exports.merge_export_files(lines, output), expected)
@@ -94,6 +98,14 @@ def test_the_stored_split_holds_every_encoded_account_once(spark, accounts, outp
     assert_same_rows(reloaded.selectExpr("string(id) AS id", *split.columns[1:]), split, atol=0)
 
 
+def test_a_feature_that_varies_only_in_test_is_dropped_from_both_sets(spark, splits, output):
+    assert splits.where("education_others").count() > 0
+    datasets.drop_constant_features(splits, output)
+    reduced = read_splits(spark, output)
+    assert set(splits.columns) - set(reduced.columns) == {"education_others"}
+    assert_same_rows(reduced, splits.select(*reduced.columns), atol=0)
+
+
 def test_all_datasets_are_the_same_after_a_stop(spark, accounts, tmp_path, monkeypatch):
     whole, resumed = str(tmp_path / "whole"), str(tmp_path / "resumed")
     sizes = datasets.build_all_datasets(accounts, whole)
@@ -109,19 +121,22 @@ def test_all_datasets_are_the_same_after_a_stop(spark, accounts, tmp_path, monke
         stored = read_splits(spark, f"{resumed}/{name}")
         assert_same_rows(stored, read_splits(spark, f"{whole}/{name}"))
         assert_same_rows(stored.select(*SPLIT_KEYS), original.select(*SPLIT_KEYS))
-    projected = Projection.from_table(read_table(spark, f"{whole}/pca", "saved_projection")).transform(original, SPLIT_KEYS)
+    projection = Projection.from_table(read_table(spark, f"{whole}/pca", "saved_projection"))
+    projected = projection.transform(original, SPLIT_KEYS)
     assert_same_rows(read_splits(spark, f"{whole}/pca").select(*projected.columns), projected)
     selection = json.loads(Path(whole, "mrmr/selection.json").read_text())
     assert spark.read.parquet(f"{whole}/mrmr/train").columns == ["id", *selection["chosen"], "label"]
     assert selection["constant"] == ["education_others"]
-    assert dict(sizes.select("dataset", "n_features").collect()) == dict(original=42, pca=len(projected.columns) - 3, mrmr=15)
+    widths = dict(sizes.select("dataset", "n_features").collect())
+    assert widths == {"original": 42, "pca": len(projection.components), "mrmr": 15}
 
 
 def test_each_exploration_table_equals_the_query_of_its_name(spark, accounts, awkward_dir, output):
     exploration.exploration_report(accounts, output)
     assert len(names_in(output)) == 12
     for name in names_in(output) - {"summary"}:
-        assert_same_rows(spark.read.parquet(f"{output}/{name}"), run_sql(getattr(exploration_sql, name.upper()), awkward_dir))
+        expected = run_sql(getattr(exploration_sql, name.upper()), awkward_dir)
+        assert_same_rows(spark.read.parquet(f"{output}/{name}"), expected)
 
 
 def test_loadings_are_written_with_a_column_per_component(spark, accounts, output):
@@ -134,12 +149,13 @@ def test_the_evaluation_tables_cover_the_listed_runs(spark, awkward_dir, output)
     evaluation.evaluate_runs(*(read_table(spark, awkward_dir, name) for name in ("model_scores", "model_runs")), output)
     assert names_in(output) == EVALUATION_TABLES
     for name in EVALUATION_TABLES - {"metrics"}:
-        listed = f"SELECT * FROM ({getattr(evaluation_sql, name.upper())}) WHERE run_id IN (SELECT run_id FROM model_runs)"
+        listed = f"SELECT * FROM ({getattr(evaluation_sql, name.upper())}) SEMI JOIN model_runs USING (run_id)"
         assert_same_rows(spark.read.parquet(f"{output}/{name}"), run_sql(listed, awkward_dir))
 
 
 def test_rejected_uploads_are_reported(spark, awkward_dir, output):
-    scoring.score_uploads(read_table(spark, awkward_dir, "upload_lines"), Scorer.load(spark, awkward_dir, "tree"), output)
+    lines = read_table(spark, awkward_dir, "upload_lines")
+    scoring.score_uploads(lines, Scorer.load(spark, awkward_dir, "tree"), output)
     rejected = f"SELECT upload_id, missing_columns FROM ({uploads_sql.CHECK_UPLOAD_HEADERS}) WHERE NOT accepted"
     assert_same_rows(spark.read.parquet(f"{output}/rejected_uploads"), run_sql(rejected, awkward_dir))
 
@@ -151,7 +167,8 @@ def test_the_spot_check_scores_the_complete_accounts_of_its_sample(spark, accoun
     assert_same_rows(sample.drop("draw_no"), sample.select("id").distinct().join(everyone, "id", "left"))
     scored = frame_of(sample, "draw_no").dropna()
     assert len(scored) < sample.count() == 200 and EVALUATION_TABLES < names_in(output)
-    assert spark.read.parquet(f"{output}/metrics").first().roc_auc == approx(pairwise_auc(scored["label"], scored["score"]))
+    auc = pairwise_auc(scored["label"], scored["score"])
+    assert spark.read.parquet(f"{output}/metrics").first().roc_auc == approx(auc)
 
 
 @pytest.mark.parametrize(
@@ -181,7 +198,7 @@ def test_test_rows_never_influence_a_model(spark, splits, tmp_path):
 
 
 def test_the_experiments_describe_their_predictions_and_skip_finished_runs(spark, splits, output):
-    experiments.experiment_matrix(splits, output, ["bayes", "tree"], ["mrmr"], SMALL_GRIDS | {"tree": {"max_depth": [1]}})
+    experiments.experiment_matrix(splits, output, ["bayes", "tree"], ["mrmr"], {"tree": {"max_depth": [1]}})
     finished, outdated = data_files(f"{output}/runs/bayes-mrmr-smote"), data_files(f"{output}/runs/tree-mrmr")
     comparison = experiments.experiment_matrix(splits, output, datasets=["mrmr"], grids=SMALL_GRIDS).collect()
     assert len(comparison) == 10 and finished < data_files(output) and not outdated & data_files(output)
@@ -190,4 +207,5 @@ def test_the_experiments_describe_their_predictions_and_skip_finished_runs(spark
         scored = spark.read.parquet(f"{folder}/predictions").toPandas()
         expected = (84, (scored["label"] & scored["prediction"]).sum(), pairwise_auc(scored["label"], scored["score"]))
         assert (row.n, row.tp, row.roc_auc) == approx(expected)
-        assert json.loads(Path(folder, "parameters.json").read_text()).keys() == SMALL_GRIDS.get(row.model_kind, {}).keys()
+        parameters = json.loads(Path(folder, "parameters.json").read_text())
+        assert parameters.keys() == SMALL_GRIDS.get(row.model_kind, {}).keys()

@@ -71,7 +71,8 @@ def test_the_earlier_candidate_wins_a_tie(spark):
 
 def test_each_fitting_set_is_balanced_without_its_own_fold(spark):
     # The feature tells the fold, so a synthetic row with a parent from the held-out fold would show.
-    train = spark.range(300).selectExpr("id", "int(id % 5 = 0) AS label", *(f"id DIV 100 = {no} AS in_{no}" for no in range(3)))
+    in_fold = [f"id DIV 100 = {no} AS in_{no}" for no in range(3)]
+    train = spark.range(300).selectExpr("id", "int(id % 5 = 0) AS label", *in_fold)
     folds = training.prepare_folds(train, 3, training.fit_preparation(train), smote=True)
     sets = folds.fitting(range(4)).selectExpr("set_no", "label", "coalesce(get(vector, set_no), 0) AS leaked")
     expected = [(no, label, 0, 240 if no == 3 else 160) for no in range(4) for label in (0, 1)]
@@ -108,7 +109,8 @@ def test_tree_rules_count_the_rows_that_reach_them(spark, medium_dir):
     reaching, rules = {"T": train}, queries.tree_rules(spark, medium_dir).collect()
     for rule in rules:
         rows = reaching[rule.node_path]
-        assert (rule.n, rule.n_defaults, rule.impurity) == approx((len(rows), rows["label"].sum(), 2 * rows["label"].var(ddof=0)))
+        assert (rule.n, rule.n_defaults) == (len(rows), rows["label"].sum())
+        assert rule.impurity == approx(2 * rows["label"].var(ddof=0))
         if rule.feature:
             goes_left = rows[rule.feature] <= rule.threshold
             reaching |= {rule.node_path + "L": rows[goes_left], rule.node_path + "R": rows[~goes_left]}
@@ -140,7 +142,7 @@ def test_a_boosted_split_is_the_best_one_and_must_beat_min_gain(spark):
     trees = fit_boosting(table, ["a", "b"], stump)
     root = trees.to_table(spark).where("node_no = 0").first()
     p = 140.5 / 401
-    fits = [(rows * p - defaults) ** 2 / (rows * p * (1 - p) + 1) for rows, defaults in [(260, 0), (140, 140), (400, 140)]]
+    fits = [(n * p - defaults) ** 2 / (n * p * (1 - p) + 1) for n, defaults in [(260, 0), (140, 140), (400, 140)]]
     gain = fits[0] + fits[1] - fits[2]
     assert (root.feature, root.threshold, trees.gain[trees.roots[0]]) == ("b", 12, approx(gain, rel=1e-4))
     assert fit_boosting(table, ["a", "b"], replace(stump, min_gain=gain + 1)).to_table(spark).count() == 1
@@ -173,14 +175,19 @@ def test_bayes_scores_are_defined_for_absurd_values_and_a_single_label(spark):
     train = spark.range(20).selectExpr("id", "int(id % 2) AS label", "double(id * (1 + 9 * (id % 2))) AS x", "1D AS y")
     rows = spark.createDataFrame([(1, 0, 1e308, 1.0), (2, 0, -1e200, 1.0), (3, 0, 8.0, 1.0)], train.columns)
     assert [row.prediction for row in training.fit_untuned(train, "bayes").score(rows).collect()] == [1, 1, 0]
-    assert [row.score for row in training.fit_untuned(train.where("id = 0"), "bayes").score(rows).collect()] == [0, 0, 0]
+    one_label = training.fit_untuned(train.where("id = 0"), "bayes")
+    assert [row.score for row in one_label.score(rows).collect()] == [0, 0, 0]
 
 
 def test_bayes_on_each_dataset_matches_numpy(spark, awkward_dir, splits):
     train, test = frame_of(train_rows(splits), "id"), frame_of(holdout_rows(splits), "id")
     project = numpy_components(matrix_of(train))[2]
     chosen = run_sql(features_sql.BUILD_MRMR_DATASET, awkward_dir)["feature"].unique().to_pylist()
-    views = {"original": matrix_of, "pca": lambda rows: project(matrix_of(rows)), "mrmr": lambda rows: matrix_of(rows, chosen)}
+    views = {
+        "original": matrix_of,
+        "pca": lambda rows: project(matrix_of(rows)),
+        "mrmr": lambda rows: matrix_of(rows, chosen),
+    }
     found = {row.dataset: row for row in queries.bayes_variant_comparison(spark, awkward_dir).collect()}
     for name, view in views.items():
         scores = numpy_bayes(view(train), train["label"].to_numpy(), view(test))

@@ -74,7 +74,8 @@ def test_the_join_is_exact_when_cells_are_dealt_into_shards(spark, monkeypatch):
     monkeypatch.setattr("arrears.operators.neighbors._MAX_CELLS", 4)
     rng = np.random.default_rng(2)
     queries, pool = SHAPES["a third are copies"](rng, 100), SHAPES["a third are copies"](rng, 300)
-    assert_exact(nearest_neighbors(as_table(spark, queries), as_table(spark, pool), 12, tile_rows=10), queries, pool, 12)
+    found = nearest_neighbors(as_table(spark, queries), as_table(spark, pool), 12, tile_rows=10)
+    assert_exact(found, queries, pool, 12)
 
 
 def test_far_outliers_still_get_their_neighbours(spark):
@@ -119,13 +120,14 @@ def test_synthetic_rows_lie_between_minority_neighbours(spark, request, query, t
 
     distances = all_distances(matrix_of(minority), matrix_of(minority)) + np.diag(np.full(len(minority), np.inf))
     ranks = np.argsort(np.argsort(distances, kind="stable"))
-    chosen = ranks[minority.index.get_indexer(synthetic["base_id"]), minority.index.get_indexer(synthetic["neighbor_id"])]
+    chosen = ranks[tuple(minority.index.get_indexer(synthetic[parent]) for parent in ("base_id", "neighbor_id"))]
     assert (chosen < 5).mean() >= true_share and np.bincount(chosen)[:5].min() > len(chosen) / 10
 
     base, neighbor = (matrix_of(minority.loc[synthetic[parent]]) for parent in ("base_id", "neighbor_id"))
     between = base + synthetic[["gap"]].to_numpy() * (neighbor - base)
     for values, (name, kind) in zip(between.T, FEATURE_TYPES.items()):
-        assert synthetic[name].tolist() == {"double": values, "int": np.trunc(values), "boolean": values != 0}[kind].tolist()
+        expected = {"double": values, "int": np.trunc(values), "boolean": values != 0}[kind]
+        assert synthetic[name].tolist() == expected.tolist()
 
 
 def test_oversampling_balances_train_repeatably_and_leaves_the_rest(splits):

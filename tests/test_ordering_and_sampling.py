@@ -71,7 +71,8 @@ def test_a_split_depends_on_the_seed_alone(labelled):
 
 def test_text_ids_get_balanced_folds(labelled):
     folds = sampling.stratified_folds(labelled.withColumn("id", F.expr("concat('a', id)")), [10])
-    sizes = folds.groupBy("label", "fold_10").count().groupBy("label").agg(F.count("*"), F.expr("max(count) - min(count)"))
+    by_label = folds.groupBy("label", "fold_10").count().groupBy("label")
+    sizes = by_label.agg(F.count("*"), F.expr("max(count) - min(count)"))
     assert rows_of(sizes) == [(0, 10, 1), (1, 10, 1)]
 
 

@@ -26,12 +26,26 @@ def final_plan(spark, table):
         return executed_plan(table)
 
 
-@pytest.mark.parametrize("join", [score_log.attach_outcomes, score_log.metrics_by_segment])
-def test_an_account_with_a_third_of_the_log_is_split_over_tasks(spark, accounts, join):
-    log = spark.range(0, 30_000, numPartitions=8).selectExpr(
-        "xxhash64(id) AS score_id", "1L AS run_id", "IF(id % 3 = 0, 5, id) AS id", "1 AS label", "1 AS prediction", "0.7D AS score"
+@pytest.fixture
+def hot_log(spark):
+    """A log of which one account holds a third."""
+    return spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS score_id",
+        "1L AS run_id",
+        "IF(id % 3 = 0, 5, id) AS id",
+        "1 AS label",
+        "1 AS prediction",
+        "0.7D AS score",
     )
-    assert "skew=true" in final_plan(spark, join(log, accounts))
+
+
+def test_a_hot_account_is_split_over_tasks_when_outcomes_are_attached(spark, hot_log, accounts):
+    assert "skew=true" in final_plan(spark, score_log.attach_outcomes(hot_log, accounts))
+
+
+def test_a_hot_account_is_aggregated_away_before_segments_are_attached(spark, hot_log, accounts):
+    plan = final_plan(spark, score_log.metrics_by_segment(hot_log, accounts))
+    assert "SortMergeJoin" in plan and "skew=true" not in plan
 
 
 def test_the_few_neighbours_that_all_copies_share_are_split_over_tasks(spark):
@@ -48,8 +62,9 @@ def test_rows_are_only_sorted_within_ranges(spark, small_dir, query):
 
 
 def test_scans_read_only_what_is_needed(spark, small_dir):
-    assert re.search(r"FileScan parquet \[score_id#\d+L,run_id#\d+L,label#\d+,prediction#\d+\]", executed_plan(evaluation.binary_metrics(spark, small_dir)))
-    assert "EqualTo(split_name,train)" in executed_plan(preparation.constant_features(spark, small_dir))
+    columns = "ReadSchema: struct<score_id:bigint,run_id:bigint,label:int,prediction:int>"
+    assert columns in executed_plan(evaluation.binary_metrics(spark, small_dir))
+    assert "EqualTo(split_name,train)" in executed_plan(preparation.stratified_folds(spark, small_dir))
 
 
 def test_all_categorical_columns_are_profiled_in_one_scan(spark, small_dir):

@@ -12,6 +12,8 @@ from arrears.operators import curves, distributions, metrics, moments, profiling
 from arrears.plans import evaluation, evaluation_sql, exploration, preparation_sql
 from tests.support import assert_same_rows, rows_of, run_sql
 
+SCORED = "score double, label int, prediction int"
+
 
 def crosstab(spark, levels):
     rows = [("x", level, *counts) for level, counts in levels.items()]
@@ -75,7 +77,7 @@ def test_approximate_quartiles_stay_within_their_rank_error(spark, medium_dir):
 
 
 def test_correlations_survive_large_offsets_many_batches_and_constants(spark):
-    table = spark.range(0, 50_000, numPartitions=2).selectExpr("1e9 + sin(id) AS a", "sin(id) + id / 1e4 AS b", "0.1D AS c")
+    table = spark.range(0, 50_000, 1, 2).selectExpr("1e9 + sin(id) AS a", "sin(id) + id / 1e4 AS b", "0.1D AS c")
     found = moments.correlate(table, ["a", "b", "c"])
     values = table.toArrow().to_pandas().to_numpy()
     np.testing.assert_allclose(found.matrix[:2, :2], np.corrcoef(values[:, :2].T), rtol=1e-5)
@@ -85,10 +87,11 @@ def test_correlations_survive_large_offsets_many_batches_and_constants(spark):
 
 def test_every_evaluation_table_of_seven_predictions(spark):
     pairs = [(0.8, 1), (0.5, 0), (0.4, 1), (0.4, 0), (0.35, 1), (0.2, 0), (0.1, 0)]
-    scored = spark.createDataFrame([(*pair, int(pair[0] > 0.5)) for pair in pairs], "score double, label int, prediction int")
+    scored = spark.createDataFrame([(score, label, int(score > 0.5)) for score, label in pairs], SCORED)
     tables = evaluation_tables(scored)
     expected = dict(n=7, tp=1, fp=0, fn=2, tn=4, accuracy=5 / 7, precision=1, recall=1 / 3, f1=0.5, roc_auc=17 / 24)
-    expected.update(actual_default_rate=3 / 7, predicted_default_rate=1 / 7, average_precision=0.7, mean_precision=0.646939)
+    expected.update(actual_default_rate=3 / 7, predicted_default_rate=1 / 7)
+    expected.update(average_precision=0.7, mean_precision=0.646939)
     assert tables["metrics"].first().asDict() == approx(expected)
     assert rows_of(tables["roc_curve"].select("threshold")) == [(0.1,), (0.35,), (0.4,), (0.5,), (0.8,), (math.inf,)]
     assert tables["precision_recall_curve"].count() == 7
@@ -96,7 +99,7 @@ def test_every_evaluation_table_of_seven_predictions(spark):
 
 
 def test_predictions_without_scores_have_metrics_but_no_curves(spark):
-    tables = evaluation_tables(spark.createDataFrame([(None, 1, 1), (None, 0, 1)], "score double, label int, prediction int"))
+    tables = evaluation_tables(spark.createDataFrame([(None, 1, 1), (None, 0, 1)], SCORED))
     assert (tables["metrics"].first().accuracy, tables["metrics"].first().roc_auc) == (0.5, None)
     assert tables["metrics"].first().average_precision is None
     assert tables["roc_curve"].count() == tables["precision_recall_curve"].count() == 0
