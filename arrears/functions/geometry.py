@@ -11,51 +11,67 @@ _CHUNK_ROWS = 1024
 _SLACK = 1e-12
 # Bounds are worked out on coordinates within this magnitude, whose squares can't overflow.
 _LARGEST = 1e100
+_ENDLESS = 1e150
+
+# A node is split on ``axis`` at ``cut``; ``low`` and ``high`` are its own extent along that axis.
+SPLIT = np.dtype([("node", np.int32), ("axis", np.int32), ("cut", float), ("low", float), ("high", float)])
+_NO_SPLIT = np.array((0, 0, np.inf, -np.inf, np.inf), SPLIT)
 
 
 @dataclass(frozen=True)
 class Cells:
     """Space cut into 2**depth boxes by median splits along the principal axes of a sample.
 
-    Node 1 is the whole space and node i has the halves 2i and 2i + 1. ``low`` and ``high`` are a node's
-    own extent along the ``axis`` that it is split on at ``cut``.
+    Node 1 is the whole space, and ``splits[i]`` divides node i into the nodes 2i and 2i + 1.
     """
 
-    depth: int
     origin: np.ndarray
     rotation: np.ndarray
-    axis: np.ndarray
-    cut: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    splits: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> "Cells":
-        sample = _tame(sample)
-        origin = sample.mean(axis=0)
-        centred = sample - origin
-        rotation = np.linalg.eigh(centred.T @ centred)[1][:, -_MAX_AXES:]
-        axis, (cut, low, high) = np.zeros(2**depth, dtype=int), np.zeros((3, 2**depth))
-        unbounded = np.full(rotation.shape[1], np.inf)
-        boxes = {1: (centred @ rotation, -unbounded, unbounded)}
-        for node in range(1, 2**depth):
-            points, lows, highs = boxes.pop(node)
-            if len(points):
-                axis[node] = points.var(axis=0).argmax()
-                cut[node] = np.median(points[:, axis[node]])
-            low[node], high[node] = lows[axis[node]], highs[axis[node]]
-            cut[node] = min(max(cut[node], low[node]), high[node])
-            on_axis, above = np.arange(len(lows)) == axis[node], points[:, axis[node]] > cut[node]
-            boxes[2 * node] = points[~above], lows, np.where(on_axis, cut[node], highs)
-            boxes[2 * node + 1] = points[above], np.where(on_axis, cut[node], lows), highs
-        return cls(depth, origin, rotation, axis, cut, low, high)
+        origin = _tame(sample).mean(axis=0)
+        centred = _tame(sample) - origin
+        whole = cls(origin, np.linalg.eigh(centred.T @ centred)[1][:, -_MAX_AXES:], np.full(1, _NO_SPLIT))
+        return whole.deepened(depth, whole.split_cell(0, sample, depth))
+
+    @property
+    def depth(self) -> int:
+        return len(self.splits).bit_length() - 1
+
+    def split_cell(self, cell: int, sample: np.ndarray, depth: int) -> np.ndarray:
+        """The splits that divide one cell's sample evenly, down to the given depth."""
+        top = 2**self.depth + cell
+        lows, highs = np.full(self.rotation.shape[1], -np.inf), np.full(self.rotation.shape[1], np.inf)
+        for node in (top >> steps_up for steps_up in reversed(range(self.depth))):
+            parent = self.splits[node // 2]
+            (lows if node % 2 else highs)[parent["axis"]] = parent["cut"]
+
+        found, waiting = [], [(top, self._place(sample), lows, highs)]
+        while waiting:
+            node, points, lows, highs = waiting.pop()
+            if node < 2**depth and len(points):
+                axis = points.var(axis=0).argmax()
+                cut, on_axis = np.median(points[:, axis]), np.arange(len(lows)) == axis
+                found.append((node, axis, cut, lows[axis], highs[axis]))
+                waiting.append((2 * node, points[points[:, axis] <= cut], lows, np.where(on_axis, cut, highs)))
+                waiting.append((2 * node + 1, points[points[:, axis] > cut], np.where(on_axis, cut, lows), highs))
+        return np.array(found, SPLIT)
+
+    def deepened(self, depth: int, further: np.ndarray) -> "Cells":
+        """These cells divided down to a greater depth by the results of ``split_cell``."""
+        splits = np.full(2**depth, _NO_SPLIT)
+        splits[: len(self.splits)] = self.splits
+        splits[further["node"]] = further
+        return Cells(self.origin, self.rotation, splits)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point lies in."""
-        place = (_tame(points) - self.origin) @ self.rotation
-        row, node = np.arange(len(points)), np.ones(len(points), dtype=int)
+        place, row, node = self._place(points), np.arange(len(points)), np.ones(len(points), dtype=int)
         for _ in range(self.depth):
-            node = 2 * node + (place[row, self.axis[node]] > self.cut[node])
+            split = self.splits.take(node)
+            node = 2 * node + (place[row, split["axis"]] > split["cut"])
         return node - 2**self.depth
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,16 +80,20 @@ class Cells:
         chunks = [self._descend(points[at : at + _CHUNK_ROWS], radius[at : at + _CHUNK_ROWS], at) for at in starts]
         return tuple(np.concatenate(column) for column in zip(*chunks))
 
+    def _place(self, points: np.ndarray) -> np.ndarray:
+        """Coordinates along the axes. By einsum they don't depend on the batch, so a point always has one cell."""
+        return np.einsum("rf,fa->ra", _tame(points) - self.origin, self.rotation)
+
     def _descend(self, points: np.ndarray, radius: np.ndarray, first_row: int) -> tuple[np.ndarray, np.ndarray]:
-        centred = _tame(points) - self.origin
-        place = centred @ self.rotation
-        row, node = np.arange(len(points)), np.ones(len(points), dtype=int)
+        place, row, node = self._place(points), np.arange(len(points)), np.ones(len(points), dtype=int)
+        margin = _SLACK * np.linalg.norm(_tame(points) - self.origin, axis=1)
         # What is left of the squared radius after reaching the node's box (Arya and Mount, 1993).
-        budget = (np.minimum(radius, 1e150) * (1 + _SLACK) + _SLACK * np.linalg.norm(centred, axis=1)) ** 2
+        budget = (np.minimum(radius, _ENDLESS) * (1 + _SLACK) + margin) ** 2
         for _ in range(self.depth):
-            x = place[row, self.axis[node]]
-            near = 2 * node + (x > self.cut[node])
-            across = budget - (x - self.cut[node]) ** 2 + (x - x.clip(self.low[node], self.high[node])) ** 2
+            split = self.splits.take(node)
+            x = place[row, split["axis"]]
+            near = 2 * node + (x > split["cut"])
+            across = budget - (x - split["cut"]) ** 2 + (x - x.clip(split["low"], split["high"])) ** 2
             far = across >= 0
             row, node = np.append(row, row[far]), np.append(near, near[far] ^ 1)
             budget = np.append(budget, across[far])
@@ -115,7 +135,7 @@ def _shortlist(
     depth = depth_for(len(points) / max(_LEAF_POINTS, 8 * k))
     leaves = Cells.fit(points[:: max(len(points) >> (depth + 5), 1)], depth)
     members = _rows_by_cell(np.arange(len(points)), leaves.locate(points))
-    bound, best, found = np.minimum(radius, 1e150) ** 2 * (1 + _SLACK), np.full((len(queries), k), np.inf), []
+    bound, best, found = np.minimum(radius, _ENDLESS) ** 2 * (1 + _SLACK), np.full((len(queries), k), np.inf), []
 
     def scan(rows: np.ndarray, leaf: np.ndarray) -> None:
         near, asked = points[leaf] - points[leaf[0]], queries[rows] - points[leaf[0]]

@@ -9,31 +9,27 @@ Tiles with many visitors are searched by several tasks, so neither side has a ho
 follows Lu et al., "Efficient processing of k nearest neighbor joins using MapReduce" (VLDB 2012).
 """
 
-import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_lists, to_matrix
-from arrears.functions.draws import uniform
-from arrears.functions.geometry import Cells, depth_for, nearest_in_tile
-from arrears.functions.sql import lookup, quoted
+from arrears.functions.geometry import nearest_in_tile
+from arrears.functions.sql import quoted
 from arrears.operators.ordering import over
+from arrears.operators.tiling import Tiling, home_tile, lay_out_tiles
 from arrears.session import task_slots
 from arrears.sources.workspace import materialize
 
 EXACT = 1.0
-# Looking only this far finds about 19 of 20 true neighbours and spares most visits to other tiles.
+# Looking only this far finds about 98 of 100 true neighbours and spares many visits to other tiles.
 APPROXIMATE = 0.5
 
 TILE_ROWS = 100_000
-_SMALLEST_TILE_ROWS = 1_000
-_MAX_CELLS = 2**14
-_SAMPLE_ROWS_PER_CELL = 32
 _MAX_BROADCAST_TILES = 1_000_000
 _TASKS_PER_SLOT = 2
 _TILES_PER_TASK = 8
@@ -59,18 +55,17 @@ def nearest_neighbors(
 
     pool = materialize(_without_surplus_copies(pool, k))
     search = _Search(
-        tilings=_tilings(pool, tile_rows),
+        tilings=lay_out_tiles(pool, tile_rows),
         query_columns=[*(name for name in queries.columns if name != "vector"), "query_no"],
         neighbor_columns=[name for name in pool.columns if name.startswith("neighbor_")],
         k=k,
         reach=reach,
         lane_rows=tile_rows,
     )
-    pool = pool.withColumn("tile", search.home_tile())
+    tile = home_tile(search.tilings)
+    pool = pool.withColumn("tile", tile)
     queries = queries.where(F.col("set_no").isin(list(search.tilings)))
-    at_home = materialize(
-        queries.withColumn("tile", search.home_tile()).withColumn("query_no", F.monotonically_increasing_id())
-    )
+    at_home = materialize(queries.withColumns({"tile": tile, "query_no": F.monotonically_increasing_id()}))
     found = search.first_visit(at_home, pool)
     if any(tiling.tiles > 1 for tiling in search.tilings.values()):
         found = materialize(found)
@@ -80,49 +75,17 @@ def nearest_neighbors(
     return candidates.selectExpr("*", f"row_number() {rank} AS rank_no").where(f"rank_no <= {k}")
 
 
-@dataclass(frozen=True)
-class _Tiling:
-    """The tiles of one set's pool. Cells too large for one task are dealt into several ``shards``."""
-
-    cells: Cells
-    shards: int
-
-    @property
-    def tiles(self) -> int:
-        return 2**self.cells.depth * self.shards
-
-    def tile_of(self, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        return self.cells.locate(points) * self.shards + hashes % self.shards
-
-    def other_tiles(self, points: np.ndarray, radius: np.ndarray, visited: int) -> pa.ListArray:
-        rows, cells = self.cells.within(points, radius)
-        rows, tiles = rows.repeat(self.shards), (cells[:, None] * self.shards + np.arange(self.shards)).ravel()
-        return to_lists(tiles[tiles != visited], np.bincount(rows[tiles != visited], minlength=len(points)))
-
-
 @dataclass(frozen=True)
 class _Search:
-    tilings: Mapping[int, _Tiling]
+    """The two steps of one join. No task gets more than about ``lane_rows`` queries and one tile."""
+
+    tilings: Mapping[int, Tiling]
     query_columns: list[str]
     neighbor_columns: list[str]
     k: int
     reach: float
     lane_rows: int
 
-    def home_tile(self) -> Column:
-        @F.arrow_udf("bigint")
-        def locate(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for set_nos, vectors, hashes in batches:
-                set_nos, points, hashes = set_nos.to_numpy(), to_matrix(vectors), hashes.to_numpy()
-                tiles = np.zeros(len(points), dtype=np.int64)
-                for set_no in np.unique(set_nos):
-                    rows = set_nos == set_no
-                    tiles[rows] = self.tilings[set_no].tile_of(points[rows], hashes[rows])
-                yield pa.array(tiles)
-
-        # Known to be filled, the tile isn't computed a second time for a join's null check.
-        return F.coalesce(locate("set_no", "vector", F.xxhash64("vector")), F.lit(0))
-
     def first_visit(self, queries: DataFrame, pool: DataFrame) -> DataFrame:
         """Per query: what it ``found`` at home, its ``radius`` and the other ``tiles`` it has to see."""
 
@@ -195,26 +158,3 @@ def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     copies = over(["hash_1", "hash_2"], ", ".join(map(quoted, details)))
     first = hashed.selectExpr("*", f"row_number() {copies} AS copy_no").where(f"copy_no <= {k}")
     return first.select("set_no", "vector", *(F.col(quoted(name)).alias(f"neighbor_{name}") for name in details))
-
-
-def _tilings(pool: DataFrame, tile_rows: int) -> dict[int, _Tiling]:
-    """Lay out each set's tiles from a sample whose size follows the bounded number of cells.
-
-    The sample only shapes the tiles. Which neighbours are found doesn't depend on it.
-    """
-    sizes = dict(pool.groupBy("set_no").count().collect())
-    if not sizes:
-        return {}
-    busy_cells, most_cells = 2 * task_slots(pool.sparkSession) / len(sizes), _MAX_CELLS / len(sizes)
-    depths = {
-        set_no: depth_for(min(max(rows / tile_rows, min(busy_cells, rows // _SMALLEST_TILE_ROWS)), most_cells))
-        for set_no, rows in sizes.items()
-    }
-    shares = {set_no: _SAMPLE_ROWS_PER_CELL * (2**depth + 8) / sizes[set_no] for set_no, depth in depths.items()}
-    is_drawn = f"{uniform(0, 'neighbor_id', 'vector')} < {lookup('set_no', shares)}"
-    sample = pool.where(is_drawn).toArrow().sort_by("neighbor_id")
-    points, set_nos = to_matrix(sample["vector"]), sample["set_no"].to_numpy()
-    return {
-        set_no: _Tiling(Cells.fit(points[set_nos == set_no], depth), math.ceil(sizes[set_no] / 2**depth / tile_rows))
-        for set_no, depth in depths.items()
-    }

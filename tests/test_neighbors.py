@@ -11,6 +11,7 @@ from arrears.functions.arrow import to_vectors
 from arrears.functions.geometry import Cells, nearest_in_tile
 from arrears.operators import oversampling
 from arrears.operators.neighbors import nearest_neighbors
+from arrears.operators.tiling import home_tile, lay_out_tiles
 from arrears.plans import neighbors
 from arrears.schema import FEATURE_TYPES, FEATURES
 from arrears.sources.splits import holdout_rows, train_rows
@@ -70,8 +71,17 @@ def test_the_join_is_exact_across_many_small_tiles(spark, shape):
     assert "NestedLoop" not in executed_plan(found) and "Cartesian" not in executed_plan(found)
 
 
-def test_the_join_is_exact_when_cells_are_dealt_into_shards(spark, monkeypatch):
-    monkeypatch.setattr("arrears.operators.neighbors._MAX_CELLS", 4)
+def test_cells_divided_by_tasks_give_even_tiles(spark, monkeypatch):
+    monkeypatch.setattr("arrears.operators.tiling._FIRST_DEPTH", 2)
+    points = SHAPES["heavy tails"](np.random.default_rng(4), 32_000)
+    pool = as_table(spark, points).selectExpr("0 AS set_no", "id AS neighbor_id", "vector")
+    sizes = [row[1] for row in pool.groupBy(home_tile(lay_out_tiles(pool, tile_rows=1000))).count().collect()]
+    assert len(sizes) == 32 and max(sizes) < 2000
+
+
+@pytest.mark.parametrize(("limit", "value"), [("_MAX_CELLS", 4), ("_FIRST_DEPTH", 2)])
+def test_the_join_is_exact_in_the_layouts_of_huge_pools(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(f"arrears.operators.tiling.{limit}", value)
     rng = np.random.default_rng(2)
     queries, pool = SHAPES["a third are copies"](rng, 100), SHAPES["a third are copies"](rng, 300)
     found = nearest_neighbors(as_table(spark, queries), as_table(spark, pool), 12, tile_rows=10)

@@ -46,7 +46,9 @@ def rough_run(spark, awkward_dir, tmp_path, monkeypatch):
 
 def test_each_uploaded_line_is_scored_once(spark, rough_run, awkward_dir, output):
     scorer = Scorer.load(spark, awkward_dir, "boosting")
-    scored = rough_run("upload_lines", tables.UPLOAD_LINES, lambda lines: uploads.score_upload_stream(lines, scorer, output))
+    scored = rough_run(
+        "upload_lines", tables.UPLOAD_LINES, lambda lines: uploads.score_upload_stream(lines, scorer, output)
+    )
     assert_same_rows(scored, run_sql(streams_sql.STREAM_SCORE_UPLOADS, awkward_dir))
 
 
