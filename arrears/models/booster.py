@@ -8,6 +8,8 @@ Gains and leaf values are the second-order ones of Chen and Guestrin (KDD 2016).
 curvature travel as the real and imaginary part of one number, so that one addition sums both.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -23,6 +25,7 @@ UNSPLIT = 255
 # A node's split on a feature's bins, and the value of the leaf at the same place in the last level.
 NODE = np.dtype([("feature", np.int16), ("cut", np.uint8), ("gain", np.float32), ("leaf", np.float32)], align=True)
 _LEAST_GAIN = 1e-6
+_ROWS_PER_CELL = 4
 
 
 @dataclass(frozen=True)
@@ -93,11 +96,17 @@ class Booster:
         growing = self._growing(pass_no)
         nodes = np.array([self._walk(block, tree, depth) for tree, depth in growing])
         weights = np.concatenate([derivatives * self._sees_rows(block, tree) for tree, _ in growing])
-        heap = np.intp(self.nodes.shape[1])
-        sums = np.zeros(self.widths.sum() * heap, np.complex64)
-        for bins, start in zip(block.bins, (self._first_bins * heap).tolist()):
-            np.add.at(sums[start:], (nodes + bins * heap).ravel(), weights)
-        return sums
+        heap, sums = np.intp(self.nodes.shape[1]), []
+        # Scattering rows is the slow part, so several features share one joint table and are its margins.
+        for codes, widths in _joint_codes(block.bins, self.widths.tolist(), nodes.size // heap // _ROWS_PER_CELL):
+            joint = np.zeros(math.prod(widths) * heap, np.complex64)
+            np.add.at(joint, (nodes + codes * heap).ravel(), weights)
+            for width in widths[:-1]:
+                joint = joint.reshape(width, -1, heap)
+                sums.append(joint.sum(axis=1))
+                joint = joint.sum(axis=0)
+            sums.append(joint)
+        return np.concatenate(sums, axis=None)
 
     def best_splits(self, histogram: np.ndarray, pass_no: int) -> np.ndarray:
         """The heap of this pass's splits from the histogram of all rows, with the leaves of the deepest."""
@@ -188,5 +197,17 @@ def finished_trees(booster: Booster, features: tuple[str, ...], edges: np.ndarra
     return Trees("boosting", features, place[:, 1], children.reshape(-1, 2), feature, threshold, leaf, gain=gain)
 
 
+def _joint_codes(bins: np.ndarray, widths: list[int], max_cells: int) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """Runs of features with at most ``max_cells`` combinations of bins, as each row's combination and the widths."""
+    codes, run = bins[0], widths[:1]
+    for own_bins, width in zip(bins[1:], widths[1:]):
+        if math.prod(run) * width <= max_cells:
+            codes, run = codes * np.int32(width) + own_bins, [*run, width]
+        else:
+            yield codes, run
+            codes, run = own_bins, [width]
+    yield codes, run
+
+
 def _fit(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (np.abs(sums.imag) + LEAF_PENALTY)
