@@ -6,6 +6,7 @@ import numpy as np
 
 _MAX_AXES = 16
 _LEAF_POINTS = 400
+_SAMPLE_POINTS_PER_LEAF = 32
 _CHUNK_ROWS = 1024
 # Bounds are widened by this relative amount, far above any rounding error, so no true neighbour is missed.
 _SLACK = 1e-12
@@ -109,63 +110,70 @@ def depth_for(cells: float) -> int:
 def nearest_in_tile(
     queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's k nearest points within its radius as (query, point, distance), in that order of precedence.
+    """Each query's k nearest points within its radius, as (query, point, distance) sorted by query and rank.
 
-    The result is sorted by query, then distance, then the point's position.
+    Equal distances go to the earlier point. The tile is cut into leaves. A query scans its own leaf, and then
+    those that its narrowed radius still reaches. Only the pairs that this shortlists are measured exactly.
     """
-    query, point = _shortlist(_tame(queries), radius, _tame(points), k, reach)
-    squares = np.zeros(len(query))
+    depth = depth_for(len(points) / max(_LEAF_POINTS, 8 * k))
+    leaves = Cells.fit(points[:: max(len(points) // (2**depth * _SAMPLE_POINTS_PER_LEAF), 1)], depth)
+    members = _rows_by_cell(np.arange(len(points)), leaves.locate(points))
+    shortlist, home = _Shortlist(queries, radius, points, members, k), leaves.locate(queries)
+    shortlist.visit(np.arange(len(queries)), home)
+    rows, cells = leaves.within(queries, reach * np.sqrt(shortlist.bound))
+    shortlist.visit(rows[cells != home[rows]], cells[cells != home[rows]])
+
+    query, point = shortlist.pairs()
     with np.errstate(over="ignore"):
-        for column in range(points.shape[1]):
-            squares += (queries[:, column][query] - points[:, column][point]) ** 2
-    distance = np.sqrt(squares)
+        distance = np.sqrt(sum((mine[query] - theirs[point]) ** 2 for mine, theirs in zip(queries.T, points.T)))
     order = np.lexsort((point, distance, query))
     query, point, distance = query[order], point[order], distance[order]
-    kept = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (distance <= radius[query])
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    kept = (rank < k) & (distance <= radius[query])
     return query[kept], point[kept], distance[kept]
 
 
-def _shortlist(
-    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float
-) -> tuple[np.ndarray, np.ndarray]:
+class _Shortlist:
     """The (query, point) pairs that may be among the k nearest, going by fast but inexact matrix products.
 
-    The tile is cut into leaves. A query scans its own leaf, and then those that its shrunken bound reaches.
+    All distances here are squared. ``bound`` is never below a query's true k-th distance.
     """
-    depth = depth_for(len(points) / max(_LEAF_POINTS, 8 * k))
-    leaves = Cells.fit(points[:: max(len(points) >> (depth + 5), 1)], depth)
-    members = _rows_by_cell(np.arange(len(points)), leaves.locate(points))
-    bound, best, found = np.minimum(radius, _ENDLESS) ** 2 * (1 + _SLACK), np.full((len(queries), k), np.inf), []
-
-    def scan(rows: np.ndarray, leaf: np.ndarray) -> None:
-        near, asked = points[leaf] - points[leaf[0]], queries[rows] - points[leaf[0]]
-        near_norm, asked_norm = (near * near).sum(axis=1), (asked * asked).sum(axis=1)
-        error = _SLACK * (asked_norm + near_norm.max())
-        partial = asked @ (-2 * near.T)
-        partial += near_norm
-        hit = partial.min(axis=1) + asked_norm - error <= bound[rows]
-        rows, at_least = rows[hit], partial[hit] + (asked_norm - error)[hit, None]
-        at_most = np.hstack([best[rows], at_least + 2 * error[hit, None]])
-        best[rows] = np.partition(at_most, k - 1, axis=1)[:, :k]
-        bound[rows] = np.minimum(bound[rows], best[rows, k - 1])
-        row, column = np.nonzero(at_least <= bound[rows, None])
-        found.append((rows[row], leaf[column], at_least[row, column]))
-
-    def visit(rows: np.ndarray, cells: np.ndarray) -> None:
+
+    def __init__(
+        self, queries: np.ndarray, radius: np.ndarray, points: np.ndarray, leaves: dict[int, np.ndarray], k: int
+    ):
+        self.bound = np.minimum(radius, _ENDLESS) ** 2 * (1 + _SLACK)
+        self._queries, self._points, self._leaves, self._k = _tame(queries), _tame(points), leaves, k
+        self._best = np.full((len(queries), k), np.inf)
+        self._found = [(np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0))]
+
+    def visit(self, rows: np.ndarray, cells: np.ndarray) -> None:
+        """Compare the query of each row with the points of the leaf beside it."""
         for cell, visitors in _rows_by_cell(rows, cells).items():
-            if cell in members:
+            if cell in self._leaves:
                 for start in range(0, len(visitors), _CHUNK_ROWS):
-                    scan(visitors[start : start + _CHUNK_ROWS], members[cell])
-
-    home = leaves.locate(queries)
-    visit(np.arange(len(queries)), home)
-    rows, cells = leaves.within(queries, reach * np.sqrt(bound))
-    away = cells != home[rows]
-    visit(rows[away], cells[away])
-    if not found:
-        return np.zeros(0, dtype=int), np.zeros(0, dtype=int)
-    query, point, at_least = (np.concatenate(column) for column in zip(*found))
-    return query[at_least <= bound[query]], point[at_least <= bound[query]]
+                    self._scan(visitors[start : start + _CHUNK_ROWS], self._leaves[cell])
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        query, point, at_least = (np.concatenate(column) for column in zip(*self._found))
+        still_possible = at_least <= self.bound[query]
+        return query[still_possible], point[still_possible]
+
+    def _scan(self, rows: np.ndarray, leaf: np.ndarray) -> None:
+        # |q - p|^2 = |q|^2 + |p|^2 - 2 q.p loses little precision once both are measured from within the leaf.
+        queries, points = self._queries[rows] - self._points[leaf[0]], self._points[leaf] - self._points[leaf[0]]
+        query_norms, point_norms = (queries * queries).sum(axis=1), (points * points).sum(axis=1)
+        error = _SLACK * (query_norms + point_norms.max())
+        partial = queries @ (-2 * points.T)
+        partial += point_norms
+        hit = partial.min(axis=1) + query_norms - error <= self.bound[rows]
+        rows, at_least = rows[hit], partial[hit] + (query_norms - error)[hit, None]
+
+        at_most = np.hstack([self._best[rows], at_least + 2 * error[hit, None]])
+        self._best[rows] = np.partition(at_most, self._k - 1, axis=1)[:, : self._k]
+        self.bound[rows] = np.minimum(self.bound[rows], self._best[rows, -1])
+        row, column = np.nonzero(at_least <= self.bound[rows, None])
+        self._found.append((rows[row], leaf[column], at_least[row, column]))
 
 
 def _rows_by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:

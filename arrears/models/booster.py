@@ -9,17 +9,19 @@ curvature travel as the real and imaginary part of one number, so that one addit
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 
 from arrears.functions.draws import redrawn
+from arrears.models.blocks import Binning, Block
 from arrears.models.ensemble import Trees
 
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
+# A histogram doubles in size with every level.
+MAX_DEPTH = 12
 
 UNSPLIT = 255
 # A node's split on a feature's bins, and the value of the leaf at the same place in the last level.
@@ -40,19 +42,15 @@ class BoostingSettings:
     min_gain: float = 0.0
     seed: int = 12345
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"Boosting needs at least one tree and a depth from 1 to {MAX_DEPTH}")
+
     @property
     def passes(self) -> int:
         return self.trees + self.max_depth - 1
 
 
-class Block(NamedTuple):
-    """Some rows of a fitting set: their ``bins`` (feature by row), labels, and a hash of each id."""
-
-    bins: np.ndarray
-    labels: np.ndarray
-    keys: np.ndarray
-
-
 @dataclass(frozen=True)
 class Booster:
     """``nodes[t - first_tree, i]`` is node i of tree t, and ``widths`` is the number of bins of each feature."""
@@ -181,7 +179,7 @@ class Booster:
         return redrawn(keys, (self.settings.seed << 32) + tree)
 
 
-def finished_trees(booster: Booster, features: tuple[str, ...], edges: np.ndarray, base_margin: float) -> Trees:
+def finished_trees(booster: Booster, features: Sequence[str], binning: Binning) -> Trees:
     """The model for unbinned values. Unsplit nodes are bypassed, and the first tree adds the base margin."""
     count, heap = booster.nodes.shape
     place = np.arange(count * 2 * heap, dtype=np.int32).reshape(count, 2 * heap)
@@ -191,10 +189,11 @@ def finished_trees(booster: Booster, features: tuple[str, ...], edges: np.ndarra
         place[:, node] = np.where(booster.nodes["cut"][:, node] == UNSPLIT, place[:, 2 * node], place[:, node])
     # Each tree's records are laid down twice: first as its splits, and then as the leaves below them.
     nodes = np.hstack([booster.nodes, booster.nodes])
-    nodes["leaf"][0] += base_margin
+    nodes["leaf"][0] += binning.base_margin
     feature, cut, gain, leaf = (nodes[name].flatten() for name in NODE.names)
-    threshold = edges[feature, cut.clip(max=edges.shape[1] - 1)]
-    return Trees("boosting", features, place[:, 1], children.reshape(-1, 2), feature, threshold, leaf, gain=gain)
+    threshold = binning.edges[feature, np.where(cut == UNSPLIT, 0, cut)]
+    roots = place[:, 1]
+    return Trees("boosting", tuple(features), roots, children.reshape(-1, 2), feature, threshold, leaf, gain=gain)
 
 
 def _joint_codes(bins: np.ndarray, widths: list[int], max_cells: int) -> Iterator[tuple[np.ndarray, list[int]]]:

@@ -14,8 +14,9 @@ trees old. Its last splits and its leaf values always use the gradients left by
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,22 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from arrears.functions.arrow import to_matrix
-from arrears.functions.draws import uniform
-from arrears.functions.sql import literal_array, lookup
-from arrears.models.booster import NODE, Block, Booster, BoostingSettings, finished_trees
+from arrears.models.blocks import BLOCK_ROWS, BLOCK_SCHEMA, Binning, fit_binnings, pack_blocks, unpack_blocks
+from arrears.models.booster import NODE, Booster, BoostingSettings, finished_trees
 from arrears.models.ensemble import Trees, validate_trees
 from arrears.models.tuning import Candidate, Folds, Search
-from arrears.operators.rows import long_vectors
 from arrears.session import concurrently, task_slots
 from arrears.sources.workspace import RollingCheckpoint
 
-BINS = 32
-BLOCK_ROWS = 32_768
+SEARCH_SEED = 42
 
-_ROWS_FOR_EDGES = 10_000
-_SMALLEST_BLOCK_ROWS = 2_048
-_BLOCKS_PER_TASK = 32
 _PASSES_PER_CHECKPOINT = 8
 # No task adds up the histograms of more than this many others.
 _FAN_IN = 256
@@ -47,38 +41,26 @@ _MAX_COLLECTED_BYTES = 2 << 20
 # Below this many values, growing every candidate on all rows costs less than further passes for the winner.
 _CHEAP_VALUES = 30_000_000
 
-_BLOCKS = "models array<int>, bins binary, labels binary, keys binary, margins binary"
 _PAYLOADS = StructType().add("model", "integer").add("payload", "binary")
 
 
-@dataclass(frozen=True)
-class _Binning:
-    """The size of a fitting set and its bins: bin j of a feature ends at ``edges[feature, j]``."""
+class _Fit(NamedTuple):
+    """One model to grow: the fitting set that it learns from and its settings."""
 
-    rows: int
-    defaults: int
-    edges: np.ndarray
-
-    @property
-    def widths(self) -> np.ndarray:
-        return np.isfinite(self.edges).sum(axis=1) + 1
-
-    @property
-    def base_margin(self) -> float:
-        return math.log((self.defaults + 0.5) / (self.rows - self.defaults + 0.5))
+    set_no: int
+    settings: BoostingSettings
 
 
 def fit_boosting(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings | None = None, block_rows: int = BLOCK_ROWS
 ) -> Trees:
     """Fit one model to rows of (id, label, vector)."""
-    sets = rows.withColumn("set_no", F.lit(0))
-    job = (0, settings or BoostingSettings())
-    return _fit_all(sets, _binnings(sets), {0: tuple(features)}, [job], block_rows)[job]
+    sets, fit = rows.withColumn("set_no", F.lit(0)), _Fit(0, settings or BoostingSettings())
+    return _grow_together([fit], sets, _binnings(sets, count=1), [features], block_rows)[fit]
 
 
 def tune_boosting(
-    datasets: Sequence[Folds], candidates: Sequence[Candidate], measure: str = "recall", seed: int = 42
+    datasets: Sequence[Folds], candidates: Sequence[Candidate], measure: str = "recall", seed: int = SEARCH_SEED
 ) -> list[tuple[Trees, Search]]:
     """Cross-validate the candidates on each dataset, and fit each one's best to all of its rows.
 
@@ -88,125 +70,74 @@ def tune_boosting(
     longest = {one: replace(one, trees=max(other.trees for other in wanted)) for one in wanted}
     distinct = list(dict.fromkeys(longest.values()))
 
-    stride = 1 + max(folds.count for folds in datasets)
-    offsets = range(0, stride * len(datasets), stride)
-    numbered = (
-        folds.fitting(range(folds.count + 1)).withColumn("set_no", F.col("set_no") + offset)
-        for offset, folds in zip(offsets, datasets)
-    )
-    sets = reduce(DataFrame.unionByName, numbered)
-    binnings = _binnings(sets)
-    features = {set_no: datasets[set_no // stride].features for set_no in binnings}
-    full_sets = [offset + folds.full_set for offset, folds in zip(offsets, datasets)]
+    sets, first_sets, features = _numbered_through(datasets)
+    binnings = _binnings(sets, count=len(features))
+    full_sets = [first + folds.full_set for first, folds in zip(first_sets, datasets)]
     is_cheap = len(distinct) * sum(binnings[no].rows * len(features[no]) for no in full_sets) <= _CHEAP_VALUES
-    jobs = [(set_no, one) for set_no in binnings if is_cheap or set_no not in full_sets for one in distinct]
-    fitted = _fit_all(sets, binnings, features, jobs)
+    fits = [_Fit(no, one) for no in sorted(binnings) if is_cheap or no not in full_sets for one in distinct]
+    grown = _grow_together(fits, sets, binnings, features)
 
-    def validate(dataset_no: int) -> Search:
-        folds, offset = datasets[dataset_no], offsets[dataset_no]
-        models = [[(fitted[offset + fold, longest[one]], one.trees) for one in wanted] for fold in range(folds.count)]
+    def validate(dataset: tuple[int, Folds]) -> Search:
+        first, folds = dataset
+        own_sets = range(first, first + folds.count)
+        models = [[(grown[_Fit(no, longest[one])], one.trees) for one in wanted] for no in own_sets]
         return validate_trees(folds, candidates, models, measure)
 
-    searches = concurrently(sets.sparkSession, validate, range(len(datasets)))
-    winners = [(set_no, wanted[search.best_no]) for set_no, search in zip(full_sets, searches)]
+    searches = concurrently(sets.sparkSession, validate, zip(first_sets, datasets))
+    winners = [_Fit(no, wanted[search.best_no]) for no, search in zip(full_sets, searches)]
     if is_cheap:
-        refitted = {(set_no, one): fitted[set_no, longest[one]].first(one.trees) for set_no, one in winners}
+        final = {_Fit(no, one): grown[_Fit(no, longest[one])].first(one.trees) for no, one in winners}
     else:
-        refitted = _fit_all(sets, binnings, features, winners)
-    return [(refitted[winner], search) for winner, search in zip(winners, searches)]
-
-
-def _binnings(sets: DataFrame) -> dict[int, _Binning]:
-    """Count each set's rows, and place its bin edges at the quantiles of a sample of them."""
-    sizes = sets.groupBy("set_no").agg(F.count("*"), F.sum("label")).collect()
-    if not sizes:
-        return {}
-    shares = {set_no: _ROWS_FOR_EDGES / rows for set_no, rows, _ in sizes}
-    quantiles = f"percentile_approx(value, {literal_array(no / BINS for no in range(BINS))}, {16 * BINS})"
-    values = long_vectors(sets.where(f"{uniform(0, 'id')} < {lookup('set_no', shares)}"), ["set_no"])
-    found = values.groupBy("set_no", "feature_no").agg(F.expr(f"array_remove(array_distinct({quantiles}), max(value))"))
-    edges: dict[int, list] = {set_no: [] for set_no in shares}
-    for set_no, _, own in sorted(found.collect()):
-        edges[set_no].append([*own, *[np.inf] * (BINS - len(own))])
-    return {set_no: _Binning(rows, defaults, np.array(edges[set_no])) for set_no, rows, defaults in sorted(sizes)}
-
-
-def _fit_all(
+        final = _grow_together(winners, sets, binnings, features)
+    return [(final[winner], search) for winner, search in zip(winners, searches)]
+
+
+def _numbered_through(datasets: Sequence[Folds]) -> tuple[DataFrame, list[int], list[Sequence[str]]]:
+    """The fitting sets of all datasets in one table, each dataset's first ``set_no``, and each set's features."""
+    tables, first_sets, features = [], [], []
+    for folds in datasets:
+        first_sets.append(len(features))
+        tables.append(folds.fitting(range(folds.count + 1)).withColumn("set_no", F.col("set_no") + len(features)))
+        features += [folds.features] * (folds.count + 1)
+    return reduce(DataFrame.unionByName, tables), first_sets, features
+
+
+def _binnings(sets: DataFrame, count: int) -> dict[int, Binning]:
+    binnings = fit_binnings(sets)
+    if len(binnings) < count:
+        raise ValueError("There are too few rows: a fitting set is empty")
+    return binnings
+
+
+def _grow_together(
+    fits: Sequence[_Fit],
     sets: DataFrame,
-    binnings: Mapping[int, _Binning],
-    features: Mapping[int, tuple[str, ...]],
-    jobs: Sequence[tuple[int, BoostingSettings]],
+    binnings: Mapping[int, Binning],
+    features: Sequence[Sequence[str]],
     block_rows: int = BLOCK_ROWS,
-) -> dict[tuple[int, BoostingSettings], Trees]:
-    """Fit one model per job of (set_no, settings).
+) -> dict[_Fit, Trees]:
+    """Grow all models in the same passes.
 
     Margins are checkpointed every few passes. In between, tasks catch up from the few newer trees, so a
     pass depends on nothing but the checkpoint and can be repeated on any executor.
     """
-    if any(set_no not in binnings for set_no, _ in jobs):
-        raise ValueError("Boosting needs at least one row to fit")
-    widths = {set_no: binning.widths for set_no, binning in binnings.items()}
-    boosters = [Booster.start(settings, widths[set_no]) for set_no, settings in jobs]
-    blocks, tasks = _pack(sets, binnings, jobs, block_rows)
+    boosters = [Booster.start(settings, binnings[set_no].widths) for set_no, settings in fits]
+    # Listed by depth, the costly models are spread evenly when they are dealt out in turn.
+    models_of_set: dict[int, list[int]] = {}
+    for model in sorted(range(len(fits)), key=lambda no: fits[no].settings.max_depth):
+        models_of_set.setdefault(fits[model].set_no, []).append(model)
+
+    blocks, tasks = pack_blocks(sets, binnings, models_of_set, block_rows)
     with RollingCheckpoint(blocks) as state:
         stored = 0
-        for pass_no in range(max(booster.settings.passes for booster in boosters)):
+        for pass_no in range(max(fit.settings.passes for fit in fits)):
             if pass_no - stored == _PASSES_PER_CHECKPOINT:
                 state.advance(_advanced(state.table, [one.since(stored, pass_no) for one in boosters], pass_no))
                 stored = pass_no
             recent = [one.since(stored, pass_no) for one in boosters]
             for found in _best_splits(state.table, tasks, recent, pass_no).to_pylist():
                 boosters[found["model"]].record(np.frombuffer(found["payload"], NODE), pass_no)
-    fitted = {}
-    for (set_no, settings), booster in zip(jobs, boosters):
-        binning = binnings[set_no]
-        fitted[set_no, settings] = finished_trees(booster, features[set_no], binning.edges, binning.base_margin)
-    return fitted
-
-
-def _pack(
-    sets: DataFrame, binnings: Mapping[int, _Binning], jobs: Sequence[tuple[int, BoostingSettings]], block_rows: int
-) -> tuple[DataFrame, int]:
-    """Blocks of binned rows with the models that they feed, and the number of tasks they are dealt to.
-
-    While there are too few blocks to occupy the cluster, each is copied into lanes that share its models.
-    """
-    slots = task_slots(sets.sparkSession)
-    models: dict[int, list[int]] = {}
-    for model, (set_no, _) in sorted(enumerate(jobs), key=lambda job: job[1][1].max_depth):
-        models.setdefault(set_no, []).append(model)
-    model_rows = sum(binnings[set_no].rows for set_no, _ in jobs)
-    block_rows = min(block_rows, max(math.ceil(model_rows / slots), _SMALLEST_BLOCK_ROWS))
-    counts = {set_no: math.ceil(binnings[set_no].rows / block_rows) for set_no in models}
-    firsts = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist()))
-    total = sum(counts.values())
-    lanes = min(min(map(len, models.values())), slots, math.ceil(8 * slots / total))
-    tasks = max(min(total * lanes, slots), math.ceil(total / _BLOCKS_PER_TASK))
-
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        set_no, block_no = rows["set_no"][0].as_py(), rows["block_no"][0].as_py()
-        binning, shares = binnings[set_no], [models[set_no][lane::lanes] for lane in range(lanes)]
-        bins = [np.searchsorted(edges, values) for edges, values in zip(binning.edges, to_matrix(rows["vector"]).T)]
-        return pa.table(
-            {
-                "task": pa.array([(block_no * lanes + lane) % tasks for lane in range(lanes)], pa.int32()),
-                "models": pa.array(shares, pa.list_(pa.int32())),
-                "bins": [np.array(bins, np.uint8).tobytes()] * lanes,
-                "labels": [rows["label"].to_numpy().astype(np.uint8).tobytes()] * lanes,
-                "keys": [rows["key"].to_numpy().tobytes()] * lanes,
-                "margins": [np.full(len(own) * len(rows), binning.base_margin, np.float32).tobytes() for own in shares],
-            }
-        )
-
-    blocks = (
-        sets.where(F.col("set_no").isin(list(models)))
-        .selectExpr("set_no", "label", "vector", "xxhash64(id) AS key")
-        .withColumn("block_no", F.expr(f"{lookup('set_no', firsts)} + pmod(key, {lookup('set_no', counts)})"))
-        .groupBy("block_no")
-        .applyInArrow(pack, f"task int, {_BLOCKS}")
-    )
-    return blocks.repartitionById(tasks, "task").drop("task"), tasks
+    return {fit: finished_trees(one, features[fit.set_no], binnings[fit.set_no]) for fit, one in zip(fits, boosters)}
 
 
 def _advanced(blocks: DataFrame, boosters: Sequence[Booster], pass_no: int) -> DataFrame:
@@ -215,12 +146,12 @@ def _advanced(blocks: DataFrame, boosters: Sequence[Booster], pass_no: int) -> D
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             margins = [
-                b"".join(boosters[model].advance(block, stored, pass_no).tobytes() for model, stored in by_model)
-                for block, by_model in _unpack(batch)
+                b"".join(boosters[model].advance(block, stored[model], pass_no).tobytes() for model in stored)
+                for block, stored in unpack_blocks(batch)
             ]
             yield batch.drop_columns("margins").append_column("margins", pa.array(margins, pa.binary()))
 
-    return blocks.mapInArrow(advance, _BLOCKS)
+    return blocks.mapInArrow(advance, BLOCK_SCHEMA)
 
 
 def _best_splits(blocks: DataFrame, tasks: int, boosters: Sequence[Booster], pass_no: int) -> pa.Table:
@@ -229,8 +160,8 @@ def _best_splits(blocks: DataFrame, tasks: int, boosters: Sequence[Booster], pas
     def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, by_model in _unpack(batch):
-                for model, stored in by_model:
+            for block, by_model in unpack_blocks(batch):
+                for model, stored in by_model.items():
                     booster = boosters[model]
                     if pass_no < booster.settings.passes:
                         margins = booster.advance(block, stored, pass_no)
@@ -248,6 +179,7 @@ def _best_splits(blocks: DataFrame, tasks: int, boosters: Sequence[Booster], pas
             }
         )
 
+    # Choosing splits needs the shape of each model but none of its trees.
     outlines = [replace(booster, nodes=booster.nodes[:0]) for booster in boosters]
     histograms = blocks.mapInArrow(sum_blocks, _PAYLOADS)
     while tasks > _FAN_IN:
@@ -260,21 +192,14 @@ def _best_splits(blocks: DataFrame, tasks: int, boosters: Sequence[Booster], pas
     return histograms.repartitionById(reducers, "model").mapInArrow(choose, _PAYLOADS).toArrow()
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[Block, Iterator[tuple[int, np.ndarray]]]]:
-    """Each block of a batch with its (model, stored margins)."""
-    for models, bins, labels, keys, margins in zip(*batch.columns):
-        labels = np.frombuffer(labels.as_buffer(), np.uint8)
-        bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(labels))
-        margins = np.frombuffer(margins.as_py(), np.float32).reshape(-1, len(labels))
-        yield Block(bins, labels, np.frombuffer(keys.as_py(), np.uint64)), zip(models.as_py(), margins)
-
-
 def _payloads(arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    """One row per model with the bytes of its array."""
     payloads = pa.array([array.tobytes() for array in arrays.values()], pa.binary())
     return pa.record_batch({"model": pa.array(list(arrays), pa.int32()), "payload": payloads})
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    """Each model's histograms added up in double precision."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for model, payload in zip(batch["model"].to_pylist(), batch["payload"]):
