@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from arrears.functions.sql import finite
 from arrears.operators import curves, distributions, metrics
 from arrears.operators.ordering import over
+from arrears.operators.rows import line_up
 from arrears.operators.score_log import once_per_event
 from arrears.sources.tables import write_tables
 from arrears.sources.workspace import broadcast_if_small, materialize
@@ -25,9 +26,8 @@ def evaluation_tables(scored: DataFrame, keys: Sequence[str] = ()) -> dict[str,
     counts = metrics.confusion_counts(tally, keys, weight="n")
     thresholds = materialize(curves.threshold_counts(tally, keys, weight="n"))
     areas = curves.curve_areas(thresholds, keys).select(*keys, "roc_auc", "average_precision", "mean_precision")
-    stacked = metrics.binary_metrics(counts).unionByName(areas, allowMissingColumns=True)
     return {
-        "metrics": stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns[len(keys) :])),
+        "metrics": line_up([metrics.binary_metrics(counts), areas], keys),
         "confusion_matrix": metrics.confusion_matrix(counts),
         "classification_report": metrics.classification_report(counts),
         "roc_curve": curves.roc_curve(thresholds, keys),

@@ -8,7 +8,7 @@ from arrears.operators import components, distributions, profiling, selection
 from arrears.operators.cleaning import clean, decode, drop_incomplete
 from arrears.operators.encoding import encode
 from arrears.operators.moments import correlation_matrix
-from arrears.operators.rows import long_values, name_features
+from arrears.operators.rows import line_up, long_values, name_features
 from arrears.schema import BILLS, CATEGORICALS, FEATURES, NUMERICS, PAYMENTS
 from arrears.session import concurrently
 from arrears.sources.csv_files import write_csv
@@ -134,27 +134,22 @@ def _chart(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Read each feature's figures off the written tables; one grouping lines their columns up."""
+    """Read each feature's figures off the written tables."""
     with_label = tables["correlation_matrix"].where("feature_b = 'label'")
-    facts = [
+    figures = [
         tables["column_profile"].selectExpr("column_name AS feature", "n_missing"),
         tables["drop_audit"].selectExpr(f"explode({literal_array(NUMERICS + CATEGORICALS)}) AS feature", "rows_after"),
-        tables["level_frequencies"].select("feature", "level"),
-        tables["chi_square_tests"].selectExpr("feature", "cramers_v AS association"),
-        with_label.selectExpr("feature_a AS feature", "correlation AS association"),
+        tables["level_frequencies"].groupBy("feature").agg(F.count("*").alias("levels")),
+        tables["chi_square_tests"].select("feature", "cramers_v"),
+        with_label.selectExpr("feature_a AS feature", "correlation"),
     ]
-    stacked = facts[0]
-    for more in facts[1:]:
-        stacked = stacked.unionByName(more, allowMissingColumns=True)
     is_numeric = f"array_contains({literal_array(NUMERICS)}, feature)"
-    return (
-        stacked.where("feature NOT IN ('id', 'label')")
-        .groupBy("feature")
-        .agg(
-            F.expr(f"IF({is_numeric}, 'numeric', 'categorical') AS role"),
-            F.expr("max(n_missing) AS n_missing"),
-            F.expr("max(rows_after) AS n_rows"),
-            F.expr(f"IF({is_numeric}, NULL, count(level)) AS n_levels"),
-            F.expr("max(association) AS association"),
-        )
+    features = line_up(figures, ["feature"]).where("feature NOT IN ('id', 'label')")
+    return features.selectExpr(
+        "feature",
+        f"IF({is_numeric}, 'numeric', 'categorical') AS role",
+        "n_missing",
+        "rows_after AS n_rows",
+        f"IF({is_numeric}, NULL, coalesce(levels, 0)) AS n_levels",
+        f"IF({is_numeric}, correlation, cramers_v) AS association",
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.sql import literal, literal_array, zero_below
 from arrears.operators.ordering import running_totals, with_ranges
+from arrears.operators.rows import line_up
 from arrears.sources.workspace import broadcast_if_small, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -123,14 +124,14 @@ def histogram(counts: DataFrame, axes: DataFrame, by_label: bool = False) -> Dat
         .agg(F.sum("n").alias("n"))
     )
     charts = axes.selectExpr("*", "explode(array(0, 1)) AS label") if by_label else axes
-    every_bin = charts.selectExpr("*", "explode(sequence(1, bins)) AS bin_no")
-    return every_bin.join(filled, [*series, "bin_no"], "left").selectExpr(
+    every_bin = charts.selectExpr("*", "explode(sequence(1, bins)) AS bin_no").selectExpr(
         *series,
         "bin_no",
         "lo + (bin_no - 1) * (hi - lo) / bins AS bin_left",
         "lo + bin_no * (hi - lo) / bins AS bin_right",
-        "coalesce(n, 0) AS n",
+        "0L AS n",
     )
+    return line_up([every_bin, filled], [*series, "bin_no"])
 
 
 def density(counts: DataFrame, axes: DataFrame, by_label: bool = False, points: int = DENSITY_POINTS) -> DataFrame:
@@ -157,7 +158,7 @@ def density(counts: DataFrame, axes: DataFrame, by_label: bool = False, points:
     )
     height = "coalesce(mass, 0D) * (hi - lo) / bins / (bandwidth * sqrt(2 * pi()))"
     every_point = curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
-    return every_point.join(sums, [*series, "point"], "left").selectExpr(
+    return line_up([every_point, sums], [*series, "point"]).selectExpr(
         *series, "point + 1 AS point_no", f"{x} AS x", f"{zero_below(height, 1e-9)} AS height"
     )
 

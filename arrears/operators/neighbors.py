@@ -41,7 +41,7 @@ def nearest_neighbors(
 ) -> DataFrame:
     """For each query its k nearest pool rows (all if fewer) by Euclidean distance, ties to the smaller id.
 
-    Both sides have a ``vector`` of finite doubles, and the pool has an ``id``. If they have ``set_no``,
+    Both sides have a ``vector`` of finite numbers, and the pool has an ``id``. If they have ``set_no``,
     each set is a search of its own. The result has one row per query and neighbour: the query's other
     columns, a unique ``query_no``, ``rank_no`` from 1, ``distance``, and the pool row's other columns
     with the prefix ``neighbor_``.
@@ -53,6 +53,7 @@ def nearest_neighbors(
         one_set = [side.withColumn("set_no", F.lit(0)) for side in (queries, pool)]
         return nearest_neighbors(*one_set, k, reach, tile_rows).drop("set_no")
 
+    queries, pool = (side.withColumn("vector", F.col("vector").cast("array<double>")) for side in (queries, pool))
     pool = materialize(_without_surplus_copies(pool, k))
     search = _Search(
         tilings=lay_out_tiles(pool, tile_rows),

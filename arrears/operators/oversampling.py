@@ -71,14 +71,15 @@ def synthetic_vectors(sets: DataFrame, types: Sequence[str], reach: float = EXAC
 
     minority = materialize(_rarer_rows(sets, needs))
     bases = shuffled_positions(minority.select("set_no", "id"), ["set_no"], "id", seed)
-    fellows = fellow_neighbors(minority, NEIGHBORS, reach).select("set_no", "id", "rank_no", "neighbor_id")
-    # Copies of one row all share the same few neighbours. That join comes before the rows get wide, and
-    # both of its sides are freshly shuffled, so adaptive execution can split it.
+    # All copies of a row share the same few neighbours, which would be hot keys. Their own vector is the same.
+    fellows = fellow_neighbors(minority, NEIGHBORS, reach).selectExpr(
+        "set_no", "id", "rank_no", "neighbor_id", "IF(distance = 0, id, neighbor_id) AS donor_id"
+    )
     parents = (
         _draws(sets, needs, seed)
         .join(bases, ["set_no", "position"])
         .join(fellows, ["set_no", "id", "rank_no"])
-        .join(minority.selectExpr("set_no", "id AS neighbor_id", "vector AS neighbor"), ["set_no", "neighbor_id"])
+        .join(minority.selectExpr("set_no", "id AS donor_id", "vector AS neighbor"), ["set_no", "donor_id"])
         .join(minority, ["set_no", "id"])
     )
     label = lookup("set_no", {set_no: need.label for set_no, need in needs.items()})

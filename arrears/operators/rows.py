@@ -1,11 +1,16 @@
-"""General row operations: filtering on parsed values, unpivoting, previews and latest rows."""
+"""General row operations: filtering on parsed values, unpivoting, previews, latest rows and lookups."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.sql import literal_array, quoted, vector
+from arrears.functions.sql import literal, literal_array, quoted, vector
+from arrears.session import shuffle_width
+
+HOT_KEY_SHARE = 0.01
+_SALTS_PER_PARTITION = 4
 
 
 def where_computed(table: DataFrame, condition: str) -> DataFrame:
@@ -52,3 +57,30 @@ def latest_per_key(table: DataFrame, keys: Sequence[str], recency: Sequence[str]
     others = [name for name in table.columns if name not in keys]
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*recency)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*table.columns)
+
+
+def line_up(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of tables with at most one row per key, as a single grouping.
+
+    Where several tables have a column of the same name, the greatest value is taken.
+    """
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
+
+
+def hot_keys(table: DataFrame, key: str) -> list:
+    """At most a hundred values of a column, among them all that hold over 1% of the rows. It takes one pass."""
+    return table.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()[0]
+
+
+def join_hot_keys(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
+    """The inner join of two large tables, of which ``lookup`` has one row per key.
+
+    The facts of the ``hot`` keys are spread over all tasks by another column, and only those keys' rows of the
+    lookup table are copied to meet them.
+    """
+    is_hot = f"{quoted(key)} IN ({', '.join(map(literal, hot))})" if hot else "false"
+    salts = F.expr(f"IF({is_hot}, {_SALTS_PER_PARTITION * shuffle_width(facts.sparkSession)}L, 1L)")
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"]).drop("_salt")

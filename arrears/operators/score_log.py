@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arrears.functions.cells import binary_label
 from arrears.operators.cleaning import clean, coerce_numbers, normalize_columns
 from arrears.operators.metrics import CELLS, add_counts, binary_metrics, confusion_counts
-from arrears.operators.rows import latest_per_key
+from arrears.operators.rows import hot_keys, join_hot_keys, latest_per_key
 from arrears.schema import CODES
 
 _SCORE = "nanvl(score, NULL) AS score"
@@ -22,14 +22,10 @@ def once_per_event(log: DataFrame) -> DataFrame:
 
 
 def attach_outcomes(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each event of a known account with that account's true ``outcome``, null unless it is 0 or 1.
-
-    Both sides are shuffled right before the join, which lets adaptive execution split an account that
-    holds much of the log.
-    """
+    """Each event of a known account with that account's true ``outcome``, null unless it is 0 or 1."""
     labels = coerce_numbers(normalize_columns(accounts).select("id", "label"), ["label"])
     outcomes = labels.selectExpr("id", f"{binary_label('label')} AS outcome")
-    paired = once_per_event(log.join(outcomes, "id"))
+    paired = join_hot_keys(once_per_event(log), outcomes, "id", hot_keys(log, "id"), spread_by="score_id")
     return paired.selectExpr("score_id", "run_id", "id", "prediction", _SCORE, "outcome")
 
 

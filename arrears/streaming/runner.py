@@ -1,7 +1,8 @@
 """Reading Parquet tables as streams and feeding them, batch by batch, to idempotent writers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.session import default_settings
@@ -28,6 +29,19 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row the first time that its key arrives, in whichever batch that is.
+
+    A stream shuffles every copy to the task that remembers its key, so copies are thinned out beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(list(key)).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 def run_stream(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], every: str | None) -> None:
     """Pass each batch and its number to ``handle``, keeping the stream's progress under ``output``.
 

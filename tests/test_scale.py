@@ -4,26 +4,26 @@ import re
 
 import pytest
 
-from arrears.operators import oversampling, score_log
+from arrears.operators import curves, oversampling, score_log
+from arrears.operators.neighbors import nearest_neighbors
 from arrears.plans import evaluation, exploration, preparation
 from arrears.session import default_settings
 from tests.support import executed_plan
 
-# With these, a few thousand rows make a key as hot as gigabytes would, and no side is small enough to broadcast.
-TINY_THRESHOLDS = {
+# As on a cluster, no side is small enough to broadcast and there are many partitions.
+CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
 }
 
 
-def final_plan(spark, table):
-    with default_settings(spark, TINY_THRESHOLDS):
-        table.collect()
-        return executed_plan(table)
+def largest_task_share(spark, table):
+    """The share of the rows that the busiest task of the last stage returns."""
+    with default_settings(spark, CLUSTER_LIKE):
+        tasks = table.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return tasks.to_pandas().value_counts(normalize=True).max()
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def hot_log(spark):
     """A log of which one account holds a third."""
     return spark.range(0, 30_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS score_id",
-        "1L AS run_id",
+        "id DIV 30000 AS run_id",
         "IF(id % 3 = 0, 5, id) AS id",
         "1 AS label",
         "1 AS prediction",
@@ -39,18 +39,27 @@ def hot_log(spark):
     )
 
 
-def test_a_hot_account_is_split_over_tasks_when_outcomes_are_attached(spark, hot_log, accounts):
-    assert "skew=true" in final_plan(spark, score_log.attach_outcomes(hot_log, accounts))
+def test_a_hot_account_is_split_over_tasks_when_outcomes_are_attached(spark, hot_log):
+    attached = score_log.attach_outcomes(hot_log, spark.range(30_000).selectExpr("id", "1 AS label"))
+    assert largest_task_share(spark, attached) < 0.1 and attached.count() == 30_000
 
 
-def test_a_hot_account_is_aggregated_away_before_segments_are_attached(spark, hot_log, accounts):
-    plan = final_plan(spark, score_log.metrics_by_segment(hot_log, accounts))
-    assert "SortMergeJoin" in plan and "skew=true" not in plan
+def test_a_hot_account_is_aggregated_away_before_segments_are_attached(hot_log, accounts):
+    plan = executed_plan(score_log.metrics_by_segment(hot_log, accounts))
+    assert re.search(r"Join .*HashAggregate\(keys=\[id#\d+L, run_id#\d+L\]", plan, re.DOTALL)
 
 
-def test_the_few_neighbours_that_all_copies_share_are_split_over_tasks(spark):
-    train = spark.range(30_000).selectExpr("id", "int(id % 10 = 0) AS label", "0D AS x")
-    assert re.search(r"skew=true\) \[[^\]]*neighbor_id", final_plan(spark, oversampling.synthetic_rows(train, ["x"])))
+def test_one_run_with_all_scores_is_accumulated_by_many_tasks(spark, hot_log):
+    scored = hot_log.selectExpr("run_id", "label", "pow(sin(score_id), 8) AS score")
+    assert largest_task_share(spark, curves.threshold_counts(scored, ["run_id"])) < 0.2
+
+
+def test_copies_of_one_row_are_searched_and_oversampled_in_linear_time(spark):
+    train = spark.range(200_000).selectExpr("id", "int(id % 3 = 0) AS label", "0D AS x")
+    assert oversampling.synthetic_rows(train, ["x"]).count() == 200_000 - 2 * 66_667
+    copies = train.selectExpr("id", "array(x) AS vector")
+    found = nearest_neighbors(copies, copies, k=2, tile_rows=10_000)
+    assert dict(found.groupBy("neighbor_id").count().collect()) == {0: 200_000, 1: 200_000}
 
 
 @pytest.mark.parametrize("query", [evaluation.roc_curve, evaluation.roc_auc, preparation.stratified_folds])
