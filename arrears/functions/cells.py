@@ -1,8 +1,11 @@
 """Reading the cells of spreadsheets and CSV lines.
 
-All quantifiers are possessive, so matching takes linear time however long a cell is.
+All quantifiers are possessive, so matching takes linear time however long a cell is. Only the case of ASCII
+letters matters here, so ``lower`` is avoided: its first use costs every executor seconds for its Unicode tables.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -13,6 +16,11 @@ def is_integer(text: str) -> str:
     return f"{text} RLIKE r'{_INTEGER}'"
 
 
+def is_word(text: str, words: str) -> str:
+    """Whether the cell holds one of the words, which are separated by '|', in any case."""
+    return rf"{text} RLIKE r'(?i)\A *+(?:{words}) *+\z'"
+
+
 def decimal(text: str) -> str:
     """The decimal number in a cell, or null. One too large for a double comes out infinite.
 
@@ -26,7 +34,7 @@ def decimal(text: str) -> str:
 
 def flag_or_decimal(text: str) -> str:
     """1 or 0 for true or false in any case, otherwise the cell's decimal number."""
-    flag = f"CASE lower(trim({text})) WHEN 'false' THEN 0D WHEN 'true' THEN 1D END"
+    flag = f"CASE WHEN {is_word(text, 'false')} THEN 0D WHEN {is_word(text, 'true')} THEN 1D END"
     return f"IF({text} >= 'A', {flag}, coalesce({decimal(text)}, {flag}))"
 
 
@@ -47,7 +55,7 @@ def key_text(text: str) -> str:
 
 def heading_name(text: str) -> str:
     """The column that a heading stands for; the SQL twin of ``schema.column_name``."""
-    return f"replace(lower(trim({text})), ' ', '_')"
+    return f"translate(trim({text}), '{ascii_uppercase} ', '{ascii_lowercase}_')"
 
 
 def csv_cells(line: str) -> str:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.cells import csv_cells, decimal, flag_or_decimal, heading_name, is_integer
+from arrears.functions.cells import csv_cells, decimal, flag_or_decimal, heading_name, is_integer, is_word
 from arrears.functions.sql import all_filled, elements, finite, literal, literal_array, vector
 from arrears.operators.cleaning import decode
 from arrears.operators.encoding import encode
@@ -130,7 +130,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *column,
             f"""CASE WHEN {is_integer("cell")} THEN 'integer'
-                     WHEN lower(trim(cell)) IN ('true', 'false') THEN 'boolean'
+                     WHEN {is_word("cell", "true|false")} THEN 'boolean'
                      WHEN {finite(decimal("cell"))} IS NOT NULL THEN 'double' END AS kind""",
         )
         .groupBy(*column)
