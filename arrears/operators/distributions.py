@@ -1,6 +1,6 @@
 """Quantiles, histograms and density curves of numeric values in groups of any size.
 
-The input is a table of counted values: some key columns, ``value``, and ``n``, the number of times it
+The input is a table of counted values: some filled key columns, ``value``, and ``n``, the number of times it
 occurs. Counting first turns a value held by a third of all rows into a single row.
 """
 
@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.sql import literal, literal_array, zero_below
-from arrears.operators.ordering import running_totals, with_ranges
+from arrears.functions.sql import any_of, array, literal, literal_array, zero_below
+from arrears.operators.ordering import over, with_ranges
 from arrears.operators.rows import line_up
 from arrears.sources.workspace import broadcast_if_small, materialize
 
@@ -20,9 +20,6 @@ WHISKER_REACH = 1.5
 DENSITY_POINTS = 200
 # This many bandwidths from its centre a normal density is 1e-37 of its peak, too little to change a sum.
 _KERNEL_REACH = 13
-# The sample deviation around a known mean; the second sum corrects for the rounding of that mean.
-_DEVIATION = """sqrt(try_divide(
-    greatest(sum(n * pow(value - mean, 2)) - pow(sum(n * (value - mean)), 2) / sum(n), 0), sum(n) - 1))"""
 
 
 def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,33 +27,34 @@ def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
 
 
-def with_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add where each value lies in its sorted group: at ``n_running`` - n to ``n_running`` - 1 of ``n_total``."""
-    return running_totals(with_ranges(counts, "value"), keys, ["value"], ["n"])
+def values_at(counts: DataFrame, keys: Sequence[str], positions: Sequence[str]) -> DataFrame:
+    """Per group: its ``size``, and as the array ``found`` its values at some positions of the sorted order.
 
-
-def value_at(position: str) -> str:
-    """An aggregate over ``with_positions``: the value at a position of the sorted group, counted from 0."""
-    return f"min(IF(n_running > {position}, value, NULL))"
+    A position counts from 0 and is an expression of ``size``. The counts per range of values tell in which
+    ranges the positions lie, and only those few ranges are shuffled and sorted.
+    """
+    ranged, in_range = with_ranges(counts, "value"), [*keys, "range_no"]
+    needed = (
+        ranged.groupBy(*in_range)
+        .agg(F.sum("n").alias("held"))
+        .selectExpr("*", f"sum(held) {over(keys, 'range_no')} - held AS start", f"sum(held) {over(keys)} AS size")
+        .where(any_of(f"({position} >= start AND {position} < start + held)" for position in positions))
+    )
+    placed = ranged.join(broadcast_if_small(needed), in_range)
+    placed = placed.selectExpr("*", f"start + sum(n) {over(in_range, 'value')} AS passed")
+    found = array(f"min(IF(passed > {position}, value, NULL))" for position in positions)
+    return placed.groupBy(*keys, "size").agg(F.expr(found).alias("found"))
 
 
 def quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``size``, mean and the exact, linearly interpolated q1, median and q3."""
-
-    def quantile(share: float) -> str:
-        position = f"{literal(share)} * (n_total - 1)"
-        below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        return f"{below} + first({position} - floor({position})) * ({above} - {below})"
-
-    return (
-        with_positions(counts, keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(n) AS size"),
-            F.expr("IF(count(*) = 1, min(value), sum(n * value) / sum(n)) AS mean"),
-            *(F.expr(quantile(share)).alias(name) for name, share in QUARTILES.items()),
-        )
+    """Per group: ``size`` and the exact q1, median and q3, each interpolated between the two nearest values."""
+    places = [f"{literal(share)} * (size - 1)" for share in QUARTILES.values()]
+    nearest = values_at(counts, keys, [f"{side}({place})" for place in places for side in ("floor", "ceil")])
+    interpolated = (
+        f"found[{2 * no}] + ({place} - floor({place})) * (found[{2 * no + 1}] - found[{2 * no}]) AS {name}"
+        for no, (name, place) in enumerate(zip(QUARTILES, places))
     )
+    return nearest.selectExpr(*keys, "size", *interpolated)
 
 
 def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +62,8 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     summary = _beside_quartiles(
         counts,
         keys,
-        f"{_DEVIATION} AS std",
+        "median + sum(n * (value - median)) / sum(n) AS mean",
+        f"{_deviation('median')} AS std",
         "min(value) AS min_value",
         "max(value) AS max_value",
     )
@@ -163,13 +162,19 @@ def density(counts: DataFrame, axes: DataFrame, by_label: bool = False, points:
     )
 
 
+def _deviation(centre: str) -> str:
+    """The sample deviation as an aggregate. Measuring from a value near the mean keeps it precise."""
+    squares = f"sum(n * pow(value - {centre}, 2)) - pow(sum(n * (value - {centre})), 2) / sum(n)"
+    return f"sqrt(try_divide(greatest({squares}, 0), sum(n) - 1))"
+
+
 def _bandwidths(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     means = counts.groupBy(*series).agg(F.expr("sum(n * value) / sum(n) AS mean"))
     return (
         counts.join(broadcast_if_small(means), list(series))
         .groupBy(*series)
         .agg(
-            F.expr(f"{_DEVIATION} * pow(sum(n), -0.2D) AS bandwidth"),
+            F.expr(f"{_deviation('mean')} * pow(sum(n), -0.2D) AS bandwidth"),
             F.expr("min(value) < max(value) AS varies"),
         )
         .where("varies AND bandwidth > 0")

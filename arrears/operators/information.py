@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix
-from arrears.functions.sql import array, literal_array, zero_below
-from arrears.operators.distributions import count_values, value_at, with_positions
+from arrears.functions.sql import literal_array, zero_below
+from arrears.operators.distributions import count_values, values_at
 from arrears.operators.ordering import over, rank_features
 from arrears.operators.rows import long_values, name_features, with_vector
 
@@ -92,10 +92,10 @@ def _level_cuts(table: DataFrame, columns: Sequence[str], bins: int) -> dict[int
     doubles = [name for name in columns if types[name] in ("float", "double")]
     if not doubles:
         return {}
-    placed = with_positions(count_values(long_values(table, doubles), ["feature_no"]), ["feature_no"])
-    cuts = array(value_at(f"({level} * n_total + {bins - 1}) DIV {bins} - 1") for level in range(1, bins))
-    found = placed.groupBy("feature_no").agg(F.expr(cuts)).collect()
-    return {columns.index(doubles[feature_no]): np.array(values) for feature_no, values in found}
+    counts = count_values(long_values(table, doubles), ["feature_no"])
+    positions = [f"({level} * size + {bins - 1}) DIV {bins} - 1" for level in range(1, bins)]
+    cuts = values_at(counts, ["feature_no"], positions).collect()
+    return {columns.index(doubles[row.feature_no]): np.array(row.found) for row in cuts}
 
 
 def _joint_counts(coded: Sequence[tuple[np.ndarray, np.ndarray]], pairs: Sequence[Pair]) -> pa.RecordBatch:
