@@ -14,7 +14,7 @@ from arrears.models.scorer import Scorer
 from arrears.models.tuning import Grid
 from arrears.operators.encoding import restore_types
 from arrears.operators.sampling import SAMPLE_SEED, SPLIT_SEED, TEST_SHARE
-from arrears.operators.selection import SELECTED_FEATURES
+from arrears.operators.selection import ESTIMATORS, SELECTED_FEATURES
 from arrears.session import build_session
 from arrears.sources import tables
 from arrears.sources.csv_files import read_csv_text, read_export_files, read_upload_files
@@ -43,6 +43,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "split-seed": {"type": int, "default": SPLIT_SEED},
     "components": {"type": int, "help": "how many to keep; by default those that explain 80%% of the variance"},
     "features": {"type": int, "default": SELECTED_FEATURES, "help": "how many features to select"},
+    "estimator": {"choices": list(ESTIMATORS), "default": "bins", "help": "how to estimate mutual information"},
     "approximate": {"action": "store_true", "help": "use approximate neighbours"},
     "batches": {"type": int, "default": exports.MERGE_BATCHES},
     "kind": {"choices": MODEL_KINDS, "required": True},
@@ -117,10 +118,12 @@ def _pca(spark: SparkSession, options: Options) -> DataFrame:
     return datasets.build_pca_dataset(splits, options.output, options.components, options.output_format)
 
 
-@_job("select", "input-format", "output-format", "features")
+@_job("select", "input-format", "output-format", "features", "estimator")
 def _select(spark: SparkSession, options: Options) -> DataFrame:
     """Reduce a train/test set to the features that mRMR chooses."""
-    return datasets.build_mrmr_dataset(_splits(spark, options), options.output, options.features, options.output_format)
+    return datasets.build_mrmr_dataset(
+        _splits(spark, options), options.output, options.features, options.estimator, options.output_format
+    )
 
 
 @_job("balance", "input-format", "approximate")

@@ -17,7 +17,7 @@ from arrears.operators.oversampling import synthetic_rows, with_synthetic
 from arrears.operators.rows import long_values, name_features
 from arrears.operators.sampling import SPLIT_SEED, TEST_SHARE, class_balance, stratified_split
 from arrears.operators.scaling import drop_constant, feature_extremes, numeric_features, standardize
-from arrears.operators.selection import SELECTED_FEATURES, binned_information, select_features
+from arrears.operators.selection import ESTIMATORS, SELECTED_FEATURES, select_features
 from arrears.schema import CLEAN_COLUMNS
 from arrears.session import concurrently
 from arrears.sources.files import write_json
@@ -80,14 +80,19 @@ def build_pca_dataset(
 
 
 def build_mrmr_dataset(
-    splits: DataFrame, output: str, features: int = SELECTED_FEATURES, file_format: str = "parquet"
+    splits: DataFrame,
+    output: str,
+    features: int = SELECTED_FEATURES,
+    estimator: str = "bins",
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Write both sets with the features chosen on the train rows, which ``selection.json`` lists.
 
-    Missing values count as 0, and features that are constant in training are never chosen.
+    Information is estimated from 'bins' or from 'neighbors'. Missing values count as 0, and features that are
+    constant in training are never chosen.
     """
     splits = zero_fill(splits, feature_columns(splits))
-    information = binned_information(train_rows(splits), feature_columns(splits))
+    information = ESTIMATORS[estimator](train_rows(splits), feature_columns(splits))
     chosen = select_features(information, features)
     constant = [name for name in feature_columns(splits) if name not in information.relevance]
     write_json(splits.sparkSession, f"{output}/selection.json", {"chosen": chosen, "constant": constant})

@@ -69,8 +69,12 @@ def score_chart(scored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return counts, distributions.value_axes(counts, keys, str(SCORE_BINS))
 
 
+def distribution_tables(scored: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """Each group's ``score_histogram`` and ``score_density``."""
+    chart = score_chart(scored, keys)
+    return {"score_histogram": distributions.histogram(*chart), "score_density": distributions.density(*chart)}
+
+
 def score_distributions(log: DataFrame, output: str) -> DataFrame:
     """Write each run's ``score_histogram`` and ``score_density``, and return the histogram."""
-    chart = score_chart(once_per_event(log), RUN)
-    tables = {"score_histogram": distributions.histogram(*chart), "score_density": distributions.density(*chart)}
-    return write_tables(tables, output)["score_histogram"]
+    return write_tables(distribution_tables(once_per_event(log), RUN), output)["score_histogram"]

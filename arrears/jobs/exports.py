@@ -1,6 +1,9 @@
 """Loading spreadsheet exports: cleaning them afresh, or merging them into a stored account table."""
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.exports import clean_lines, latest_accounts, parse_export_lines, quarantined_lines
@@ -35,17 +38,19 @@ def merge_export_files(lines: DataFrame, output: str, batches: int = MERGE_BATCH
     spark = lines.sparkSession
     files = lines.groupBy("file_name", "exported_at").agg(F.count("*").alias("n_lines"))
     ledger = BatchTable(spark, f"{output}/applied_files", files.schema)
-    waiting = broadcast_if_small(files.join(ledger.read(), files.columns, "left_anti"))
-    new_lines = lines.join(waiting, ["file_name", "exported_at"], "left_semi")
+    waiting = materialize(files.join(ledger.read(), files.columns, "left_anti"))
+    new_lines = lines.join(broadcast_if_small(waiting), ["file_name", "exported_at"], "left_semi")
     arrived = materialize(clean_lines(parse_export_lines(new_lines)))
     accounts = BatchTable(spark, f"{output}/accounts", arrived.schema, latest_accounts)
-
-    times = waiting.select(F.unix_seconds("exported_at").alias("time"))
-    cuts = sorted(set(times.approxQuantile("time", [no / batches for no in range(batches)], 0.01)))
-    for start, end in zip(cuts, [*cuts[1:], None]):
-        in_batch = F.col("exported_at") >= F.timestamp_seconds(F.lit(int(start)))
-        if end is not None:
-            in_batch &= F.col("exported_at") < F.timestamp_seconds(F.lit(int(end)))
+    for in_batch in _time_spans(waiting, batches):
         accounts.apply(accounts.next_batch_no(), arrived.where(in_batch))
         ledger.apply(ledger.next_batch_no(), waiting.where(in_batch))
     return accounts.read()
+
+
+def _time_spans(files: DataFrame, count: int) -> list[Column]:
+    """Conditions on ``exported_at`` that cut all time into up to ``count`` spans with similar numbers of files."""
+    seconds = F.unix_seconds("exported_at")
+    starts = files.select(seconds.alias("time")).approxQuantile("time", [no / count for no in range(count)], 0.01)
+    edges = [-math.inf, *sorted(set(starts))[1:], math.inf] if starts else []
+    return [(seconds >= start) & (seconds < end) for start, end in itertools.pairwise(edges)]

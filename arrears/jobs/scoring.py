@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from arrears.jobs.evaluation import evaluate_predictions
+from arrears.jobs.evaluation import distribution_tables, evaluate_predictions, evaluation_tables
 from arrears.jobs.training import fit_untuned
+from arrears.models.ensemble import Trees
 from arrears.models.scorer import Scorer
 from arrears.operators.cleaning import clean, normalize_columns
 from arrears.operators.encoding import encode, prepare_table
@@ -63,13 +65,21 @@ def retrain_and_score(accounts: DataFrame, lines: DataFrame, output: str) -> Dat
 
 
 def score_table(table: DataFrame, scorer: Scorer, output: str) -> DataFrame:
-    """Write and return ``predictions`` for a table of raw or encoded accounts; evaluate them if it has labels."""
-    prepared = prepare_table(table)
+    """Write and return ``predictions`` for one table of raw or encoded accounts.
+
+    Beside them go their counts and distribution, the evaluation tables if the accounts have labels, and the
+    ``feature_importance`` of a model that knows it.
+    """
+    prepared, classifier = prepare_table(table), scorer.classifier
     keep = [name for name in prepared.columns if name not in FEATURES]
     predictions = write_table(scorer.score(prepared, keep), f"{output}/predictions")
-    write_table(prediction_counts(predictions), f"{output}/prediction_counts")
+    reports = distribution_tables(predictions.withColumn("model_kind", F.lit(classifier.kind)), ["model_kind"])
+    reports["prediction_counts"] = prediction_counts(predictions)
     if "label" in keep:
-        evaluate_predictions(predictions, output)
+        reports.update(evaluation_tables(predictions))
+    if isinstance(classifier, Trees) and classifier.gain is not None:
+        reports["feature_importance"] = classifier.importances(table.sparkSession)
+    write_tables(reports, output)
     return predictions
 
 

@@ -26,7 +26,7 @@ class Trees:
 
     ``children`` holds each node's (left, right), and a leaf is its own child. ``value`` is the share of
     label 1 or, for boosting, a term of the log odds. ``rows`` counts the fitting rows that reached a node
-    and ``gain`` is the total impurity or loss that its split removed; a loaded model has neither.
+    and ``gain`` is the total impurity or loss that its split removed. Scoring needs neither.
     """
 
     kind: str
@@ -85,6 +85,8 @@ class Trees:
             "right_node": np.where(is_leaf, LEAF, number[self.children[node, 1]]),
             "leaf_value": np.where(is_leaf, self.value[node], 0).astype(float),
         }
+        if self.gain is not None:
+            nodes["gain"] = np.where(is_leaf, 0, self.gain[node]).astype(float)
         return spark.createDataFrame(pa.table(nodes)).coalesce(1)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -127,6 +129,8 @@ class Trees:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits, ranked from 1; ties keep the order of the features."""
+        if self.gain is None:
+            raise ValueError("This model was saved without the gains of its splits")
         nodes = np.concatenate([nodes for _, nodes in self._levels()])
         splits = nodes[self.children[nodes, 0] != nodes]
         gains = np.bincount(self.feature[splits], self.gain[splits], len(self.features))
@@ -136,6 +140,8 @@ class Trees:
 
     def rules(self, spark: SparkSession, max_depth: int = 3) -> DataFrame:
         """The top of the first tree. A node's path is 'T' for the root and then 'L' or 'R' for each step."""
+        if self.rows is None:
+            raise ValueError("Rules need the row counts that only a freshly fitted tree or forest has")
         rows, waiting = [], [("T", self.roots[0])]
         while waiting:
             path, node = waiting.pop(0)

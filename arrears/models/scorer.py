@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arrears.models.bayes import GaussianBayes
 from arrears.models.ensemble import Trees
-from arrears.models.knn import NeighborVote
+from arrears.models.knn import VOTERS, NeighborVote
 from arrears.operators.components import Projection
 from arrears.operators.metrics import DECISION_THRESHOLD
 from arrears.operators.rows import with_vector
@@ -96,7 +96,7 @@ class Scorer:
         if kind == "bayes":
             classifier, projected = GaussianBayes.from_table(table), True
         elif kind == "knn":
-            classifier, projected = NeighborVote(table, description["k"]), False
+            classifier, projected = NeighborVote(table, description.get("k", VOTERS)), False
         else:
             classifier = Trees.from_table(table, kind)
             projected = not set(classifier.features) <= set(FEATURES)

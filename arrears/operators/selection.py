@@ -65,6 +65,9 @@ def neighbor_information(table: DataFrame, features: Sequence[str], k: int = 10)
     )
 
 
+ESTIMATORS = {"bins": binned_information, "neighbors": neighbor_information}
+
+
 def binned_relevance(table: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """The relevance alone of the varying features, in their order."""
     found = dict(label_information(table, features).select("feature", "mutual_info").collect())

@@ -42,6 +42,8 @@ def test_from_spreadsheet_exports_to_scored_uploads(spark, tmp_path, capsys):
 
     assert stored("trained/metrics", "n") == [(24,)]
     assert stored("scored/predictions", "score") == stored("table/predictions", "score") * 2
+    assert stored("table/feature_importance", "*") == stored("trained/feature_importance", "*")
+    assert stored("table/score_histogram", "n") == [(0,)] * 19 + [(1,)]
     assert (len(stored("scored/uploads", "file_name")), len(stored("scored/rejected_uploads", "upload_id"))) == (3, 1)
 
 
@@ -51,7 +53,7 @@ def test_from_spreadsheet_exports_to_scored_uploads(spark, tmp_path, capsys):
         ("clean", "card_accounts", [], "cleaned"),
         ("merge-exports", "export_lines", ["--batches=1"], "accounts"),
         ("pca", "feature_splits", ["--components=2"], "train"),
-        ("select", "feature_splits", ["--features=3"], "test"),
+        ("select", "feature_splits", ["--features=3", "--estimator=neighbors"], "test"),
         ("spot-check", "card_accounts", ["--model={data}", "--model-kind=tree", "--size=20"], "metrics"),
         ("evaluate", "model_scores", ["--runs={data}/model_runs.parquet"], "roc_curve"),
         ("stream-latest", "model_scores", [], "latest_scores"),
