@@ -124,6 +124,13 @@ def test_tree_rules_count_the_rows_that_reach_them(spark, medium_dir):
     assert max(rule.depth for rule in rules) == 3
 
 
+def test_the_tree_search_marks_its_first_best_candidate_and_averages_by_depth(spark, small_dir):
+    found = frame_of(queries.tree_grid_search(spark, small_dir), "max_depth", "min_leaf", "min_split")
+    assert len(found) == 48 and found["mean_recall"].between(0, 1).all() and found["mean_recall"].nunique() > 3
+    assert found.index[found["is_best"]].tolist() == [found["mean_recall"].round(12).idxmax()]
+    np.testing.assert_allclose(found["depth_recall"], found.groupby("max_depth")["mean_recall"].transform("mean"))
+
+
 def test_every_boosted_leaf_is_a_newton_step_on_what_earlier_trees_left(vectors):
     settings = replace(FEW_TREES, row_share=1.0)
     trees, (matrix, labels) = fit_boosting(vectors, FEATURES, settings), arrays(vectors)
