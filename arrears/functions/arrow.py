@@ -8,8 +8,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long lists as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+    values = vectors.flatten()
+    if values.null_count or vectors.null_count:
+        raise ValueError("Features must not be missing; clean the rows or apply zero_fill first")
+    return values.to_numpy().reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -78,7 +78,7 @@ def nearest_neighbors(
 
 @dataclass(frozen=True)
 class _Search:
-    """The two steps of one join. No task gets more than about ``lane_rows`` queries and one tile."""
+    """The two steps of one join. A task holds one tile and at most about ``lane_rows`` queries at a time."""
 
     tilings: Mapping[int, Tiling]
     query_columns: list[str]
@@ -145,6 +145,7 @@ class _Search:
 def _deal(side: DataFrame, lanes: DataFrame, lane: str, tasks: int) -> DataFrame:
     """One side of a meeting, sent to its ``task``. Columns are named afresh, as both sides may share a source."""
     laned = side.join(lanes, ["set_no", "tile"]).withColumn("lane", F.expr(lane)).drop("lanes")
+    # Prime strides keep the tiles of different sets, and the lanes of one tile, from falling on the same tasks.
     dealt = laned.withColumn("task", F.expr(f"int(pmod(5 * set_no + tile + 7919 * lane, {tasks}))"))
     return dealt.toDF(*dealt.columns).repartitionById(tasks, "task")
 

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from arrears.functions.draws import random_bits
@@ -36,23 +36,10 @@ def stratified_split(table: DataFrame, test_share: float = TEST_SHARE, seed: int
     Each label's last test row in a seeded random order is found by counting the ids per range of that order
     and sorting the one range in which the quota runs out. The rows are compared with it where they lie.
     """
-    keys = with_random_ranges(table.select("id", "label"), "id", seed)
-    ranges = sorted(keys.groupBy("label", "range_no").count().collect())
-    sizes: Counter[int] = Counter()
-    for label, _, rows in ranges:
-        sizes[label] += rows
-    places, in_last_range, is_last = holdout_quotas(sizes, test_share), [], []
-    for label, range_no, rows in ranges:
-        if 0 < places[label] <= rows:
-            in_last_range.append(f"(label = {label} AND range_no = {range_no})")
-            is_last.append(f"(label = {label} AND place = {places[label]})")
-        places[label] -= rows
-    ranked = keys.where(any_of(in_last_range)).selectExpr("*", f"row_number() {over(['label'], 'draw, id')} AS place")
-    last_rows = ranked.where(any_of(is_last)).collect()
     draw = random_bits(seed, "id")
     is_test = [
         f"(label = {last.label} AND ({draw} < {last.draw} OR {draw} = {last.draw} AND id <= {literal(last.id)}))"
-        for last in last_rows
+        for last in _last_test_rows(table, test_share, seed)
     ]
     others = (quoted(name) for name in table.columns if name != "id")
     return table.selectExpr("id", f"IF({any_of(is_test)}, 'test', 'train') AS split_name", *others)
@@ -86,3 +73,23 @@ def exact_sample(table: DataFrame, size: int, seed: int = SAMPLE_SEED) -> DataFr
     draw = random_bits(seed, "id")
     drawn = table.orderBy(F.expr(draw), "id").limit(size)
     return drawn.selectExpr(f"row_number() {over([], f'{draw}, id')} AS draw_no", "*")
+
+
+def _last_test_rows(table: DataFrame, test_share: float, seed: int) -> list[Row]:
+    """The label, draw and id of the row that fills each label's quota of test places."""
+    keys = with_random_ranges(table.select("id", "label"), "id", seed)
+    ranges = keys.groupBy("label", "range_no").count().collect()
+    sizes: Counter[int] = Counter()
+    for label, _, rows in ranges:
+        sizes[label] += rows
+    if None in sizes:
+        raise ValueError(f"{sizes[None]} rows have no label to stratify by")
+
+    places_left, in_last_range, is_last = holdout_quotas(sizes, test_share), [], []
+    for label, range_no, rows in sorted(ranges):
+        if 0 < places_left[label] <= rows:
+            in_last_range.append(f"(label = {label} AND range_no = {range_no})")
+            is_last.append(f"(label = {label} AND place = {places_left[label]})")
+        places_left[label] -= rows
+    ranked = keys.where(any_of(in_last_range)).selectExpr("*", f"row_number() {over(['label'], 'draw, id')} AS place")
+    return ranked.where(any_of(is_last)).collect()

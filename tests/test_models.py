@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pytest import approx
 
 from arrears.jobs import training
@@ -221,6 +222,14 @@ def test_a_tree_without_any_split_can_be_saved_and_used(spark, output):
     assert rows_of(Scorer.load(spark, output).score(train).select("score").distinct()) == [(0,)]
 
 
+def test_a_missing_feature_is_an_error_rather_than_a_wrong_score(spark, splits, small_dir):
+    forest = Scorer.load(spark, small_dir, "forest")
+    with pytest.raises(ValueError, match="absent: age"):
+        forest.score(splits.drop("age"))
+    with pytest.raises(PythonException, match="must not be missing"):
+        forest.score(splits.replace(30.0, None, "age")).collect()
+
+
 def test_an_unfinished_or_absent_model_is_not_loaded(spark, output, small_dir):
     write_json(spark, f"{output}/model.json", {"kind": None})
     for folder, kind in [(output, "tree"), (output, None), (small_dir, None)]:

@@ -69,6 +69,11 @@ def test_a_split_depends_on_the_seed_alone(labelled):
     assert abs(np.corrcoef(np.arange(len(split)), [name == "test" for _, name, _ in split])[0, 1]) < 0.05
 
 
+def test_unlabelled_rows_cannot_be_split(spark):
+    with pytest.raises(ValueError, match="2 rows have no label"):
+        sampling.stratified_split(spark.range(6).selectExpr("id", "nullif(int(id % 3), 2) AS label"))
+
+
 def test_text_ids_get_balanced_folds(labelled):
     folds = sampling.stratified_folds(labelled.withColumn("id", F.expr("concat('a', id)")), [10])
     by_label = folds.groupBy("label", "fold_10").count().groupBy("label")

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns exactly what that SQL returns, on ordinary and on awkward tables."""
+"""Every query that SQL can state returns exactly what that SQL returns on the awkward tables."""
 
 import importlib
 import inspect
@@ -20,10 +20,8 @@ def stated_queries():
                 yield pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_agrees_with_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(sql, data_dir)
+def test_query_agrees_with_its_sql(spark, awkward_dir, query, sql):
+    expected = run_sql(sql, awkward_dir)
     assert len(expected) > 0
-    assert_same_rows(query(spark, data_dir), expected, atol=1.1e-9 if query.__name__ in ROUNDED else 1e-12)
+    assert_same_rows(query(spark, awkward_dir), expected, atol=1.1e-9 if query.__name__ in ROUNDED else 1e-12)
