@@ -22,3 +22,9 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def to_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes between consecutive offsets as binary values."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

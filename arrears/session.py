@@ -1,11 +1,12 @@
 """The Spark session that the command line runs in, and helpers for using a cluster's width."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -55,3 +56,16 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def share(spark: SparkSession, value: Item) -> Broadcast[Item]:
+    """Broadcast an object of bounded size together with its classes, which executors needn't have installed."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.session import shuffle_width
 from arrears.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,6 +50,30 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared one that is removed afterwards."""
+    folder = new_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
+@contextmanager
+def bucketed(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """For a while, a stored copy of a table that can be grouped by ``key`` again and again without a shuffle."""
+    spark, name = table.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = min(shuffle_width(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with scratch_folder(spark, "bucketed") as folder:
+        try:
+            table.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder, compression="zstd")
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialize one side of a join and broadcast it if its measured size allows.
 
