@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 
 from arrears.llm.characters import Alphabet, unicode_alphabet
 from arrears.llm.documents import sample_texts, text_function, texts_matching
-from arrears.llm.planted_entities import Span, plant_entities
+from arrears.llm.planted_entities import Span, is_plain, plant_entities
 from arrears.llm.skip_chain import SkipChain, fit_skip_chain, tokenize
 from arrears.session import share
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-EXAMPLES = 2_000
-EXAMPLE_CHARS = 400
+EXAMPLES = 3_000
+EXAMPLE_CHARS = 300
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _MAILBOX = "[A-Za-z0-9._%+-]"
@@ -76,7 +76,7 @@ def bootstrap_tagger(docs: DataFrame, examples: int = EXAMPLES, example_chars: i
     The prose is ``example_chars`` characters from each of at most ``examples`` sampled documents.
     """
     excerpts = sample_texts(docs.selectExpr("doc_id", f"left(string(text), {example_chars}) AS text"), examples)
-    backgrounds = [row.text for row in excerpts.collect()] or [""]
+    backgrounds = [row.text for row in excerpts.collect() if is_plain(row.text)] or [""]
     return fit_tagger([plant_entities(backgrounds[no % len(backgrounds)], seed=no) for no in range(examples)])
 
 
@@ -86,7 +86,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     They are listed by kind, the pattern kinds first, and then by start. A null or empty text has none.
     """
     shared = share(docs.sparkSession, tagger or bootstrap_tagger(docs))
-    return docs.withColumn("personal_data", text_function(lambda texts: pa.array(shared.value.spans(texts), _SPANS), _SPANS))
+    spans = text_function(lambda texts: pa.array(shared.value.spans(texts), _SPANS), _SPANS)
+    return docs.withColumn("personal_data", spans)
 
 
 def pattern_spans(text: str) -> list[Span]:

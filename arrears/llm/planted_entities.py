@@ -15,6 +15,8 @@ _INTRODUCTIONS = (
     "|je m'appelle {person}|Sr. {surname}|Sra. {surname}|me llamo {person}"
 ).split("|")
 _MENTIONS = ("{surname}", "{surname}", ". {surname}", "{surname}'s")
+# Mentions look just like these, so only an introduction elsewhere in the text can give them away.
+_BARE_WORDS = ("{place}", "{place}'s {word}", ". {place}", "{word}. {place},", "{word}. {place} {word}", "{stutter}")
 _FACTS = (
     "lives at {address}|Address: {address}|{address}|wohnt in der {address}|habite au {address}|vive en {address}"
     "|call {local_phone}|Tel: {local_phone}|phone {local_phone}|Telefon {local_phone}|{local_phone}"
@@ -39,8 +41,15 @@ _STREETS = (
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0## ########", "0# ## ## ## ##")
 _ID_NUMBERS = ("###-##-####", "###-##-####", "#########", "X########")
 _SLOT = re.compile(r"\{(\w+)\}")
-_KINDS = {"surname": "person", **{kind: kind for kind in ("person", "address", "local_phone", "birth_date", "id_number")}}
-ENTITY_KINDS = tuple(dict.fromkeys(_KINDS.values()))
+ENTITY_KINDS = ("person", "address", "local_phone", "birth_date", "id_number")
+_KINDS = {"surname": "person", **{kind: kind for kind in ENTITY_KINDS}}
+_CUES = filter(None, (phrase.partition("{")[0] for phrase in (*_INTRODUCTIONS, *_FACTS)))
+_CUED_ENTITY = re.compile(rf"\b(?:{'|'.join(map(re.escape, _CUES))})[A-Z0-9]")
+
+
+def is_plain(background: str) -> bool:
+    """Whether a text seems free of real entities, which the examples would wrongly show as ordinary words."""
+    return not _CUED_ENTITY.search(background)
 
 
 def plant_entities(background: str, seed: int) -> tuple[str, list[Span]]:
@@ -48,7 +57,7 @@ def plant_entities(background: str, seed: int) -> tuple[str, list[Span]]:
     draw = random.Random(seed)
     surname = _name(draw)
     phrases = [*draw.sample(_FACTS, 2), *draw.sample(_DECOYS, 4), draw.choice(_INTRODUCTIONS)]
-    phrases += draw.sample(_MENTIONS, draw.randint(0, 3))
+    phrases += draw.sample(_MENTIONS, draw.randint(0, 2)) + draw.sample(_BARE_WORDS, 4)
     parts = [[word] for word in background.split(" ")]
     for phrase in phrases:
         parts.insert(draw.randint(0, len(parts)), _SLOT.split(phrase + draw.choice(("", "", "", ".", ","))))
@@ -80,6 +89,10 @@ def _value(slot: str, surname: str, draw: random.Random) -> str:
             return f"{_name(draw)} {surname}"
         case "place":
             return _name(draw)
+        case "word":
+            return _name(draw).lower()
+        case "stutter":
+            return " ".join([draw.choice(("st", "el", "le", "at", "am", "on", "rue", "by."))] * draw.randint(1, 7))
         case "acronym":
             return _name(draw).upper()
         case "address":

@@ -156,7 +156,7 @@ class SkipChain:
         return beliefs, cavities
 
 
-def fit_skip_chain(tokens: Tokens, labels: np.ndarray, kinds: Sequence[str], epochs: int = 2) -> SkipChain:
+def fit_skip_chain(tokens: Tokens, labels: np.ndarray, kinds: Sequence[str], epochs: int = 3) -> SkipChain:
     """Maximize the likelihood of the labels, where label n stands for ``kinds[n - 1]``, by projected AdaGrad."""
     words, counts = np.unique(tokens.word, return_counts=True)
     words, size = words[counts >= _LEAST_WORD_COUNT], len(kinds) + 1
@@ -168,7 +168,8 @@ def fit_skip_chain(tokens: Tokens, labels: np.ndarray, kinds: Sequence[str], epo
     firsts = np.flatnonzero(tokens.start == -_PADDING)
     cuts = np.unique([*firsts[np.diff(firsts // _TOKENS_PER_STEP, prepend=-1) > 0], firsts[-1]])
     for batch in [slice(first, last + _PADDING) for first, last in zip(cuts, cuts[1:])] * epochs:
-        for parameter, square, gradient in zip(parameters, squares, model.gradients(tokens.select(batch), labels[batch])):
+        gradients = model.gradients(tokens.select(batch), labels[batch])
+        for parameter, square, gradient in zip(parameters, squares, gradients):
             square += gradient**2
             parameter += _LEARNING_RATE * gradient / np.sqrt(square)
         model.couplings.clip(-_STRONGEST_PENALTY, 0, out=model.couplings)
