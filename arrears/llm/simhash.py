@@ -7,6 +7,7 @@ by bit slicing, each emits only a spanning forest of its links, and the forests
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.functions.sql import quoted
+from arrears.functions.sql import array, quoted
 from arrears.llm.bit_slices import BITS, close_pairs
 from arrears.llm.components import connected_components, merge_roots
 from arrears.llm.documents import ROW_KEY, text_function
@@ -50,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     # A row may be repeated. Spark thins out such copies in each task, before the one shuffle of the texts.
     copy_no = F.row_number().over(Window.partitionBy("row_key").orderBy("tie_break"))
     rest = F.to_json(F.struct(F.lit(0), *(docs[name] for name in map(quoted, docs.drop("text").columns))))
-    keyed = docs.select(F.expr(ROW_KEY).alias("row_key"), F.xxhash64(rest).alias("tie_break"), F.expr("struct(*) AS row"))
+    keyed = docs.select(F.expr(f"{ROW_KEY} AS row_key"), F.struct("*").alias("row"), F.hash(rest).alias("tie_break"))
     return keyed.withColumn("copy_no", copy_no).where("copy_no = 1").join(staying, "row_key", "semi").select("row.*")
 
 
@@ -99,19 +100,18 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) -> DataFram
 
     Splitting ends, because a bucket with n free bits can't hold more than 2^n distinct fingerprints.
     """
-    rows, splits = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [(0, mask) for mask in _widened(0, radius, 2)]
-    settled = None
+    first_masks = array(f"bigint({mask})" for mask in _widened(0, radius, 2))
+    rows, settled = fingerprints.selectExpr(f"explode({first_masks}) AS wider", "fingerprint"), []
     while True:
-        wider = F.broadcast(small_table(rows.sparkSession, splits, "mask bigint, wider bigint"))
-        rows = rows.join(wider, "mask").selectExpr("wider AS mask", "fingerprint & wider AS key", "fingerprint")
+        rows = rows.selectExpr("wider AS mask", "fingerprint & wider AS key", "fingerprint")
         crowded = broadcast_if_small(rows.groupBy("mask", "key").count().where(f"count > {bucket_rows}"))
-        fitting = rows.join(crowded, ["mask", "key"], "anti")
-        settled = fitting if settled is None else settled.union(fitting)
+        settled.append(rows.join(crowded, ["mask", "key"], "anti"))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if not masks:
-            return settled
+            return reduce(DataFrame.union, settled)
         splits = [(mask, wider) for mask in masks for wider in _widened(mask, radius, 1)]
-        rows = materialize(rows.join(crowded, ["mask", "key"], "semi"))
+        splits = F.broadcast(small_table(rows.sparkSession, splits, "mask bigint, wider bigint"))
+        rows = materialize(rows.join(crowded, ["mask", "key"], "semi")).join(splits, "mask")
 
 
 def _widened(mask: int, radius: int, agreeing: int) -> list[int]:
