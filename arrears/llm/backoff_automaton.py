@@ -68,7 +68,8 @@ class Automaton:
             failure_weights.append(np.log10(prior / (count[seen[is_state]] + prior)))
             state_of, probability_of = np.zeros(len(count), np.int32), np.zeros(len(count))
             state_of[seen], probability_of[seen] = target, probability
-        return cls(pd.Index(np.concatenate(arcs)), *map(np.concatenate, (targets, weights, failure_targets, failure_weights)))
+        arcs, *others = map(np.concatenate, (arcs, targets, weights, failure_targets, failure_weights))
+        return cls(pd.Index(arcs), *others)
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """The log probability of each token, reading them from left to right.

@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     finished = "name"
     for names in reversed(renamings):
         later = components.withColumnRenamed("node", "name")
-        components = names.join(later, "name", "left").selectExpr("node", f"coalesce(component, {finished}) AS component")
+        component = f"coalesce(component, {finished}) AS component"
+        components = names.join(later, "name", "left").selectExpr("node", component)
         # A component that had shrunk to one node is still renamed in every later step, to stay apart from the others.
         finished = f"xxhash64({finished})"
     return components

@@ -17,7 +17,7 @@ from arrears.llm.license_signatures import SIGNATURES, Signature
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # No word contains this character, so it can mark where a match starts.
 _MARK = "^"
-_RULES = "array<struct<no: int, label: string, priority: int, binding: boolean, keywords: array<string>, regex: string>>"
+_RULES = "array<struct<no int, label string, priority int, binding boolean, keywords array<string>, regex string>>"
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
@@ -71,8 +71,9 @@ def _resolved(matches: str) -> str:
     """
     longest = f"array_max(transform({matches}, d -> d.end - d.start))"
     reach = f"int(least({longest} * size(array_distinct({matches}.signature)), size({matches})))"
-    contains = "e.start <= d.start AND d.end <= e.end AND (e.end - e.start, d.signature) > (d.end - d.start, e.signature)"
-    beats = f"e.start < d.end AND d.start < e.end AND (e.priority > d.priority OR e.priority = d.priority AND {contains})"
+    is_larger = "(e.end - e.start, d.signature) > (d.end - d.start, e.signature)"
+    contains = f"e.priority = d.priority AND e.start <= d.start AND d.end <= e.end AND {is_larger}"
+    beats = f"e.start < d.end AND d.start < e.end AND (e.priority > d.priority OR {contains})"
     suppressed = f"exists(slice({matches}, greatest(no - reach, 0) + 1, 2 * reach + 1), e -> {beats})"
     fields = ", ".join(f"'{name}', d.{name}" for name in ("start", "end", "signature", "label", "priority", "binding"))
     return let("reach", reach, f"transform({matches}, (d, no) -> named_struct({fields}, 'suppressed', {suppressed}))")

@@ -77,7 +77,8 @@ def total_counts(blocks: DataFrame, lengths: Sequence[int], shards: int) -> Data
         requests = [_requests(tables[length - 1], length, is_learnt, shards, block["block"][0]) for length in lengths]
         return pa.concat_tables(requests)
 
-    return blocks.groupBy("block").applyInArrow(ask, _REQUESTS).groupBy("length", "shard").applyInArrow(_reply, _REPLIES)
+    requests = blocks.groupBy("block").applyInArrow(ask, _REQUESTS)
+    return requests.groupBy("length", "shard").applyInArrow(_reply, _REPLIES)
 
 
 def received_counts(replies: pa.Table, order: int) -> Iterator[np.ndarray]:
@@ -103,7 +104,7 @@ def _requests(ngrams: Ngrams, length: int, is_learnt: np.ndarray, shards: int, b
             "shard": shard_of[firsts].astype(np.int32),
             "block": pa.repeat(block, len(firsts)),
             "gaps": _pack(gaps, bounds),
-            "tails": to_binaries(ngrams.fingerprints.view(np.uint8).reshape(size, 8)[:, :width].ravel(), bounds * width),
+            "tails": to_binaries(ngrams.fingerprints.view(np.uint8).reshape(-1, 8)[:, :width].ravel(), bounds * width),
             "counts": _pack(np.bincount(ngrams.ending_at[is_learnt] + 1, minlength=size + 1)[1:], bounds),
         }
     )

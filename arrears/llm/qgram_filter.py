@@ -126,7 +126,8 @@ class QgramIndex:
             "end": (sources[end - 1] + 1 - origins[text]).clip(0, length),
         }
         by_pair = pd.DataFrame(matches).groupby(["text", "item", "n_windows"], as_index=False)
-        return by_pair.agg(n_matched=("window", "nunique"), edits=("edits", "min"), start=("start", "min"), end=("end", "max"))
+        summary = by_pair.agg({"window": "nunique", "edits": "min", "start": "min", "end": "max"})
+        return summary.rename(columns={"window": "n_matched"})
 
     def _fold(self, texts: pa.Array) -> _Folded:
         """The gaps between the texts are as wide as a band, so that no alignment or band serves two of them."""

@@ -47,7 +47,8 @@ def _repeated_words(words: str) -> str:
     """
     hashed = f"""transform(slice({words}, 3, greatest(size({words}) - 2, 0)),
         (third, no) -> shiftleft(xxhash64({words}[no], {words}[no + 1], third), 31) + no)"""
-    suspects = "filter(hs, (h, no) -> shiftright(h ^ get(hs, no - 1), 31) = 0 OR shiftright(h ^ get(hs, no + 1), 31) = 0)"
+    has_twin = " OR ".join(f"shiftright(h ^ get(hs, no {step}), 31) = 0" for step in ("- 1", "+ 1"))
+    suspects = f"filter(hs, (h, no) -> {has_twin})"
     firsts = let("hs", f"sort_array({hashed})", f"transform({suspects}, h -> int(h & {2**31 - 1}))")
     windows = f"transform({firsts}, no -> named_struct('phrase', slice({words}, no + 1, 3), 'first', no))"
     repeated = "filter(ws, (w, no) -> w.phrase = get(ws, no - 1).phrase OR w.phrase = get(ws, no + 1).phrase)"
@@ -60,7 +61,8 @@ def _per_word_above(count: str, limit: float) -> str:
 
 
 def _line_share_above(condition: str, share: float) -> str:
-    return let("lines", _LINES, f"size(lines) >= 5 AND size(filter(lines, line -> {condition})) > {share} * size(lines)")
+    matching = f"size(filter(lines, line -> {condition}))"
+    return let("lines", _LINES, f"size(lines) >= 5 AND {matching} > {share} * size(lines)")
 
 
 # A rule is a SQL condition on ``text`` that is true for a document to reject.

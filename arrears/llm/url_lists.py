@@ -61,7 +61,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         "concat_ws(' ', unix_micros(timestamp(fetched_at)), '', string(url)) AS capture", "struct(*) AS row"
     )
     dated = keyed.selectExpr("capture", "string(row.url) AS url", "timestamp(row.fetched_at) AS at").dropna()
-    probes = _covering_patterns(dated, intervals).join(broadcast_if_small(intervals.select(*_ENTRY).distinct()), "pattern")
+    entries = broadcast_if_small(intervals.select(*_ENTRY).distinct())
+    probes = _covering_patterns(dated, intervals).join(entries, "pattern")
 
     precedence = f"size({_labels('pattern')}), size({_segments('pattern')}), verdict = 'allow'"
     deciding = F.expr(f"max(struct({precedence}, list_name, pattern, verdict, valid_from, valid_to)) AS entry")

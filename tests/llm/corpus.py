@@ -21,7 +21,7 @@ AWKWARD_ROWS = [
     (2, ""),
     (3, " \t\n\x0b\x0c\r "),
     (4, "One"),
-    (5, "İ ΣΑΣ ſ K 😀 x y \x00 z\x1c"),
+    (5, "İ ΣΑΣ ſ K 😀\u00a0x\u2003y \x00 z\x1c"),
     (6, prose(80, 1)),
     (6, prose(80, 1)),
     (6, prose(70, 2)),

@@ -15,7 +15,10 @@ from tests.support import assert_same_rows, rows_of
 
 def plain_scores(rows, order, prior):
     """The textbook recursion over n-gram counts, learnt from the rows whose id isn't a multiple of 3."""
-    texts = [(no, no is not None and no % 3 != 0, ["start", *(text or "").encode().lower().split(), "end"]) for no, text in rows]
+    texts = [
+        (no, no is not None and no % 3 != 0, ["start", *(text or "").encode().lower().split(), "end"])
+        for no, text in rows
+    ]
     counts, followed = Counter(), Counter()
     for tokens in (tokens for _, learn, tokens in texts if learn):
         for last in range(1, len(tokens)):

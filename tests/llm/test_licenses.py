@@ -64,13 +64,15 @@ def test_the_keyword_filter_hides_no_match():
 
 def test_awkward_rows_have_no_license_and_the_plan_is_native(awkward_docs):
     scanned = scan_licenses(with_clashing_columns(awkward_docs))
-    assert bag(scanned.selectExpr("doc_id", "size(licenses)", "license_score")) == bag([(no, 0, 0) for no, _ in AWKWARD_ROWS])
+    found = scanned.selectExpr("doc_id", "size(licenses)", "license_score")
+    assert bag(found) == bag([(no, 0, 0) for no, _ in AWKWARD_ROWS])
     assert not re.search("Python|Arrow|Exchange", executed_plan(scanned))
     assert scan_licenses(awkward_docs.limit(0)).count() == 0
 
 
 def test_the_query_counts_every_binding_phrase(spark, tmp_path):
-    texts = [None, "é: not released UNDER the\nMIT_license; cc-by-nc-nd", "cc by ncé apache license version 20", "CC BY NC " * 20_000]
+    denied, lookalikes = "é: not released UNDER the\nMIT_license; cc-by-nc-nd", "cc by ncé apache license version 20"
+    texts = [None, denied, lookalikes, "CC BY NC " * 20_000]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(queries.license_report(spark, str(tmp_path))) == [
         (0, 0, 0, None, None, "", "", 0.0),

@@ -14,7 +14,8 @@ def test_the_query_keeps_what_reading_in_order_would(spark, tmp_path):
     documents(spark, texts).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
 
     firsts = {}
-    for (no, text), row in zip(enumerate(texts), sorted(queries.deduplicated_lines(spark, str(tmp_path)).collect()), strict=True):
+    rows = sorted(queries.deduplicated_lines(spark, str(tmp_path)).collect())
+    for (no, text), row in zip(enumerate(texts), rows, strict=True):
         kept, removed = "", []
         for line in re.finditer(r"[^\n]*\n?", text):
             words = " ".join(re.findall(r"\w+", line[0].lower()))
@@ -35,7 +36,8 @@ def test_awkward_rows_stay_and_identical_ones_share_their_result(awkward_docs):
     docs = with_clashing_columns(awkward_docs)
     result = remove_repeated_units(docs)
     assert sorted(result.columns) == sorted(docs.columns)
-    assert bag(result.select("doc_id", "text")) == bag([(no, "" if text == prose(80, 1) else text) for no, text in AWKWARD_ROWS])
+    expected = [(no, "" if text == prose(80, 1) else text) for no, text in AWKWARD_ROWS]
+    assert bag(result.select("doc_id", "text")) == bag(expected)
     twins = docs.where("doc_id = 6")
     assert bag(remove_repeated_units(twins).select("text")) == bag(twins.select("text"))
     assert remove_repeated_units(docs.limit(0)).collect() == []

@@ -40,7 +40,7 @@ def luhn(digits):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.+- (é1", "b.c", "x@y.z", "255.", "0256", "1.2.", "4111 1111", "11111111", "+49"])))
+@given(st.lists(st.sampled_from([*"a@.+- (é1", "b.c", "x@y.z", "255.", "0256", "1.2.", "4111 1111", "1" * 8, "+49"])))
 def test_pattern_spans_are_the_plain_matches(parts):
     text = "".join(parts)
     rules = {
@@ -95,7 +95,8 @@ def test_awkward_rows_each_get_a_result(tagger, awkward_docs):
     found = find_personal_data(with_clashing_columns(awkward_docs), tagger)
     alone = [(no, len(tagger.spans(pa.array([text or ""]))[0])) for no, text in AWKWARD_ROWS]
     assert bag(found.selectExpr("doc_id", "size(personal_data)")) == bag(alone)
-    assert find_personal_data(awkward_docs.limit(0), bootstrap_tagger(awkward_docs.limit(0), examples=20)).collect() == []
+    nothing = awkward_docs.limit(0)
+    assert find_personal_data(nothing, bootstrap_tagger(nothing, examples=20)).collect() == []
 
 
 def test_the_query_lists_pattern_spans_by_kind_and_then_tagged_ones(spark, tmp_path):

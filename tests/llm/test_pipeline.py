@@ -17,8 +17,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # The password is made up for the test.
     texts = [prose(3_000, 1), prose(3_000, 1) + " more", prose(10, 2), f"{prose(40, 3)} {prose(30, 50)}", None]
     write_inputs(spark, tmp_path, enumerate([*texts, f"{prose(80, 4)} password: not-a-real-one"]))
-    result = corpus_pipeline.run(spark, str(tmp_path)).selectExpr("doc_id", "text", "n_chars", "round_trips AND n_tokens > 0")
-    assert rows_of(result) == [(no, text, len(text), True) for no, text in [(0, texts[0]), (5, f"{prose(80, 4)} [REDACTED]")]]
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    expected = [(no, text, len(text), True) for no, text in [(0, texts[0]), (5, f"{prose(80, 4)} [REDACTED]")]]
+    assert rows_of(result.selectExpr("doc_id", "text", "n_chars", "round_trips AND n_tokens > 0")) == expected
 
 
 def test_every_stage_takes_awkward_rows_and_empty_tables(spark, tmp_path):

@@ -2,7 +2,15 @@ import re
 from collections import Counter
 
 from arrears.llm import queries, queries_sql
-from arrears.llm.quality import BASE_RULES, STYLE_RULES, RuleProfile, assess_quality, first_rejection, keep_good_documents, profile_rules
+from arrears.llm.quality import (
+    BASE_RULES,
+    STYLE_RULES,
+    RuleProfile,
+    assess_quality,
+    first_rejection,
+    keep_good_documents,
+    profile_rules,
+)
 from arrears.sources.tables import read_table
 from tests.llm.corpus import AWKWARD_ROWS, bag, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan, run_sql
@@ -17,7 +25,7 @@ JUNK = {
     "repeated_lines": prose(50, 4) + f"\n{'x' * 90}" * 5,
     "bullets": "\n".join(f" - {prose(9, seed)}" for seed in range(9)),
     "cut_off_lines": "\n".join(f"{prose(9, seed)}... " for seed in range(9)),
-    "broken_encoding": prose(80, 5).replace("é", "�"),
+    "broken_encoding": prose(80, 5).replace("é", "\ufffd"),
     "placeholder": "Lorem ipsum dolor " + prose(80, 6),
 }
 
@@ -28,12 +36,14 @@ def plain_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeats = len({no + shift for no, window in enumerate(windows) if seen[window] > 1 for shift in range(3)})
-    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeats
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats
     return *counts, len(words) < 50 or 2 * repeats > len(words)
 
 
 def test_counts_match_plain_python(spark, awkward_docs):
-    texts = [*JUNK.values(), "a a a a", "a b c\na b c\n \n \na b c\r\n", f"{prose(15, 1)} {prose(30, 2)} {prose(15, 1)}"]
+    half_repeated = f"{prose(15, 1)} {prose(30, 2)} {prose(15, 1)}"
+    texts = [*JUNK.values(), "a a a a", "a b c\na b c\n \n \na b c\r\n", half_repeated]
     report = assess_quality(awkward_docs.union(documents(spark, texts))).drop("text", "kept")
     assert bag(report) == bag([(no, *plain_counts(text or "")) for no, text in [*AWKWARD_ROWS, *enumerate(texts)]])
 

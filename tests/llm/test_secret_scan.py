@@ -40,7 +40,8 @@ def armored(data, label="PRIVATE KEY", header=""):
 
 
 def token(header, *parts):
-    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in (json.dumps(header).encode(), *parts))
+    parts = json.dumps(header).encode(), *parts
+    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
 P, Q = 2**127 - 1, 2**521 - 1
@@ -75,7 +76,8 @@ def test_a_key_is_confirmed_in_every_encoding_and_not_when_cut_short(kind):
 def test_tokens_and_logins_need_their_structure():
     sealed = token({"alg": "dir", "enc": "A256GCM"}, b"", NOISE[:12], NOISE[:40], NOISE[:16])
     login, legacy = f"Basic {b64(b'nobody:nothing')}", armored(NOISE[:64], header="DEK-Info: AES-128-CBC,00\n\n")
-    expected = [("signed_token", SIGNED), ("encrypted_token", sealed), ("basic_login", login), ("encrypted_key", legacy)]
+    kinds = "signed_token", "encrypted_token", "basic_login", "encrypted_key"
+    expected = list(zip(kinds, (SIGNED, sealed, login, legacy)))
     assert confirmed(f"{SIGNED}. {sealed} {login} {legacy}") == expected
 
 
@@ -94,12 +96,17 @@ def test_public_and_random_data_are_not_confirmed():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["ToKen", "api_key", "ſecret", "'", " ", "=", ":", "abcd", "AKIA", "ABC123", "0f" * 8, "é"])))
+@given(st.lists(st.sampled_from([*"' =:é", "ToKen", "api_key", "ſecret", "abcd", "AKIA", "ABC123", "0f" * 8])))
 def test_pattern_findings_are_the_plain_matches(parts):
     text = "".join(parts)
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
-    plain = [(kind, *m.span()) for kind, rule, group, least in rules for m in re.finditer(rule, text) if len(m[group]) >= least]
+    plain = [
+        (kind, *match.span())
+        for kind, rule, group, least in rules
+        for match in re.finditer(rule, text)
+        if len(match[group]) >= least
+    ]
     assert [one[:3] for one in findings(text) if not one.confirmed] == sorted(plain, key=lambda span: span[1])
 
 

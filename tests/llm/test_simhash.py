@@ -16,7 +16,8 @@ def clustered(count, centres, seed):
     """Distinct fingerprints, each a few bits away from one of the centres."""
     draw = random.Random(seed)
     origins, unsure = [draw.getrandbits(64) for _ in range(centres)], [63, *draw.sample(range(63), 23)]
-    values = {draw.choice(origins) ^ sum(1 << bit for bit in draw.sample(unsure, draw.randint(0, 6))) for _ in range(count)}
+    flips = (sum(1 << bit for bit in draw.sample(unsure, draw.randint(0, 6))) for _ in range(count))
+    values = {draw.choice(origins) ^ flipped for flipped in flips}
     return np.array(list(values), np.uint64)
 
 
@@ -50,13 +51,16 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
 
 
 def test_components_of_paths_and_stars(spark):
-    links = [*((no, no + 1) for no in range(60) if no != 45), *((-1, no) for no in range(100, 300)), (500, 501), (501, 500)]
+    paths, star = [(no, no + 1) for no in range(60) if no != 45], [(-1, no) for no in range(100, 300)]
+    links = [*paths, *star, (500, 501), (501, 500)]
     components = connected_components(small_table(spark, links, "a bigint, b bigint"))
-    assert {frozenset(row[1]) for row in components.groupBy("component").agg(F.collect_list("node")).collect()} == groups_of(links)
+    members = components.groupBy("component").agg(F.collect_list("node")).collect()
+    assert {frozenset(nodes) for _, nodes in members} == groups_of(links)
 
 
 def test_a_fingerprint_is_the_majority_of_the_shingle_hashes(spark):
-    a, b, c, short = spark.sql("SELECT xxhash64('a b É'), xxhash64('b É d'), xxhash64('É d e'), xxhash64('a b')").first()
+    hashes = (f"xxhash64('{shingle}')" for shingle in ("a b É", "b É d", "É d e", "a b"))
+    a, b, c, short = spark.range(1).selectExpr(*hashes).first()
     texts = [" ", "A\tb", "a b É", "a B É\nd", "a b É d e"]
     assert [fingerprint(text.encode()) for text in texts] == [0, short, a, a & b, a & b | a & c | b & c]
 
@@ -74,7 +78,8 @@ def test_awkward_rows_are_grouped_and_one_of_each_group_stays(awkward_docs):
 
 def test_the_query_agrees_with_comparing_all_pairs(spark, medium_dir):
     rows = sorted(read_table(spark, medium_dir, "documents").collect())
-    ids, values = np.array([row.doc_id for row in rows]), np.array([fingerprint(row.text.encode()) for row in rows]).view(np.uint64)
+    ids = np.array([row.doc_id for row in rows])
+    values = np.array([fingerprint(row.text.encode()) for row in rows]).view(np.uint64)
     firsts = {no: min(group) for group in groups_of(ids[all_close_pairs(values, 3)].tolist()) for no in group}
     expected = [(no, f"{value:016x}", firsts.get(no, no)) for no, value in zip(ids, values)]
     assert firsts and bag(queries.simhash_groups(spark, medium_dir)) == bag(expected)

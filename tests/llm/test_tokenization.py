@@ -18,7 +18,7 @@ from arrears.llm.tokenization import RANK_FILE, Encoder, Tokenizer
 from arrears.sources.tables import small_table
 from tests.llm.corpus import AWKWARD_ROWS, bag, by_id, with_clashing_columns
 
-FRAGMENTS = [*"'' \n\t \x1c\x85stremvld1²é😀.!", "  ", "'ll", "'re", "aaa", " the", "ing", "<|endoftext|>", "==", "中"]
+FRAGMENTS = [*"'' \n\t\u00a0\x1c\x85stremvld1²é😀.!", "  ", "'ll", "'re", "aaa", " the", "ing", "<|endoftext|>", "==", "中"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
 
@@ -82,7 +82,8 @@ def test_a_token_that_no_merge_builds_is_used_only_for_a_whole_piece():
 
 
 def test_edited_ids_are_those_of_the_edited_text(spark, tokenizer, expected):
-    draw, rows, results = random.Random(2), [(0, None, None, None, None), (1, expected("it"), None, None, "'s")], ["", "it's"]
+    rows, results = [(0, None, None, None, None), (1, expected("it"), None, None, "'s")], ["", "it's"]
+    draw = random.Random(2)
     for no in range(2, 500):
         text, new = ("".join(draw.choices(FRAGMENTS, k=draw.randint(0, most))) for most in (25, 3))
         start, end = sorted(draw.choices(range(len(text) + 2), k=2))
@@ -93,7 +94,8 @@ def test_edited_ids_are_those_of_the_edited_text(spark, tokenizer, expected):
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):
-    encoded = small_table(spark, enumerate([None, [], [64, 65], [64, 99_999], [-1], [None]]), "doc_id int, ids array<int>")
+    lists = [None, [], [64, 65], [64, 99_999], [-1], [None]]
+    encoded = small_table(spark, enumerate(lists), "doc_id int, ids array<int>")
     assert by_id(tokenizer.decode(encoded), "decoded") == [None, b"", b"ab", None, None, None]
     assert tokenizer.decode(encoded.limit(0)).collect() == []
 
@@ -104,4 +106,5 @@ def test_the_query_round_trips_awkward_rows(spark, awkward_docs, expected, tmp_p
         return len(ids), *(hashlib.sha256(one.encode()).hexdigest() for one in (" ".join(map(str, ids)), text))
 
     with_clashing_columns(awkward_docs).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
-    assert bag(queries.token_round_trip(spark, str(tmp_path))) == bag([(no, *digests(text or "")) for no, text in AWKWARD_ROWS])
+    found = queries.token_round_trip(spark, str(tmp_path))
+    assert bag(found) == bag([(no, *digests(text or "")) for no, text in AWKWARD_ROWS])

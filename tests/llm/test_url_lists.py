@@ -27,8 +27,10 @@ def replayed(changes, host, path, time):
 
 
 def test_changes_become_intervals(spark):
-    log = [("add", 1, None), ("add", 1, 2), ("remove", 3, None), ("add", 3, None), ("add", 5, 7), ("add", 8, 8), ("add", 9, None)]
-    rows = [("l", "block", "HTTP://*.Ads.test./x/", *change) for change in [*log, *log, ("add", None, 4), (None, 10, None)]]
+    additions = [(1, None), (1, 2), (3, None), (5, 7), (8, 8), (9, None)]
+    log = [("remove", 3, None), *(("add", *times) for times in additions)]
+    log += [*log, ("add", None, 4), (None, 10, None)]
+    rows = [("l", "block", "HTTP://*.Ads.test./x/", *change) for change in log]
     intervals = validity_intervals(small_table(spark, [*rows, ("l", "block", None, "add", 1, None)], CHANGES))
     periods = intervals.selectExpr("pattern", "bigint(valid_from)", "bigint(valid_to)")
     assert rows_of(periods) == [("ads.test/x", 1, 3), ("ads.test/x", 5, 7), ("ads.test/x", 9, None)]
@@ -38,10 +40,12 @@ def test_the_join_agrees_with_replaying_the_log(spark):
     draw = random.Random(0)
     hosts, paths = ["a.test", "a.test", "b.a.test", "ba.test", "c.b.a.test"], [[], ["x"], ["x", "y"], ["xy"]]
     patterns = ["a.test", "b.a.test", "a.test/x", "ba.test/x/y"]
-    options = ["ads", "spam"], ["block", "block", "allow"], patterns, ["add", "remove"], range(1, 40), [None, *range(5, 50, 9)]
+    times = range(1, 40), [None, *range(5, 50, 9)]
+    options = ["ads", "spam"], ["block", "block", "allow"], patterns, ["add", "remove"], *times
     changes = [tuple(map(draw.choice, options)) for _ in range(120)]
     captures = [(draw.choice(hosts), draw.choice(paths), draw.randrange(45)) for _ in range(600)]
-    rows = [(no, f"https://me@{host.upper()}:81/{'/'.join(path)}?q=/x#y", at) for no, (host, path, at) in enumerate(captures)]
+    urls = (f"https://me@{host.upper()}:81/{'/'.join(path)}?q=/x#y" for host, path, _ in captures)
+    rows = [(no, url, captures[no][2]) for no, url in enumerate(urls)]
     judged = judge_captures(small_table(spark, rows, CAPTURES), small_table(spark, changes, CHANGES))
     found = by_id(judged.selectExpr("doc_id", "struct(list_name, blocked, pattern) AS decision"), "decision")
     assert list(map(tuple, found)) == [replayed(changes, *capture) for capture in captures]
@@ -49,8 +53,10 @@ def test_the_join_agrees_with_replaying_the_log(spark):
 
 
 def test_awkward_captures_each_get_a_verdict(spark):
-    blocked = [(1, "a.test", 5), (1, "a.test", 5), (None, f"//{'x.' * 50_000}a.test{'/y' * 50_000}", 5), (2, "http://[::1]:80", 5)]
-    passed = [(3, None, 5), (4, "", 5), (5, "a.test", None), (6, "://%", 5), (7, "http://a.test@b.test", 5), (8, "5000000  a.test", None)]
+    very_long = f"//{'x.' * 50_000}a.test{'/y' * 50_000}"
+    blocked = [(1, "a.test", 5), (1, "a.test", 5), (None, very_long, 5), (2, "http://[::1]:80", 5)]
+    passed = [(3, None, 5), (4, "", 5), (5, "://%", 5), (6, "http://a.test@b.test", 5)]
+    passed += [(7, "a.test", None), (8, "5000000  a.test", None)]
     captures = with_clashing_columns(small_table(spark, blocked + passed, CAPTURES))
     changes = small_table(spark, [(None, "block", host, "add", 5, None) for host in ("a.test", "[::1]")], CHANGES)
     judged = judge_captures(captures, changes.drop("expires_at"))
