@@ -3,8 +3,11 @@
 import hashlib
 import json
 import logging
+import re
+import uuid
 from collections.abc import Callable
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -12,18 +15,22 @@ from arrears.sources.files import read_json, write_json
 
 log = logging.getLogger(__name__)
 
+# Steps of a plan whose outcome its description doesn't fix: user code, the clock and subqueries.
+_OPAQUE_STEP = re.compile(r'"class":"[\w.]*(Python|Pandas|Arrow|UDF|Object|Typed|Current|Now|Subquery|Exists)')
+
 
 class Stages:
     """One marker file per stage under ``output/_stages``, written after all of the stage's tables.
 
-    A marker names the input files and the settings it was made with. If either has changed, the stage
-    counts as unfinished, so an output folder never mixes the results of different runs.
+    A marker holds the settings it was made with and a digest of the input: its files with their sizes and times, and
+    the plan that reads them. If any of that has changed, the stage counts as unfinished, so an output folder never
+    mixes the results of different runs. An input that can't be told by its files matches no earlier marker.
     """
 
     def __init__(self, source: DataFrame, output: str):
         self._spark = source.sparkSession
         self._folder = f"{output}/_stages"
-        self._source = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
+        self._source = _identity(source) or uuid.uuid4().hex
 
     def is_finished(self, name: str, settings: Any = None) -> bool:
         return read_json(self._spark, self._path(name)) == self._marker(settings)
@@ -49,3 +56,23 @@ class Stages:
 
     def _marker(self, settings: Any) -> dict[str, Any]:
         return {"source": self._source, "settings": json.loads(json.dumps(settings))}
+
+
+def _identity(source: DataFrame) -> str | None:
+    """A digest that is the same in any session for as long as the rows are; None if there is no telling."""
+    plan, files = source._jdf.queryExecution().analyzed(), source.inputFiles()
+    leaves = [plan.collectLeaves().apply(no) for no in range(plan.collectLeaves().size())]
+    if not files or not plan.deterministic() or any(leaf.nodeName() != "LogicalRelation" for leaf in leaves):
+        return None
+    relations, steps = [leaf.relation() for leaf in leaves], plan.canonicalized().toJSON()
+    if _OPAQUE_STEP.search(steps) or any(one.getClass().getSimpleName() != "HadoopFsRelation" for one in relations):
+        return None
+    scans = [
+        [part.toString() for part in (one.fileFormat(), one.options(), one.schema(), one.location().rootPaths())]
+        for one in relations
+    ]
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
+    listing = source.sparkSession.read.format("binaryFile").load(paths)
+    state = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    description = [re.sub('"jvmId":"[^"]*"', "", steps), scans, source.columns, state]
+    return hashlib.sha256(json.dumps(description).encode()).hexdigest()
