@@ -1,54 +1,119 @@
-"""Nearest-neighbour estimates of mutual information, in nats, for the values that one task holds.
+"""Nearest-neighbour distances on a line and in a plane, for the values that one task holds.
 
-They are those of Ross (PLoS ONE, 2014) for a discrete and a continuous variable, and of Kraskov, Stögbauer and
-Grassberger (Phys. Rev. E, 2004) for two continuous ones. Continuous values are given as distinct whole numbers
-of a magnitude up to 2**60, so that distances between them are exact.
+Ties are broken by noise that is smaller than any gap between values. So a value is a complex number: the real part
+is the value itself and the imaginary part its noise. NumPy orders complex numbers by real part first, which makes
+sorting, searching and comparing distances work as they should.
 """
 
 import functools
+from dataclasses import dataclass
 
 import numpy as np
 
-from arrears.functions.special import digamma, digamma_sum
-
-_BEYOND = 2**62
-_CHUNK_ROWS = 16
-
-
-def kth_distance(line: np.ndarray, k: int) -> np.ndarray:
-    """Each sorted value's distance to its k-th nearest other: the best of the k + 1 windows around it."""
-    padded = np.concatenate([np.full(k, -_BEYOND), line, np.full(k, _BEYOND)])
-    shifted = np.lib.stride_tricks.sliding_window_view(padded, len(line))
-    reaches = (np.maximum(line - shifted[start], shifted[start + k] - line) for start in range(k + 1))
-    return functools.reduce(np.minimum, reaches).clip(min=1)
-
-
-def count_nearer(line: np.ndarray, x: np.ndarray, radius: np.ndarray) -> np.ndarray:
-    """How many of the sorted values lie strictly within the radius of each x."""
-    return np.searchsorted(line, x + radius, side="left") - np.searchsorted(line, x - radius, side="right")
-
-
-def mixed_information(levels: np.ndarray, x: np.ndarray, k: int) -> float:
-    """Ross's estimate. A level with a single row has no distances and says nothing."""
-    groups = [fellows for level in np.unique(levels) if len(fellows := np.sort(x[levels == level])) > 1]
-    if len(groups) < 2:
-        return 0.0
-    line, sizes = np.sort(np.concatenate(groups)), np.array([len(fellows) for fellows in groups])
-    ks = np.minimum(k, sizes - 1)
-    nearer = [count_nearer(line, fellows, kth_distance(fellows, own_k)) for fellows, own_k in zip(groups, ks)]
-    total = sizes @ (digamma(ks) - digamma(sizes)) - digamma_sum(np.concatenate(nearer))
-    return digamma(len(line)) + total / len(line)
-
-
-def continuous_information(x: np.ndarray, y: np.ndarray, k: int) -> float:
-    """The Kraskov estimate, under the maximum norm."""
-    k = min(k, len(x) - 1)
-    if k < 1:
-        return 0.0
-    radius = np.empty_like(x)
-    for start in range(0, len(x), _CHUNK_ROWS):
-        rows = slice(start, start + _CHUNK_ROWS)
-        distances = np.maximum(np.abs(x[rows, None] - x), np.abs(y[rows, None] - y))
-        radius[rows] = np.partition(distances, k, axis=1)[:, k]
-    margins = sum(digamma_sum(count_nearer(np.sort(axis), axis, radius.clip(min=1))) for axis in (x, y))
-    return digamma(len(x)) + digamma(k) - margins / len(x)
+_CHUNK_ROWS = 2_048
+
+
+def gap(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    difference = one - other
+    return np.maximum(difference, -difference)
+
+
+def kth_distance(x: np.ndarray, levels: np.ndarray, k: int) -> np.ndarray:
+    """For values sorted by level and then by size: the distance to the k-th nearest other of the same level.
+
+    That is the best of the k + 1 windows around a value. In a smaller level it is the distance to the farthest.
+    """
+    place, first, last = np.arange(len(x)), levels.searchsorted(levels), levels.searchsorted(levels, "right") - 1
+    span = np.minimum(k, last - first)
+    starts = ((place - back).clip(first, last - span) for back in range(k + 1))
+    return functools.reduce(np.minimum, (np.maximum(x - x[start], x[start + span] - x) for start in starts))
+
+
+def places_within(line: np.ndarray, x: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slice of the sorted line that lies strictly within the radius of each x.
+
+    It is found by bisection on the differences themselves, since x + radius may round past the very neighbour that
+    the radius was measured to.
+    """
+    start, stop = np.zeros((2, len(x)), np.intp)
+    padded = np.append(line, np.inf)
+    for step in 1 << np.arange(len(line).bit_length())[::-1]:
+        start += step * (x - padded.take(start + step - 1, mode="clip") >= radius)
+        stop += step * (padded.take(stop + step - 1, mode="clip") - x < radius)
+    return start, stop
+
+
+@dataclass(frozen=True)
+class Boxes:
+    """The plane cut into boxes. Node i sends points above ``cut[i]`` on ``axis[i]`` to the node after ``left[i]``.
+
+    A box is a node that is its own left child.
+    """
+
+    axis: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray, capacity: int) -> "Boxes":
+        """Boxes that hold between a quarter of ``capacity`` and all of it.
+
+        Cuts fall between values wherever the quartiles differ, so equal values part only when little else is left.
+        """
+        parts, nodes = [points], []
+        for own in parts:
+            if len(own) <= capacity:
+                nodes.append((0, np.inf, len(nodes)))
+                continue
+            lower, middle, upper = np.sort(own, axis=0)[[len(own) // 4, (len(own) - 1) // 2, 3 * len(own) // 4]]
+            axis = (upper - lower).argmax()
+            cuts = [complex(middle[axis].real, side) for side in (-np.inf, np.inf)]
+            cuts = cuts if upper[axis].real > lower[axis].real else [middle[axis]]
+            cut = min(cuts, key=lambda one: abs(2 * np.count_nonzero(own[:, axis] > one) - len(own)))
+            nodes.append((axis, cut, len(parts)))
+            parts += own[own[:, axis] <= cut], own[own[:, axis] > cut]
+            parts[len(nodes) - 1] = None
+        return cls(*map(np.array, zip(*nodes)))
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        rows, node = np.arange(len(points)), np.zeros(len(points), np.intp)
+        while (self.left[node] != node).any():
+            node = self.left[node] + (points[rows, self.axis[node]] > self.cut[node])
+        return node
+
+    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The (row, box) pairs in which the box may hold points within the row's radius."""
+        row, node = np.arange(len(points)), np.zeros(len(points), np.intp)
+        while (is_split := self.left[node] != node).any():
+            x, cut = points[row, self.axis[node]], self.cut[node]
+            both = np.flatnonzero(is_split & (gap(x, cut) <= radius[row]))
+            left, side = self.left[node], x > cut
+            row, node = np.append(row, row[both]), np.append(left + side, left[both] + ~side[both])
+        return row, node
+
+
+def nearest_distances(queries: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """Each query's ``count`` smallest distances to the points under the maximum norm; infinite beyond its limit."""
+    boxes = Boxes.fit(points, 4 * count)
+    homes = boxes.locate(points)
+    order = homes.argsort()
+    members = np.full((len(boxes.left), 2, 4 * count), np.inf, complex)
+    members[homes[order], :, np.arange(len(points)) - homes[order].searchsorted(homes[order])] = points[order]
+
+    def distances(own: np.ndarray, box: np.ndarray) -> np.ndarray:
+        return np.maximum(*(gap(own[:, [axis]], members[box, axis]) for axis in (0, 1)))
+
+    nearest = np.full((len(queries), count), np.inf, complex)
+    for first in range(0, len(queries), _CHUNK_ROWS):
+        own = queries[first : first + _CHUNK_ROWS]
+        at_home = np.sort(distances(own, boxes.locate(own)))[:, count - 1]
+        bound = np.minimum(limits[first : first + _CHUNK_ROWS], at_home)
+        row, box = boxes.within(own, bound)
+        found = distances(own[row], box)
+        is_near = found <= bound[row, None]
+        row, found = row.repeat(is_near.sum(axis=1)), found[is_near]
+        order = np.lexsort((found, row))
+        row, found = row[order], found[order]
+        rank = np.arange(len(row)) - row.searchsorted(row)
+        nearest[first + row[rank < count], rank[rank < count]] = found[rank < count]
+    return nearest

@@ -18,9 +18,3 @@ def digamma(counts: ArrayLike) -> np.ndarray:
     x = np.asarray(counts, dtype=float) + 8
     series = np.log(x) - 1 / (2 * x) - 1 / (12 * x**2) + 1 / (120 * x**4) - 1 / (252 * x**6)
     return series - sum(1 / (x - step) for step in range(1, 9))
-
-
-def digamma_sum(counts: np.ndarray) -> float:
-    """The sum of the digamma function over many counts, most of which repeat."""
-    distinct, times = np.unique(counts, return_counts=True)
-    return float(digamma(distinct) @ times)

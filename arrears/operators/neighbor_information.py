@@ -1,199 +1,95 @@
-"""Mutual information, in nats, from nearest-neighbour distances instead of bins.
+"""Mutual information, in nats, from nearest-neighbour distances over the whole table instead of bins.
 
-The estimators need distinct values, so ties are broken by vanishingly small noise. Values are first placed on a
-fine grid of whole numbers, where that noise can't be lost to rounding.
+The estimators are those of Ross (PLoS ONE, 2014) for a discrete and a continuous variable, and of Kraskov,
+Stögbauer and Grassberger (Phys. Rev. E, 2004) for two continuous ones. Ties are broken by seeded noise that never
+changes the order of two different values or distances.
 """
 
 import itertools
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.arrow import to_lists, to_matrix
-from arrears.functions.draws import normal_noise, random_bits, uniform
-from arrears.functions.estimators import continuous_information, count_nearer, kth_distance, mixed_information
-from arrears.functions.special import digamma, digamma_sum
-from arrears.functions.sql import literal, literal_array, vector
+from arrears.functions.draws import random_bits
+from arrears.functions.special import digamma
+from arrears.functions.sql import vector
+from arrears.operators.information import pair_information
 from arrears.operators.moments import feature_moments
-from arrears.operators.ordering import range_count
-from arrears.session import task_slots
+from arrears.operators.neighbor_counts import NeighborCounts
+from arrears.operators.rows import long_values
 from arrears.sources.tables import small_table
-from arrears.sources.workspace import materialize
 
 SEED = 12345
-RANGE_ROWS = 1_000_000
-BLOCK_ROWS = 1024
-
-_GRID_STEPS = 2.0**60
-# The noise grows with the table, so that even a value shared by all rows is spread over enough steps.
-_NOISE_STEPS_PER_ROW = 10_000.0
-_SAMPLE_ROWS_PER_RANGE = 100
-_RANGE = ["feature_no", "range_no"]
-_RIM = pa.list_(pa.struct({"label": pa.int32(), "x": pa.int64(), "open": pa.bool_()}))
-
-# Turns a batch of (key, vector) rows into one line of grid values per feature.
-Placement = Callable[[pa.RecordBatch], np.ndarray]
+RANGE_ROWS = 250_000
 
 
 def neighbor_relevance(
     table: DataFrame, features: Sequence[str], k: int = 3, seed: int = SEED, range_rows: int = RANGE_ROWS
 ) -> DataFrame:
-    """(feature_no, mutual_info) with the label by Ross's estimator; null if a label has no more than k rows.
-
-    For each row, the rows of the whole table are counted that are nearer than the k-th nearest of its own label.
-    Each feature's line is cut into ranges. A row with k fellows on both sides within its range is settled right
-    there. The few rows at the rims of the ranges are then counted against every range that they reach.
-    """
-    spark, moments = table.sparkSession, feature_moments(table, features, ["label"]).toPandas()
-    label_rows = moments.groupby("label")["n"].max().to_numpy()
-    if len(label_rows) < 2 or label_rows.min() <= k:
-        return small_table(spark, [(no, None) for no in range(len(features))], "feature_no int, mutual_info double")
-
-    rows, by_feature = int(label_rows.sum()), moments.groupby("feature_no")
-    low, high = by_feature["min_value"].min().to_numpy(), by_feature["max_value"].max().to_numpy()
-
-    def place(batch: pa.RecordBatch) -> np.ndarray:
-        return _on_grid((to_matrix(batch["vector"]) - low) / np.where(high > low, high - low, 1), batch["key"], rows)
-
-    keyed = table.selectExpr("label", f"{random_bits(seed, 'id')} AS key", f"{vector(features)} AS vector")
-    cuts = _cuts(keyed, place, rows, ranges=max(rows // range_rows, task_slots(spark) // len(features), 2))
-    ranges = materialize(_settle_ranges(_pieces(keyed, place, cuts), k))
-    sums = ranges.select("feature_no", "digamma_sum").unionByName(_settle_rims(ranges, cuts, k))
-    ceiling = float(digamma(rows) + digamma(k) - label_rows @ digamma(label_rows) / rows)
-    return sums.groupBy("feature_no").agg(
-        F.expr(f"greatest({literal(ceiling)} - sum(digamma_sum) / {rows}, 0D) AS mutual_info")
-    )
+    """(feature_no, mutual_info) with the label by Ross's estimator; null if a label has no more than k rows."""
+    label_rows = np.array([row["count"] for row in table.groupBy("label").count().collect()])
+    estimates = [None] * len(features)
+    if features and len(label_rows) > 1 and label_rows.min() > k:
+        rows = int(label_rows.sum())
+        counts = NeighborCounts(_keyed(table, features, ["label"], seed), rows, np.ones(len(features)), k, range_rows)
+        sums = [total for _, _, total in sorted(counts.digamma_sums(discrete=1, pairs=[]).collect())]
+        estimates = [max(_level_terms(label_rows, rows, k).sum() - total, 0) / rows for total in sums]
+    return small_table(table.sparkSession, enumerate(estimates), "feature_no int, mutual_info double")
 
 
 def neighbor_redundancy(
-    table: DataFrame, features: Sequence[str], k: int, seed: int = SEED, block_rows: int = BLOCK_ROWS
+    table: DataFrame, features: Sequence[str], k: int, seed: int = SEED, range_rows: int = RANGE_ROWS
 ) -> DataFrame:
     """(a, b, mutual_info) for every two features, by their positions.
 
-    Every row is dealt into one random block of about ``block_rows``, each block gives an estimate, and these
-    are averaged by size. The work is linear in the table, where one search over all rows would shuffle it
-    once per pair of features. The variance falls with the whole table, the resolution with the block size.
+    Doubles are continuous and are compared in units of their deviation. Two other features need no neighbours,
+    since their joint counts say all. A row that is alone in its level adds nothing.
     """
-    types = dict(table.dtypes)
-    is_discrete = [types[name] not in ("float", "double") for name in features]
-    pairs = np.array(list(itertools.combinations(range(len(features)), 2)), dtype=np.int32).reshape(-1, 2)
-
-    def estimate(block: pa.Table) -> pa.Table:
-        values = to_matrix(block["vector"])
-        # No z-score of n values exceeds the square root of n.
-        reach = np.where(values.std(axis=0) > 0, values.std(axis=0), 1) * math.sqrt(len(block))
-        points = _on_grid((values - values.mean(axis=0)) / reach, block["key"], len(block))
-
-        def shared(a: int, b: int) -> float:
-            if is_discrete[a]:
-                return mixed_information(values[:, a], points[b], k)
-            return shared(b, a) if is_discrete[b] else continuous_information(points[a], points[b], k)
-
-        found = np.array([shared(a, b) for a, b in pairs], dtype=float)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": np.full(len(pairs), len(block)), "estimate": found})
-
-    blocks = max(math.ceil(table.count() / block_rows), 1)
-    return (
-        table.selectExpr(f"{random_bits(seed, 'id')} AS key", f"{vector(features)} AS vector")
-        .withColumn("block", F.expr(f"int(pmod(key, {blocks}))"))
-        .repartitionById(min(blocks, range_count(table.sparkSession)), "block")
-        .groupBy("block")
-        .applyInArrow(estimate, "a int, b int, n bigint, estimate double")
-        .groupBy("a", "b")
-        .agg(F.expr("greatest(sum(n * estimate) / sum(n), 0D) AS mutual_info"))
-    )
-
-
-def _on_grid(shares: np.ndarray, keys: pa.Array, rows: int) -> np.ndarray:
-    """Rows of values between -1 and 1 as noisy whole numbers, one line per feature."""
-    noise = _NOISE_STEPS_PER_ROW * rows * normal_noise(keys.to_numpy().view(np.uint64), shares.shape[1])
-    return (_GRID_STEPS * shares.T).astype(np.int64) + np.floor(noise).astype(np.int64)
-
-
-def _pieces(keyed: DataFrame, place: Placement, cuts: dict[int, np.ndarray]) -> DataFrame:
-    """Each batch's values as one list per feature, label and range, which is far cheaper to shuffle than rows."""
-
-    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            labels, found = batch["label"].to_numpy(), []
-            for (feature_no, line), label in itertools.product(enumerate(place(batch)), np.unique(labels)):
-                fellows = np.sort(line[labels == label])
-                ranges, sizes = np.unique(np.searchsorted(cuts.get(feature_no, []), fellows), return_counts=True)
-                found.append((np.full(len(sizes), feature_no), ranges, np.full(len(sizes), label), fellows, sizes))
-            *keys, values, sizes = (np.concatenate(column) for column in zip(*found))
-            yield pa.record_batch([*np.int32(keys), to_lists(values, sizes)], names=[*_RANGE, "label", "xs"])
-
-    return keyed.mapInArrow(cut_up, "feature_no int, range_no int, label int, xs array<bigint>")
-
-
-def _cuts(keyed: DataFrame, place: Placement, rows: int, ranges: int) -> dict[int, np.ndarray]:
-    """Where to cut each feature's line. A sample is enough for that, as the estimate doesn't depend on the cuts."""
-    sample = keyed.where(f"{uniform(0, 'key')} < {literal(_SAMPLE_ROWS_PER_RANGE * ranges / rows)}")
-    values = _pieces(sample, place, cuts={}).selectExpr("feature_no", "explode(xs) AS x")
-    quantiles = f"percentile_approx(x, {literal_array(no / ranges for no in range(1, ranges))}, {10 * ranges})"
-    found = values.groupBy("feature_no").agg(F.expr(quantiles))
-    return {feature_no: np.array(cuts) for feature_no, cuts in found.collect()}
-
-
-def _settle_ranges(pieces: DataFrame, k: int) -> DataFrame:
-    """One row per range: its sorted ``line``, the ``digamma_sum`` of its inner rows, and its ``rim``.
-
-    The rim holds each label's outer 2k values. The outer k are ``open``, and the others are their fellows.
-    """
-
-    def settle(own: pa.Table) -> pa.Table:
-        lists = own["xs"].combine_chunks()
-        x, labels = lists.flatten().to_numpy(), own["label"].to_numpy().repeat(lists.value_lengths())
-        line, total, rim = np.sort(x), 0.0, []
-        for label in np.unique(labels):
-            fellows = np.sort(x[labels == label])
-            from_end = np.minimum(np.arange(len(fellows)), np.arange(len(fellows))[::-1])
-            total += digamma_sum(count_nearer(line, fellows, kth_distance(fellows, k))[from_end >= k])
-            rim += [(label, fellows[no], from_end[no] < k) for no in np.flatnonzero(from_end < 2 * k)]
-        found = {"line": to_lists(line, [len(line)]), "digamma_sum": [total], "rim": pa.array([rim], _RIM)}
-        return pa.table({**{name: own[name][:1] for name in _RANGE}, **found})
-
-    schema = """feature_no int, range_no int, line array<bigint>, digamma_sum double,
-                rim array<struct<label int, x bigint, open boolean>>"""
-    return pieces.groupBy(*_RANGE).applyInArrow(settle, schema)
-
-
-def _settle_rims(ranges: DataFrame, cuts: dict[int, np.ndarray], k: int) -> DataFrame:
-    """(feature_no, digamma_sum) for each open rim row. A label's rims hold at most 4k rows per range."""
-
-    def find_radii(rims: pa.Table) -> pa.Table:
-        rims = rims.sort_by("x")
-        x = rims["x"].to_numpy()
-        radius = kth_distance(x, k)
-        first, last = np.searchsorted(cuts[rims["feature_no"][0].as_py()], [x - radius, x + radius])
-        found = {"row_no": np.arange(len(x)), "radius": radius, "first": first, "last": last}
-        return pa.table({**{name: rims[name] for name in ("feature_no", "label", "x")}, **found}).filter(rims["open"])
-
-    def count_in_range(probes: pa.Table, found: pa.Table) -> pa.Table:
-        line = found["line"].combine_chunks().flatten().to_numpy()
-        counts = count_nearer(line, probes["x"].to_numpy(), probes["radius"].to_numpy())
-        return probes.select(["feature_no", "label", "row_no"]).append_column("n", [counts])
-
-    @F.arrow_udf("double")
-    def digamma_of(counts: pa.Array) -> pa.Array:
-        return pa.array(digamma(counts))
-
-    row = "feature_no int, label int, row_no bigint"
-    probes = (
-        ranges.selectExpr("feature_no", "inline(rim)")
-        .groupBy("feature_no", "label")
-        .applyInArrow(find_radii, f"{row}, x bigint, radius bigint, first bigint, last bigint")
-        .selectExpr("*", "explode(sequence(int(first), int(last))) AS range_no")
-    )
-    return (
-        probes.groupBy(*_RANGE)
-        .cogroup(ranges.select(*_RANGE, "line").groupBy(*_RANGE))
-        .applyInArrow(count_in_range, f"{row}, n bigint")
-        .groupBy("feature_no", "label", "row_no")
-        .agg(F.sum("n").alias("n"))
-        .select("feature_no", digamma_of("n").alias("digamma_sum"))
-    )
+    types, rows = dict(table.dtypes), table.count()
+    continuous = [name for name in features if types[name] in ("float", "double")]
+    discrete = [name for name in features if name not in continuous]
+    totals = np.zeros((len(features), len(features)))
+    if continuous and len(features) > 1 and rows > 1:
+        k, pairs = min(k, rows - 1), list(itertools.combinations(range(len(continuous)), 2))
+        keyed = _keyed(table, continuous, discrete, seed)
+        counts = NeighborCounts(keyed, rows, _scales(table, continuous), k, range_rows)
+        totals[: len(continuous), : len(continuous)] = rows * (digamma(rows) + digamma(k))
+        totals[: len(continuous), len(continuous) :] = _level_totals(table, discrete, rows, k)
+        for *pair, total in counts.digamma_sums(len(discrete), pairs).collect():
+            totals[min(pair), max(pair)] -= total
+    if len(discrete) > 1:
+        counted = pair_information(table, discrete, list(itertools.combinations(range(len(discrete)), 2)))
+        for a, b, information in counted.collect():
+            totals[len(continuous) + a, len(continuous) + b] = rows * information
+
+    positions = enumerate(map(features.index, continuous + discrete))
+    estimates = totals.clip(min=0) / max(rows, 1)
+    found = [(*sorted([a, b]), estimates[i, j]) for (i, a), (j, b) in itertools.combinations(positions, 2)]
+    return small_table(table.sparkSession, found, "a int, b int, mutual_info double")
+
+
+def _keyed(table: DataFrame, continuous: Sequence[str], discrete: Sequence[str], seed: int) -> DataFrame:
+    key = f"{random_bits(seed, 'id')} AS key"
+    return table.selectExpr(key, f"{vector(continuous)} AS vector", f"{vector(discrete)} AS levels")
+
+
+def _scales(table: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """One over each deviation, cut to 20 bits so that equal gaps between whole amounts stay exactly equal."""
+    variances = [row.variance or 1 for row in feature_moments(table, features).orderBy("feature_no").collect()]
+    mantissas, exponents = np.frexp(1 / np.sqrt(variances))
+    return np.ldexp(np.rint(mantissas * 2**20), exponents - 20)
+
+
+def _level_terms(sizes: np.ndarray, rows: int, k: int) -> np.ndarray:
+    """What the rows of levels of these sizes add to Ross's sum, before their counts of nearer rows are taken off."""
+    return sizes * (sizes > 1) * (digamma(rows) + digamma(np.clip(sizes - 1, 1, k)) - digamma(sizes))
+
+
+def _level_totals(table: DataFrame, features: Sequence[str], rows: int, k: int) -> np.ndarray:
+    """Levels of equal size are counted together, which leaves at most sqrt(2 * rows) sizes per feature to collect."""
+    levels = long_values(table, features).groupBy("feature_no", "value").agg(F.count("*").alias("size"))
+    sizes = levels.groupBy("feature_no", "size").count().toArrow()
+    feature, size, count = (column.to_numpy() for column in sizes.columns)
+    return np.bincount(feature, count * _level_terms(size, rows, k), len(features))

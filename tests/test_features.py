@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
+from arrears.functions.draws import normal_noise
 from arrears.functions.special import digamma
 from arrears.operators import components, information, selection
 from arrears.operators.neighbor_information import neighbor_redundancy, neighbor_relevance
@@ -118,6 +119,36 @@ def test_neighbour_redundancy_recovers_known_information(spark):
     )
 
 
+@pytest.mark.parametrize(("rows", "range_rows"), [(5_000, 10**6), (1_500, 60)])
+def test_neighbour_redundancy_equals_comparing_all_rows(spark, rows, range_rows):
+    rng, k = np.random.default_rng(1), 10
+    bill = np.round(rng.lognormal(3, 1.5, rows)) * (rng.random(rows) < 0.7)
+    paid = np.round(bill * rng.choice([0, 0.1, 1], rows)) + (rng.random(rows) < 0.3) * rng.integers(0, 50, rows)
+    late = np.append(np.minimum(paid[:-4] // 10, 3), [7, 8, 8, 8]).astype(np.int32)
+    table = spark.createDataFrame(pa.table({"id": np.arange(rows), "late": late, "bill": bill, "paid": paid}))
+    keys = frame_of(table.selectExpr("id", "xxhash64(12345L, id) AS key"), "id")["key"].to_numpy().view(np.uint64)
+    scales = [np.ldexp(np.rint(m * 2**20), e - 20) for m, e in (np.frexp(1 / values.std()) for values in (bill, paid))]
+    x, y = np.array([bill * scales[0], paid * scales[1]]) + 1j * normal_noise(keys, 2)
+
+    def terms(row):
+        gaps = [np.maximum(line - line[row], line[row] - line) for line in (x, y)]
+        joint, fellows = np.partition(np.maximum(*gaps), k)[k], np.flatnonzero(late == late[row])
+        own_k = min(k, len(fellows) - 1)
+        nearer = [(own < np.partition(own[fellows], own_k)[own_k]).sum() for own in gaps]
+        mixed = [own_k and digamma([rows, own_k, len(fellows), count]) @ [1, 1, -1, -1] for count in nearer]
+        return *mixed, digamma([rows, k, *((own < joint).sum() for own in gaps)]) @ [1, 1, -1, -1]
+
+    found = rows_of(neighbor_redundancy(table, ["late", "bill", "paid"], k, range_rows=range_rows))
+    assert [value for *_, value in found] == approx(np.mean(list(map(terms, range(rows))), axis=0), abs=1e-9)
+
+
+def test_one_extreme_value_leaves_neighbour_relevance_as_it_was(spark):
+    table = spark.range(6_000).selectExpr("id", "int(id % 4 = 0) AS label", "sin(id * id) + int(id % 4 = 0) AS x")
+    table = table.selectExpr("*", "IF(id = 7, 1e15, x) AS spoiled")
+    [(_, plain), (_, spoiled)] = rows_of(neighbor_relevance(table, ["x", "spoiled"]))
+    assert plain > 0.2 and spoiled == approx(plain, abs=0.002)
+
+
 def test_the_neighbour_ranking_starts_with_a_delay_and_skips_constants(spark, medium_dir):
     steps = frame_of(features.mrmr_neighbor_ranking(spark, medium_dir), "step")
     assert steps["feature"].nunique() == 20 and "education_others" not in set(steps["feature"])
