@@ -3,8 +3,13 @@
 Unlike ``rand()``, they stay the same under any row order, partitioning or task retry.
 """
 
+import math
+
 import numpy as np
 
+# The distribution function of a Poisson variable with mean 1, as far as 32 random bits can tell it from 1.
+_POISSON_STEPS = (np.cumsum([1 / math.e / math.factorial(count) for count in range(12)]) * 2**32).astype(np.uint32)
+
 
 def random_bits(seed: int, *keys: str) -> str:
     """64 random bits as a bigint."""
@@ -33,3 +38,8 @@ def normal_noise(bits: np.ndarray, count: int) -> np.ndarray:
     """Inside a task: ``count`` standard normal values for each row, by the Box-Muller transform."""
     shares = np.array([redrawn(bits, draw_no) >> 11 for draw_no in range(2 * count)]) / 2**53
     return np.sqrt(-2 * np.log1p(-shares[:count])) * np.cos(2 * np.pi * shares[count:])
+
+
+def poisson_counts(bits: np.ndarray) -> np.ndarray:
+    """Inside a task: how often each row is drawn into a bootstrap sample of a large table."""
+    return ((bits >> 32).astype(np.uint32) >= _POISSON_STEPS[:, None]).sum(axis=0, dtype=np.uint8)

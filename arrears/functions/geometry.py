@@ -108,17 +108,18 @@ def depth_for(cells: float) -> int:
 
 
 def nearest_in_tile(
-    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float
+    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float, tolerance: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's k nearest points within its radius, as (query, point, distance) sorted by query and rank.
 
-    Equal distances go to the earlier point. The tile is cut into leaves. A query scans its own leaf, and then
-    those that its narrowed radius still reaches. Only the pairs that this shortlists are measured exactly.
+    Distances that are equal, up to a relative ``tolerance``, go to the earlier point. The tile is cut into leaves.
+    A query scans its own leaf, and then those that its narrowed radius still reaches. Only the pairs that this
+    shortlists are measured exactly.
     """
     depth = depth_for(len(points) / max(_LEAF_POINTS, 8 * k))
     leaves = Cells.fit(points[:: max(len(points) // (2**depth * _SAMPLE_POINTS_PER_LEAF), 1)], depth)
     members = _rows_by_cell(np.arange(len(points)), leaves.locate(points))
-    shortlist, home = _Shortlist(queries, radius, points, members, k), leaves.locate(queries)
+    shortlist, home = _Shortlist(queries, radius, points, members, k, tolerance), leaves.locate(queries)
     shortlist.visit(np.arange(len(queries)), home)
     rows, cells = leaves.within(queries, reach * np.sqrt(shortlist.bound))
     shortlist.visit(rows[cells != home[rows]], cells[cells != home[rows]])
@@ -128,6 +129,9 @@ def nearest_in_tile(
         distance = np.sqrt(sum((mine[query] - theirs[point]) ** 2 for mine, theirs in zip(queries.T, points.T)))
     order = np.lexsort((point, distance, query))
     query, point, distance = query[order], point[order], distance[order]
+    is_further = (distance > np.roll(distance, 1) * (1 + tolerance)) | (query != np.roll(query, 1))
+    order = np.argsort(is_further.cumsum() * len(points) + point, kind="stable")
+    point, distance = point[order], distance[order]
     rank = np.arange(len(query)) - np.searchsorted(query, query)
     kept = (rank < k) & (distance <= radius[query])
     return query[kept], point[kept], distance[kept]
@@ -140,8 +144,15 @@ class _Shortlist:
     """
 
     def __init__(
-        self, queries: np.ndarray, radius: np.ndarray, points: np.ndarray, leaves: dict[int, np.ndarray], k: int
+        self,
+        queries: np.ndarray,
+        radius: np.ndarray,
+        points: np.ndarray,
+        leaves: dict[int, np.ndarray],
+        k: int,
+        tolerance: float,
     ):
+        self._widening = (1 + tolerance) ** 2
         self.bound = np.minimum(radius, _ENDLESS) ** 2 * (1 + _SLACK)
         self._queries, self._points, self._leaves, self._k = _tame(queries), _tame(points), leaves, k
         self._best = np.full((len(queries), k), np.inf)
@@ -171,7 +182,7 @@ class _Shortlist:
 
         at_most = np.hstack([self._best[rows], at_least + 2 * error[hit, None]])
         self._best[rows] = np.partition(at_most, self._k - 1, axis=1)[:, : self._k]
-        self.bound[rows] = np.minimum(self.bound[rows], self._best[rows, -1])
+        self.bound[rows] = np.minimum(self.bound[rows], self._best[rows, -1] * self._widening)
         row, column = np.nonzero(at_least <= self.bound[rows, None])
         self._found.append((rows[row], leaf[column], at_least[row, column]))
 

@@ -1,13 +1,14 @@
 """From the raw sheet to the stored training sets: original features, principal components and selected features."""
 
 import logging
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arrears.functions.sql import zero_below
-from arrears.models.scorer import PROJECTION_TABLE
+from arrears.models.scorer import Preparation
 from arrears.operators.cleaning import clean, normalize_columns
 from arrears.operators.components import fit_components
 from arrears.operators.distributions import count_values, describe
@@ -16,14 +17,28 @@ from arrears.operators.neighbors import APPROXIMATE, EXACT
 from arrears.operators.oversampling import synthetic_rows, with_synthetic
 from arrears.operators.rows import long_values, name_features
 from arrears.operators.sampling import SPLIT_SEED, TEST_SHARE, class_balance, stratified_split
-from arrears.operators.scaling import drop_constant, feature_extremes, numeric_features, standardize
-from arrears.operators.selection import ESTIMATORS, SELECTED_FEATURES, select_features
+from arrears.operators.scaling import (
+    apply_scaler,
+    drop_constant,
+    feature_extremes,
+    fit_scaler,
+    numeric_features,
+    standardize,
+)
+from arrears.operators.selection import (
+    ESTIMATORS,
+    RANKED_FEATURES,
+    SELECTED_FEATURES,
+    binned_relevance,
+    select_features,
+    top_features,
+)
 from arrears.schema import CLEAN_COLUMNS
 from arrears.session import concurrently
 from arrears.sources.files import write_json
 from arrears.sources.splits import SPLIT_KEYS, WRITERS, feature_columns, read_splits, train_rows, write_splits
 from arrears.sources.stages import Stages
-from arrears.sources.tables import require_columns, table_path, write_table
+from arrears.sources.tables import require_columns, write_table
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +71,7 @@ def split_cleaned(
 ) -> DataFrame:
     """Encode and split accounts that are already cleaned, such as merged exports. Ids must be unique."""
     encoded = encode(restore_types(cleaned))
+    Preparation().save(cleaned.sparkSession, output)
     stored = write_splits(stratified_split(encoded, test_share, seed), output, file_format)
     for row in write_table(class_balance(stored), f"{output}/class_balance").collect():
         log.info("%s has %d rows, %.1f%% with label %d", row.split_name, row.split_rows, 100 * row.share, row.label)
@@ -74,7 +90,7 @@ def build_pca_dataset(
 ) -> DataFrame:
     """Write both sets as principal components of the train rows, and save the projection for scoring."""
     projection = fit_components(train_rows(splits), feature_columns(splits)).projection(components)
-    write_table(projection.to_table(splits.sparkSession), table_path(output, PROJECTION_TABLE))
+    Preparation.projecting(projection).save(splits.sparkSession, output)
     log.info("Kept %d principal components", len(projection.components))
     return write_splits(projection.transform(splits, keep=SPLIT_KEYS), output, file_format)
 
@@ -93,11 +109,23 @@ def build_mrmr_dataset(
     """
     splits = zero_fill(splits, feature_columns(splits))
     information = ESTIMATORS[estimator](train_rows(splits), feature_columns(splits))
-    chosen = select_features(information, features)
-    constant = [name for name in feature_columns(splits) if name not in information.relevance]
-    write_json(splits.sparkSession, f"{output}/selection.json", {"chosen": chosen, "constant": constant})
-    log.info("Chose %s; dropped the constant features %s", chosen, constant)
-    return write_splits(splits.select("id", *chosen, "label", "split_name"), output, file_format)
+    return _write_selection(splits, select_features(information, features), information.relevance, output, file_format)
+
+
+def build_relevance_dataset(
+    splits: DataFrame, output: str, features: int = RANKED_FEATURES, file_format: str = "parquet"
+) -> DataFrame:
+    """Like ``build_mrmr_dataset``, but with the features that say most about the label, however redundant."""
+    splits = zero_fill(splits, feature_columns(splits))
+    relevance = binned_relevance(train_rows(splits), feature_columns(splits))
+    return _write_selection(splits, top_features(relevance, features), relevance, output, file_format)
+
+
+def build_standardized_dataset(splits: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
+    """Write both sets with their numeric features as z-scores of the train rows, and save the scaler for scoring."""
+    scaler = fit_scaler(train_rows(splits), feature_columns(splits))
+    Preparation.projecting(scaler).save(splits.sparkSession, output)
+    return write_splits(apply_scaler(splits, scaler), output, file_format)
 
 
 def build_balanced_dataset(splits: DataFrame, output: str, approximate: bool = False) -> DataFrame:
@@ -144,3 +172,13 @@ def reload_split_summary(splits: DataFrame, output: str) -> DataFrame:
     summary = describe(count_values(long_values(standardize(reloaded, numeric), numeric, ["split_name"]), keys), keys)
     figures = (f"{zero_below(name, 1e-9)} AS {name}" for name, kind in summary.dtypes if kind == "double")
     return name_features(summary.selectExpr(*keys, "n", *figures), numeric)
+
+
+def _write_selection(
+    splits: DataFrame, chosen: list[str], varying: Collection[str], output: str, file_format: str
+) -> DataFrame:
+    constant = [name for name in feature_columns(splits) if name not in varying]
+    write_json(splits.sparkSession, f"{output}/selection.json", {"chosen": chosen, "constant": constant})
+    Preparation(tuple(chosen)).save(splits.sparkSession, output)
+    log.info("Chose %s; dropped the constant features %s", chosen, constant)
+    return write_splits(splits.select("id", *chosen, "label", "split_name"), output, file_format)

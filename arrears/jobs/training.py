@@ -1,6 +1,7 @@
 """Training one classifier: prepare features, tune, refit, save, and evaluate on the test set."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +12,16 @@ from arrears.models.ensemble import Trees
 from arrears.models.forest import fit_forest, tune_forest
 from arrears.models.grids import RECIPES
 from arrears.models.knn import NeighborVote, tune_neighbors
+from arrears.models.reductions import Reduction
 from arrears.models.scorer import Classifier, Preparation, Scorer
 from arrears.models.tuning import Folds, Grid, Search, balanced, candidates_of, make_folds
-from arrears.operators.components import fit_components
-from arrears.operators.selection import binned_information, select_features
-from arrears.sources.splits import feature_columns, holdout_rows, train_rows
+from arrears.sources.splits import holdout_rows, train_rows
 from arrears.sources.tables import write_table, write_tables
 
-# How each dataset is fitted to the train rows and their feature columns.
-PREPARATIONS: dict[str, Callable[[DataFrame, list[str]], Preparation]] = {
-    "original": lambda train, features: Preparation(tuple(features)),
-    "pca": lambda train, features: Preparation.projecting(fit_components(train, features).projection()),
-    "mrmr": lambda train, features: Preparation(tuple(select_features(binned_information(train, features)))),
-}
 
-
-def fit_preparation(train: DataFrame, dataset: str = "original") -> Preparation:
-    """The 'original' features, their principal components ('pca') or a selection ('mrmr')."""
-    return PREPARATIONS[dataset](train, feature_columns(train))
+def fit_preparation(train: DataFrame, dataset: str | Reduction = "original") -> Preparation:
+    """Fit a reduction, or the one of that name with its default sizes."""
+    return (Reduction(dataset) if isinstance(dataset, str) else dataset).fit(train)
 
 
 def fit_untuned(train: DataFrame, kind: str, preparation: Preparation | None = None, smote: bool = False) -> Scorer:
@@ -40,7 +33,7 @@ def fit_untuned(train: DataFrame, kind: str, preparation: Preparation | None = N
     if kind == "bayes":
         return Scorer(fit_bayes(rows), preparation)
     if kind == "knn":
-        return Scorer(NeighborVote(rows), preparation)
+        return Scorer(NeighborVote(rows, tolerance=preparation.tolerance), preparation)
     if kind == "boosting":
         return Scorer(fit_boosting(rows, preparation.features), preparation)
     return Scorer(fit_forest(rows, preparation.features, kind), preparation)
@@ -48,7 +41,15 @@ def fit_untuned(train: DataFrame, kind: str, preparation: Preparation | None = N
 
 def prepare_folds(train: DataFrame, count: int, preparation: Preparation, smote: bool = False) -> Folds:
     """The train rows as prepared vectors in ``count`` folds."""
-    return make_folds(preparation.vectors(train), preparation.feature_types(train), count, smote)
+    return prepare_foldings(train, [count], preparation, smote)[count]
+
+
+def prepare_foldings(
+    train: DataFrame, counts: Sequence[int], preparation: Preparation, smote: bool
+) -> dict[int, Folds]:
+    """``prepare_folds`` for several numbers of folds at once."""
+    types = preparation.feature_types(train)
+    return make_folds(preparation.vectors(train), types, counts, smote, preparation.tolerance)
 
 
 def tune(kind: str, datasets: Sequence[Folds], grid: Grid | None = None) -> list[tuple[Classifier, Search]]:
@@ -57,8 +58,9 @@ def tune(kind: str, datasets: Sequence[Folds], grid: Grid | None = None) -> list
     if kind == "boosting":
         return tune_boosting(datasets, candidates, measure)
     if kind == "knn":
-        return [tune_neighbors(folds, candidates, measure) for folds in datasets]
-    return [tune_forest(folds, kind, candidates, measure) for folds in datasets]
+        spark = datasets[0].rows.sparkSession
+        return concurrently(spark, lambda folds: tune_neighbors(folds, candidates, measure), datasets)
+    return tune_forest(datasets, kind, candidates, measure)
 
 
 def search_tables(spark: SparkSession, kind: str, search: Search) -> dict[str, DataFrame]:
@@ -90,18 +92,32 @@ def fit_and_score(splits: DataFrame, output: str, kind: str) -> DataFrame:
 
 
 def train_model(
-    splits: DataFrame, output: str, kind: str, dataset: str = "original", smote: bool = False, grid: Grid | None = None
+    splits: DataFrame,
+    output: str,
+    kind: str,
+    dataset: str | Reduction = "original",
+    smote: bool = False,
+    grid: Grid | None = None,
+    made_by: Preparation | None = None,
 ) -> DataFrame:
     """Train one classifier from start to end and return its test predictions.
 
     The output holds the ``model``, its ``predictions``, the evaluation tables and, as far as they apply, the
     search tables, ``feature_importance`` and ``rules``. The predictions come from the model as it was saved.
     Test rows have no part in anything before them.
+
+    If ``splits`` is a stored dataset, give the preparation that it was ``made_by``. That is saved with the model,
+    which can then score accounts that haven't been prepared.
     """
     spark, train, reports = splits.sparkSession, train_rows(splits), {}
-    preparation = fit_preparation(train, dataset)
+    preparation = saved = fit_preparation(train, dataset)
+    if made_by and made_by.projection:
+        if preparation.projection or preparation.inputs != made_by.features:
+            raise ValueError("A dataset that is already scaled or projected can't be reduced again")
+        saved = made_by
     if kind in RECIPES:
-        [(classifier, search)] = tune(kind, [prepare_folds(train, RECIPES[kind].folds, preparation, smote)], grid)
+        folds = prepare_folds(train, RECIPES[kind].folds, preparation, smote)
+        [(classifier, search)] = tune(kind, [replace(folds, tolerance=saved.tolerance)], grid)
         reports.update(search_tables(spark, kind, search))
     else:
         classifier = fit_untuned(train, kind, preparation, smote).classifier
@@ -109,9 +125,17 @@ def train_model(
         reports["feature_importance"] = classifier.importances(spark)
     if kind == "tree":
         reports["rules"] = classifier.rules(spark)
+    return save_and_evaluate(Scorer(classifier, saved), splits, output, reports, is_prepared=saved is made_by)
 
-    Scorer(classifier, preparation).save(spark, f"{output}/model")
-    scored = Scorer.load(spark, f"{output}/model").score(holdout_rows(splits))
-    predictions = write_table(scored, f"{output}/predictions")
+
+def save_and_evaluate(
+    scorer: Scorer, splits: DataFrame, output: str, reports: Mapping[str, DataFrame], is_prepared: bool = False
+) -> DataFrame:
+    """Write the ``model``, the ``predictions`` of what was saved, their evaluation and the given reports."""
+    scorer.save(splits.sparkSession, f"{output}/model")
+    saved = Scorer.load(splits.sparkSession, f"{output}/model")
+    if is_prepared:
+        saved = Scorer(saved.classifier, Preparation(saved.preparation.features))
+    predictions = write_table(saved.score(holdout_rows(splits)), f"{output}/predictions")
     write_tables({**evaluation_tables(predictions), **reports}, output)
     return predictions

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix
-from arrears.functions.sql import literal
+from arrears.functions.sql import array, literal, literal_array
 from arrears.operators.moments import value_moments
 from arrears.operators.ordering import over
 from arrears.operators.rows import long_vectors
@@ -41,17 +42,19 @@ class GaussianBayes:
     kind: ClassVar[str] = "bayes"
     classes: Sequence[ClassDensity]
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         """Likelihoods are compared as logarithms, so the score is defined however small both are."""
+        matrix = np.nan_to_num(matrix)
+        matrix *= _LARGEST / np.abs(matrix).max(axis=1, initial=_LARGEST, keepdims=True)
+        logs = np.full((2, len(matrix)), -np.inf)
+        for density in self.classes:
+            logs[density.label] = density.log_likelihood(matrix)
+        return np.exp(-np.logaddexp(0, logs[0] - logs[1])).round(SCORE_DECIMALS)
 
+    def score(self, rows: DataFrame) -> DataFrame:
         @F.arrow_udf("double")
         def probability(vectors: pa.Array) -> pa.Array:
-            matrix = np.nan_to_num(to_matrix(vectors))
-            matrix *= _LARGEST / np.abs(matrix).max(axis=1, initial=_LARGEST, keepdims=True)
-            logs = np.full((2, len(matrix)), -np.inf)
-            for density in self.classes:
-                logs[density.label] = density.log_likelihood(matrix)
-            return pa.array(np.exp(-np.logaddexp(0, logs[0] - logs[1])).round(SCORE_DECIMALS))
+            return pa.array(self.probabilities(to_matrix(vectors)))
 
         return rows.withColumn("score", probability("vector")).drop("vector")
 
@@ -66,7 +69,11 @@ class GaussianBayes:
 
     @classmethod
     def from_moments(cls, moments: DataFrame) -> "GaussianBayes":
-        by_label = bayes_parameters(moments).toPandas().sort_values("feature_no").groupby("label")
+        return cls.from_parameters(bayes_parameters(moments).toPandas())
+
+    @classmethod
+    def from_parameters(cls, parameters: pd.DataFrame) -> "GaussianBayes":
+        by_label = parameters.sort_values("feature_no").groupby("label")
         return cls(
             [
                 ClassDensity(int(label), own["class_prior"].iloc[0], own["mean"].tolist(), own["variance"].tolist())
@@ -75,24 +82,26 @@ class GaussianBayes:
         )
 
 
-def bayes_parameters(moments: DataFrame) -> DataFrame:
+def bayes_parameters(moments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The model from the moments per label and feature: n, class_prior, mean and smoothed variance.
 
-    Every variance is raised by a tiny share of the largest variance of any feature over all rows.
+    Every variance is raised by a tiny share of the largest variance of any feature over all rows. Each value
+    of the ``keys`` is a model of its own.
     """
-    feature = over(["feature_no"])
+    feature = over([*keys, "feature_no"])
     return (
         moments.selectExpr(
             "*", f"n / sum(n) {feature} AS class_prior", f"sum(n * mean) {feature} / sum(n) {feature} AS pooled_mean"
         )
         .selectExpr("*", f"sum(class_prior * (variance + pow(mean - pooled_mean, 2))) {feature} AS pooled_variance")
         .selectExpr(
+            *keys,
             "label",
             "feature_no",
             "n",
             "class_prior",
             "mean",
-            f"variance + {literal(VARIANCE_SMOOTHING)} * max(pooled_variance) OVER () AS variance",
+            f"variance + {literal(VARIANCE_SMOOTHING)} * max(pooled_variance) {over(keys)} AS variance",
         )
     )
 
@@ -100,3 +109,11 @@ def bayes_parameters(moments: DataFrame) -> DataFrame:
 def fit_bayes(rows: DataFrame) -> GaussianBayes:
     """Fit the model to rows of (label, vector)."""
     return GaussianBayes.from_moments(value_moments(long_vectors(rows, ["label"]), ["label"]))
+
+
+def fit_bayes_to_subsets(rows: DataFrame, subsets: Sequence[Sequence[int]]) -> list[GaussianBayes]:
+    """From one pass, a model for each ascending list of positions in the vectors."""
+    moments = value_moments(long_vectors(rows, ["label"]), ["label"])
+    shared = moments.selectExpr("*", f"posexplode({array(map(literal_array, subsets))}) AS (subset_no, members)")
+    parameters = bayes_parameters(shared.where("array_contains(members, feature_no)"), ["subset_no"]).toPandas()
+    return [GaussianBayes.from_parameters(parameters[parameters["subset_no"] == no]) for no in range(len(subsets))]

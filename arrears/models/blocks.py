@@ -1,8 +1,9 @@
-"""Fitting rows in the form that boosting reads hundreds of times: binned to one byte per value and packed in blocks."""
+"""Fitting rows in the form that growing trees reads again and again: one byte per value, packed in blocks."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -11,19 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix
-from arrears.functions.draws import uniform
-from arrears.functions.sql import literal_array, lookup
-from arrears.operators.rows import long_vectors
-from arrears.session import task_slots
+from arrears.functions.sql import lookup
+from arrears.models.tuning import QUANTILES, Folds, feature_quantiles
+from arrears.session import concurrently, task_slots
 
-BINS = 32
 BLOCK_ROWS = 32_768
-# A block names the models that it feeds and holds each one's margins, the log odds so far.
-BLOCK_SCHEMA = "models array<int>, bins binary, labels binary, keys binary, margins binary"
+# The cut of a node that isn't split. No bin lies beyond it, so all rows go left.
+UNSPLIT = 255
 
-_ROWS_FOR_EDGES = 10_000
-_SMALLEST_BLOCK_ROWS = 2_048
-_BLOCKS_PER_SLOT = 8
+_BLOCKS_PER_SLOT = 4
 _BLOCKS_PER_TASK = 32
 
 
@@ -34,87 +31,107 @@ class Block(NamedTuple):
     labels: np.ndarray
     keys: np.ndarray
 
+    @classmethod
+    def from_buffers(cls, bins: bytes, labels: bytes, keys: bytes) -> "Block":
+        matrix = np.frombuffer(bins, np.uint8).reshape(-1, len(labels))
+        return cls(matrix, np.frombuffer(labels, np.uint8), np.frombuffer(keys, np.uint64))
+
 
 @dataclass(frozen=True)
 class Binning:
     """The size of a fitting set and its bins: bin j of a feature ends at ``edges[feature, j]``."""
 
+    features: tuple[str, ...]
+    edges: np.ndarray
     rows: int
     defaults: int
-    edges: np.ndarray
 
     @property
     def widths(self) -> np.ndarray:
         """The number of bins of each feature."""
         return np.isfinite(self.edges).sum(axis=1) + 1
 
-    @property
-    def base_margin(self) -> float:
-        """The log odds of default before any tree."""
-        return math.log((self.defaults + 0.5) / (self.rows - self.defaults + 0.5))
-
-
-def fit_binnings(sets: DataFrame) -> dict[int, Binning]:
-    """Count the rows of each ``set_no``, and place its bin edges at the quantiles of a sample of them."""
-    sizes = sets.groupBy("set_no").agg(F.count("*"), F.sum("label")).collect()
-    if not sizes:
-        return {}
-    shares = {set_no: _ROWS_FOR_EDGES / rows for set_no, rows, _ in sizes}
-    values = long_vectors(sets.where(f"{uniform(0, 'id')} < {lookup('set_no', shares)}"), ["set_no"])
-    quantiles = f"percentile_approx(value, {literal_array(no / BINS for no in range(BINS))}, {16 * BINS})"
-    found = values.groupBy("set_no", "feature_no").agg(F.expr(f"array_remove(array_distinct({quantiles}), max(value))"))
-    edges: dict[int, list] = {set_no: [] for set_no in shares}
-    for set_no, _, own in sorted(found.collect()):
-        edges[set_no].append([*own, *[np.inf] * (BINS - len(own))])
-    return {set_no: Binning(rows, defaults, np.array(edges[set_no])) for set_no, rows, defaults in sizes}
-
-
-def pack_blocks(
-    sets: DataFrame, binnings: Mapping[int, Binning], models: Mapping[int, Sequence[int]], block_rows: int
-) -> tuple[DataFrame, int]:
-    """The blocks of the sets that feed the given ``models``, and the number of tasks that they are dealt to.
-
-    While there are too few blocks to occupy the cluster, each is copied into lanes that take its models in turn.
-    """
-    slots = task_slots(sets.sparkSession)
-    model_rows = sum(binnings[set_no].rows * len(own) for set_no, own in models.items())
-    block_rows = min(block_rows, max(math.ceil(model_rows / slots), _SMALLEST_BLOCK_ROWS))
-    counts = {set_no: math.ceil(binnings[set_no].rows / block_rows) for set_no in models}
-    firsts = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist()))
-    total = sum(counts.values())
-    lanes = min(*map(len, models.values()), slots, math.ceil(_BLOCKS_PER_SLOT * slots / total))
-    tasks = max(min(total * lanes, slots), math.ceil(total / _BLOCKS_PER_TASK))
-
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        set_no, block_no = rows["set_no"][0].as_py(), rows["block_no"][0].as_py()
-        binning, shares = binnings[set_no], [models[set_no][lane::lanes] for lane in range(lanes)]
-        bins = [np.searchsorted(edges, values) for edges, values in zip(binning.edges, to_matrix(rows["vector"]).T)]
-        return pa.table(
-            {
-                "task": pa.array([(block_no * lanes + lane) % tasks for lane in range(lanes)], pa.int32()),
-                "models": pa.array(shares, pa.list_(pa.int32())),
-                "bins": [np.array(bins, np.uint8).tobytes()] * lanes,
-                "labels": [rows["label"].to_numpy().astype(np.uint8).tobytes()] * lanes,
-                "keys": [rows["key"].to_numpy().tobytes()] * lanes,
-                "margins": [np.full(len(own) * len(rows), binning.base_margin, np.float32).tobytes() for own in shares],
-            }
+    def thresholds(self, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        return self.edges[feature, np.where(cut == UNSPLIT, 0, cut)]
+
+
+@dataclass(frozen=True)
+class FittingSets:
+    """Rows of (set_no, id, label, vector), and the binning of each set."""
+
+    rows: DataFrame
+    binnings: Sequence[Binning]
+
+    @classmethod
+    def single(cls, rows: DataFrame, features: Sequence[str], bins: int) -> "FittingSets":
+        return cls._counted(rows.withColumn("set_no", F.lit(0)), [(features, feature_quantiles(rows))], bins)
+
+    @classmethod
+    def of_folds(cls, datasets: Sequence[Folds], bins: int) -> "FittingSets":
+        """The fitting sets of all datasets, numbered through. Those of one dataset share its bins."""
+        tables, layouts = [], []
+        for folds, quantiles in zip(datasets, concurrently(datasets[0].rows.sparkSession, _quantiles, datasets)):
+            tables.append(folds.fitting(range(folds.count + 1)).withColumn("set_no", F.col("set_no") + len(layouts)))
+            layouts += [(folds.features, quantiles)] * (folds.count + 1)
+        return cls._counted(reduce(DataFrame.unionByName, tables), layouts, bins)
+
+    @classmethod
+    def _counted(cls, rows: DataFrame, layouts: Sequence[tuple[Sequence[str], np.ndarray]], bins: int) -> "FittingSets":
+        sizes = sorted(rows.groupBy("set_no").agg(F.count("*"), F.sum("label")).collect())
+        if len(sizes) < len(layouts):
+            raise ValueError("There are too few rows: a fitting set is empty")
+        pairs = zip(layouts, sizes)
+        return cls(rows, [Binning(tuple(names), _edges(values, bins), *size[1:]) for (names, values), size in pairs])
+
+    def blocks(self, set_of_unit: Sequence[int], block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, int]:
+        """The blocks as (units, bins, labels, keys), and the number of tasks that they are dealt to.
+
+        A unit is a group of trees or models that learn from one set. While there are too few blocks to occupy the
+        cluster, each is copied into lanes that take its units in turn. Sums over blocks are exact, so no model
+        depends on how they are cut or dealt.
+        """
+        slots, units = task_slots(self.rows.sparkSession), _units_by_set(set_of_unit)
+        counts = {set_no: math.ceil(self.binnings[set_no].rows / block_rows) for set_no in units}
+        firsts, total = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist())), sum(counts.values())
+        lanes = min(*map(len, units.values()), math.ceil(_BLOCKS_PER_SLOT * slots / total))
+        tasks = max(min(total * lanes, slots), math.ceil(total / _BLOCKS_PER_TASK))
+        edges = {set_no: self.binnings[set_no].edges for set_no in units}
+
+        def pack(rows: pa.Table) -> pa.Table:
+            set_no, block_no = rows["set_no"][0].as_py(), rows["block_no"][0].as_py()
+            bins = [np.searchsorted(own, values) for own, values in zip(edges[set_no], to_matrix(rows["vector"]).T)]
+            return pa.table(
+                {
+                    "task": pa.array([(lane * total + block_no) % tasks for lane in range(lanes)], pa.int32()),
+                    "units": pa.array([units[set_no][lane::lanes] for lane in range(lanes)], pa.list_(pa.int32())),
+                    "bins": [np.array(bins, np.uint8).tobytes()] * lanes,
+                    "labels": [rows["label"].to_numpy().astype(np.uint8).tobytes()] * lanes,
+                    "keys": [rows["key"].to_numpy().tobytes()] * lanes,
+                }
+            )
+
+        blocks = (
+            self.rows.where(F.col("set_no").isin(list(units)))
+            .selectExpr("set_no", "label", "vector", "xxhash64(id) AS key")
+            .withColumn("block_no", F.expr(f"{lookup('set_no', firsts)} + pmod(key, {lookup('set_no', counts)})"))
+            .groupBy("block_no")
+            .applyInArrow(pack, "task int, units array<int>, bins binary, labels binary, keys binary")
         )
+        return blocks.repartitionById(tasks, "task").drop("task").sortWithinPartitions("units"), tasks
+
+
+def _quantiles(folds: Folds) -> np.ndarray:
+    return folds.quantiles()
+
+
+def _edges(quantiles: np.ndarray, bins: int) -> np.ndarray:
+    """The minimum is always an edge, so any feature that varies at all can be split on."""
+    distinct = [np.setdiff1d(own[:: QUANTILES // bins], own[-1]) for own in quantiles]
+    return np.array([np.pad(own, (0, bins - len(own)), constant_values=np.inf) for own in distinct])
+
 
-    blocks = (
-        sets.where(F.col("set_no").isin(list(models)))
-        .selectExpr("set_no", "label", "vector", "xxhash64(id) AS key")
-        .withColumn("block_no", F.expr(f"{lookup('set_no', firsts)} + pmod(key, {lookup('set_no', counts)})"))
-        .groupBy("block_no")
-        .applyInArrow(pack, f"task int, {BLOCK_SCHEMA}")
-    )
-    return blocks.repartitionById(tasks, "task").drop("task"), tasks
-
-
-def unpack_blocks(batch: pa.RecordBatch) -> Iterator[tuple[Block, dict[int, np.ndarray]]]:
-    """Each block of a batch with its stored margins by model."""
-    for row in batch.to_pylist():
-        labels = np.frombuffer(row["labels"], np.uint8)
-        bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels))
-        margins = np.frombuffer(row["margins"], np.float32).reshape(-1, len(labels))
-        yield Block(bins, labels, np.frombuffer(row["keys"], np.uint64)), dict(zip(row["models"], margins))
+def _units_by_set(set_of_unit: Sequence[int]) -> Mapping[int, list[int]]:
+    units: dict[int, list[int]] = {}
+    for unit, set_no in enumerate(set_of_unit):
+        units.setdefault(set_no, []).append(unit)
+    return units

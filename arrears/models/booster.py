@@ -1,33 +1,29 @@
-"""One boosted model while it grows: what a block of rows adds to its histogram, and the splits that follow.
+"""Boosted models while they grow: what a block of rows adds to their histograms, and the splits that follow.
 
-Trees are full binary heaps: node 1 is the root and node i has the children 2i and 2i + 1. A node that isn't
-split sends all its rows left. In pass p, tree p - d gets its splits at depth d, so the nodes worked on in
-one pass make up exactly one heap, and every pass completes a tree once the first is done.
-
-Gains and leaf values are the second-order ones of Chen and Guestrin (KDD 2016). A row's gradient and
-curvature travel as the real and imaginary part of one number, so that one addition sums both.
+Trees are full binary heaps: node 1 is the root and node i has the children 2i and 2i + 1. A node that isn't split
+sends all its rows left. Gains and leaf values are the second-order ones of Chen and Guestrin (KDD 2016). A row's
+gradient and curvature travel as the real and imaginary part of one number, so that one addition sums both.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from arrears.functions.draws import redrawn
-from arrears.models.blocks import Binning, Block
+from arrears.models.blocks import UNSPLIT, Binning, Block
 from arrears.models.ensemble import Trees
 
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
-# A histogram doubles in size with every level.
+# A tree's heap doubles in size with every level.
 MAX_DEPTH = 12
 
-UNSPLIT = 255
-# A node's split on a feature's bins, and the value of the leaf at the same place in the last level.
-NODE = np.dtype([("feature", np.int16), ("cut", np.uint8), ("gain", np.float32), ("leaf", np.float32)], align=True)
 _LEAST_GAIN = 1e-6
-_ROWS_PER_CELL = 4
+# Derivatives are rounded to this many steps per unit, which makes their sums the same in any order.
+_STEPS = np.float32(2**24)
 
 
 @dataclass(frozen=True)
@@ -46,167 +42,151 @@ class BoostingSettings:
         if self.trees < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"Boosting needs at least one tree and a depth from 1 to {MAX_DEPTH}")
 
-    @property
-    def passes(self) -> int:
-        return self.trees + self.max_depth - 1
 
+class Request(NamedTuple):
+    """What tasks need for one pass of a team.
 
-@dataclass(frozen=True)
-class Booster:
-    """``nodes[t - first_tree, i]`` is node i of tree t, and ``widths`` is the number of bins of each feature."""
+    ``feature``, ``cut`` and ``leaf`` are indexed by tree, model and node. They hold the trees completed since the
+    margins were stored; the first two also hold the growing one. ``slots`` numbers the nodes to be summed at its
+    ``level``, and is -1 for all others.
+    """
 
-    settings: BoostingSettings
+    feature: np.ndarray
+    cut: np.ndarray
+    leaf: np.ndarray
+    level: int
+    slots: np.ndarray
     widths: np.ndarray
-    nodes: np.ndarray
-    first_tree: int = 0
-
-    @classmethod
-    def start(cls, settings: BoostingSettings, widths: np.ndarray) -> "Booster":
-        nodes = np.zeros((settings.trees, 2**settings.max_depth), NODE)
-        nodes["cut"] = UNSPLIT
-        return cls(settings, widths, nodes)
+    row_shares: np.ndarray
+    draw_no: int
+
+
+def advance(request: Request, block: Block, margins: np.ndarray) -> np.ndarray:
+    """The stored log odds of a block, by model and row, plus the trees that were completed since."""
+    for feature, cut, leaf in zip(request.feature, request.cut, request.leaf):
+        margins = margins + leaf.take(_walk(block, feature, cut, leaf.shape[1].bit_length() - 1))
+    return margins
+
+
+def histogram(request: Request, block: Block, margins: np.ndarray) -> np.ndarray:
+    """For each slot, the block's sum of derivatives to the left of every cut of every feature, and then the total."""
+    slots = request.slots.take(_walk(block, request.feature[-1], request.cut[-1], request.level))
+    is_drawn = (redrawn(block.keys, request.draw_no) >> 11) / 2**53 < request.row_shares[:, None]
+    chosen = np.flatnonzero(is_drawn & (slots >= 0))
+    slot, row, count = slots.take(chosen).astype(np.intp), chosen % len(block.labels), request.slots.max() + 1
+
+    probability = 1 / (1 + np.exp(-advance(request, block, margins).take(chosen).clip(-80, 80)))
+    derivatives = np.empty(len(chosen), complex)
+    derivatives.real = np.rint((probability - block.labels.take(row)) * _STEPS) / _STEPS
+    derivatives.imag = np.rint(probability * (1 - probability) * _STEPS) / _STEPS
+    lefts = []
+    for bins, width in zip(block.bins, request.widths.tolist()):
+        sums = np.zeros(count * width, complex)
+        np.add.at(sums, slot * width + bins.take(row), derivatives)
+        running = sums.reshape(count, width).cumsum(axis=1)
+        lefts.append(running[:, :-1])
+    return np.hstack([*lefts, running[:, -1:]])
+
+
+class Team:
+    """Models of one fitting set that share their depth, number of trees and seed, and so can grow in step.
+
+    A pass settles one level of one tree of each. Of two siblings only the lighter is summed; the other is what
+    remains of their parent.
+    """
+
+    def __init__(self, members: Sequence[BoostingSettings], binning: Binning):
+        self._members, self._binning, self._widths = members, binning, binning.widths
+        shape = members[0].trees, len(members), 2 ** members[0].max_depth
+        self._feature, self._cut = np.zeros(shape, np.int16), np.full(shape, UNSPLIT, np.uint8)
+        self._gain, self._leaf = np.zeros((2, *shape), np.float32)
+        self._feature_of_cut = np.arange(len(self._widths)).repeat(self._widths - 1)
+        self._rates, self._row_shares, self._feature_shares, self._min_gains = np.transpose(
+            [(one.learning_rate, one.row_share, one.feature_share, max(one.min_gain, _LEAST_GAIN)) for one in members]
+        )
+        self.base_margin = math.log((binning.defaults + 0.5) / (binning.rows - binning.defaults + 0.5))
+        self.size = len(members)
+        self._start_tree(0)
 
     @property
-    def histogram_bytes(self) -> int:
-        return self.widths.sum() * self.nodes.shape[1] * np.dtype(np.complex64).itemsize
-
-    def completed(self, pass_no: int) -> int:
-        """The number of trees that are complete before a pass."""
-        return min(max(pass_no - self.settings.max_depth + 1, 0), self.settings.trees)
-
-    def since(self, stored_pass: int, pass_no: int) -> "Booster":
-        """Just the trees that tasks need in a pass if their margins were stored before ``stored_pass``."""
-        first = self.completed(stored_pass)
-        return replace(self, nodes=self.nodes[first : pass_no + 1], first_tree=first)
-
-    def advance(self, block: Block, margins: np.ndarray, pass_no: int) -> np.ndarray:
-        """The stored log odds of a block plus the trees that were completed since."""
-        depth = self.settings.max_depth
-        for tree in range(self.first_tree, self.completed(pass_no)):
-            leaves = self.nodes["leaf"][tree - self.first_tree]
-            margins = margins + leaves.take(self._walk(block, tree, depth) - 2**depth)
-        return margins
-
-    def histogram(self, block: Block, margins: np.ndarray, pass_no: int) -> np.ndarray:
-        """The block's sums of gradient and curvature, by feature, then bin, then node of this pass."""
-        probability = 1 / (1 + np.exp(-margins))
-        derivatives = (probability - block.labels + 1j * probability * (1 - probability)).astype(np.complex64)
-        growing = self._growing(pass_no)
-        nodes = np.array([self._walk(block, tree, depth) for tree, depth in growing])
-        weights = np.concatenate([derivatives * self._sees_rows(block, tree) for tree, _ in growing])
-        heap, sums = np.intp(self.nodes.shape[1]), []
-        # Scattering rows is the slow part, so several features share one joint table and are its margins.
-        for codes, widths in _joint_codes(block.bins, self.widths.tolist(), nodes.size // heap // _ROWS_PER_CELL):
-            joint = np.zeros(math.prod(widths) * heap, np.complex64)
-            np.add.at(joint, (nodes + codes * heap).ravel(), weights)
-            for width in widths[:-1]:
-                joint = joint.reshape(width, -1, heap)
-                sums.append(joint.sum(axis=1))
-                joint = joint.sum(axis=0)
-            sums.append(joint)
-        return np.concatenate(sums, axis=None)
-
-    def best_splits(self, histogram: np.ndarray, pass_no: int) -> np.ndarray:
-        """The heap of this pass's splits from the histogram of all rows, with the leaves of the deepest."""
-        settings, heap = self.settings, self.nodes.shape[1]
-        histogram, feature = histogram.reshape(-1, heap), np.arange(len(self.widths)).repeat(self.widths)
-        total = histogram[: self.widths[0]].sum(axis=0)
-        allowed = np.zeros((len(self.widths), heap), bool)
-        for tree, depth in self._growing(pass_no):
-            allowed[:, 2**depth : 2 ** (depth + 1)] = self._sees_features(tree)[:, None]
-
-        nodes = np.flatnonzero(total.imag >= 2 * MIN_CHILD_CURVATURE)
-        # Taking each feature's sum off the next one's first bin restarts the running sum there.
-        left = histogram.take(nodes, axis=1)
-        left[self._first_bins[1:]] -= np.add.reduceat(left, self._first_bins)[:-1]
-        left.cumsum(axis=0, out=left)
-        right = total[nodes] - left
-        fit = _fit(left)
-        fit += _fit(right)
-        fit *= allowed[:, nodes][feature] & (left.imag >= MIN_CHILD_CURVATURE) & (right.imag >= MIN_CHILD_CURVATURE)
-        fit[self._first_bins + self.widths - 1] = 0
-
-        best, column = fit.argmax(axis=0), np.arange(len(nodes))
-        gain = fit[best, column] - _fit(total[nodes])
-        splits = gain > max(settings.min_gain, _LEAST_GAIN)
-        nodes, best, found, goes_left = nodes[splits], best[splits], np.zeros(heap, NODE), total.copy()
-        found["cut"] = UNSPLIT
-        found["cut"][nodes] = best - self._first_bins[feature[best]]
-        found["feature"][nodes], found["gain"][nodes] = feature[best], gain[splits]
-        goes_left[nodes] = left[best, column[splits]]
-        leaves = np.column_stack([goes_left, total - goes_left])[heap // 2 :].ravel()
-        found["leaf"] = -settings.learning_rate * leaves.real / (leaves.imag + LEAF_PENALTY)
-        return found
-
-    def record(self, found: np.ndarray, pass_no: int) -> None:
-        """Deal the result of ``best_splits`` to the trees that it belongs to."""
-        for tree, depth in self._growing(pass_no):
-            level = slice(2**depth, 2 ** (depth + 1))
-            self.nodes[tree, level] = found[level]
-            if depth == self.settings.max_depth - 1:
-                self.nodes["leaf"][tree] = found["leaf"]
-
-    @property
-    def _first_bins(self) -> np.ndarray:
-        return self.widths.cumsum() - self.widths
-
-    def _growing(self, pass_no: int) -> list[tuple[int, int]]:
-        """The (tree, depth) of every level that is split in a pass."""
-        depths = range(self.settings.max_depth)
-        return [(pass_no - depth, depth) for depth in depths if 0 <= pass_no - depth < self.settings.trees]
-
-    def _walk(self, block: Block, tree: int, depth: int) -> np.ndarray:
-        """The node at this depth of a tree that each row of the block reaches."""
-        splits, count = self.nodes[tree - self.first_tree], len(block.labels)
-        if depth == 0:
-            return np.ones(count, np.intp)
-        rows, starts, cuts = np.arange(count), splits["feature"] * np.intp(count), splits["cut"]
-        node = np.intp(2) + (block.bins[splits["feature"][1]] > cuts[1])
-        for _ in range(depth - 1):
-            node = 2 * node + (block.bins.take(starts.take(node) + rows) > cuts.take(node))
-        return node
-
-    def _sees_rows(self, block: Block, tree: int) -> np.ndarray | bool:
-        if self.settings.row_share >= 1:
-            return True
-        return self._draws(block.keys, tree) < np.uint64(self.settings.row_share * 2**64)
-
-    def _sees_features(self, tree: int) -> np.ndarray:
-        draws = self._draws(np.arange(len(self.widths), dtype=np.uint64), tree)
-        return draws <= np.sort(draws)[max(int(self.settings.feature_share * len(draws)), 1) - 1]
-
-    def _draws(self, keys: np.ndarray, tree: int) -> np.ndarray:
-        return redrawn(keys, (self.settings.seed << 32) + tree)
-
-
-def finished_trees(booster: Booster, features: Sequence[str], binning: Binning) -> Trees:
-    """The model for unbinned values. Unsplit nodes are bypassed, and the first tree adds the base margin."""
-    count, heap = booster.nodes.shape
-    place = np.arange(count * 2 * heap, dtype=np.int32).reshape(count, 2 * heap)
-    children = np.stack([place, place], axis=2)
-    for node in range(heap - 1, 0, -1):
-        children[:, node] = place[:, 2 * node : 2 * node + 2]
-        place[:, node] = np.where(booster.nodes["cut"][:, node] == UNSPLIT, place[:, 2 * node], place[:, node])
-    # Each tree's records are laid down twice: first as its splits, and then as the leaves below them.
-    nodes = np.hstack([booster.nodes, booster.nodes])
-    nodes["leaf"][0] += binning.base_margin
-    feature, cut, gain, leaf = (nodes[name].flatten() for name in NODE.names)
-    threshold = binning.edges[feature, np.where(cut == UNSPLIT, 0, cut)]
-    roots = place[:, 1]
-    return Trees("boosting", tuple(features), roots, children.reshape(-1, 2), feature, threshold, leaf, gain=gain)
-
-
-def _joint_codes(bins: np.ndarray, widths: list[int], max_cells: int) -> Iterator[tuple[np.ndarray, list[int]]]:
-    """Runs of features with at most ``max_cells`` combinations of bins, as each row's combination and the widths."""
-    codes, run = bins[0], widths[:1]
-    for own_bins, width in zip(bins[1:], widths[1:]):
-        if math.prod(run) * width <= max_cells:
-            codes, run = codes * np.int32(width) + own_bins, [*run, width]
+    def is_growing(self) -> bool:
+        return self.completed < len(self._cut)
+
+    def request(self, stored_trees: int) -> Request:
+        recent = slice(stored_trees, self.completed + 1)
+        trees = self._feature[recent], self._cut[recent], self._leaf[recent][:-1]
+        return Request(*trees, self._level, self._slots, self._widths, self._row_shares, self._draw_no)
+
+    def settle(self, summed: np.ndarray) -> None:
+        """Choose this level's splits from the histogram of all rows, and move on."""
+        sums = np.vstack([summed, self._parents - summed]) if self._level else summed
+        model, place = np.divmod(self._open, 2**self._level)
+        best, gain = self._best_cuts(sums, model)
+        splits = np.flatnonzero(gain > self._min_gains[model])
+        best, parents = best[splits], self._open[splits]
+        node, feature = (self.completed, model[splits], 2**self._level + place[splits]), self._feature_of_cut[best]
+        self._feature[node], self._gain[node] = feature, gain[splits]
+        self._cut[node] = best - self._feature_of_cut.searchsorted(feature)
+
+        self._totals[self._open] = sums[:, -1]
+        left = self._totals.copy()
+        left[parents] = sums[splits, best]
+        self._totals = np.column_stack([left, self._totals - left]).ravel()
+        self._level += 1
+        if self._level == self._members[0].max_depth or not len(splits):
+            steps = (-self._totals.real / (self._totals.imag + LEAF_PENALTY)).reshape(self.size, -1)
+            self._leaf[self.completed, :, :: self._leaf.shape[2] >> self._level] = self._rates[:, None] * steps
+            self._start_tree(self.completed + 1)
         else:
-            yield codes, run
-            codes, run = own_bins, [width]
-    yield codes, run
-
-
-def _fit(sums: np.ndarray) -> np.ndarray:
-    return sums.real**2 / (np.abs(sums.imag) + LEAF_PENALTY)
+            lighter = 2 * parents + (self._totals[2 * parents + 1].imag < self._totals[2 * parents].imag)
+            self._open, self._parents = np.append(lighter, lighter ^ 1), sums[splits]
+            self._slots = np.full(len(self._totals), -1, np.int32)
+            self._slots[lighter] = np.arange(len(lighter))
+
+    def trees(self, member: int) -> Trees:
+        """A finished model for unbinned values. Unsplit nodes are bypassed, and the first tree adds the base margin."""
+        count, _, heap = self._cut.shape
+        place = np.arange(count * 2 * heap, dtype=np.int32).reshape(count, 2 * heap)
+        children = np.stack([place, place], axis=2)
+        for node in range(heap - 1, 0, -1):
+            children[:, node] = place[:, 2 * node : 2 * node + 2]
+            place[:, node] = np.where(self._cut[:, member, node] == UNSPLIT, place[:, 2 * node], place[:, node])
+        # Each tree's records are laid down twice: first as its splits, and then as the leaves below them.
+        records = self._feature, self._cut, self._gain, self._leaf
+        feature, cut, gain, leaf = (np.tile(record[:, member], 2).ravel() for record in records)
+        leaf[: 2 * heap] += self.base_margin
+        splits = feature, self._binning.thresholds(feature, cut)
+        return Trees("boosting", self._binning.features, place[:, 1], children.reshape(-1, 2), *splits, leaf, gain=gain)
+
+    def _start_tree(self, tree: int) -> None:
+        self.completed, self._level, self._draw_no = tree, 0, (self._members[0].seed << 32) + tree
+        self._open = self._slots = np.arange(self.size, dtype=np.int32)
+        self._totals = np.zeros(self.size, complex)
+        ranks = redrawn(np.arange(len(self._widths), dtype=np.uint64), self._draw_no).argsort().argsort()
+        seen = np.maximum(np.floor(self._feature_shares * len(ranks)), 1)
+        self._is_allowed = np.append(ranks[self._feature_of_cut], len(ranks)) < seen[:, None]
+
+    def _best_cuts(self, sums: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best cut, the first among equals, and its gain."""
+        left = np.stack([sums.real, sums.imag])
+        right = left[:, :, -1:] - left
+        fit = _fit(*left)
+        fit += _fit(*right)
+        fit *= self._is_allowed[model] & (left[1] >= MIN_CHILD_CURVATURE) & (right[1] >= MIN_CHILD_CURVATURE)
+        best = fit.argmax(axis=1)
+        return best, fit[np.arange(len(best)), best] - _fit(*left[:, :, -1])
+
+
+def _walk(block: Block, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
+    """For each model and row, the node that it reaches at this depth, numbered through all models' nodes there."""
+    rows = np.arange(len(block.labels))
+    node = np.arange(len(cut))[:, None]
+    for level in range(depth):
+        own = slice(2**level, 2 ** (level + 1))
+        starts = feature[:, own] * np.intp(len(rows))
+        node = 2 * node + (block.bins.take(starts.take(node) + rows) > cut[:, own].take(node))
+    return np.broadcast_to(node, (len(cut), len(rows)))
+
+
+def _fit(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return gradient * gradient / (curvature + LEAF_PENALTY)

@@ -3,60 +3,47 @@
 MLlib's booster has no penalty on splits or leaves and no feature sample per tree, and it reads the data
 once per level, tree, candidate and fold: some 86,000 times for the default search. Here
 
-* rows are binned to one byte per value and packed into blocks once;
-* in each pass, every task sums the gradient histograms of its blocks for all models, Spark adds them up by
-  model, and only the chosen splits are collected;
-* consecutive trees are grown overlapped, one level apart, so the search takes about one pass per tree: 205.
+* rows are binned to one byte per value, packed into blocks and cached beside their log odds;
+* in each pass, every task sums the gradient histograms of its blocks for all models, and Spark adds them up in a tree;
+* a pass settles one level of every model's current tree, so the search takes at most 1,200.
 
-Because of the overlap, the upper splits of a tree are chosen from gradients that are up to ``max_depth - 1``
-trees old. Its last splits and its leaf values always use the gradients left by all earlier trees.
+Every split is chosen from the gradients that all earlier trees have left, over all rows. The loop runs on an RDD,
+as MLlib's own do, because planning a query would take longer than most of its passes.
 """
 
+import gc
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from arrears.models.blocks import BLOCK_ROWS, BLOCK_SCHEMA, Binning, fit_binnings, pack_blocks, unpack_blocks
-from arrears.models.booster import NODE, Booster, BoostingSettings, finished_trees
-from arrears.models.ensemble import Trees, validate_trees
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
+
+from arrears.models.blocks import BLOCK_ROWS, Block, FittingSets
+from arrears.models.booster import BoostingSettings, Request, Team, advance, histogram
+from arrears.models.ensemble import Trees
+from arrears.models.tree_search import Fit, search_trees
 from arrears.models.tuning import Candidate, Folds, Search
-from arrears.session import concurrently, task_slots
-from arrears.sources.workspace import RollingCheckpoint
+from arrears.session import share
+from arrears.sources.workspace import LoopState
 
+BINS = 32
 SEARCH_SEED = 42
 
-_PASSES_PER_CHECKPOINT = 8
+_PASSES_PER_UPDATE = 12
 # No task adds up the histograms of more than this many others.
-_FAN_IN = 256
-# Histograms of up to this many bytes in all are collected, which saves a stage in every pass.
-_MAX_COLLECTED_BYTES = 2 << 20
-# Below this many values, growing every candidate on all rows costs less than further passes for the winner.
-_CHEAP_VALUES = 30_000_000
-
-_PAYLOADS = StructType().add("model", "integer").add("payload", "binary")
-
+_FAN_IN = 32
 
-class _Fit(NamedTuple):
-    """One model to grow: the fitting set that it learns from and its settings."""
+# The buffers of a block, and each team's margins for it.
+_Stored = tuple[tuple[bytes, ...], dict[int, np.ndarray]]
 
-    set_no: int
-    settings: BoostingSettings
 
-
-def fit_boosting(
-    rows: DataFrame, features: Sequence[str], settings: BoostingSettings | None = None, block_rows: int = BLOCK_ROWS
-) -> Trees:
+def fit_boosting(rows: DataFrame, features: Sequence[str], settings: BoostingSettings | None = None) -> Trees:
     """Fit one model to rows of (id, label, vector)."""
-    sets, fit = rows.withColumn("set_no", F.lit(0)), _Fit(0, settings or BoostingSettings())
-    return _grow_together([fit], sets, _binnings(sets, count=1), [features], block_rows)[fit]
+    fit = Fit(0, settings or BoostingSettings())
+    return grow_boosted([fit], FittingSets.single(rows, features, BINS))[fit]
 
 
 def tune_boosting(
@@ -67,141 +54,67 @@ def tune_boosting(
     Candidates that differ only in their number of trees are the beginnings of one model.
     """
     wanted = [BoostingSettings(**{"seed": seed, **candidate}) for candidate in candidates]
-    longest = {one: replace(one, trees=max(other.trees for other in wanted)) for one in wanted}
-    distinct = list(dict.fromkeys(longest.values()))
-
-    sets, first_sets, features = _numbered_through(datasets)
-    binnings = _binnings(sets, count=len(features))
-    full_sets = [first + folds.full_set for first, folds in zip(first_sets, datasets)]
-    is_cheap = len(distinct) * sum(binnings[no].rows * len(features[no]) for no in full_sets) <= _CHEAP_VALUES
-    fits = [_Fit(no, one) for no in sorted(binnings) if is_cheap or no not in full_sets for one in distinct]
-    grown = _grow_together(fits, sets, binnings, features)
-
-    def validate(dataset: tuple[int, Folds]) -> Search:
-        first, folds = dataset
-        own_sets = range(first, first + folds.count)
-        models = [[(grown[_Fit(no, longest[one])], one.trees) for one in wanted] for no in own_sets]
-        return validate_trees(folds, candidates, models, measure)
-
-    searches = concurrently(sets.sparkSession, validate, zip(first_sets, datasets))
-    winners = [_Fit(no, wanted[search.best_no]) for no, search in zip(full_sets, searches)]
-    if is_cheap:
-        final = {_Fit(no, one): grown[_Fit(no, longest[one])].first(one.trees) for no, one in winners}
-    else:
-        final = _grow_together(winners, sets, binnings, features)
-    return [(final[winner], search) for winner, search in zip(winners, searches)]
-
-
-def _numbered_through(datasets: Sequence[Folds]) -> tuple[DataFrame, list[int], list[Sequence[str]]]:
-    """The fitting sets of all datasets in one table, each dataset's first ``set_no``, and each set's features."""
-    tables, first_sets, features = [], [], []
-    for folds in datasets:
-        first_sets.append(len(features))
-        tables.append(folds.fitting(range(folds.count + 1)).withColumn("set_no", F.col("set_no") + len(features)))
-        features += [folds.features] * (folds.count + 1)
-    return reduce(DataFrame.unionByName, tables), first_sets, features
-
-
-def _binnings(sets: DataFrame, count: int) -> dict[int, Binning]:
-    binnings = fit_binnings(sets)
-    if len(binnings) < count:
-        raise ValueError("There are too few rows: a fitting set is empty")
-    return binnings
-
-
-def _grow_together(
-    fits: Sequence[_Fit],
-    sets: DataFrame,
-    binnings: Mapping[int, Binning],
-    features: Sequence[Sequence[str]],
-    block_rows: int = BLOCK_ROWS,
-) -> dict[_Fit, Trees]:
+    longest = [replace(one, trees=max(other.trees for other in wanted)) for one in wanted]
+    grow = partial(grow_boosted, sets=FittingSets.of_folds(datasets, BINS))
+    return search_trees(datasets, candidates, measure, wanted, longest, grow)
+
+
+def grow_boosted(fits: Sequence[Fit], sets: FittingSets, block_rows: int = BLOCK_ROWS) -> dict[Fit, Trees]:
     """Grow all models in the same passes.
 
-    Margins are checkpointed every few passes. In between, tasks catch up from the few newer trees, so a
-    pass depends on nothing but the checkpoint and can be repeated on any executor.
+    Margins are stored every few passes. In between, tasks catch up from the few newer trees, so a pass depends
+    on nothing but the stored state and can be repeated on any executor.
     """
-    boosters = [Booster.start(settings, binnings[set_no].widths) for set_no, settings in fits]
-    # Listed by depth, the costly models are spread evenly when they are dealt out in turn.
-    models_of_set: dict[int, list[int]] = {}
-    for model in sorted(range(len(fits)), key=lambda no: fits[no].settings.max_depth):
-        models_of_set.setdefault(fits[model].set_no, []).append(model)
-
-    blocks, tasks = pack_blocks(sets, binnings, models_of_set, block_rows)
-    with RollingCheckpoint(blocks) as state:
-        stored = 0
-        for pass_no in range(max(fit.settings.passes for fit in fits)):
-            if pass_no - stored == _PASSES_PER_CHECKPOINT:
-                state.advance(_advanced(state.table, [one.since(stored, pass_no) for one in boosters], pass_no))
-                stored = pass_no
-            recent = [one.since(stored, pass_no) for one in boosters]
-            for found in _best_splits(state.table, tasks, recent, pass_no).to_pylist():
-                boosters[found["model"]].record(np.frombuffer(found["payload"], NODE), pass_no)
-    return {fit: finished_trees(one, features[fit.set_no], binnings[fit.set_no]) for fit, one in zip(fits, boosters)}
-
-
-def _advanced(blocks: DataFrame, boosters: Sequence[Booster], pass_no: int) -> DataFrame:
-    """The blocks with their margins brought up to a pass."""
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            margins = [
-                b"".join(boosters[model].advance(block, stored[model], pass_no).tobytes() for model in stored)
-                for block, stored in unpack_blocks(batch)
-            ]
-            yield batch.drop_columns("margins").append_column("margins", pa.array(margins, pa.binary()))
-
-    return blocks.mapInArrow(advance, BLOCK_SCHEMA)
-
-
-def _best_splits(blocks: DataFrame, tasks: int, boosters: Sequence[Booster], pass_no: int) -> pa.Table:
-    """One pass: each task's histograms, added up by model, and the splits that they give."""
-
-    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, by_model in unpack_blocks(batch):
-                for model, stored in by_model.items():
-                    booster = boosters[model]
-                    if pass_no < booster.settings.passes:
-                        margins = booster.advance(block, stored, pass_no)
-                        sums[model] = sums.get(model, 0) + booster.histogram(block, margins, pass_no)
-        yield _payloads(sums)
-
-    def sum_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _payloads({model: sums.astype(np.complex64) for model, sums in _added(batches).items()})
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _payloads(
-            {
-                model: outlines[model].best_splits(sums.reshape(outlines[model].widths.sum(), -1), pass_no)
-                for model, sums in _added(batches).items()
-            }
-        )
-
-    # Choosing splits needs the shape of each model but none of its trees.
-    outlines = [replace(booster, nodes=booster.nodes[:0]) for booster in boosters]
-    histograms = blocks.mapInArrow(sum_blocks, _PAYLOADS)
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        histograms = histograms.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
-        histograms = histograms.mapInArrow(sum_tasks, _PAYLOADS)
-    if tasks * sum(booster.histogram_bytes for booster in boosters) <= _MAX_COLLECTED_BYTES:
-        return pa.Table.from_batches(choose(histograms.toArrow().to_batches()))
-    reducers = min(len(boosters), task_slots(blocks.sparkSession))
-    return histograms.repartitionById(reducers, "model").mapInArrow(choose, _PAYLOADS).toArrow()
-
-
-def _payloads(arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    """One row per model with the bytes of its array."""
-    payloads = pa.array([array.tobytes() for array in arrays.values()], pa.binary())
-    return pa.record_batch({"model": pa.array(list(arrays), pa.int32()), "payload": payloads})
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    """Each model's histograms added up in double precision."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for model, payload in zip(batch["model"].to_pylist(), batch["payload"]):
-            sums[model] = sums.get(model, np.complex128(0)) + np.frombuffer(payload.as_buffer(), np.complex64)
-    return sums
+    lineups: dict[tuple, list[Fit]] = {}
+    for fit in fits:
+        lineups.setdefault((fit.set_no, fit.settings.max_depth, fit.settings.trees, fit.settings.seed), []).append(fit)
+    teams = [Team([fit.settings for fit in own], sets.binnings[own[0].set_no]) for own in lineups.values()]
+    starts = [(team.size, team.base_margin) for team in teams]
+    blocks, tasks = sets.blocks([own[0].set_no for own in lineups.values()], block_rows)
+    levels, kernel = max(math.ceil(math.log(tasks, _FAN_IN)), 1), share(blocks.sparkSession, _histograms)
+
+    def requests() -> dict[int, Request]:
+        return {no: team.request(stored[no]) for no, team in enumerate(teams) if team.is_growing}
+
+    with LoopState(blocks.sparkSession, blocks.rdd.map(partial(_with_base_margins, starts))) as state:
+        stored, passes = [0] * len(teams), 0
+        while any(team.is_growing for team in teams):
+            if passes == _PASSES_PER_UPDATE:
+                state.update(partial(_advanced, requests()))
+                stored, passes = [team.completed for team in teams], 0
+            in_task = partial(_run_kernel, kernel, {no: tuple(request) for no, request in requests().items()})
+            for no, sums in state.rows.mapPartitions(in_task).treeReduce(_added, levels).items():
+                teams[no].settle(sums)
+            passes += 1
+    return {fit: team.trees(no) for team, own in zip(teams, lineups.values()) for no, fit in enumerate(own)}
+
+
+def _with_base_margins(starts: Sequence[tuple[int, float]], block: Row) -> _Stored:
+    margins = {no: np.full((starts[no][0], len(block.labels)), starts[no][1], np.float32) for no in block.units}
+    return (block.bins, block.labels, block["keys"]), margins
+
+
+def _advanced(requests: Mapping[int, Request], stored: _Stored) -> _Stored:
+    buffers, margins = stored
+    block = Block.from_buffers(*buffers)
+    return buffers, {no: advance(requests[no], block, own) for no, own in margins.items() if no in requests}
+
+
+def _run_kernel(kernel: Broadcast, requests: Mapping[int, tuple], blocks: Iterator[_Stored]) -> list[dict]:
+    """The kernel is shipped once, since pickling its code anew would be a good part of a pass."""
+    # A worker collects garbage after every task. Sparing it the loaded modules saves some 50 ms each time.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return [kernel.value(requests, blocks)]
+
+
+def _histograms(requests: Mapping[int, tuple], blocks: Iterator[_Stored]) -> dict[int, np.ndarray]:
+    def of_block(stored: _Stored) -> dict[int, np.ndarray]:
+        block = Block.from_buffers(*stored[0])
+        return {no: histogram(Request(*requests[no]), block, own) for no, own in stored[1].items() if no in requests}
+
+    return reduce(_added, map(of_block, blocks), {})
+
+
+def _added(some: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    return some | {no: some[no] + sums if no in some else sums for no, sums in more.items()}

@@ -1,6 +1,5 @@
 """Fitted trees, whether one, a forest or a boosted sum: scoring, explaining and storing them as a table."""
 
-import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -11,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix
-from arrears.models.tuning import Candidate, Folds, Search
-from arrears.operators.metrics import CELLS, DECISION_THRESHOLD, add_counts
+from arrears.session import share
 from arrears.sources.tables import small_table
 
 LEAF = -1
@@ -61,7 +59,7 @@ class Trees:
 
     @classmethod
     def from_table(cls, table: DataFrame, kind: str) -> "Trees":
-        """Load one model from a table of nodes. It travels with every task, so its size is checked."""
+        """Load one model from a table of nodes. It is broadcast for scoring, so its size is checked."""
         nodes = table.where(F.col("model_kind") == kind).limit(MAX_NODES + 1).toArrow().to_pandas()
         if not 0 < len(nodes) <= MAX_NODES:
             raise ValueError(f"Expected a saved {kind} model of 1 to {MAX_NODES} nodes")
@@ -90,9 +88,11 @@ class Trees:
         return spark.createDataFrame(pa.table(nodes)).coalesce(1)
 
     def score(self, rows: DataFrame) -> DataFrame:
+        shared = share(rows.sparkSession, replace(self, rows=None, gain=None))
+
         @F.arrow_udf("double")
         def probability(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.staged_scores(to_matrix(vectors), [len(self.roots)])[0])
+            return pa.array(shared.value.staged_scores(to_matrix(vectors), [len(shared.value.roots)])[0])
 
         return rows.withColumn("score", probability("vector")).drop("vector")
 
@@ -116,9 +116,6 @@ class Trees:
         positions = np.array([features.index(name) for name in self.features] or [0])
         return replace(self, features=tuple(features), feature=positions[self.feature])
 
-    def first(self, count: int) -> "Trees":
-        return replace(self, roots=self.roots[:count])
-
     def pruned(self, max_depth: int, min_split: int = 0) -> "Trees":
         """The trees that growth would have given had it stopped at this depth and at nodes with fewer rows."""
         children = self.children.copy()
@@ -165,33 +162,6 @@ class Trees:
             trees, nodes = trees[splits].repeat(2), self.children[nodes[splits]].ravel()
 
 
-def validate_trees(
-    folds: Folds, candidates: Sequence[Candidate], models: Sequence[Sequence[tuple[Trees, int]]], measure: str
-) -> Search:
-    """Score the candidates on the held-out rows, given per fold and candidate a model and how many trees to use."""
-    per_fold = (
-        _validation_counts(folds.held_out().where(f"set_no = {fold}"), models[fold]).withColumn("set_no", F.lit(fold))
-        for fold in range(folds.count)
-    )
-    counts = add_counts(functools.reduce(DataFrame.unionByName, per_fold), ["candidate_no", "set_no"])
-    return Search.from_counts(counts, candidates, folds.count, measure)
-
-
-def _validation_counts(held_out: DataFrame, candidates: Sequence[tuple[Trees, int]]) -> DataFrame:
-    """Each task's confusion counts per ``candidate_no``. Candidates with the same model share one walk."""
-    sharing: dict[int, list[int]] = {}
-    for no, (model, _) in enumerate(candidates):
-        sharing.setdefault(id(model), []).append(no)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {cell: np.zeros(len(candidates), dtype=np.int64) for cell in CELLS}
-        for batch in filter(len, batches):
-            matrix, labels = to_matrix(batch["vector"]), batch["label"].to_numpy()
-            for nos in sharing.values():
-                scores = candidates[nos[0]][0].staged_scores(matrix, [candidates[no][1] for no in nos])
-                for cell, (label, prediction) in CELLS.items():
-                    counts[cell][nos] += ((labels == label) & ((scores > DECISION_THRESHOLD) == prediction)).sum(axis=1)
-        yield pa.record_batch({"candidate_no": np.arange(len(candidates)), **counts})
-
-    schema = ", ".join(f"{name} bigint" for name in ("candidate_no", *CELLS))
-    return held_out.select("label", "vector").mapInArrow(count, schema)
+def check_size(nodes: int) -> None:
+    if nodes > MAX_NODES:
+        raise ValueError(f"Trees are broadcast, so those used together may have at most {MAX_NODES} nodes")

@@ -1,124 +1,124 @@
-"""Decision trees and random forests, grown by MLlib.
+"""Decision trees and random forests, many models in the same passes over the data.
+
+Rows are binned once. In each pass, every task counts the labels of its blocks by tree, node, feature and bin, Spark
+adds the counts up, and only the chosen splits are collected. A pass settles one level of all trees of all folds and
+candidates, where MLlib would rebin and reread the rows for each model.
 
 Growth is greedy from the top, so a shallower tree, or one that needs more rows to split, is a pruning of the
-largest one, and a smaller forest is the start of a larger one. A search therefore fits only one model per
+largest one, and a smaller forest is the start of a larger one. A search therefore grows only one model per
 fold, impurity and leaf size, and derives all other candidates from it.
 """
 
-import functools
-import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
+from itertools import batched, groupby
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.models.ensemble import Trees, validate_trees
+from arrears.models.blocks import BLOCK_ROWS, Block, FittingSets
+from arrears.models.ensemble import Trees, check_size
+from arrears.models.grove import SPLIT, ForestSettings, Frontier, Grove, finished_trees
+from arrears.models.tree_search import Fit, search_trees
 from arrears.models.tuning import Candidate, Folds, Search
-from arrears.session import concurrently, shuffle_width
-from arrears.sources.workspace import materialize, new_folder
-
-# The deepest tree that MLlib grows; it stands for "no limit".
-UNLIMITED_DEPTH = 30
-_ROWS_PER_TASK = 4_000
-_BINS = {"tree": 64, "forest": 32}
-# A split that gains less than this per row gains only rounding noise.
-_LEAST_GAIN = 1e-12
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """``min_leaf`` and ``min_split`` are the fewest rows in a leaf and in a node that is split."""
-
-    trees: int = 1
-    max_depth: int = 5
-    min_leaf: int = 1
-    min_split: int = 2
-    impurity: str = "gini"
-    seed: int = 12345
-
+from arrears.session import share, task_slots
+from arrears.sources.workspace import cached
 
+BINS = {"tree": 64, "forest": 32}
 DEFAULT_SETTINGS = {"tree": ForestSettings(min_leaf=10), "forest": ForestSettings(trees=100, min_leaf=4)}
 
+_TREES_PER_GROVE = 25
+# No task adds up one grove's counts from more than this many others.
+_FAN_IN = 256
+_PAYLOADS = "grove int, payload binary"
+
 
 def fit_forest(rows: DataFrame, features: Sequence[str], kind: str, settings: ForestSettings | None = None) -> Trees:
     """Fit a 'tree' to all rows and features, or a 'forest' to bootstrap samples and random feature subsets."""
-    # Growing costs far more than reading, so the rows are spread over the cluster however they were stored.
-    tasks = min(1 + rows.count() // _ROWS_PER_TASK, shuffle_width(rows.sparkSession))
-    spread = rows.repartition(tasks, "id").sortWithinPartitions("id")
-    return _grow(_with_ml_vectors(spread), features, kind, settings or DEFAULT_SETTINGS[kind])
+    fit = Fit(0, settings or DEFAULT_SETTINGS[kind])
+    return grow_forests([fit], FittingSets.single(rows, features, BINS[kind]), kind)[fit]
 
 
 def tune_forest(
-    folds: Folds, kind: str, candidates: Sequence[Candidate], measure: str = "recall"
-) -> tuple[Trees, Search]:
-    """Cross-validate the candidates, and fit the best to all rows."""
-    spark = folds.rows.sparkSession
+    datasets: Sequence[Folds], kind: str, candidates: Sequence[Candidate], measure: str = "recall"
+) -> list[tuple[Trees, Search]]:
+    """Cross-validate the candidates on each dataset, and fit each one's best to all of its rows."""
     wanted = [replace(DEFAULT_SETTINGS[kind], **candidate) for candidate in candidates]
     most_trees, deepest = max(one.trees for one in wanted), max(one.max_depth for one in wanted)
-    largest = {one: replace(one, trees=most_trees, max_depth=deepest, min_split=2) for one in wanted}
-    synthetic = None if folds.synthetic is None else _with_ml_vectors(folds.synthetic)
-    converted = replace(folds, rows=_with_ml_vectors(folds.rows), synthetic=synthetic)
-
-    def fit(job: tuple[int, ForestSettings]) -> Trees:
-        return _grow(converted.fitting([job[0]]), folds.features, kind, job[1])
-
-    jobs = list(itertools.product(range(folds.count), dict.fromkeys(largest.values())))
-    fitted = dict(zip(jobs, concurrently(spark, fit, jobs)))
-
-    @functools.cache
-    def derived(fold: int, source: ForestSettings, max_depth: int, min_split: int) -> Trees:
-        return fitted[fold, source].pruned(max_depth, min_split)
-
-    models = [
-        [(derived(fold, largest[one], one.max_depth, one.min_split), one.trees) for one in wanted]
-        for fold in range(folds.count)
-    ]
-    search = validate_trees(folds, candidates, models, measure)
-    return fit((folds.full_set, wanted[search.best_no])), search
-
-
-def _with_ml_vectors(rows: DataFrame) -> DataFrame:
-    """Convert the vectors once, since every fit reads them several times."""
-    return materialize(rows.withColumn("vector", array_to_vector(F.col("vector"))))
-
-
-def _grow(rows: DataFrame, features: Sequence[str], kind: str, settings: ForestSettings) -> Trees:
-    # The variance of a 0/1 label is half its Gini impurity, so the regressor finds the classifier's splits.
-    # It also keeps sibling leaves with the same majority, which the classifier merges at a cost in ranking.
-    is_gini = settings.impurity == "gini"
-    learner = (RandomForestRegressor if is_gini else RandomForestClassifier)(
-        impurity="variance" if is_gini else settings.impurity,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf,
-        minInfoGain=_LEAST_GAIN,
-        maxBins=_BINS[kind],
-        bootstrap=kind == "forest",
-        featureSubsetStrategy="sqrt" if kind == "forest" else "all",
-        seed=settings.seed,
-    )
-    # Python has no view of a fitted model's nodes, but its saved form is a table of them. ``fit`` would also
-    # build a Python wrapper for every tree, which takes longer than growing a small forest.
-    folder = new_folder(rows.sparkSession, "fitted-trees")
-    learner._fit_java(rows.selectExpr("label", "vector AS features")).save(folder)
-    share = "prediction" if is_gini else "coalesce(get(impurityStats, 1), 0) / rawCount"
-    nodes = (
-        rows.sparkSession.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID AS tree_no",
-            "id AS node_no",
-            "split.featureIndex AS feature_no",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "leftChild AS left_node",
-            "rightChild AS right_node",
-            f"{share} AS value",
-            "rawCount AS rows",
-            "rawCount * gain AS gain",
-        )
-    )
-    return Trees.from_nodes(kind, features, nodes.toArrow().to_pandas()).pruned(settings.max_depth, settings.min_split)
+    largest = [replace(one, trees=most_trees, max_depth=deepest, min_split=2) for one in wanted]
+    grow = partial(grow_forests, sets=FittingSets.of_folds(datasets, BINS[kind]), kind=kind)
+    return search_trees(datasets, candidates, measure, wanted, largest, grow, _pruned)
+
+
+def grow_forests(fits: Sequence[Fit], sets: FittingSets, kind: str, block_rows: int = BLOCK_ROWS) -> dict[Fit, Trees]:
+    """Grow all models in the same passes."""
+
+    def groves_of(fit: Fit) -> list[Grove]:
+        parts = batched(range(fit.settings.trees if kind == "forest" else 1), _TREES_PER_GROVE)
+        return [Grove(fit.settings, sets.binnings[fit.set_no], tree_nos, kind == "forest") for tree_nos in parts]
+
+    models = {fit: groves_of(fit) for fit in fits}
+    groves = [grove for own in models.values() for grove in own]
+    blocks, tasks = sets.blocks([fit.set_no for fit, own in models.items() for _ in own], block_rows)
+    with cached(blocks):
+        while frontiers := {no: grove.frontier() for no, grove in enumerate(groves) if len(grove.waiting)}:
+            check_size(sum(len(grove.nodes) for grove in groves))
+            for found in _best_splits(blocks, tasks, frontiers).to_pylist():
+                groves[found["grove"]].settle(np.frombuffer(found["payload"], SPLIT))
+    return {fit: finished_trees(kind, own, sets.binnings[fit.set_no]) for fit, own in models.items()}
+
+
+def _pruned(trees: Trees, settings: ForestSettings) -> Trees:
+    return trees.pruned(settings.max_depth, settings.min_split)
+
+
+def _best_splits(blocks: DataFrame, tasks: int, frontiers: Mapping[int, Frontier]) -> pa.Table:
+    """One pass: each task's counts, added up by grove, and the splits that they give."""
+    shared = share(blocks.sparkSession, frontiers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for groves, alike in groupby(rows, key=lambda row: row[0].as_py()):
+            sums = {no: 0 for no in groves if no in shared.value}
+            for _, *buffers in alike:
+                block = Block.from_buffers(*(buffer.as_buffer() for buffer in buffers))
+                sums = {no: sums[no] + shared.value[no].count(block) for no in sums}
+            yield _payloads((no, _narrowed(counts)) for no, counts in sums.items())
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        rows = (row for batch in batches for row in zip(batch["grove"].to_pylist(), batch["payload"]))
+        for no, alike in groupby(rows, key=lambda row: row[0]):
+            shape, buffers = shared.value[no].shape, (payload.as_buffer() for _, payload in alike)
+            parts = (np.frombuffer(buffer, f"u{len(buffer) // math.prod(shape)}") for buffer in buffers)
+            yield no, sum(parts, np.uint64(0)).reshape(shape)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_payloads([(no, _narrowed(counts))]) for no, counts in added(batches))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _payloads((no, shared.value[no].best_splits(counts)) for no, counts in added(batches))
+
+    counts = blocks.mapInArrow(count, _PAYLOADS)
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        counts = counts.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
+        counts = counts.sortWithinPartitions("grove").mapInArrow(merge, _PAYLOADS)
+    counts = counts.repartitionById(min(len(frontiers), task_slots(blocks.sparkSession)), "grove")
+    try:
+        return counts.sortWithinPartitions("grove").mapInArrow(choose, _PAYLOADS).toArrow()
+    finally:
+        shared.destroy()
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def _payloads(arrays: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    """One row per grove with the bytes of its array."""
+    rows = {no: array.tobytes() for no, array in arrays}
+    return pa.record_batch({"grove": pa.array(list(rows), pa.int32()), "payload": pa.array(rows.values(), pa.binary())})

@@ -17,15 +17,19 @@ VOTERS = 10
 
 @dataclass(frozen=True)
 class NeighborVote:
-    """The model is its training rows of (id, label, vector), which stay a distributed table."""
+    """The model is its training rows of (id, label, vector), which stay a distributed table.
+
+    Distances that differ by no more than the relative ``tolerance`` are equal, and go to the smaller id.
+    """
 
     kind: ClassVar[str] = "knn"
     voters: DataFrame
     k: int = VOTERS
+    tolerance: float = 0.0
 
     def score(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name != "vector"]
-        votes = nearest_neighbors(rows, self.voters, self.k).groupBy("query_no", *others)
+        votes = nearest_neighbors(rows, self.voters, self.k, tolerance=self.tolerance).groupBy("query_no", *others)
         return votes.agg(F.avg("neighbor_label").alias("score")).drop("query_no")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -35,7 +39,8 @@ class NeighborVote:
 def search_neighbors(folds: Folds, candidates: Sequence[Candidate], measure: str = "f1") -> Search:
     """Cross-validate every ``k``. One join at the largest k, for all folds at once, holds all smaller votes."""
     ks = [candidate["k"] for candidate in candidates]
-    neighbors = nearest_neighbors(folds.held_out().drop("id"), folds.fitting(range(folds.count)), max(ks))
+    queries, pool = folds.held_out().drop("id"), folds.fitting(range(folds.count))
+    neighbors = nearest_neighbors(queries, pool, max(ks), tolerance=folds.tolerance)
     # The ranking leaves each query's rows together, so this grouping needs no shuffle.
     majorities = neighbors.groupBy("query_no", "set_no", "label").agg(
         F.expr(array(f"int(sum(IF(rank_no <= {k}, 2 * neighbor_label - 1, 0)) > 0)" for k in ks)).alias("by_k")
@@ -48,4 +53,4 @@ def search_neighbors(folds: Folds, candidates: Sequence[Candidate], measure: str
 def tune_neighbors(folds: Folds, candidates: Sequence[Candidate], measure: str = "f1") -> tuple[NeighborVote, Search]:
     """The vote of all training rows with the best ``k``, and the search that found it."""
     search = search_neighbors(folds, candidates, measure)
-    return NeighborVote(folds.fitting([folds.full_set]).drop("set_no"), search.best["k"]), search
+    return NeighborVote(folds.fitting([folds.full_set]).drop("set_no"), search.best["k"], folds.tolerance), search

@@ -4,7 +4,7 @@ A saved model is a folder of plain Parquet tables, which any tool can read, and
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ CLASSIFIER_TABLES = {
     "forest": "saved_trees",
     "boosting": "saved_trees",
 }
+# Rounding in a projection moves distances that should be equal apart by far less than this share.
+PROJECTED_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,35 @@ class Preparation:
         """The names of the features that the classifier sees."""
         return self.projection.components if self.projection else self.inputs
 
+    @property
+    def tolerance(self) -> float:
+        """The relative difference up to which two distances between prepared vectors are equal."""
+        return PROJECTED_TOLERANCE if self.projection else 0.0
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``preparation.json`` and any projection into the folder of a dataset or a model."""
+        if self.projection:
+            write_table(self.projection.to_table(spark), table_path(folder, PROJECTION_TABLE))
+        description = {"inputs": self.inputs, "projected_to": self.features if self.projection else None}
+        write_json(spark, f"{folder}/preparation.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Preparation | None":
+        """The preparation that was saved in a folder, if any."""
+        description = read_json(spark, f"{folder}/preparation.json")
+        if description is None:
+            return None
+        if description["projected_to"] is None:
+            return cls(tuple(description["inputs"]))
+        projection = Projection.from_table(read_table(spark, folder, PROJECTION_TABLE))
+        return cls.projecting(replace(projection, names=tuple(description["projected_to"])))
+
     def feature_types(self, table: DataFrame) -> dict[str, str]:
         """The type of each of the classifier's features, given the table that they come from."""
         types = dict(table.dtypes)
-        return {name: "double" if self.projection else types[name] for name in self.features}
+        if self.projection:
+            return {name: "boolean" if types.get(name) == "boolean" else "double" for name in self.features}
+        return {name: types[name] for name in self.features}
 
     def vectors(self, table: DataFrame, keep: Sequence[str] = ("id", "label")) -> DataFrame:
         """The ``keep`` columns and the classifier's features as a ``vector``."""
@@ -71,14 +98,12 @@ class Scorer:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the tables, and the description last: a save that was cut short can't be loaded."""
-        kind, projection = self.classifier.kind, self.preparation.projection
-        write_json(spark, f"{folder}/model.json", {"kind": None})
-        write_table(self.classifier.to_table(spark), table_path(folder, CLASSIFIER_TABLES[kind]))
-        if projection:
-            write_table(projection.to_table(spark), table_path(folder, PROJECTION_TABLE))
-        description = {"kind": kind, "inputs": self.preparation.inputs, "projected": projection is not None}
+        description = {"kind": self.classifier.kind}
         if isinstance(self.classifier, NeighborVote):
-            description["k"] = self.classifier.k
+            description |= {"k": self.classifier.k, "tolerance": self.classifier.tolerance}
+        write_json(spark, f"{folder}/model.json", {"kind": None})
+        write_table(self.classifier.to_table(spark), table_path(folder, CLASSIFIER_TABLES[self.classifier.kind]))
+        self.preparation.save(spark, folder)
         write_json(spark, f"{folder}/model.json", description)
 
     @classmethod
@@ -96,14 +121,16 @@ class Scorer:
         if kind == "bayes":
             classifier, projected = GaussianBayes.from_table(table), True
         elif kind == "knn":
-            classifier, projected = NeighborVote(table, description.get("k", VOTERS)), False
+            settings = description.get("k", VOTERS), description.get("tolerance", 0.0)
+            classifier, projected = NeighborVote(table, *settings), False
         else:
             classifier = Trees.from_table(table, kind)
             projected = not set(classifier.features) <= set(FEATURES)
 
-        if description.get("projected", projected):
+        preparation = Preparation.load(spark, folder)
+        if preparation is None and description.get("projected", projected):
             preparation = Preparation.projecting(Projection.from_table(read_table(spark, folder, PROJECTION_TABLE)))
-        else:
+        elif preparation is None:
             preparation = Preparation(tuple(description.get("inputs", FEATURES)))
         if isinstance(classifier, Trees):
             classifier = classifier.reading(preparation.features)

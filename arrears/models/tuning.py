@@ -1,8 +1,8 @@
 """Cross-validation: the folds that candidates are fitted to and the table of their results."""
 
 import itertools
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -10,14 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.functions.sql import literal_array
+from arrears.operators.distributions import count_values, values_at
 from arrears.operators.metrics import measures
 from arrears.operators.oversampling import synthetic_vectors
+from arrears.operators.rows import long_vectors
 from arrears.operators.sampling import stratified_folds
+from arrears.session import once
 from arrears.sources.workspace import materialize
 
 Grid = Mapping[str, Sequence[Any]]
 Candidate = dict[str, Any]
 
+QUANTILES = 64
+
 # Mean scores this close are equal, and the earlier candidate wins.
 _TIE = 1e-12
 
@@ -33,11 +39,15 @@ class Folds:
 
     Fitting set f is every fold but f, and fitting set ``count`` is all rows, for the final model. Real rows
     are stored once. Each set has synthetic rows of its own, so none leaks into the fold it is validated on.
+    ``quantiles`` gives the ``feature_quantiles`` of the real rows. Distances between vectors that differ by no
+    more than the relative ``tolerance`` are equal.
     """
 
     features: tuple[str, ...]
     count: int
     rows: DataFrame
+    quantiles: Callable[[], np.ndarray]
+    tolerance: float = 0.0
     synthetic: DataFrame | None = None
 
     @property
@@ -57,13 +67,36 @@ class Folds:
         return real.unionByName(self.synthetic.where(F.col("set_no").isin(list(set_nos))))
 
 
-def make_folds(rows: DataFrame, types: Mapping[str, str], count: int, smote: bool = False) -> Folds:
-    """Cut rows of (id, label, vector) into folds; ``types`` names and types the vector's features."""
-    folded = materialize(stratified_folds(rows, [count]).withColumnRenamed(f"fold_{count}", "fold"))
-    folds = Folds(tuple(types), count, folded)
+def make_folds(
+    rows: DataFrame, types: Mapping[str, str], counts: Sequence[int], smote: bool = False, tolerance: float = 0.0
+) -> dict[int, Folds]:
+    """Cut rows of (id, label, vector) into each number of folds; ``types`` names and types the vector's features.
+
+    The rows are ranked and stored once, and the fitting sets of all foldings are oversampled together.
+    """
+    stored = materialize(stratified_folds(rows, counts))
+    quantiles = once(lambda: feature_quantiles(stored))
+    views = {count: stored.selectExpr("id", "label", "vector", f"fold_{count} AS fold") for count in counts}
+    foldings = {count: Folds(tuple(types), count, view, quantiles, tolerance) for count, view in views.items()}
     if not smote:
-        return folds
-    return Folds(folds.features, count, folded, materialize(_synthetic(folds.fitting(range(count + 1)), types)))
+        return foldings
+
+    *firsts, full_set = itertools.accumulate(counts, initial=0)
+    left_out = ", ".join(f"{first} + fold_{count}" for first, count in zip(firsts, counts))
+    sets_of_row = f"explode(array_except({literal_array(range(full_set + 1))}, array({left_out}))) AS set_no"
+    synthetic = materialize(_synthetic(stored.selectExpr(sets_of_row, "id", "label", "vector"), types))
+    for first, count in zip(firsts, counts):
+        own = synthetic.where(f"set_no - {first} BETWEEN 0 AND {count - 1} OR set_no = {full_set}")
+        own = own.withColumn("set_no", F.expr(f"least(set_no - {first}, {count})"))
+        foldings[count] = replace(foldings[count], synthetic=own)
+    return foldings
+
+
+def feature_quantiles(rows: DataFrame) -> np.ndarray:
+    """For each feature of the rows' ``vector``, its exact values at equal steps from its minimum to its maximum."""
+    counts = count_values(long_vectors(rows, []), ["feature_no"])
+    positions = [f"{step} * (size - 1) DIV {QUANTILES}" for step in range(QUANTILES + 1)]
+    return np.array([row.found for row in sorted(values_at(counts, ["feature_no"], positions).collect())], float)
 
 
 def balanced(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -27,16 +27,20 @@ NEGLIGIBLE = 1e-9
 
 @dataclass(frozen=True)
 class Projection:
-    """A fitted scaler and components: component j of a row is sum((value - center) / spread * weights[:, j])."""
+    """A fitted scaler and components: component j of a row is sum((value - center) / spread * weights[:, j]).
+
+    The components are called pc1 to pck unless they have ``names``.
+    """
 
     features: tuple[str, ...]
     center: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
+    names: tuple[str, ...] = ()
 
     @property
     def components(self) -> tuple[str, ...]:
-        return tuple(f"pc{no + 1}" for no in range(self.weights.shape[1]))
+        return self.names or tuple(f"pc{no + 1}" for no in range(self.weights.shape[1]))
 
     def project(self, vector: Column) -> Column:
         """The components of a vector of the features, as a vector."""
@@ -50,7 +54,7 @@ class Projection:
         return components(vector)
 
     def transform(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and pc1 to pck."""
+        """The ``keep`` columns and the components."""
         projected = with_vector(table, self.features, keep).withColumn("vector", self.project(F.col("vector")))
         return projected.selectExpr(*keep, *elements("vector", self.components))
 

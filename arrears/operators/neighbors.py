@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_lists, to_matrix
-from arrears.functions.geometry import nearest_in_tile
-from arrears.functions.sql import quoted
+from arrears.functions.geometry import Cells, nearest_in_tile
+from arrears.functions.sql import literal, quoted
 from arrears.operators.ordering import over
-from arrears.operators.tiling import Tiling, home_tile, lay_out_tiles
-from arrears.session import task_slots
+from arrears.operators.tiling import home_tile, lay_out_tiles, other_tiles
+from arrears.session import share, task_slots
 from arrears.sources.workspace import materialize
 
 EXACT = 1.0
@@ -32,12 +33,17 @@ APPROXIMATE = 0.5
 TILE_ROWS = 100_000
 _MAX_BROADCAST_TILES = 1_000_000
 _TASKS_PER_SLOT = 2
-_TILES_PER_TASK = 8
+_LANES_PER_TASK = 8
 _MEETING = ["task", "set_no", "tile", "lane"]
 
 
 def nearest_neighbors(
-    queries: DataFrame, pool: DataFrame, k: int, reach: float = EXACT, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    pool: DataFrame,
+    k: int,
+    reach: float = EXACT,
+    tile_rows: int = TILE_ROWS,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """For each query its k nearest pool rows (all if fewer) by Euclidean distance, ties to the smaller id.
 
@@ -48,59 +54,77 @@ def nearest_neighbors(
 
     With a ``reach`` below 1, cells are skipped that come no closer than this share of the radius. The
     distances returned are then still true, and at most 1 / reach times those of the exact neighbours.
+    Distances that differ by no more than the relative ``tolerance`` are a tie.
     """
     if "set_no" not in pool.columns:
         one_set = [side.withColumn("set_no", F.lit(0)) for side in (queries, pool)]
-        return nearest_neighbors(*one_set, k, reach, tile_rows).drop("set_no")
+        return nearest_neighbors(*one_set, k, reach, tile_rows, tolerance).drop("set_no")
 
     queries, pool = (side.withColumn("vector", F.col("vector").cast("array<double>")) for side in (queries, pool))
     pool = materialize(_without_surplus_copies(pool, k))
+    cells = lay_out_tiles(pool, tile_rows)
     search = _Search(
-        tilings=lay_out_tiles(pool, tile_rows),
+        cells=share(pool.sparkSession, cells),
+        tiles=sum(2**own.depth for own in cells.values()),
         query_columns=[*(name for name in queries.columns if name != "vector"), "query_no"],
         neighbor_columns=[name for name in pool.columns if name.startswith("neighbor_")],
         k=k,
         reach=reach,
+        tolerance=tolerance,
         lane_rows=tile_rows,
     )
-    tile = home_tile(search.tilings)
+    tile, first, later = home_tile(search.cells), Observation(), Observation()
     pool = pool.withColumn("tile", tile)
-    queries = queries.where(F.col("set_no").isin(list(search.tilings)))
-    at_home = materialize(queries.withColumns({"tile": tile, "query_no": F.monotonically_increasing_id()}))
-    found = search.first_visit(at_home, pool)
-    if any(tiling.tiles > 1 for tiling in search.tilings.values()):
-        found = materialize(found)
-        found = search.later_visits(found, pool).unionByName(found.select(*search.query_columns, "found"))
-    rank = over(["query_no"], ", ".join(["distance", *search.neighbor_columns]))
+    queries = queries.where(F.col("set_no").isin(list(cells)))
+    queries = queries.withColumns({"tile": tile, "query_no": F.monotonically_increasing_id()})
+    at_home = materialize(queries.observe(first, F.expr("count(*) AS visits")))
+    found = search.first_visit(at_home, pool, first.get["visits"])
+    if search.tiles > len(cells):
+        found = materialize(found.observe(later, F.expr("coalesce(sum(size(tiles)), 0) AS visits")))
+        further = search.later_visits(found, pool, later.get["visits"])
+        found = further.unionByName(found.select(*search.query_columns, "found"))
     candidates = found.selectExpr(*map(quoted, search.query_columns), "inline(found)")
-    return candidates.selectExpr("*", f"row_number() {rank} AS rank_no").where(f"rank_no <= {k}")
+    return _ranked(candidates, search.neighbor_columns, tolerance).where(f"rank_no <= {k}")
+
+
+def _ranked(candidates: DataFrame, tie_breakers: list[str], tolerance: float) -> DataFrame:
+    columns, nearness = list(map(quoted, candidates.columns)), "distance"
+    if tolerance:
+        by_distance, nearness = over(["query_no"], "distance"), "_tier"
+        is_further = f"distance > lag(distance) {by_distance} * {literal(1 + tolerance)} AS _is_further"
+        tier = f"count_if(_is_further) {by_distance} AS _tier"
+        candidates = candidates.selectExpr("*", is_further).selectExpr("*", tier)
+    rank = over(["query_no"], ", ".join([nearness, *tie_breakers]))
+    return candidates.selectExpr(*columns, f"row_number() {rank} AS rank_no")
 
 
 @dataclass(frozen=True)
 class _Search:
     """The two steps of one join. A task holds one tile and at most about ``lane_rows`` queries at a time."""
 
-    tilings: Mapping[int, Tiling]
+    cells: Broadcast[Mapping[int, Cells]]
+    tiles: int
     query_columns: list[str]
     neighbor_columns: list[str]
     k: int
     reach: float
+    tolerance: float
     lane_rows: int
 
-    def first_visit(self, queries: DataFrame, pool: DataFrame) -> DataFrame:
+    def first_visit(self, queries: DataFrame, pool: DataFrame, visits: int) -> DataFrame:
         """Per query: what it ``found`` at home, its ``radius`` and the other ``tiles`` it has to see."""
 
         def visit(asking: pa.Table, tile: pa.Table) -> pa.Table:
             found, radius = self._search_tile(asking, np.full(len(asking), np.inf), tile)
-            tiling, home = self.tilings[asking["set_no"][0].as_py()], asking["tile"][0].as_py()
-            tiles = tiling.other_tiles(to_matrix(asking["vector"]), self.reach * radius, home)
+            cells, home = self.cells.value[asking["set_no"][0].as_py()], asking["tile"][0].as_py()
+            tiles = other_tiles(cells, to_matrix(asking["vector"]), self.reach * radius, home)
             carried = {name: asking[name] for name in [*self.query_columns, "vector"]}
             return pa.table({**carried, "radius": radius, "tiles": tiles, "found": found})
 
         carried = queries.select(*self.query_columns, "vector").schema.toNullable().toDDL()
-        return self._meet(queries, pool, visit, f"{carried}, radius double, tiles array<bigint>")
+        return self._meet(queries, pool, visits, visit, f"{carried}, radius double, tiles array<bigint>")
 
-    def later_visits(self, first: DataFrame, pool: DataFrame) -> DataFrame:
+    def later_visits(self, first: DataFrame, pool: DataFrame, visits: int) -> DataFrame:
         """Per query and further tile: what it ``found`` there within its radius."""
 
         def visit(asking: pa.Table, tile: pa.Table) -> pa.Table:
@@ -108,19 +132,16 @@ class _Search:
             return pa.table({**{name: asking[name] for name in self.query_columns}, "found": found})
 
         queries = first.select(*self.query_columns, "vector", "radius", F.explode("tiles").alias("tile"))
-        return self._meet(queries, pool, visit, first.select(*self.query_columns).schema.toNullable().toDDL())
+        return self._meet(queries, pool, visits, visit, first.select(*self.query_columns).schema.toNullable().toDDL())
 
-    def _meet(
-        self, queries: DataFrame, pool: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], columns: str
-    ) -> DataFrame:
+    def _meet(self, queries: DataFrame, pool: DataFrame, visits: int, visit: Callable, columns: str) -> DataFrame:
         """Bring each tile together with its visitors, copying it once for every ``lane_rows`` of them."""
         lanes = queries.groupBy("set_no", "tile").agg(F.expr(f"ceil(count(*) / {self.lane_rows}) AS lanes"))
-        tiles = sum(tiling.tiles for tiling in self.tilings.values())
-        if tiles <= _MAX_BROADCAST_TILES:
+        if self.tiles <= _MAX_BROADCAST_TILES:
             lanes = F.broadcast(lanes)
         # Searches cost far more than their bytes suggest, so they are dealt out in turn instead of by size.
-        slots = task_slots(pool.sparkSession)
-        tasks = max(slots, min(tiles, _TASKS_PER_SLOT * slots), tiles // _TILES_PER_TASK)
+        slots, most_lanes = task_slots(pool.sparkSession), self.tiles + visits // self.lane_rows
+        tasks = max(slots, min(most_lanes, _TASKS_PER_SLOT * slots), most_lanes // _LANES_PER_TASK)
         visitors = _deal(queries, lanes, "pmod(xxhash64(query_no), lanes)", tasks)
         copies = _deal(pool, lanes, "explode(sequence(0L, lanes - 1))", tasks)
         neighbor = pool.select(*self.neighbor_columns).schema.toNullable().toDDL()
@@ -133,12 +154,12 @@ class _Search:
         query, point, distance = np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
         if len(tile):
             query, point, distance = nearest_in_tile(
-                to_matrix(asking["vector"]), radius, to_matrix(tile["vector"]), self.k, self.reach
+                to_matrix(asking["vector"]), radius, to_matrix(tile["vector"]), self.k, self.reach, self.tolerance
             )
         details = [tile[name].take(point).combine_chunks() for name in self.neighbor_columns]
         neighbors = pa.StructArray.from_arrays([distance, *details], ["distance", *self.neighbor_columns])
         counts, narrowed = np.bincount(query, minlength=len(asking)), radius.copy()
-        narrowed[counts == self.k] = distance[np.cumsum(counts)[counts == self.k] - 1]
+        narrowed[counts == self.k] = distance[np.cumsum(counts)[counts == self.k] - 1] * (1 + 2 * self.tolerance)
         return to_lists(neighbors, counts), narrowed
 
 

@@ -43,7 +43,7 @@ def shortfalls(sets: DataFrame) -> dict[int, Shortfall]:
 
 def fellow_neighbors(rows: DataFrame, k: int = NEIGHBORS, reach: float = EXACT) -> DataFrame:
     """Each row's k nearest other rows, laid out as by ``nearest_neighbors``. Ids are unique within a set."""
-    others = nearest_neighbors(rows, rows, k + 1, reach).where("id != neighbor_id")
+    others = nearest_neighbors(rows, rows.drop("position"), k + 1, reach).where("id != neighbor_id")
     ranked = others.withColumn("rank_no", F.expr(f"row_number() {over(['query_no'], 'rank_no')}"))
     return ranked.where(f"rank_no <= {k}")
 
@@ -69,18 +69,17 @@ def synthetic_vectors(sets: DataFrame, types: Sequence[str], reach: float = EXAC
         columns = ["set_no", "0L AS synthetic_no", "id AS base_id", "id AS neighbor_id", "0D AS gap"]
         return sets.where("false").selectExpr(*columns, "label", "vector")
 
-    minority = materialize(_rarer_rows(sets, needs))
-    bases = shuffled_positions(minority.select("set_no", "id"), ["set_no"], "id", seed)
+    rarer = _rarer_rows(sets, needs)
+    minority = materialize(shuffled_positions(rarer, ["set_no"], "id", seed).drop("group_size"))
     # All copies of a row share the same few neighbours, which would be hot keys. Their own vector is the same.
     fellows = fellow_neighbors(minority, NEIGHBORS, reach).selectExpr(
-        "set_no", "id", "rank_no", "neighbor_id", "IF(distance = 0, id, neighbor_id) AS donor_id"
+        "set_no", "position", "id", "rank_no", "neighbor_id", "IF(distance = 0, id, neighbor_id) AS donor_id"
     )
     parents = (
         _draws(sets, needs, seed)
-        .join(bases, ["set_no", "position"])
-        .join(fellows, ["set_no", "id", "rank_no"])
+        .join(fellows, ["set_no", "position", "rank_no"])
         .join(minority.selectExpr("set_no", "id AS donor_id", "vector AS neighbor"), ["set_no", "donor_id"])
-        .join(minority, ["set_no", "id"])
+        .join(minority.drop("position"), ["set_no", "id"])
     )
     label = lookup("set_no", {set_no: need.label for set_no, need in needs.items()})
     origin = ["set_no", "synthetic_no", F.col("id").alias("base_id"), "neighbor_id", "gap"]

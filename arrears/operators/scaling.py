@@ -3,10 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.sql import literal, quoted
+from arrears.operators.components import Projection
 from arrears.operators.moments import feature_moments
 from arrears.operators.rows import name_features
 from arrears.sources.splits import train_rows
@@ -26,8 +28,8 @@ def feature_extremes(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def varying_features(table: DataFrame, features: Sequence[str]) -> list[str]:
     """The features with more than one value, in their given order."""
-    kept = {row.feature for row in feature_extremes(table, features).collect() if row.kept}
-    return [name for name in features if name in kept]
+    varies = table.selectExpr("count(*)", *(f"min({name}) < max({name})" for name in map(quoted, features))).first()
+    return [name for name, is_varying in zip(features, varies[1:]) if is_varying]
 
 
 def drop_constant(table: DataFrame, extremes: DataFrame) -> DataFrame:
@@ -41,9 +43,29 @@ def standardize(splits: DataFrame, features: Sequence[str]) -> DataFrame:
     A feature that is constant in training is only centred. (MLlib's scaler uses the sample deviation
     and zeroes constant features, in the test set too.)
     """
-    scaled = {}
-    for row in feature_moments(train_rows(splits), features).collect():
-        name = features[row.feature_no]
-        deviation = math.sqrt(row.variance) or 1.0
-        scaled[name] = F.expr(f"(double({quoted(name)}) - {literal(row.mean)}) / {literal(deviation)}")
-    return splits.withColumns(scaled)
+    return _scaled(splits, _means_and_deviations(train_rows(splits), features))
+
+
+def fit_scaler(train: DataFrame, features: Sequence[str]) -> Projection:
+    """The scaling of ``standardize`` for the numeric features, as a projection that leaves flags as they are."""
+    scales = _means_and_deviations(train, numeric_features(train, features))
+    center, spread = np.transpose([scales.get(name, (0.0, 1.0)) for name in features])
+    return Projection(tuple(features), center, spread, np.eye(len(features)), names=tuple(features))
+
+
+def apply_scaler(table: DataFrame, scaler: Projection) -> DataFrame:
+    """The table with its numeric features scaled by the result of ``fit_scaler``."""
+    scales = dict(zip(scaler.features, zip(scaler.center, scaler.spread)))
+    return _scaled(table, {name: scales[name] for name in numeric_features(table, scaler.features)})
+
+
+def _scaled(table: DataFrame, scales: dict[str, tuple[float, float]]) -> DataFrame:
+    def z_score(name: str, mean: float, deviation: float) -> Column:
+        return F.expr(f"(double({quoted(name)}) - {literal(mean)}) / {literal(deviation)}")
+
+    return table.withColumns({name: z_score(name, *scale) for name, scale in scales.items()})
+
+
+def _means_and_deviations(train: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
+    moments = feature_moments(train, features).collect()
+    return {features[row.feature_no]: (row.mean, math.sqrt(row.variance) or 1.0) for row in moments}

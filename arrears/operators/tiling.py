@@ -1,11 +1,10 @@
 """Cutting a table of vectors into tiles of bounded size that are compact in space."""
 
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,37 +12,18 @@ from arrears.functions.arrow import to_lists, to_matrix
 from arrears.functions.draws import uniform
 from arrears.functions.geometry import SPLIT, Cells, depth_for
 from arrears.functions.sql import lookup
-from arrears.session import task_slots
+from arrears.session import share
 
+# A pool gets at least this many tiles, whatever the cluster, unless they would be tiny.
+_FEWEST_TILES = 16
 _SMALLEST_TILE_ROWS = 1_000
 _SAMPLE_ROWS_PER_CELL = 32
 _FIRST_DEPTH = 9
-# The cells travel with every task, at 32 bytes each.
-_MAX_CELLS = 2**21
+# The cells are broadcast, at 32 bytes each. Beyond this number they hold more rows, which each task cuts into leaves.
+_MAX_CELLS = 2**22
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """The tiles of one set's pool. Cells too large for one task are dealt into several ``shards``."""
-
-    cells: Cells
-    shards: int
-
-    @property
-    def tiles(self) -> int:
-        return 2**self.cells.depth * self.shards
-
-    def tile_of(self, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        return self.cells.locate(points) * self.shards + hashes % self.shards
-
-    def other_tiles(self, points: np.ndarray, radius: np.ndarray, visited: int) -> pa.ListArray:
-        """For each point, the tiles within its radius except the one already visited."""
-        rows, cells = self.cells.within(points, radius)
-        rows, tiles = rows.repeat(self.shards), (cells[:, None] * self.shards + np.arange(self.shards)).ravel()
-        return to_lists(tiles[tiles != visited], np.bincount(rows[tiles != visited], minlength=len(points)))
-
-
-def lay_out_tiles(pool: DataFrame, tile_rows: int) -> dict[int, Tiling]:
+def lay_out_tiles(pool: DataFrame, tile_rows: int) -> dict[int, Cells]:
     """The tiles of each set in a pool of (set_no, neighbor_id, vector). Samples shape them, but every row gets one.
 
     A small collected sample gives the first cells. A larger pool has each of these divided further by a task.
@@ -51,9 +31,9 @@ def lay_out_tiles(pool: DataFrame, tile_rows: int) -> dict[int, Tiling]:
     sizes = dict(pool.groupBy("set_no").count().collect())
     if not sizes:
         return {}
-    busy_cells, most_cells = 2 * task_slots(pool.sparkSession) / len(sizes), _MAX_CELLS / len(sizes)
+    few_cells, most_cells = _FEWEST_TILES / len(sizes), _MAX_CELLS / len(sizes)
     depths = {
-        set_no: depth_for(min(max(rows / tile_rows, min(busy_cells, rows // _SMALLEST_TILE_ROWS)), most_cells))
+        set_no: depth_for(min(max(rows / tile_rows, min(few_cells, rows // _SMALLEST_TILE_ROWS)), most_cells))
         for set_no, rows in sizes.items()
     }
 
@@ -65,9 +45,7 @@ def lay_out_tiles(pool: DataFrame, tile_rows: int) -> dict[int, Tiling]:
     sample = sample_for(first_depths).toArrow().sort_by("neighbor_id")
     points, set_nos = to_matrix(sample["vector"]), sample["set_no"].to_numpy()
     cells = {set_no: Cells.fit(points[set_nos == set_no], depth) for set_no, depth in first_depths.items()}
-    if depths != first_depths:
-        cells = _divided(cells, depths, sample_for(depths))
-    return {no: Tiling(cells[no], shards=math.ceil(sizes[no] / 2 ** depths[no] / tile_rows)) for no in sizes}
+    return cells if depths == first_depths else _divided(cells, depths, sample_for(depths))
 
 
 def _divided(cells: Mapping[int, Cells], depths: Mapping[int, int], sample: DataFrame) -> dict[int, Cells]:
@@ -76,24 +54,29 @@ def _divided(cells: Mapping[int, Cells], depths: Mapping[int, int], sample: Data
         splits = cells[set_no].split_cell(cell, to_matrix(rows.sort_by("neighbor_id")["vector"]), depths[set_no])
         return pa.table({"set_no": [set_no], "splits": [splits.tobytes()]})
 
-    located = sample.withColumn("tile", home_tile({set_no: Tiling(own, 1) for set_no, own in cells.items()}))
+    located = sample.withColumn("tile", home_tile(share(sample.sparkSession, cells)))
     further = {set_no: bytearray() for set_no in cells}
     for row in located.groupBy("set_no", "tile").applyInArrow(divide, "set_no bigint, splits binary").collect():
         further[row.set_no] += row.splits
     return {no: own.deepened(depths[no], np.frombuffer(further[no], SPLIT)) for no, own in cells.items()}
 
 
-def home_tile(tilings: Mapping[int, Tiling]) -> Column:
+def home_tile(cells: Broadcast[Mapping[int, Cells]]) -> Column:
     """The tile that a row's ``vector`` belongs to in its set."""
 
     @F.arrow_udf("bigint")
-    def locate(set_nos: pa.Array, vectors: pa.Array, hashes: pa.Array) -> pa.Array:
-        set_nos, points, hashes = set_nos.to_numpy(), to_matrix(vectors), hashes.to_numpy()
+    def locate(set_nos: pa.Array, vectors: pa.Array) -> pa.Array:
+        set_nos, points = set_nos.to_numpy(), to_matrix(vectors)
         tiles = np.zeros(len(points), dtype=np.int64)
         for set_no in np.unique(set_nos):
-            rows = set_nos == set_no
-            tiles[rows] = tilings[set_no].tile_of(points[rows], hashes[rows])
+            tiles[set_nos == set_no] = cells.value[set_no].locate(points[set_nos == set_no])
         return pa.array(tiles)
 
     # Known to be filled, the tile isn't computed a second time for a join's null check.
-    return F.coalesce(locate("set_no", "vector", F.xxhash64("vector")), F.lit(0))
+    return F.coalesce(locate("set_no", "vector"), F.lit(0))
+
+
+def other_tiles(cells: Cells, points: np.ndarray, radius: np.ndarray, visited: int) -> pa.ListArray:
+    """For each point, the tiles within its radius except the one already visited."""
+    rows, tiles = cells.within(points, radius)
+    return to_lists(tiles[tiles != visited], np.bincount(rows[tiles != visited], minlength=len(points)))

@@ -1,6 +1,8 @@
 """The Spark session that the command line runs in, and helpers for using a cluster's width."""
 
+import functools
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -58,6 +60,17 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """``compute``, run only the first time that any thread asks for its result."""
+    lock, remembered = threading.Lock(), functools.cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def share(spark: SparkSession, value: Item) -> Broadcast[Item]:
     """Broadcast an object of bounded size together with its classes, which executors needn't have installed."""
     return spark.sparkContext.broadcast(_WithClasses(value))

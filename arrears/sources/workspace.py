@@ -3,9 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from arrears.sources.files import locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
 
+_UPDATES_PER_CHECKPOINT = 8
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -57,8 +59,7 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = locate(spark, folder)
-        system.delete(location, True)
+        _remove_own(spark, folder)
 
 
 @contextmanager
@@ -84,24 +85,48 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(stored) if (size.get["bytes"] or 0) <= max_bytes else stored
 
 
-class RollingCheckpoint:
-    """The state of an iterative job. Only the latest of the checkpoints it makes is kept on disk."""
+class LoopState:
+    """The cached ``rows`` of an iterative job.
 
-    def __init__(self, initial: DataFrame):
-        self.table = materialize(initial)
-
-    def advance(self, following: DataFrame) -> None:
-        stored = materialize(following)
-        self._discard()
-        self.table = stored
+    Lost parts are recomputed from a reliable checkpoint, which is renewed every few updates. Only the latest of
+    those is kept on disk. An update is carried out by the next job that reads the rows.
+    """
 
-    def __enter__(self) -> "RollingCheckpoint":
+    def __init__(self, spark: SparkSession, initial: RDD):
+        shared_folder(spark)
+        self._spark, self._updates = spark, 0
+        self._previous: RDD | None = None
+        self._checkpoint: str | None = None
+        self.rows = initial.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def update(self, change: Callable) -> None:
+        self._release_older()
+        self._previous, self.rows = self.rows, self.rows.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            self.rows.checkpoint()
+
+    def __enter__(self) -> "LoopState":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._discard()
-
-    def _discard(self) -> None:
-        own_files = self.table._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        system, location = locate(self.table.sparkSession, own_files)
-        system.delete(location, True)
+        self._release_older()
+        self.rows.unpersist()
+        self._keep_checkpoint(None)
+
+    def _release_older(self) -> None:
+        if self._previous is not None:
+            self._previous.unpersist()
+        if self.rows.isCheckpointed():
+            self._keep_checkpoint(self.rows.getCheckpointFile())
+
+    def _keep_checkpoint(self, folder: str | None) -> None:
+        if self._checkpoint:
+            _remove_own(self._spark, self._checkpoint)
+        self._checkpoint = folder
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this module has made."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)

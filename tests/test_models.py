@@ -8,12 +8,15 @@ from pyspark.errors import PythonException
 from pytest import approx
 
 from arrears.jobs import training
+from arrears.models.blocks import FittingSets
 from arrears.models.booster import BoostingSettings
-from arrears.models.boosting import fit_boosting, tune_boosting
-from arrears.models.forest import ForestSettings, fit_forest, tune_forest
+from arrears.models.boosting import fit_boosting, grow_boosted, tune_boosting
+from arrears.models.forest import BINS, fit_forest, grow_forests, tune_forest
 from arrears.models.grids import MODEL_KINDS, RECIPES, WIDE_GRIDS
+from arrears.models.grove import UNLIMITED_DEPTH, ForestSettings
 from arrears.models.knn import search_neighbors
 from arrears.models.scorer import Preparation, Scorer
+from arrears.models.tree_search import Fit
 from arrears.models.tuning import Search, candidates_of
 from arrears.plans import features_sql
 from arrears.plans import training as queries
@@ -88,15 +91,96 @@ def test_one_neighbour_join_gives_the_f1_of_every_k(folds):
     assert search.scores[:, 1] == approx([2 * (flags @ labels) / (flags.sum() + labels.sum()) for flags in predictions])
 
 
-def test_pruned_candidates_equal_trees_grown_on_their_own(folds):
-    candidates = candidates_of({"max_depth": [2, 6], "min_leaf": [4], "min_split": [2, 60]})
-    _, search = tune_forest(folds, "tree", candidates)
-    grown = [fit_forest(folds.fitting([0]), FEATURES, "tree", ForestSettings(**candidate)) for candidate in candidates]
-    assert search.scores[:, 0] == approx([recall_on_first_fold(tree, folds) for tree in grown])
-    rules = grown[-1].rules(folds.rows.sparkSession, max_depth=9).toPandas()
+@pytest.mark.parametrize(("kind", "counts"), [("tree", [1]), ("forest", [3, 30])])
+def test_pruned_candidates_equal_trees_grown_on_their_own(folds, kind, counts):
+    shapes = {"max_depth": [2, 6], "min_leaf": [4], "min_split": [2, 60], "trees": counts}
+    grid = {"impurity": ["gini", "entropy"], **shapes}
+    [(best, search)] = tune_forest([folds], kind, candidates_of(grid))
+    fits = [Fit(0, ForestSettings(**candidate)) for candidate in search.candidates]
+    winner, matrix = Fit(folds.full_set, ForestSettings(**search.best)), arrays(folds.held_out())[0]
+    grown = grow_forests([*fits, winner], FittingSets.of_folds([folds], BINS[kind]), kind)
+    assert search.scores[:, 0] == approx([recall_on_first_fold(grown[fit], folds) for fit in fits])
+    np.testing.assert_array_equal(scores_of(best, matrix), scores_of(grown[winner], matrix))
+    for _, one in fits:
+        largest = grown[0, replace(one, trees=counts[-1], max_depth=6, min_split=2)]
+        derived = largest.pruned(one.max_depth, one.min_split).staged_scores(matrix, [one.trees])[0]
+        np.testing.assert_array_equal(derived, scores_of(grown[0, one], matrix))
+    rules = grown[fits[-1]].rules(folds.rows.sparkSession, max_depth=9).toPandas()
     assert rules["n"].min() >= 4 and rules.dropna()["n"].min() >= 60 and 2 < rules["depth"].max() <= 6
 
 
+def plain_tree(matrix, edges, depth, fit_of, value_of, rows=True):
+    """Each row's leaf value in the greedy tree, found by trying every threshold on the rows themselves."""
+    rows = np.broadcast_to(rows, len(matrix))
+    sides = [rows & (column <= edge) for column, own in zip(matrix.T, edges) for edge in own[np.isfinite(own)]]
+    gains = np.array([fit_of(left) + fit_of(rows & ~left) for left in sides] if depth else [-np.inf]) - fit_of(rows)
+    if gains.max() <= 1e-6:
+        return rows * value_of(rows)
+    left = sides[np.argmax(gains >= gains.max() - 1e-9)]
+    return sum(plain_tree(matrix, edges, depth - 1, fit_of, value_of, side) for side in (left, rows & ~left))
+
+
+@pytest.fixture(scope="module")
+def waves(spark):
+    table = spark.range(900).selectExpr("id", "array(sin(id), cos(3 * id), sin(id * id)) AS vector")
+    table = table.selectExpr("*", "int(vector[0] * vector[1] + sin(7 * id * id) / 2 > 0.2) AS label")
+    return FittingSets.single(table, "abc", bins=32)
+
+
+def test_trees_of_both_impurities_keep_every_leaf_of_the_greedy_tree(waves):
+    matrix, labels = arrays(waves.rows)
+    impurities = {"gini": lambda p: p * (1 - p), "entropy": lambda p: -sum(q * np.log(q or 1) for q in (p, 1 - p))}
+    depths = 3, UNLIMITED_DEPTH
+    fits = [Fit(0, ForestSettings(max_depth=depth, impurity=name)) for name in impurities for depth in depths]
+    for (_, settings), tree in grow_forests(fits, waves, "tree").items():
+
+        def purity(rows):
+            return -rows.sum() * impurities[settings.impurity](labels[rows].mean()) if rows.any() else -np.inf
+
+        edges = waves.binnings[0].edges
+        plain = plain_tree(matrix, edges, settings.max_depth, purity, lambda rows: labels[rows].mean())
+        np.testing.assert_allclose(scores_of(tree, matrix), plain)
+
+
+def test_a_forest_is_the_same_under_any_partitioning_and_number_of_cores(waves, monkeypatch):
+    fit, matrix = Fit(0, ForestSettings(trees=30, max_depth=2)), arrays(waves.rows)[0]
+    at_once = grow_forests([fit], waves, "forest")[fit]
+    monkeypatch.setattr("arrears.models.blocks.task_slots", lambda spark: 3)
+    monkeypatch.setattr("arrears.models.forest._FAN_IN", 2)
+    monkeypatch.setattr("arrears.models.grove._NODES_PER_PASS", 30)
+    elsewhere = FittingSets.single(waves.rows.repartition(3), "abc", bins=32)
+    in_blocks = grow_forests([fit], elsewhere, "forest", block_rows=50)[fit]
+    np.testing.assert_array_equal(scores_of(in_blocks, matrix), scores_of(at_once, matrix))
+
+
+def test_boosting_equals_growing_one_tree_after_the_other(waves):
+    matrix, labels = arrays(waves.rows)
+    fits = [Fit(0, replace(FEW_TREES, max_depth=depth, row_share=1.0, feature_share=1.0)) for depth in (3, 6)]
+    for (_, settings), trees in grow_boosted(fits, waves).items():
+        margins = np.full(len(labels), np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
+        for _ in range(settings.trees):
+            p = 1 / (1 + np.exp(-margins))
+            residuals, curvatures = labels - p, p * (1 - p)
+
+            def step(rows):
+                return residuals @ rows / (curvatures @ rows + 1)
+
+            def fit_of(rows):
+                return step(rows) * (residuals @ rows) if curvatures @ rows >= 1 else -np.inf
+
+            edges = waves.binnings[0].edges
+            margins += settings.learning_rate * plain_tree(matrix, edges, settings.max_depth, fit_of, step)
+        np.testing.assert_allclose(scores_of(trees, matrix), 1 / (1 + np.exp(-margins)), atol=1e-5)
+
+
+def test_a_very_rare_flag_can_be_split_on(spark):
+    flag = "id % 20000 = 1"
+    columns = "id", f"int({flag} OR id % 5 = 0) AS label", f"array(double({flag})) AS vector"
+    table = spark.range(2_000_000).selectExpr(*columns)
+    trees = fit_boosting(table, ["flag"], BoostingSettings(trees=1, max_depth=1))
+    assert np.diff(scores_of(trees, np.array([[0.0], [1.0]]))) > 0.05
+
+
 @pytest.mark.parametrize("impurity", ["gini", "entropy"])
 def test_a_tree_scores_the_share_of_defaults_in_each_leaf(vectors, impurity):
     matrix, labels = arrays(vectors)
@@ -156,27 +240,26 @@ def test_a_boosted_split_is_the_best_one_and_must_beat_min_gain(spark):
     assert fit_boosting(table, ["a", "b"], replace(stump, min_gain=gain + 1)).to_table(spark).count() == 1
 
 
-def test_boosting_gives_the_same_model_over_many_blocks_and_merging_steps(spark, monkeypatch):
-    table = spark.range(900).selectExpr("id", "array(sin(id), cos(3 * id), sin(id * id)) AS vector")
-    table = table.selectExpr("*", "int(vector[0] * vector[1] + sin(7 * id) / 2 > 0.2) AS label")
-    settings, matrix = replace(FEW_TREES, max_depth=2), arrays(table)[0]
-    at_once = fit_boosting(table, "abc", settings)
+def test_boosting_gives_the_same_model_over_many_blocks_and_merging_steps(waves, monkeypatch):
+    fit, matrix = Fit(0, replace(FEW_TREES, max_depth=2)), arrays(waves.rows)[0]
+    at_once = grow_boosted([fit], waves)[fit]
     monkeypatch.setattr("arrears.models.boosting._FAN_IN", 2)
-    monkeypatch.setattr("arrears.models.boosting._MAX_COLLECTED_BYTES", 0)
-    in_blocks = fit_boosting(table, "abc", settings, block_rows=50)
-    np.testing.assert_allclose(scores_of(in_blocks, matrix), scores_of(at_once, matrix), atol=1e-5)
+    monkeypatch.setattr("arrears.models.boosting._PASSES_PER_UPDATE", 1)
+    in_blocks = grow_boosted([fit], waves, block_rows=50)[fit]
+    np.testing.assert_array_equal(scores_of(in_blocks, matrix), scores_of(at_once, matrix))
 
 
-@pytest.mark.parametrize("cheap_values", [0, 10**9])
-def test_boosted_candidates_in_shared_passes_equal_separate_fits(folds, monkeypatch, cheap_values):
-    monkeypatch.setattr("arrears.models.boosting._CHEAP_VALUES", cheap_values)
-    candidates = candidates_of({"max_depth": [1, 3], "trees": [2, 4], "learning_rate": [0.5]})
+def test_boosted_candidates_in_shared_passes_equal_separate_fits(folds):
+    candidates = candidates_of({"max_depth": [1, 3], "trees": [2, 4], "learning_rate": [0.5], "min_gain": [0.0, 9.0]})
     [(best, search)] = tune_boosting([folds], candidates, seed=3)
-    alone = fit_boosting(folds.fitting([0]), FEATURES, BoostingSettings(seed=3, **candidates[2]))
-    assert search.scores[2, 0] == approx(recall_on_first_fold(alone, folds))
-    refitted = fit_boosting(folds.fitting([folds.full_set]), FEATURES, BoostingSettings(seed=3, **search.best))
-    matrix = arrays(folds.held_out())[0]
-    np.testing.assert_allclose(scores_of(best, matrix), scores_of(refitted, matrix), atol=1e-6)
+    sets, matrix = FittingSets.of_folds([folds], bins=32), arrays(folds.held_out())[0]
+
+    def alone(set_no, candidate):
+        [trees] = grow_boosted([Fit(set_no, BoostingSettings(seed=3, **candidate))], sets).values()
+        return trees
+
+    assert search.scores[4:6, 0] == approx([recall_on_first_fold(alone(0, one), folds) for one in candidates[4:6]])
+    np.testing.assert_array_equal(scores_of(best, matrix), scores_of(alone(folds.full_set, search.best), matrix))
 
 
 def test_bayes_scores_are_defined_for_absurd_values_and_a_single_label(spark):

@@ -14,6 +14,7 @@ from arrears.operators.neighbors import nearest_neighbors
 from arrears.operators.tiling import home_tile, lay_out_tiles
 from arrears.plans import neighbors
 from arrears.schema import FEATURE_TYPES, FEATURES
+from arrears.session import share
 from arrears.sources.splits import holdout_rows, train_rows
 from arrears.sources.tables import read_table
 from tests.support import all_distances, assert_same_rows, executed_plan, frame_of, matrix_of, rows_of
@@ -75,7 +76,8 @@ def test_cells_divided_by_tasks_give_even_tiles(spark, monkeypatch):
     monkeypatch.setattr("arrears.operators.tiling._FIRST_DEPTH", 2)
     points = SHAPES["heavy tails"](np.random.default_rng(4), 32_000)
     pool = as_table(spark, points).selectExpr("0 AS set_no", "id AS neighbor_id", "vector")
-    sizes = [row[1] for row in pool.groupBy(home_tile(lay_out_tiles(pool, tile_rows=1000))).count().collect()]
+    tile = home_tile(share(spark, lay_out_tiles(pool, tile_rows=1000)))
+    sizes = [row[1] for row in pool.groupBy(tile).count().collect()]
     assert len(sizes) == 32 and max(sizes) < 2000
 
 
@@ -88,6 +90,23 @@ def test_the_join_is_exact_in_the_layouts_of_huge_pools(spark, monkeypatch, limi
     assert_exact(found, queries, pool, 12)
 
 
+def test_approximate_neighbours_do_not_depend_on_partitions_or_cores(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    queries, pool = (as_table(spark, rng.normal(size=(rows, 8))) for rows in (200, 9_000))
+    found = nearest_neighbors(queries, pool, 5, reach=0.2).select("id", "rank_no", "neighbor_id").collect()
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    again = nearest_neighbors(queries.repartition(3), pool.repartition(5), 5, reach=0.2)
+    assert sorted(again.select("id", "rank_no", "neighbor_id").collect()) == sorted(found)
+
+
+def test_distances_within_the_tolerance_go_to_the_smaller_id(spark):
+    lattice = np.random.default_rng(6).integers(0, 9, (700, 3)).astype(float)
+    queries, pool = (as_table(spark, (rows - 3.7) / 1.3) for rows in (lattice[:100], lattice[100:]))
+    found = nearest_neighbors(queries, pool, 4, tile_rows=80, tolerance=1e-12).select("id", "rank_no", "neighbor_id")
+    exact = nearest_neighbors(as_table(spark, lattice[:100]), as_table(spark, lattice[100:]), 4)
+    assert sorted(found.collect()) == sorted(exact.select(*found.columns).collect())
+
+
 def test_far_outliers_still_get_their_neighbours(spark):
     pool = np.random.default_rng(3).normal(size=(300, 2))
     queries = np.array([[1e12, 0.0], [-1e30, 1.0], [1e308, -1e308]])
