@@ -41,7 +41,7 @@ def merge_export_files(lines: DataFrame, output: str, batches: int = MERGE_BATCH
     waiting = materialize(files.join(ledger.read(), files.columns, "left_anti"))
     new_lines = lines.join(broadcast_if_small(waiting), ["file_name", "exported_at"], "left_semi")
     arrived = materialize(clean_lines(parse_export_lines(new_lines)))
-    accounts = BatchTable(spark, f"{output}/accounts", arrived.schema, latest_accounts)
+    accounts = BatchTable(spark, f"{output}/accounts", arrived.schema, latest_accounts, ["id"])
     for in_batch in _time_spans(waiting, batches):
         accounts.apply(accounts.next_batch_no(), arrived.where(in_batch))
         ledger.apply(ledger.next_batch_no(), waiting.where(in_batch))

@@ -69,17 +69,19 @@ def rejected_uploads(lines: DataFrame) -> DataFrame:
     return where_computed(headers, "NOT accepted").select("upload_id", "missing_columns")
 
 
-def parse_upload_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
+def parse_upload_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY, are_distinct: bool = False) -> DataFrame:
     """Read each line once, under its own header: ``keep``, ``status``, id, label and a ``vector`` of the 42 features.
 
     The status is 'rejected' for an unacceptable header, 'malformed' for a wrong number of cells,
     'incomplete' for a raw line with a missing value, and otherwise 'usable'. Raw lines are cleaned and
     encoded. Encoded lines are taken as they are, with 0 for anything absent or unreadable.
-    Each distinct header is parsed only once, and both layouts are read in the same pass.
+    Each distinct header is parsed only once, and both layouts are read in the same pass. Copies of lines
+    are removed unless they ``are_distinct`` already.
     """
     headers = describe_headers(_with_header_key(lines.select("header_line").distinct()))
+    keyed = _with_header_key(lines).select(*keep, "header_key", "line_text")
     cells = (
-        once_per_line(_with_header_key(lines).select(*keep, "header_key", "line_text"))
+        (keyed if are_distinct else once_per_line(keyed))
         .join(broadcast_if_small(headers.drop("header_line")), "header_key")
         .withColumn("cells", F.expr(csv_cells("line_text")))
     )
@@ -102,9 +104,9 @@ def parse_upload_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> Data
     )
 
 
-def usable_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
+def usable_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY, are_distinct: bool = False) -> DataFrame:
     """The lines that can be scored, as ``keep``, id, label and the 42 features."""
-    usable = where_computed(parse_upload_lines(lines, keep), "status = 'usable'")
+    usable = where_computed(parse_upload_lines(lines, keep, are_distinct), "status = 'usable'")
     return usable.selectExpr(*keep, "id", "label", *elements("vector", FEATURES))
 
 

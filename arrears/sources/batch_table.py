@@ -1,71 +1,96 @@
 """A Parquet table that is kept up to date by numbered batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from arrears.sources.files import count_entries, write_json
+from arrears.sources.files import count_entries, entry_names, read_json, write_json
 from arrears.sources.tables import small_table, write_table
+from arrears.sources.workspace import broadcast_if_small
 
-# Part of the stored layout: changing it makes existing tables unreadable.
-BATCHES_PER_SNAPSHOT = 16
+FOLDERS_PER_MERGE = 4
+
+# The number of rows in each live folder, oldest first.
+Folders = dict[str, int]
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Upserts and running aggregates on plain Parquet, mostly at a cost that follows the size of the batch.
+    """Upserts and running aggregates on plain Parquet, at a cost that follows the size of the batches.
 
     ``combine`` reduces rows to one per key, for instance the latest or their sum, and must give the same
-    result however the rows are grouped into calls. Without it, batches are appended.
+    result however the rows are grouped into calls. Without it, batches are appended. Name the ``keys`` of a large
+    table, so that reading it regroups only the rows that have changed.
 
-    Batch N goes to the folder ``batch-N``, and readers combine the folders. Every sixteenth batch is stored
-    together with all that came before it, so that they never have to read more than that many. A batch counts
-    once its marker is in ``_finished``: a stop at any point leaves the table as it was.
+    Batch N goes to the folder ``batch-N``. A folder is merged with the later ones only once those together hold as
+    many rows, so a row is rewritten, and a reader opens folders, only logarithmically often. A batch counts once its
+    marker in ``_finished`` lists the live folders: a stop at any point leaves the table as it was.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame] | None = None
+    keys: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The current content."""
-        live = self._live_batches()
-        return self.combine(self._rows(live)) if self.combine and len(live) > 1 else self._rows(live)
+        live = list(self._state()[1])
+        if not self.combine or len(live) < 2:
+            return self._rows(live)
+        if not self.keys:
+            return self.combine(self._rows(live))
+        key = F.xxhash64(*self.keys).alias("_key")
+        base, changes = self._rows(live[:1]).select("*", key), self._rows(live[1:])
+        changed = broadcast_if_small(changes.select(key).distinct())
+        untouched, touched = (base.join(changed, "_key", how).drop("_key") for how in ("anti", "semi"))
+        return untouched.unionByName(self.combine(touched.unionByName(changes)))
 
     def next_batch_no(self) -> int:
-        return count_entries(self.spark, f"{self.path}/_finished")
+        return self._state()[0]
 
     def apply(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch, unless the table already has it. Batches are numbered from 0 without gaps."""
-        live = self._live_batches()
-        if batch_no > live.stop:
-            raise ValueError(f"{self.path} lacks the batches from {live.stop} to {batch_no - 1}")
-        if batch_no < live.stop:
+        expected, live = self._state()
+        if batch_no > expected:
+            raise ValueError(f"{self.path} lacks the batches from {expected} to {batch_no - 1}")
+        if batch_no < expected:
             # A stream that repeats a batch still has to run it, to bring its own state up to date.
             rows.write.format("noop").mode("append").save()
             return
-        if self.combine:
-            is_snapshot = live and batch_no % BATCHES_PER_SNAPSHOT == 0
-            rows = self.combine(self._rows(live).unionByName(rows) if is_snapshot else rows)
-        write_table(rows, self._folder(batch_no))
-        write_json(self.spark, f"{self.path}/_finished/{batch_no}", batch_no)
+        live |= self._write(rows, f"batch-{batch_no}")
+        if due := _due_for_merging(live):
+            merged = self._write(self._rows(due), f"merged-{batch_no}")
+            live = {name: size for name, size in live.items() if name not in due} | merged
+        write_json(self.spark, f"{self.path}/_finished/{batch_no}", live)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that are no longer read, for a retention job to remove."""
-        return [self._folder(batch_no) for batch_no in range(self._live_batches().start)]
-
-    def _live_batches(self) -> range:
-        count = self.next_batch_no()
-        last_snapshot = max(count - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        return range(last_snapshot if self.combine else 0, count)
+        """The folders of finished batches that are no longer read, for a retention job to remove."""
+        finished, live = self._state()
+        names = (name for name in entry_names(self.spark, self.path) if name.startswith(("batch-", "merged-")))
+        return [f"{self.path}/{name}" for name in names if name not in live and int(name.split("-")[1]) < finished]
+
+    def _state(self) -> tuple[int, Folders]:
+        """The number of finished batches and the folders that hold them. A torn last marker doesn't count."""
+        for count in range(count_entries(self.spark, f"{self.path}/_finished"), 0, -1):
+            if (live := read_json(self.spark, f"{self.path}/_finished/{count - 1}")) is not None:
+                return count, live
+        return 0, {}
+
+    def _write(self, rows: DataFrame, name: str) -> Folders:
+        size = write_table(self.combine(rows) if self.combine else rows, f"{self.path}/{name}").count()
+        return {name: size} if size else {}
+
+    def _rows(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
 
-    def _folder(self, batch_no: int) -> str:
-        return f"{self.path}/batch-{batch_no}"
 
-    def _rows(self, batches: range) -> DataFrame:
-        if not batches:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+def _due_for_merging(live: Folders) -> list[str]:
+    names, sizes = list(live), list(live.values())
+    firsts = (no for no in range(len(live) - FOLDERS_PER_MERGE + 1) if sizes[no] <= sum(sizes[no + 1 :]))
+    return names[next(firsts, len(names)) :]

@@ -29,6 +29,12 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it doesn't exist."""
+    system, location = locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     system, location = locate(spark, path)
     stream = system.create(location, True)

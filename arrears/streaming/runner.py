@@ -1,11 +1,10 @@
 """Reading Parquet tables as streams and feeding them, batch by batch, to idempotent writers."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.session import default_settings
+from arrears.session import default_settings, task_slots
 from arrears.sources.files import is_file
 
 # No row is ever too late, so the keys seen are kept for good. RocksDB holds them on disk, not on the heap.
@@ -16,32 +15,25 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+BYTES_PER_SLOT = 128 << 20
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A folder of Parquet files, or a single one, as a stream under a declared schema."""
+    """A folder of Parquet files, or a single one, as a stream under a declared schema.
+
+    A backlog is worked off in batches of a bounded number of bytes, or else of files.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_SLOT * task_slots(spark))
     # By default Spark overlooks a file that is dated a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # A stream needs a folder or a pattern, so a single file is named by a pattern that only it matches.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each row the first time that its key arrives, in whichever batch that is.
-
-    A stream shuffles every copy to the task that remembers its key, so copies are thinned out beforehand.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(list(key)).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
-
-
 def run_stream(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], every: str | None) -> None:
     """Pass each batch and its number to ``handle``, keeping the stream's progress under ``output``.
 

@@ -7,7 +7,7 @@ from arrears.functions.sql import utc_date
 from arrears.operators.metrics import CELLS, cell_counts, measures
 from arrears.operators.score_log import latest_scores
 from arrears.sources.batch_table import BatchTable
-from arrears.streaming.runner import first_deliveries, run_stream
+from arrears.streaming.runner import run_stream
 
 LATEST_SCORES = "run_id bigint, id bigint, score_id bigint, scored_at timestamp, prediction int, score double"
 DAILY_METRICS = """run_id bigint, score_day date, n bigint, flagged bigint, tp bigint, fp bigint, fn bigint, tn bigint,
@@ -21,7 +21,7 @@ def track_latest_scores(log: DataFrame, output: str, every: str | None = None) -
 
     The latest row wins in whatever order rows come, so the stream needs no state of its own.
     """
-    latest = BatchTable(log.sparkSession, f"{output}/latest_scores", LATEST_SCORES, latest_scores)
+    latest = BatchTable(log.sparkSession, f"{output}/latest_scores", LATEST_SCORES, latest_scores, ["run_id", "id"])
     run_stream(log.drop("label"), output, lambda batch, batch_no: latest.apply(batch_no, batch), every)
     return latest.read()
 
@@ -39,7 +39,7 @@ def track_daily_metrics(log: DataFrame, output: str, every: str | None = None) -
         daily.apply(batch_no, _with_rates(counts))
 
     predictions = log.where("prediction IN (0, 1)").drop("id", "score")
-    run_stream(first_deliveries(predictions, ["score_id"]), output, count, every)
+    run_stream(predictions.dropDuplicates(["score_id"]), output, count, every)
     return daily.read().drop("flagged")
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from arrears.functions.sql import utc_date
 from arrears.models.scorer import Scorer
-from arrears.operators.uploads import LINE_KEY, parse_upload_lines, usable_lines
+from arrears.operators.uploads import LINE_KEY, once_per_line, parse_upload_lines, usable_lines
 from arrears.sources.batch_table import BatchTable
 from arrears.sources.workspace import cached
-from arrears.streaming.runner import first_deliveries, run_stream
+from arrears.streaming.runner import run_stream
 
 PREDICTIONS = "upload_id bigint, line_no bigint, uploaded_at timestamp, id string, score double, prediction int"
 QUARANTINE = "upload_id bigint, line_no bigint, reason string, line_text string"
@@ -23,9 +23,10 @@ def score_upload_stream(lines: DataFrame, scorer: Scorer, output: str, every: st
 
     def score(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            predictions.apply(batch_no, scorer.score(usable_lines(batch, _ARRIVAL), keep=[*_ARRIVAL, "id"]))
+            usable = usable_lines(batch, _ARRIVAL, are_distinct=True)
+            predictions.apply(batch_no, scorer.score(usable, keep=[*_ARRIVAL, "id"]))
 
-    run_stream(first_deliveries(lines, LINE_KEY), output, score, every)
+    run_stream(once_per_line(lines), output, score, every)
     return predictions.read()
 
 
@@ -36,7 +37,7 @@ def audit_upload_stream(lines: DataFrame, output: str, every: str | None = None)
 
     def audit(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            verdicts = parse_upload_lines(batch, keep=[*_ARRIVAL, "line_text"]).selectExpr(
+            verdicts = parse_upload_lines(batch, [*_ARRIVAL, "line_text"], are_distinct=True).selectExpr(
                 *_ARRIVAL, "status", "IF(status = 'usable', NULL, line_text) AS line_text"
             )
             with cached(verdicts):
@@ -45,7 +46,7 @@ def audit_upload_stream(lines: DataFrame, output: str, every: str | None = None)
                 day = f"{utc_date('uploaded_at')} AS upload_day"
                 counts.apply(batch_no, verdicts.selectExpr(day, "status", "1L AS n"))
 
-    run_stream(first_deliveries(lines, LINE_KEY), output, audit, every)
+    run_stream(once_per_line(lines), output, audit, every)
     return counts.read()
 
 

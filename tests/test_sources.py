@@ -27,22 +27,37 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     assert rows_of(uploaded.selectExpr(name, "line_no", "line_text", "header_line")) == with_header
 
 
-def test_a_batch_table_counts_each_batch_once_across_snapshots(spark, output, monkeypatch):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    monkeypatch.setattr("arrears.sources.batch_table.BATCHES_PER_SNAPSHOT", 2)
+
+def test_a_batch_table_counts_each_batch_once_across_merges(spark, output):
     table = BatchTable(spark, output, "id bigint, n bigint", add_up)
     assert table.read().count() == 0
-    for batch_no in (0, 1, 1, 2, 0, 2, 3):
+    for batch_no in (0, 1, 1, 2, 0, 2, 3, 4):
         table.apply(batch_no, spark.range(batch_no + 1).selectExpr("id", "1L AS n"))
-    assert rows_of(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
-    assert table.superseded_folders() == [f"{output}/batch-0", f"{output}/batch-1"]
+    assert rows_of(table.read()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
+    assert table.superseded_folders() == [f"{output}/batch-{no}" for no in range(4)]
+
+
+@pytest.mark.parametrize("combine", [add_up, None])
+def test_small_batches_never_rewrite_the_bulk_of_a_table(spark, output, combine):
+    table = BatchTable(spark, output, "id bigint, n bigint", combine, keys=["id"])
+    table.apply(0, spark.range(1_000).selectExpr("id", "1L AS n"))
+    bulk = set(table.read().inputFiles())
+    for batch_no in range(1, 19):
+        table.apply(batch_no, spark.sql(f"SELECT {990 + batch_no}L AS id, 1L AS n"))
+    files = set(table.read().inputFiles())
+    assert bulk < files and len({file.rpartition("/")[0] for file in files}) <= 6
+    expected = [(no, 1 + (990 < no < 1_000)) for no in range(1_009)]
+    assert rows_of(table.read() if combine else add_up(table.read())) == expected
 
 
 def test_a_half_written_batch_is_invisible_and_is_replaced(spark, output):
     table = BatchTable(spark, output, "id bigint")
     spark.range(5).write.parquet(f"{output}/batch-0")
+    Path(output, "_finished").mkdir()
+    Path(output, "_finished/0").write_text('{"batch-0"')
     assert (table.read().count(), table.next_batch_no()) == (0, 0)
     table.apply(0, spark.range(2))
     assert table.read().count() == 2
@@ -58,6 +73,26 @@ def test_a_stage_is_redone_for_other_settings_other_input_or_a_torn_marker(accou
     assert runs == [1, 2, 2] and not Stages(splits, output).is_finished("torn")
 
 
+def test_a_stage_is_kept_only_while_its_input_is_known_to_be_the_same(spark, tmp_path, output):
+    def is_redone(source):
+        runs = []
+        Stages(source, output).run("count", lambda: runs.append(1))
+        return bool(runs)
+
+    def read(header=True):
+        return spark.read.csv(str(sheet.parent), "id int", header=header)
+
+    sheet = tmp_path / "sheets" / "march [1].csv"
+    sheet.parent.mkdir()
+    sheet.write_text("id\n1\n2")
+    assert is_redone(read()) and not is_redone(read())
+    sheet.write_text("id\n3\n4")
+    assert is_redone(read()) and is_redone(read(header=False))
+    assert [is_redone(read().where(f"id > {least}")) for least in (1, 1, 3)] == [True, False, True]
+    for unknowable in spark.range(3), read().union(spark.range(3)), read().where("id < unix_timestamp()"):
+        assert is_redone(unknowable) and is_redone(unknowable)
+
+
 def test_a_table_is_broadcast_only_below_the_size_limit(spark):
     def plan(max_bytes):
         return executed_plan(spark.range(9).join(workspace.broadcast_if_small(spark.range(100), max_bytes), "id"))
@@ -66,15 +101,19 @@ def test_a_table_is_broadcast_only_below_the_size_limit(spark):
         assert "Broadcast" in plan(10_000) and "Broadcast" not in plan(100)
 
 
-def test_a_rolling_checkpoint_removes_only_its_own_files(spark):
+def test_a_loop_recovers_from_its_checkpoint_and_removes_only_its_own_files(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_UPDATES_PER_CHECKPOINT", 2)
     folder = Path(workspace.shared_folder(spark))
-    source = workspace.materialize(spark.range(3))
+    source = workspace.materialize(spark.range(3, numPartitions=2))
     before = set(folder.glob("*/rdd-*"))
-    with workspace.RollingCheckpoint(source) as state:
-        for _ in range(3):
-            state.advance(state.table.selectExpr("id + 1 AS id"))
-            assert len(set(folder.glob("*/rdd-*")) - before) == 1
-        assert rows_of(state.table) == [(3,), (4,), (5,)]
+    with workspace.LoopState(spark, source.rdd.map(lambda row: row.id)) as state:
+        for step in range(1, 8):
+            state.update(lambda value: value + 1)
+            assert state.rows.collect() == [step, step + 1, step + 2]
+        assert len(set(folder.glob("*/rdd-*")) - before) == 1
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert state.rows.collect() == [7, 8, 9]
     assert set(folder.glob("*/rdd-*")) <= before and source.count() == 3
 
 
