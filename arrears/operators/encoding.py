@@ -1,5 +1,6 @@
 """From decoded accounts to model features: payment history, one-hot levels and column alignment."""
 
+import itertools
 import re
 from collections.abc import Mapping, Sequence
 
@@ -74,30 +75,40 @@ def fit_levels(table: DataFrame, columns: Sequence[str], max_levels: int = MAX_D
 
 
 def one_hot(table: DataFrame, levels: Levels) -> DataFrame:
-    """Replace each column by one boolean ``<column>_<level>`` per level; other values set none of them."""
+    """Replace each column by one boolean ``<column>_<level>`` per level; other values set none of them.
+
+    Spark's column names ignore case. Where a name is thus taken, it gets a suffix such as ``_2``, and the column's
+    metadata keeps the exact name as ``dummy``.
+    """
     others = [name for name in table.columns if name not in levels]
     pairs = [(name, level) for name in levels for level in levels[name]]
     flags = (f"string({quoted(name)}) <=> {literal(level)}" for name, level in pairs)
-    dummies = (f"{name}_{level}" for name, level in pairs)
-    return table.selectExpr(*map(quoted, others), *flags).toDF(*others, *dummies)
+    taken, dummies = {name.casefold() for name in others}, {}
+    for dummy in (f"{name}_{level}" for name, level in pairs):
+        spellings = itertools.chain([dummy], (f"{dummy}_{no}" for no in itertools.count(2)))
+        column = next(name for name in spellings if name.casefold() not in taken)
+        taken.add(column.casefold())
+        dummies[column] = dummy
+    wide = table.selectExpr(*map(quoted, others), *flags).toDF(*others, *dummies)
+    exact = {name: {"dummy": dummy} for name, dummy in dummies.items() if name != dummy}
+    renamed = {name: F.col(quoted(name)).alias(name, metadata=metadata) for name, metadata in exact.items()}
+    return wide.select(*(renamed.get(name, quoted(name)) for name in wide.columns)) if renamed else wide
 
 
 def unpivot_dummies(wide: DataFrame) -> DataFrame:
-    """A table of a key and its one-hot columns as (key, dummy, is_set).
-
-    Columns are addressed by position, because levels may differ only in case and Spark's names don't.
-    """
-    key, *dummies = wide.columns
+    """A table of a key and its one-hot columns as (key, dummy, is_set), with each dummy's exact name."""
+    key, *dummies = (field.metadata.get("dummy", field.name) for field in wide.schema)
     positions = [f"_{no}" for no in range(len(dummies))]
     flags = f"posexplode(CAST({array(positions)} AS ARRAY<BOOLEAN>)) AS (dummy_no, is_set)"
     long = wide.toDF(key, *positions).selectExpr(quoted(key), flags)
     return long.selectExpr(quoted(key), f"string({literal_array(dummies)}[dummy_no]) AS dummy", "is_set")
 
 
-def restore_types(table: DataFrame) -> DataFrame:
+def restore_types(table: DataFrame, keep_doubles: bool = False) -> DataFrame:
     """Give features, statuses and the label their types again after a trip through text or another tool.
 
-    Flags may come as true/false or 1/0 and delays as '2.0'. Absent columns are skipped.
+    Flags may come as true/false or 1/0 and delays as '2.0'. Absent columns are skipped, and with ``keep_doubles``
+    so are those that are doubles already.
     """
     table = normalize_columns(table)
     types = {**FEATURE_TYPES, **dict.fromkeys([*STATUSES, "label"], "int")}
@@ -105,7 +116,7 @@ def restore_types(table: DataFrame) -> DataFrame:
         {
             name: F.expr(f"try_cast({_number(name, kind)} AS {types[name]})")
             for name, kind in table.dtypes
-            if types.get(name, kind) != kind
+            if types.get(name, kind) != kind and not (keep_doubles and kind == "double")
         }
     )
 

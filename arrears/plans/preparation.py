@@ -6,7 +6,7 @@ from arrears.jobs import datasets, exports
 from arrears.operators import cleaning, encoding, rows, sampling, scaling
 from arrears.schema import BILLS, FEATURES, STATUSES
 from arrears.sources.splits import SPLIT_KEYS, read_splits, train_rows, write_splits
-from arrears.sources.tables import read_table
+from arrears.sources.tables import read_table, write_table
 from arrears.sources.workspace import new_folder
 
 
@@ -57,7 +57,8 @@ def one_hot_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' market segment and nation, one-hot encoded with levels learned from the table."""
     columns = ["c_mktsegment", "c_nationkey"]
     customers = read_table(spark, data_dir, "customer").select("c_custkey", *columns)
-    return encoding.unpivot_dummies(encoding.one_hot(customers, encoding.fit_levels(customers, columns)))
+    wide = encoding.one_hot(customers, encoding.fit_levels(customers, columns))
+    return encoding.unpivot_dummies(write_table(wide, new_folder(spark, "one-hot")))
 
 
 def build_training_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,14 @@ def test_fitted_levels_encode_other_tables_too(spark):
     assert rows_of(wide) == [(1, False, True), (2, False, False), (3, False, False)]
 
 
+def test_levels_that_differ_only_in_case_survive_storing_the_wide_table(spark, output):
+    levels = ["auto", "AUTO", "auto_2", "a.`b` "]
+    table = spark.createDataFrame(enumerate(levels), "id int, kind string")
+    encoding.one_hot(table, encoding.fit_levels(table, ["kind"])).write.parquet(output)
+    long = encoding.unpivot_dummies(spark.read.parquet(output))
+    assert rows_of(long.where("is_set")) == [(no, f"kind_{level}", True) for no, level in enumerate(levels)]
+
+
 def test_the_text_columns_of_an_account_are_its_three_categories(accounts):
     assert encoding.text_features(cleaning.clean(accounts)) == ["sex", "education", "marriage"]
 
