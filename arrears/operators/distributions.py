@@ -102,11 +102,12 @@ def approx_quartiles(values: DataFrame, keys: Sequence[str], rank_error: float =
 def value_axes(counts: DataFrame, keys: Sequence[str], bins: str) -> DataFrame:
     """The axis of each group's chart: its extremes ``lo`` and ``hi`` and its number of ``bins``.
 
-    ``bins`` is an expression over the keys. The extremes of a single value are moved 0.5 outwards.
+    ``bins`` is an expression over the keys. The extremes of a single value are moved 0.5 outwards. The result is
+    stored, and marked for broadcasting if it is small.
     """
     margin = "IF(min(value) = max(value), 0.5D, 0D)"
     axes = counts.groupBy(*keys).agg(F.expr(f"min(value) - {margin} AS lo"), F.expr(f"max(value) + {margin} AS hi"))
-    return materialize(axes.selectExpr("*", f"{bins} AS bins"))
+    return broadcast_if_small(axes.selectExpr("*", f"{bins} AS bins"))
 
 
 def histogram(counts: DataFrame, axes: DataFrame, by_label: bool = False) -> DataFrame:
@@ -117,7 +118,7 @@ def histogram(counts: DataFrame, axes: DataFrame, by_label: bool = False) -> Dat
     keys = _axis_keys(axes)
     series = [*keys, "label"] if by_label else keys
     filled = (
-        counts.join(broadcast_if_small(axes), keys)
+        counts.join(axes, keys)
         .withColumn("bin_no", F.expr("int(least(1 + floor(try_divide((value - lo) * bins, hi - lo)), bins))"))
         .groupBy(*series, "bin_no")
         .agg(F.sum("n").alias("n"))
@@ -141,7 +142,7 @@ def density(counts: DataFrame, axes: DataFrame, by_label: bool = False, points:
     """
     keys = _axis_keys(axes)
     series = [*keys, "label"] if by_label else keys
-    curves = materialize(_bandwidths(counts, series).join(axes, keys))
+    curves = broadcast_if_small(_bandwidths(counts, series).join(axes, keys))
     x = f"lo + point * (hi - lo) / {points - 1}"
 
     def point_near(bandwidths: int) -> str:
@@ -149,7 +150,7 @@ def density(counts: DataFrame, axes: DataFrame, by_label: bool = False, points:
         return f"int(greatest(0, least(rint({place}), {points - 1})))"
 
     sums = (
-        counts.join(broadcast_if_small(curves), series)
+        counts.join(curves, series)
         .selectExpr("*", f"explode(sequence({point_near(-_KERNEL_REACH)}, {point_near(_KERNEL_REACH)})) AS point")
         .selectExpr(*series, "point", "n", f"({x} - value) / bandwidth AS z")
         .groupBy(*series, "point")

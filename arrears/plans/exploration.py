@@ -8,7 +8,7 @@ from arrears.operators.cleaning import clean, decode
 from arrears.operators.rows import name_features
 from arrears.schema import CATEGORICALS, NUMERICS
 from arrears.sources.tables import read_table
-from arrears.sources.workspace import new_folder
+from arrears.sources.workspace import materialize, new_folder
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,9 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column's histogram for each label, in shared bins."""
-    # Bins need no order, so the values are read twice as they are instead of being counted and shuffled.
-    return exploration.histograms(exploration.numeric_values(_cleaned(spark, data_dir)).selectExpr("*", "1L AS n"))
+    # Bins need no order, so the parsed values are read twice as they are instead of being counted and shuffled.
+    parsed = materialize(_cleaned(spark, data_dir).select("label", *NUMERICS))
+    return exploration.histograms(exploration.numeric_values(parsed).selectExpr("*", "1L AS n"))
 
 
 def density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
