@@ -8,13 +8,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.jobs import datasets, evaluation, experiments, exploration, exports, scoring, training
+from arrears.jobs import datasets, evaluation, experiments, exploration, exports, reduction_size, scoring, training
 from arrears.models.grids import MODEL_KINDS, WIDE_GRIDS
-from arrears.models.scorer import Scorer
+from arrears.models.reductions import DATASET_KINDS, Reduction
+from arrears.models.scorer import Preparation, Scorer
 from arrears.models.tuning import Grid
 from arrears.operators.encoding import restore_types
 from arrears.operators.sampling import SAMPLE_SEED, SPLIT_SEED, TEST_SHARE
-from arrears.operators.selection import ESTIMATORS, SELECTED_FEATURES
+from arrears.operators.selection import ESTIMATORS, RANKED_FEATURES, SELECTED_FEATURES
 from arrears.session import build_session
 from arrears.sources import tables
 from arrears.sources.csv_files import read_csv_text, read_export_files, read_upload_files
@@ -42,14 +43,15 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "test-share": {"type": float, "default": TEST_SHARE},
     "split-seed": {"type": int, "default": SPLIT_SEED},
     "components": {"type": int, "help": "how many to keep; by default those that explain 80%% of the variance"},
-    "features": {"type": int, "default": SELECTED_FEATURES, "help": "how many features to select"},
+    "features": {"type": int, "help": "how many to select; by default 15 with mRMR and 20 by relevance alone"},
+    "sizes": {"type": int, "nargs": "+", "default": reduction_size.SIZES, "help": "the numbers of features to try"},
     "estimator": {"choices": list(ESTIMATORS), "default": "bins", "help": "how to estimate mutual information"},
     "approximate": {"action": "store_true", "help": "use approximate neighbours"},
     "batches": {"type": int, "default": exports.MERGE_BATCHES},
     "kind": {"choices": MODEL_KINDS, "required": True},
     "kinds": {"choices": MODEL_KINDS, "nargs": "+", "default": MODEL_KINDS},
-    "dataset": {"choices": list(training.PREPARATIONS), "default": "original"},
-    "datasets": {"choices": list(training.PREPARATIONS), "nargs": "+", "default": datasets.DATASETS},
+    "dataset": {"choices": DATASET_KINDS, "default": "original"},
+    "datasets": {"choices": DATASET_KINDS, "nargs": "+", "default": datasets.DATASETS},
     "smote": {"action": "store_true", "help": "oversample the rarer label of the fitting rows"},
     "grids": {"type": _grids, "default": {}, "help": """'wide', or JSON such as '{"knn": {"k": [5, 15]}}'"""},
     "model": {"required": True, "help": "the folder of a saved model"},
@@ -114,21 +116,35 @@ def _split(spark: SparkSession, options: Options) -> DataFrame:
 @_job("pca", "input-format", "output-format", "components")
 def _pca(spark: SparkSession, options: Options) -> DataFrame:
     """Reduce a train/test set to its principal components."""
-    splits = _splits(spark, options)
+    splits = _unscaled_splits(spark, options)
     return datasets.build_pca_dataset(splits, options.output, options.components, options.output_format)
 
 
 @_job("select", "input-format", "output-format", "features", "estimator")
 def _select(spark: SparkSession, options: Options) -> DataFrame:
     """Reduce a train/test set to the features that mRMR chooses."""
-    return datasets.build_mrmr_dataset(
-        _splits(spark, options), options.output, options.features, options.estimator, options.output_format
-    )
+    splits, count = _unscaled_splits(spark, options), options.features or SELECTED_FEATURES
+    return datasets.build_mrmr_dataset(splits, options.output, count, options.estimator, options.output_format)
+
+
+@_job("select-relevant", "input-format", "output-format", "features")
+def _select_relevant(spark: SparkSession, options: Options) -> DataFrame:
+    """Reduce a train/test set to the features that say most about the label."""
+    splits, count = _unscaled_splits(spark, options), options.features or RANKED_FEATURES
+    return datasets.build_relevance_dataset(splits, options.output, count, options.output_format)
+
+
+@_job("standardize", "input-format", "output-format")
+def _standardize(spark: SparkSession, options: Options) -> DataFrame:
+    """Put the numeric features of a train/test set on one scale."""
+    return datasets.build_standardized_dataset(_unscaled_splits(spark, options), options.output, options.output_format)
 
 
 @_job("balance", "input-format", "approximate")
 def _balance(spark: SparkSession, options: Options) -> DataFrame:
     """Balance the train rows of a train/test set with SMOTE."""
+    if made_by := Preparation.load(spark, options.input):
+        made_by.save(spark, options.output)
     return datasets.build_balanced_dataset(_splits(spark, options), options.output, options.approximate)
 
 
@@ -138,11 +154,20 @@ def _datasets(spark: SparkSession, options: Options) -> DataFrame:
     return datasets.build_all_datasets(_table(spark, options), options.output, options.test_share, options.split_seed)
 
 
-@_job("train", "input-format", "kind", "dataset", "smote", "grids")
+@_job("train", "input-format", "kind", "dataset", "components", "features", "estimator", "smote", "grids")
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Tune, save and evaluate one classifier on a train/test set."""
     splits, grid = _splits(spark, options), options.grids.get(options.kind)
-    return training.train_model(splits, options.output, options.kind, options.dataset, options.smote, grid)
+    reduction = Reduction(options.dataset, options.components, options.features, options.estimator)
+    made_by = Preparation.load(spark, options.input)
+    return training.train_model(splits, options.output, options.kind, reduction, options.smote, grid, made_by)
+
+
+@_job("tune-size", "input-format", "sizes", "estimator")
+def _tune_size(spark: SparkSession, options: Options) -> DataFrame:
+    """Choose how many components or selected features naive Bayes should see, and train it on those."""
+    splits = _unscaled_splits(spark, options)
+    return reduction_size.tune_reduction_size(splits, options.output, options.sizes, options.estimator)
 
 
 @_job("experiments", "input-format", "kinds", "datasets", "grids")
@@ -238,7 +263,20 @@ def _table(
 
 
 def _splits(spark: SparkSession, options: Options) -> DataFrame:
-    return restore_types(read_splits(spark, options.input, options.input_format))
+    splits = read_splits(spark, options.input, options.input_format)
+    # Scaled delays are no longer whole numbers, so only the other columns get their usual types back.
+    return restore_types(splits, keep_doubles=_is_scaled(spark, options))
+
+
+def _unscaled_splits(spark: SparkSession, options: Options) -> DataFrame:
+    if _is_scaled(spark, options):
+        raise ValueError(f"{options.input} is already scaled or projected; start from the original features")
+    return _splits(spark, options)
+
+
+def _is_scaled(spark: SparkSession, options: Options) -> bool:
+    made_by = Preparation.load(spark, options.input)
+    return bool(made_by and made_by.projection)
 
 
 def _stream(spark: SparkSession, options: Options, schema: str) -> DataFrame:

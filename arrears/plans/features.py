@@ -27,6 +27,15 @@ def build_mrmr_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.selectExpr("id", "feature", "split_name", "label", "value AS feature_value")
 
 
+def build_relevance_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 stored features chosen by relevance alone, one row per account and feature."""
+    splits = read_table(spark, data_dir, "feature_splits")
+    stored = datasets.build_relevance_dataset(splits, new_folder(spark, "relevance"))
+    chosen = feature_columns(stored)
+    values = name_features(long_values(stored, chosen, SPLIT_KEYS).selectExpr("*", "feature_no + 1 AS slot"), chosen)
+    return values.selectExpr("id", "feature", "slot", "split_name", "label", "value AS feature_value")
+
+
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scree table of the train rows."""
     return components.fit_components(_train(spark, data_dir), FEATURES).variance_table(spark)

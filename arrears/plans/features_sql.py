@@ -79,6 +79,10 @@ TOP_FEATURES_PINNED = f"""{_information(TRAIN)}
 SELECT (row_number() OVER (ORDER BY pinned, rank_no))::INT AS slot, feature, mutual_info, pinned
 FROM (SELECT *, feature = 'avg_bill' AS pinned FROM relevance WHERE varies ORDER BY pinned DESC, rank_no LIMIT 20)"""
 
+BUILD_RELEVANCE_DATASET = f"""
+SELECT id, feature, slot, split_name, label, value AS feature_value
+FROM ({long_form("feature_splits", FEATURES, "id, split_name, label,")}) JOIN ({TOP_FEATURES_PINNED}) USING (feature)"""
+
 SELECTION_REPORT = f"""{_greedy(f"({ENCODE_ACCOUNTS})")}
 SELECT feature, (row_number() OVER (ORDER BY relevance.rank_no))::INT AS rank_no,
        CASE WHEN feature LIKE '%delay' THEN 'Payment_Delays'

@@ -3,16 +3,15 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from arrears.jobs import experiments, training
+from arrears.jobs import datasets, experiments, reduction_size, scoring, training
 from arrears.models.grids import RECIPES
 from arrears.models.knn import search_neighbors
-from arrears.models.scorer import Scorer
+from arrears.models.scorer import Preparation, Scorer
 from arrears.models.tuning import candidates_of
 from arrears.operators.ordering import over
 from arrears.session import concurrently
-from arrears.sources.splits import holdout_rows, train_rows
+from arrears.sources.splits import holdout_rows, read_splits, train_rows
 from arrears.sources.tables import read_table
 from arrears.sources.workspace import new_folder
 
@@ -75,9 +74,36 @@ def train_bayes_pca_smote(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_knn_pca_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test scores of the tuned neighbour vote on oversampled principal components, with the winning k."""
     output = new_folder(spark, "knn")
-    predictions = training.train_model(_splits(spark, data_dir), output, "knn", "pca", smote=True)
-    k = F.lit(Scorer.load(spark, f"{output}/model").classifier.k).alias("k")
-    return predictions.select("id", "label", k, "score", "prediction")
+    return _with_k(training.train_model(_splits(spark, data_dir), output, "knn", "pca", smote=True), output)
+
+
+def train_knn_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of the tuned neighbour vote on a stored set of z-scores, where amounts don't outweigh flags."""
+    dataset, output = new_folder(spark, "standardized"), new_folder(spark, "knn")
+    stored = datasets.build_standardized_dataset(_splits(spark, data_dir), dataset)
+    return _with_k(training.train_model(stored, output, "knn", made_by=Preparation.load(spark, dataset)), output)
+
+
+def train_stored_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads as scored by naive Bayes models of the stored component and selected-feature sets.
+
+    Storing, training and scoring are separate steps, each of which reads only what the one before has written.
+    """
+    builders = {"pca": datasets.build_pca_dataset, "mrmr": datasets.build_mrmr_dataset}
+
+    def predictions(name: str) -> DataFrame:
+        dataset, trained, scored = (new_folder(spark, f"{name}-{step}") for step in ("dataset", "bayes", "scores"))
+        builders[name](_splits(spark, data_dir), dataset)
+        training.train_model(read_splits(spark, dataset), trained, "bayes", made_by=Preparation.load(spark, dataset))
+        lines, scorer = read_table(spark, data_dir, "upload_lines"), Scorer.load(spark, f"{trained}/model")
+        return scoring.score_uploads(lines, scorer, scored).selectExpr(f"'{name}' AS dataset", "*")
+
+    return reduce(DataFrame.union, concurrently(spark, predictions, builders))
+
+
+def tune_reduction_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-fold cross-validated AUC of naive Bayes on 5 to 20 components or selected features."""
+    return reduction_size.tune_reduction_size(_splits(spark, data_dir), new_folder(spark, "reduction-size"))
 
 
 def train_tree_mrmr_smote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +131,34 @@ def experiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_matrix(_splits(spark, data_dir), new_folder(spark, "experiments"))
 
 
+def bayes_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results of naive Bayes on three datasets, with and without oversampling."""
+    return _experiments(spark, data_dir, "bayes")
+
+
+def knn_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results of the tuned neighbour vote on three datasets, with and without oversampling."""
+    return _experiments(spark, data_dir, "knn")
+
+
+def tree_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results of the tuned decision tree on three datasets, with and without oversampling."""
+    return _experiments(spark, data_dir, "tree")
+
+
+def forest_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results of the tuned random forest on three datasets, with and without oversampling."""
+    return _experiments(spark, data_dir, "forest")
+
+
+def _experiments(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return experiments.experiment_matrix(_splits(spark, data_dir), new_folder(spark, f"{kind}-experiments"), [kind])
+
+
+def _with_k(predictions: DataFrame, output: str) -> DataFrame:
+    k = Scorer.load(predictions.sparkSession, f"{output}/model").classifier.k
+    return predictions.selectExpr("id", "label", f"{k} AS k", "score", "prediction")
+
+
 def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_splits")

@@ -8,7 +8,7 @@ from arrears.cli import main, parse_options
 from arrears.models.grids import WIDE_GRIDS
 from arrears.schema import RAW_COLUMNS
 from tests.awkward_tables import csv_line, encoded_account, raw_account
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def write_lines(path, rows):
@@ -47,6 +47,22 @@ def test_from_spreadsheet_exports_to_scored_uploads(spark, tmp_path, capsys):
     assert (len(stored("scored/uploads", "file_name")), len(stored("scored/rejected_uploads", "upload_id"))) == (3, 1)
 
 
+@pytest.mark.parametrize(("job", "dataset"), [(["pca", "--components=4"], "pca"), (["standardize"], "standardized")])
+def test_a_model_of_a_stored_dataset_scores_unprepared_uploads(spark, small_dir, tmp_path, job, dataset):
+    def scores(name, source, *options):
+        main(["train", f"--input={source}", f"--output={tmp_path}/{name}", "--kind=bayes", *options])
+        model, uploads = f"--model={tmp_path}/{name}/model", f"--input={small_dir}/upload_lines.parquet"
+        main(["score-uploads", uploads, model, f"--output={tmp_path}/{name}/scored"])
+        return spark.read.parquet(f"{tmp_path}/{name}/scored/predictions")
+
+    original, stored = f"{small_dir}/feature_splits.parquet", f"{tmp_path}/dataset"
+    main([*job, f"--input={original}", f"--output={stored}"])
+    direct = scores("direct", original, f"--dataset={dataset}", *job[1:])
+    assert_same_rows(scores("stored", stored), direct, atol=1.1e-9)
+    with pytest.raises(ValueError, match="already scaled"):
+        main(["select", f"--input={stored}", f"--output={tmp_path}/again"])
+
+
 @pytest.mark.parametrize(
     ("job", "table", "options", "result"),
     [
@@ -54,6 +70,7 @@ def test_from_spreadsheet_exports_to_scored_uploads(spark, tmp_path, capsys):
         ("merge-exports", "export_lines", ["--batches=1"], "accounts"),
         ("pca", "feature_splits", ["--components=2"], "train"),
         ("select", "feature_splits", ["--features=3", "--estimator=neighbors"], "test"),
+        ("select-relevant", "feature_splits", ["--features=3"], "test"),
         ("spot-check", "card_accounts", ["--model={data}", "--model-kind=tree", "--size=20"], "metrics"),
         ("evaluate", "model_scores", ["--runs={data}/model_runs.parquet"], "roc_curve"),
         ("stream-latest", "model_scores", [], "latest_scores"),
