@@ -20,12 +20,10 @@ def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.expr(choice(str(salts), 0, spread_by)))
 
 
-def with_group_summary(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str], spread_by: str, having: str = "true"
-) -> DataFrame:
-    """The rows of the groups that satisfy ``having``, each with its group's ``aggregates``."""
+def with_group_summary(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str], spread_by: str) -> DataFrame:
+    """Every row with the ``aggregates`` of its group."""
     salted = with_salt(rows, spread_by)
-    summaries = salted.groupBy(*keys).agg(*map(F.expr, aggregates), F.collect_set("salt").alias("salt")).where(having)
+    summaries = salted.groupBy(*keys).agg(*map(F.expr, aggregates), F.collect_set("salt").alias("salt"))
     return salted.join(summaries.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 

@@ -1,82 +1,127 @@
-"""Removing lines or paragraphs that occur earlier in the corpus.
+"""Removing lines or paragraphs, and passages pasted into them, that occur earlier in the corpus.
 
-Each unit is normalized and hashed to 128 bits. The digests are grouped over the whole corpus, where every task
-first reduces its own, and the earliest place of each repeated one is joined back with a salt. Only digests and
-offsets take part in that; the texts are joined once, at the end, to cut the spans out.
+Each unit is normalized and hashed to 128 bits. A task first settles the repeats among its own units, and only its
+earliest one per digest competes with those of other tasks. So a line that fills a third of the corpus sends one row
+per task to its group. Only digests and offsets take part in that; the texts are joined once, to cut the spans out.
 """
 
 import re
 import unicodedata
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from arrears.functions.sql import quoted
 from arrears.llm.documents import ROW_KEY, text_function
-from arrears.llm.groups import with_group_summary
-from arrears.sources.workspace import materialize
+from arrears.llm.groups import with_salt
 
-# What ends a unit. It belongs to the unit and is removed with it.
+# What ends a line or a paragraph. It belongs to that unit and is removed with it.
 LINES = r"\n"
 PARAGRAPHS = r"\n(?:[^\S\n]*+\n)++"
-MIN_CHARS = 40
+# Where a pasted passage may start: after the end of a sentence or line, or before a capitalized word.
+SENTENCES = r"\s(?:(?<=[.!?…]\s)|(?<=\n)|(?=[A-ZÀ-Þ][^A-ZÀ-Þ]))|[。！？]"
+MIN_CHARS = 100
 
 _UNITS = pa.list_(pa.struct({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()}))
+_CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 _WORD = re.compile(r"[^\W_]+")
 
 
 def remove_repeated_units(
-    docs: DataFrame, separator: str = LINES, min_chars: int = MIN_CHARS, rank: str = "doc_id"
+    docs: DataFrame,
+    separator: str = LINES,
+    sentences: str | None = SENTENCES,
+    min_chars: int = MIN_CHARS,
+    rank: str = "doc_id",
 ) -> DataFrame:
-    """Every row with its ``text`` rid of the units that occur earlier, and a list of those as ``removed``.
+    """Every row with its ``text`` rid of the units that occur earlier, and the spans that were ``removed``.
 
-    Units are equal if their words are, after Unicode and case folding. Those with fewer than ``min_chars``
-    characters then always stay, since short lines recur by chance. Earlier means a lower value of the expression
-    ``rank``, nulls last, and then a lower offset, so repeats within a text go too. Different rows of one rank are
-    ordered by id and hash; identical rows are one document and get one result. Null and empty texts stay as they are.
+    The units are the lines or paragraphs. Unless ``sentences`` is None, so is the shortest run of sentences from each
+    one on that has ``min_chars``, which finds a passage within a line that is new as a whole. Units are equal if their
+    words are, after Unicode and case folding. Those with fewer than ``min_chars`` characters don't count, since short
+    ones recur by chance; lower that to strip menus and footers as well.
 
-    An entry of ``removed`` has the ``start`` and exclusive ``end`` in code points of the original text, and the
-    ``first_doc_id`` and ``first_start`` of the occurrence that stays.
+    Earlier means a lower value of the expression ``rank``, nulls last, and then a lower offset, so repeats within a
+    text go too. Different rows of one rank are ordered by id and hash; identical rows are one document and get one
+    result. Null and empty texts stay as they are. A span has its ``start`` and exclusive ``end`` in code points of the
+    original text, and spans that touch are merged.
     """
-    find_units = partial(_units, separator=re.compile(separator), min_chars=min_chars)
-    places = docs.select(
-        F.expr(f"struct(({rank}) IS NULL, {rank} AS rank, doc_id, xxhash64(string(text)))").alias("document"),
-        F.expr(ROW_KEY).alias("row_key"),
-        F.inline_outer(text_function(lambda texts: pa.array(map(find_units, texts.to_pylist()), _UNITS), _UNITS)),
-    )
-    units = materialize(places.where("digest IS NOT NULL"))
-    extremes = ["min(struct(document, start)) AS first", "max(struct(document, start)) AS last"]
-    repeats = with_group_summary(units, ["digest"], extremes, spread_by="row_key, start", having="first != last")
-    removal = "struct(start, `end`, first.document.doc_id AS first_doc_id, first.start AS first_start)"
+    patterns = re.compile(separator), sentences and re.compile(sentences)
+    find_units = partial(_units, *patterns, max(min_chars, 1))
+    places = docs.selectExpr(f"{rank} AS rank", "doc_id", "xxhash64(string(text)) AS text_hash", "text")
+    found = text_function(lambda texts: pa.array(map(find_units, texts.to_pylist()), _UNITS), _UNITS)
+    units = places.select("rank", "doc_id", "text_hash", F.inline_outer(found)).where("digest IS NOT NULL")
     removals = (
-        repeats.where("struct(document, start) != first")
-        .groupBy("row_key")
-        .agg(F.expr(f"sort_array(collect_set({removal})) AS removed"))
+        _repeats(units)
+        .groupBy(F.concat_ws(":", "doc_id", "text_hash").alias("row_key"))
+        .agg(F.expr("sort_array(collect_set(array(start, `end`))) AS spans"))
     )
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        return pa.array(map(_without, texts.to_pylist(), starts.to_pylist(), ends.to_pylist()), pa.string())
-
-    joined = docs.selectExpr(f"{ROW_KEY} AS row_key", "struct(*) AS document").join(removals, "row_key", "left")
-    affected = F.expr("IF(removed IS NULL, NULL, make_valid_utf8(string(document.text)))")
-    text = F.coalesce(cut(affected, "removed.start", "removed.end"), "document.text")
-    kept = (text.alias(name) if name == "text" else f"document.{quoted(name)}" for name in docs.drop("removed").columns)
-    return joined.select(*kept, F.expr("coalesce(removed, array()) AS removed"))
-
-
-def _units(text: str, separator: re.Pattern, min_chars: int) -> list[tuple[bytes, int, int]]:
-    ends = [*(match.end() for match in separator.finditer(text)), len(text)]
-    units = []
-    for start, end in zip([0, *ends], ends):
-        words = " ".join(_WORD.findall(unicodedata.normalize("NFKC", text[start:end]).casefold()))
-        if words and len(words) >= min_chars:
-            units.append((xxhash.xxh3_128_digest(words), start, end))
-    return units
-
-
-def _without(text: str | None, starts: list[int], ends: list[int]) -> str | None:
-    return text and "".join(text[after:before] for after, before in zip([0, *ends], [*starts, len(text)]))
+    @F.arrow_udf(from_arrow_type(_CUT))
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(_without, texts.to_pylist(), spans.to_pylist()), _CUT)
+
+    joined = docs.selectExpr(f"{ROW_KEY} AS row_key", "struct(*) AS row").join(removals, "row_key", "left")
+    result = joined.withColumn("cut", cut(F.expr("nvl2(spans, make_valid_utf8(string(row.text)), NULL)"), "spans"))
+    columns = {name: f"row.{quoted(name)}" for name in docs.drop("removed").columns}
+    return result.selectExpr(*(columns | {"text": "coalesce(cut.text, row.text) AS text"}).values(), "cut.removed")
+
+
+def _repeats(units: DataFrame) -> DataFrame:
+    """The units that aren't the earliest with their digest."""
+    order = [F.asc_nulls_last(name) for name in ("rank", "doc_id", "text_hash", "start")]
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest, first_place = pa.array([b""]), 0
+        for batch in filter(len, batches):
+            digests, places = pa.concat_arrays([digest, batch["digest"]]), np.append(first_place, batch["place"])
+            is_new = np.append(True, pc.not_equal(digests[1:], digests[:-1]).to_numpy(False))
+            first_places = places[is_new][is_new.cumsum() - 1]
+            digest, first_place = digests[-1:], first_places[-1]
+            yield batch.drop_columns("place").append_column("is_repeat", pa.array((places != first_places)[1:]))
+
+    place = F.xxhash64("doc_id", "text_hash", "start")
+    in_task = units.sortWithinPartitions("digest", *order).withColumn("place", place)
+    marked = in_task.mapInArrow(mark, units.withColumn("is_repeat", F.lit(False)).schema.toNullable())
+    # Known repeats have nothing to compete for, and are scattered so as to burden no one task.
+    laned = with_salt(marked, "doc_id, text_hash, start").withColumn("salt", F.expr("IF(is_repeat, salt, -1)"))
+    standing = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*order))
+    return laned.withColumn("standing", standing).where("is_repeat OR standing > 1")
+
+
+def _units(separator: re.Pattern, sentences: re.Pattern | None, min_chars: int, text: str) -> list[tuple]:
+    """The (digest, start, end) of a text's units."""
+    lines = sorted({0, *(match.end() for match in separator.finditer(text)), len(text)})
+    borders = sorted({*lines, *(match.end() for match in sentences.finditer(text))}) if sentences else lines
+    folded = (unicodedata.normalize("NFKC", text[start:end]).casefold() for start, end in pairwise(borders))
+    parts = [" ".join([*_WORD.findall(part), ""]) for part in folded]
+    words, offsets = "".join(parts), list(accumulate(map(len, parts), initial=0))
+
+    spans = set(pairwise(bisect_left(borders, line) for line in lines))
+    if sentences:
+        spans |= {(no, bisect_left(offsets, offsets[no] + min_chars + 1)) for no, part in enumerate(parts) if part}
+    return [
+        (xxhash.xxh3_128_digest(words[offsets[first] : offsets[last]]), borders[first], borders[last])
+        for first, last in spans
+        if last < len(borders) and offsets[last] - offsets[first] > min_chars
+    ]
+
+
+def _without(text: str | None, spans: list[list[int]] | None) -> tuple[str | None, list[tuple[int, int]]]:
+    borders: list[int] = []
+    for start, end in spans or ():
+        if borders and start <= borders[-1]:
+            borders[-1] = max(borders[-1], end)
+        else:
+            borders += start, end
+    rest = text and "".join(text[after:before] for after, before in zip([0, *borders[1::2]], [*borders[::2], None]))
+    return rest, list(zip(borders[::2], borders[1::2]))

@@ -3,32 +3,48 @@ import re
 
 from arrears.llm import queries
 from arrears.llm.line_dedup import PARAGRAPHS, remove_repeated_units
+from arrears.session import default_settings
 from tests.llm.corpus import AWKWARD_ROWS, bag, by_id, documents, prose, with_clashing_columns
+from tests.support import rows_of
 
 
-def test_the_query_keeps_what_reading_in_order_would(spark, tmp_path):
+def test_the_lines_kept_are_those_that_reading_in_order_would_keep(spark):
     draw = random.Random(0)
     lines = [prose(draw.choice([2, 12]), seed) for seed in range(40)]
     variants = [*lines, *(f"  {line.upper()}!\r" for line in lines), *[prose(12, 99)] * 40, "", "😀"]
     texts = ["\n".join(draw.choices(variants, k=draw.randint(0, 8))) for _ in range(60)]
-    documents(spark, texts).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "300"}):
+        rows = remove_repeated_units(documents(spark, texts).repartition(4), sentences=None, min_chars=40).collect()
 
-    firsts = {}
-    rows = sorted(queries.deduplicated_lines(spark, str(tmp_path)).collect())
-    for (no, text), row in zip(enumerate(texts), rows, strict=True):
+    seen = set()
+    for text, row in zip(texts, sorted(rows), strict=True):
         kept, removed = "", []
         for line in re.finditer(r"[^\n]*\n?", text):
             words = " ".join(re.findall(r"\w+", line[0].lower()))
-            if len(words) >= 40 and firsts.setdefault(words, (no, line.start())) != (no, line.start()):
-                removed.append((*line.span(), *firsts[words]))
+            if len(words) >= 40 and words in seen:
+                removed += range(*line.span())
             else:
                 kept += line[0]
-        assert tuple(row) == (no, len(removed), len(text) - len(kept), removed, kept)
+            seen.add(words)
+        assert (row.text, [place for span in row.removed for place in range(*span)]) == (kept, removed)
+
+
+def test_the_query_cuts_a_pasted_passage_out_of_its_line(spark, tmp_path):
+    passage = "".join(f"{prose(words, seed).capitalize()}. " for seed, words in enumerate([9, 2, 14, 1, 8, 22]))
+    around = [(f"😀 {prose(30, seed)} ", f"{prose(30, seed + 9)}.\nSee also. Home.") for seed in range(10, 13)]
+    texts = [passage.join(around[0]), passage.join(around[1]), "".join(around[2])]
+    documents(spark, texts).repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
+    span = len(around[1][0]), len(around[1][0] + passage)
+    assert rows_of(queries.deduplicated_lines(spark, str(tmp_path))) == [
+        (0, 0, 0, [], texts[0]),
+        (1, 1, len(passage), [span], "".join(around[1])),
+        (2, 0, 0, [], texts[2]),
+    ]
 
 
 def test_paragraphs_may_be_wrapped_differently_and_ranked_by_any_expression(spark):
     docs = documents(spark, ["one two\nthree\n\nfour", "five\n \n\none\ntwo three", "four"])
-    result = remove_repeated_units(docs, PARAGRAPHS, min_chars=1, rank="nullif(-doc_id, -2)")
+    result = remove_repeated_units(docs, PARAGRAPHS, sentences=None, min_chars=1, rank="nullif(-doc_id, -2)")
     assert by_id(result, "text") == ["four", "five\n \n\none\ntwo three", ""]
 
 
@@ -38,6 +54,6 @@ def test_awkward_rows_stay_and_identical_ones_share_their_result(awkward_docs):
     assert sorted(result.columns) == sorted(docs.columns)
     expected = [(no, "" if text == prose(80, 1) else text) for no, text in AWKWARD_ROWS]
     assert bag(result.select("doc_id", "text")) == bag(expected)
-    twins = docs.where("doc_id = 6")
-    assert bag(remove_repeated_units(twins).select("text")) == bag(twins.select("text"))
+    for twins in (docs.where("doc_id = 6").repartition(count) for count in (1, 3)):
+        assert bag(remove_repeated_units(twins).select("text")) == bag(twins.select("text"))
     assert remove_repeated_units(docs.limit(0)).collect() == []
