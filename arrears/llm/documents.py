@@ -50,9 +50,10 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result: pa.DataType)
     """A column that ``compute`` derives from whole texts. It gets about a megabyte at a time, to bound its memory."""
 
     @F.arrow_udf(from_arrow_type(result))
-    def of_texts(texts: pa.Array) -> pa.Array:
-        bounds = slice_bounds(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-        return pa.chunked_array([compute(texts[start:end]) for start, end in bounds], result).combine_chunks()
+    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for start, end in slice_bounds(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+                yield compute(texts[start:end])
 
     return of_texts(F.expr(TEXT))
 

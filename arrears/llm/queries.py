@@ -38,8 +38,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, giving digests of the ids and of the bytes."""
-    tokenizer = Tokenizer.load(spark)
-    return tokenizer.decode(tokenizer.encode(_documents(spark, data_dir))).selectExpr(
+    round_trips = Tokenizer.load(spark).round_trip(_documents(spark, data_dir))
+    return round_trips.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

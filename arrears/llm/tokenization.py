@@ -5,6 +5,7 @@ The vocabulary is broadcast, each row is handled by itself and nothing is shuffl
 
 import os
 from array import array
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -24,7 +25,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_TOKENS = 1_000_000
 # No piece reaches across the start of white space, and what precedes it has no effect on what follows.
 _BORDER = r"(?<=\S)\s"
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 4 << 20
+_ROUND_TRIP = pa.struct({"ids": pa.list_(pa.int32()), "decoded": pa.binary()})
 
 
 class Encoder(dict[bytes, bytes]):
@@ -78,19 +80,25 @@ class Tokenizer:
         """Every row with the bytes of its ``ids`` as ``decoded``, which is null if they or one of them are unknown."""
         spellings = self._spellings
 
-        def joined(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten()
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings.value)))
-            tokens = spellings.value.take(pc.if_else(known, ids, None))
-            return pc.binary_join(to_lists(tokens, lists.value_lengths().to_numpy()), b"")
-
         @F.arrow_udf("binary")
-        def bytes_of(lists: pa.Array) -> pa.Array:
-            bounds = slice_bounds(lists.value_lengths().to_numpy(), SLICE_BYTES)
-            return pa.chunked_array([joined(lists[start:end]) for start, end in bounds], pa.binary()).combine_chunks()
+        def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                for start, end in slice_bounds(lists.value_lengths().to_numpy(), SLICE_BYTES):
+                    yield _decoded(spellings.value, lists[start:end])
 
         return encoded.withColumn("decoded", bytes_of(F.expr("coalesce(ids, array(-1))")))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+        encoder, spellings = self._encoder, self._spellings
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, _decoded(spellings.value, ids)], fields=list(_ROUND_TRIP))
+
+        both = text_function(there_and_back, _ROUND_TRIP)
+        return docs.drop("ids", "decoded").select("*", F.inline_outer(F.array(both)))
+
     def edit(self, edits: DataFrame) -> DataFrame:
         """For rows of (ids, start, end, replacement): the ``ids`` that the text has after that edit.
 
@@ -109,6 +117,12 @@ class Tokenizer:
         return edits.withColumn("ids", edited(*map(F.expr, inputs)))
 
 
+def _decoded(spellings: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+    return pc.binary_join(to_lists(spellings.take(pc.if_else(known, ids, None)), lists.value_lengths().to_numpy()), b"")
+
+
 def _edited(
     encoder: Encoder, spellings: pa.Array, ids: pa.Array, start: int | None, end: int | None, replacement: str
 ) -> np.ndarray:

@@ -18,7 +18,7 @@ from arrears.llm.tokenization import RANK_FILE, Encoder, Tokenizer
 from arrears.sources.tables import small_table
 from tests.llm.corpus import AWKWARD_ROWS, bag, by_id, with_clashing_columns
 
-FRAGMENTS = [*"'' \n\t\u00a0\x1c\x85stremvld1²é😀.!", "  ", "'ll", "'re", "aaa", " the", "ing", "<|endoftext|>", "==", "中"]
+FRAGMENTS = [*"'' \n\t\u00a0\x1c\x85stremvld1²é😀.!中", "  ", "'ll", "'re", "aaa", " the", "ing", "<|endoftext|>", "=="]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
 
@@ -100,6 +100,10 @@ def test_unknown_ids_decode_to_null(spark, tokenizer):
     assert tokenizer.decode(encoded.limit(0)).collect() == []
 
 
+def test_encoding_and_then_decoding_is_the_round_trip(tokenizer, awkward_docs):
+    assert tokenizer.decode(tokenizer.encode(awkward_docs)).collect() == tokenizer.round_trip(awkward_docs).collect()
+
+
 def test_the_query_round_trips_awkward_rows(spark, awkward_docs, expected, tmp_path):
     def digests(text):
         ids = expected(text)
