@@ -43,9 +43,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's token ``ids``, their number, and whether decoding them gives back its text."""
-    tokenizer = Tokenizer.load(spark)
     checks = {"n_tokens": F.expr("bigint(size(ids))"), "round_trips": F.expr(f"decoded = binary({TEXT})")}
-    return tokenizer.decode(tokenizer.encode(docs)).withColumns(checks).drop("decoded")
+    return Tokenizer.load(spark).round_trip(docs).withColumns(checks).drop("decoded")
 
 
 STAGES = [
