@@ -108,3 +108,9 @@ def test_reduction_sizes_are_judged_on_folds_that_their_reductions_never_saw(spa
 def test_reduction_sizes_need_both_labels_in_every_fold(splits, output):
     with pytest.raises(ValueError, match="both labels"):
         reduction_size.tune_reduction_size(splits.where("label = 0"), output)
+
+
+def test_experiments_without_oversampling_equal_the_plain_comparison(spark, small_dir):
+    runs, shared = queries.bayes_experiments(spark, small_dir), ["dataset", "tp", "fp", "fn", "tn", "f1", "roc_auc"]
+    assert runs.select("dataset", "smote").distinct().count() == 6
+    assert_same_rows(runs.where("NOT smote").select(shared), queries.bayes_variant_comparison(spark, small_dir)[shared])
