@@ -27,9 +27,9 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], aggregates: Sequenc
     return salted.join(summaries.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """The left join with a table that has at most one row per key."""
     salted = with_salt(rows, spread_by)
-    salts = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"))
-    copies = lookup.join(salts, key).withColumn("salt", F.explode("salt"))
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    salts = salted.groupBy(*keys).agg(F.collect_set("salt").alias("salt"))
+    copies = lookup.join(salts, list(keys)).withColumn("salt", F.explode("salt"))
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")

@@ -92,7 +92,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_rows: int)
     rows = materialize(docs.select(F.expr(ROW_KEY).alias("row_key"), "doc_id", hashed))
     components = connected_components(hamming_links(rows, radius, bucket_rows)).withColumnRenamed("node", "fingerprint")
     group = "named_struct('linked', component IS NOT NULL, 'name', coalesce(component, fingerprint)) AS `group`"
-    return join_salted(rows, components, "fingerprint", "row_key").selectExpr(*rows.columns, group)
+    return join_salted(rows, components, ["fingerprint"], "row_key").selectExpr(*rows.columns, group)
 
 
 def _buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A list is a log of dated changes, which become intervals of validity. Each capture is turned into the few patterns
 that could cover it, so matching is an equi-join. An as-of join then finds the interval in force: captures and
-intervals are merged in time order, which costs a sort however often an entry has changed. The captures of a busy
-host are spread over salted lanes, each with its own copy of that host's history.
+intervals are merged in time order, which costs a sort however often an entry has changed. Each hour is merged
+by itself and equal instants count once, so neither a busy host nor a busy entry ends up in one task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from arrears.functions.sql import literal
 from arrears.llm.documents import let
-from arrears.llm.groups import with_salt
+from arrears.llm.groups import join_salted
 from arrears.sources.workspace import broadcast_if_small, materialize
 
 # The host and the path of a URL, with or without its scheme.
 _URL = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]/]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#\s]*+)"
+_HOUR_MICROS = 3_600_000_000
 _ENTRY = ["pattern", "list_name", "verdict"]
 _RESULTS = ("blocked", "list_name", "pattern", "valid_from", "valid_to")
 
@@ -43,8 +44,10 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     instants = usable.groupBy(*_ENTRY, "valid_from").agg(
         F.expr("every(adds) AS adds"), F.expr("IF(every(expires_at IS NOT NULL), max(expires_at), NULL) AS expires_at")
     )
-    replaced_at = F.lead("valid_from").over(Window.partitionBy(*_ENTRY).orderBy("valid_from"))
-    periods = instants.withColumn("valid_to", F.least("expires_at", replaced_at))
+    # With time running backwards, the latest earlier change is the next one.
+    backwards = instants.withColumns(dict.fromkeys(["at", "latest"], -F.unix_micros("valid_from")))
+    replaced_at = F.timestamp_micros(-F.col("latest"))
+    periods = _carry_forward(backwards, delay=1).withColumn("valid_to", F.least("expires_at", replaced_at))
     return periods.where("adds AND (valid_to <= valid_from) IS NOT TRUE").select(*_ENTRY, "valid_from", "valid_to")
 
 
@@ -57,10 +60,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     name. A capture without a URL or a time is not blocked.
     """
     intervals = materialize(validity_intervals(changes))
-    keyed = captures.drop(*_RESULTS).selectExpr(
-        "concat_ws(' ', unix_micros(timestamp(fetched_at)), '', string(url)) AS capture", "struct(*) AS row"
-    )
-    dated = keyed.selectExpr("capture", "string(row.url) AS url", "timestamp(row.fetched_at) AS at").dropna()
+    fetched = captures.drop(*_RESULTS).selectExpr("unix_micros(timestamp(fetched_at)) AS at", "struct(*) AS row")
+    keyed = fetched.withColumn("capture", F.expr("concat_ws(' ', at, '', string(row.url))"))
+    dated = keyed.selectExpr("capture", "string(row.url) AS url", "at").dropna()
     entries = broadcast_if_small(intervals.select(*_ENTRY).distinct())
     probes = _covering_patterns(dated, intervals).join(entries, "pattern")
 
@@ -98,15 +100,28 @@ def _covering_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: the probes whose entry was valid ``at`` their time, with that interval."""
-    lane = [*_ENTRY, "salt"]
-    salted = materialize(with_salt(probes.distinct(), "capture"))
-    histories = intervals.join(salted.select(*lane).distinct(), _ENTRY).selectExpr(
-        *lane, "valid_from AS at", "struct(valid_from, valid_to) AS period"
+    probes, instant = materialize(probes.distinct()), [*_ENTRY, "at"]
+    starts = intervals.selectExpr(*_ENTRY, "unix_micros(valid_from) AS at", "struct(valid_from, valid_to) AS latest")
+    asked = probes.selectExpr(*instant, "true AS is_asked").distinct()
+    valid = _carry_forward(asked.unionByName(starts, allowMissingColumns=True), delay=0).where(
+        "is_asked AND latest IS NOT NULL AND (unix_micros(latest.valid_to) <= at) IS NOT TRUE"
     )
-    so_far = Window.partitionBy(*lane).orderBy("at", F.isnull("period")).rowsBetween(Window.unboundedPreceding, 0)
-    merged = salted.unionByName(histories, allowMissingColumns=True)
-    return (
-        merged.withColumn("period", F.last("period", ignorenulls=True).over(so_far))
-        .where("capture IS NOT NULL AND period IS NOT NULL AND (period.valid_to <= at) IS NOT TRUE")
-        .select("capture", *_ENTRY, "period.*")
+    answered = join_salted(probes, valid.select(*instant, "latest.*"), instant, spread_by="capture")
+    return answered.where("valid_from IS NOT NULL")
+
+
+def _carry_forward(events: DataFrame, delay: int) -> DataFrame:
+    """Set ``latest`` to its greatest value among the entry's events at least ``delay`` microseconds before ``at``.
+
+    One extra row per entry and hour carries in the earlier hours, so only those summaries are ever sorted together.
+    """
+    hourly = events.withColumn("hour", F.expr(f"at - pmod(at, {_HOUR_MICROS})"))
+    earlier_hours = Window.partitionBy(*_ENTRY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        hourly.groupBy(*_ENTRY, "hour")
+        .agg(F.max("latest").alias("latest"))
+        .withColumns({"latest": F.max("latest").over(earlier_hours), "at": F.col("hour") - 1})
     )
+    so_far = Window.partitionBy(*_ENTRY, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -delay)
+    merged = hourly.unionByName(carried, allowMissingColumns=True)
+    return merged.withColumn("latest", F.max("latest").over(so_far)).where("at >= hour")

@@ -1,5 +1,6 @@
 """The lists here are made up for the tests."""
 
+import math
 import random
 import re
 
@@ -15,9 +16,9 @@ CAPTURES = "doc_id bigint, url string, fetched_at bigint"
 def replayed(changes, host, path, time):
     """The verdict and pattern that decide, found by replaying the log up to that time."""
     listed = {}
-    for name, verdict, pattern, action, at, expiry in sorted(changes, key=lambda c: (c[4], c[3], c[5] or 999)):
+    for name, verdict, pattern, action, at, expiry in sorted(changes, key=lambda c: (c[4], c[3], c[5] or math.inf)):
         if at <= time:
-            listed[name, verdict, pattern] = action == "add" and time < (expiry or 999)
+            listed[name, verdict, pattern] = action == "add" and time < (expiry or math.inf)
     applying = []
     for name, verdict, pattern in filter(listed.get, listed):
         own_host, *own_path = pattern.split("/")
@@ -40,10 +41,10 @@ def test_the_join_agrees_with_replaying_the_log(spark):
     draw = random.Random(0)
     hosts, paths = ["a.test", "a.test", "b.a.test", "ba.test", "c.b.a.test"], [[], ["x"], ["x", "y"], ["xy"]]
     patterns = ["a.test", "b.a.test", "a.test/x", "ba.test/x/y"]
-    times = range(1, 40), [None, *range(5, 50, 9)]
+    times = range(-3_600, 45_000, 1_200), [None, *range(6_000, 60_000, 10_800)]
     options = ["ads", "spam"], ["block", "block", "allow"], patterns, ["add", "remove"], *times
     changes = [tuple(map(draw.choice, options)) for _ in range(120)]
-    captures = [(draw.choice(hosts), draw.choice(paths), draw.randrange(45)) for _ in range(600)]
+    captures = [(draw.choice(hosts), draw.choice(paths), draw.randrange(-4_800, 54_000, 600)) for _ in range(600)]
     urls = (f"https://me@{host.upper()}:81/{'/'.join(path)}?q=/x#y" for host, path, _ in captures)
     rows = [(no, url, captures[no][2]) for no, url in enumerate(urls)]
     judged = judge_captures(small_table(spark, rows, CAPTURES), small_table(spark, changes, CHANGES))
