@@ -4,6 +4,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from arrears.functions.arrow import to_binaries
@@ -12,16 +13,21 @@ from arrears.functions.arrow import to_binaries
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_SURROGATES = np.arange(0xD800, 0xE000)
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 def piece_classes() -> np.ndarray:
-    """The class that the pattern gives each code point."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(characters), _OTHER, np.uint8)
-    for kind, members in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(members, characters):
-            classes[run.start() : run.end()] = kind
+    """The class that the pattern gives each code point.
+
+    Letters and numbers come from Arrow, whose Unicode version is that of tiktoken; the regex package knows newer ones.
+    """
+    codes = np.setdiff1d(np.arange(sys.maxunicode + 1), _SURROGATES, assume_unique=True)
+    joined = codes.astype("<u4").tobytes().decode("utf-32-le")
+    characters, classes = pa.array(list(joined)), np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    classes[codes[pc.indices_nonzero(pc.utf8_is_alpha(characters))]] = _LETTER
+    classes[codes[pc.indices_nonzero(pc.utf8_is_numeric(characters))]] = _NUMBER
+    classes[list(map(ord, regex.findall(r"\s", joined)))] = _SPACE
     return classes
 
 

@@ -63,6 +63,11 @@ def test_random_texts_encode_as_by_merging(vocabulary, expected):
     assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 
+def test_every_character_has_the_class_that_tiktoken_gives_it(vocabulary, expected):
+    texts = [f"{chr(code)}'s" for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
 def test_appending_and_rewriting_give_the_encoding_of_the_whole(vocabulary, expected):
     draw, table, word = random.Random(1), PrefixTable(vocabulary), ""
     for _ in range(300):
