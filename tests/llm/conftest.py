@@ -1,8 +1,9 @@
 import pytest
 
+from arrears.sources.workspace import materialize
 from tests.llm.corpus import AWKWARD_ROWS, SCHEMA
 
 
 @pytest.fixture(scope="session")
 def awkward_docs(spark):
-    return spark.createDataFrame(AWKWARD_ROWS, SCHEMA).repartition(3).checkpoint()
+    return materialize(spark.createDataFrame(AWKWARD_ROWS, SCHEMA).repartition(3))
