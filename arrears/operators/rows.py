@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.sql import literal, literal_array, quoted, vector
@@ -73,8 +73,10 @@ def hot_keys(table: DataFrame, key: str) -> list:
     return table.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()[0]
 
 
-def join_hot_keys(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
-    """The inner join of two large tables, of which ``lookup`` has one row per key.
+def join_hot_keys(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str | Column, how: str = "inner"
+) -> DataFrame:
+    """The inner or left join of two large tables, of which ``lookup`` has one row per key.
 
     The facts of the ``hot`` keys are spread over all tasks by another column, and only those keys' rows of the
     lookup table are copied to meet them.
@@ -83,4 +85,4 @@ def join_hot_keys(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence,
     salts = F.expr(f"IF({is_hot}, {_SALTS_PER_PARTITION * shuffle_width(facts.sparkSession)}L, 1L)")
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"]).drop("_salt")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
