@@ -2,14 +2,16 @@
 
 In each step every node takes the smallest hash among itself and its neighbours as its new name, which merges a
 constant share of the nodes whatever the graph's shape. Spark's hash of one bigint is a bijection, so only
-connected nodes ever get the same name. The minimum is aggregated before the shuffle, so a hub costs its reducer one
-row per task, and every step ends in a reliable checkpoint.
+connected nodes ever get the same name. The minimum is aggregated before the shuffle and every join is salted, so
+neither the edges of a hub nor the nodes of a large component meet in one task. Every step ends in a reliable
+checkpoint.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from arrears.llm.groups import join_salted, with_salt
 from arrears.sources.workspace import materialize
 
 
@@ -18,19 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     edges, remaining = _stored_edges(links)
     while remaining:
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "least(xxhash64(a), xxhash64(b)) AS name")
-        names = materialize(ends.groupBy("node").agg(F.min("name").alias("name")))
+        names, renamed = _contract(edges)
         renamings.append(names)
-        for end in ("a", "b"):
-            edges = edges.join(names.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("name", end)
-        edges, remaining = _stored_edges(edges)
+        edges, remaining = _stored_edges(renamed)
 
     components = links.selectExpr("a AS node", "a AS component").limit(0)
     finished = "name"
     for names in reversed(renamings):
         later = components.withColumnRenamed("node", "name")
         component = f"coalesce(component, {finished}) AS component"
-        components = names.join(later, "name", "left").selectExpr("node", component)
+        components = join_salted(names, later, ["name"], spread_by="node").selectExpr("node", component)
         # A component that had shrunk to one node is still renamed in every later step, to stay apart from the others.
         finished = f"xxhash64({finished})"
     return components
@@ -46,6 +45,17 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
+def _contract(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One step: the new ``name`` of each ``node``, and the edges between those names."""
+    edges = with_salt(edges, "a, b")
+    ends = edges.selectExpr("explode(array(a, b)) AS node", "least(xxhash64(a), xxhash64(b)) AS name", "salt")
+    names = materialize(ends.groupBy("node").agg(F.min("name").alias("name"), F.collect_set("salt").alias("salts")))
+    for end in ("a", "b"):
+        copies = names.selectExpr(f"node AS {end}", "name", "explode(salts) AS salt")
+        edges = edges.join(copies, [end, "salt"]).drop(end).withColumnRenamed("name", end)
+    return names.drop("salts"), edges.drop("salt")
+
+
 def _stored_edges(links: DataFrame) -> tuple[DataFrame, int]:
     size = Observation()
     edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

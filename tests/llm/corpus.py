@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from arrears.session import default_settings
 from arrears.sources.tables import small_table
 
 SCHEMA = "doc_id bigint, text string"
@@ -53,3 +54,9 @@ def with_clashing_columns(docs):
         kept n_words ids decoded secrets personal_data removed digest start first block learn score leaks item_id
         detections present plain matches reach no s d e w h capture at pattern blocked entry""".split()
     return docs.withColumns({name: F.lit("extra") for name in [*names, "odd.name"]})
+
+
+def shuffle_joins(spark):
+    """For a while, join small tables as large ones are joined, and without help from adaptive execution."""
+    helps = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.adaptive.localShuffleReader.enabled")
+    return default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **dict.fromkeys(helps, "false")})

@@ -9,7 +9,7 @@ from arrears.llm.bit_slices import close_pairs
 from arrears.llm.components import connected_components
 from arrears.llm.simhash import drop_near_duplicates, fingerprint, hamming_links, near_duplicate_groups
 from arrears.sources.tables import read_table, small_table
-from tests.llm.corpus import AWKWARD_ROWS, bag, with_clashing_columns
+from tests.llm.corpus import AWKWARD_ROWS, bag, shuffle_joins, with_clashing_columns
 
 
 def clustered(count, centres, seed):
@@ -58,6 +58,15 @@ def test_components_of_paths_and_stars(spark):
     assert {frozenset(nodes) for _, nodes in members} == groups_of(links)
 
 
+def test_the_nodes_around_a_hub_are_spread_over_tasks(spark):
+    hub = spark.range(4_000).selectExpr("min_by(id, xxhash64(id))").first()[0]
+    with shuffle_joins(spark):
+        components = connected_components(spark.range(4_000).selectExpr(f"{hub}L AS a", "id AS b"))
+        tasks = components.withColumn("task", F.spark_partition_id()).groupBy("component", "task").count().collect()
+    assert len({component for component, _, _ in tasks}) == 1
+    assert sum(rows for _, _, rows in tasks) == 4_000 and max(rows for _, _, rows in tasks) < 2_000
+
+
 def test_a_fingerprint_is_the_majority_of_the_shingle_hashes(spark):
     hashes = (f"xxhash64('{shingle}')" for shingle in ("a b É", "b É d", "É d e", "a b"))
     a, b, c, short = spark.range(1).selectExpr(*hashes).first()
