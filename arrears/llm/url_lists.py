@@ -3,7 +3,8 @@
 A list is a log of dated changes, which become intervals of validity. Each capture is turned into the few patterns
 that could cover it, so matching is an equi-join. An as-of join then finds the interval in force: captures and
 intervals are merged in time order, which costs a sort however often an entry has changed. Each hour is merged
-by itself and equal instants count once, so neither a busy host nor a busy entry ends up in one task.
+by itself and equal instants count once, so neither a busy host nor a busy entry ends up in one task. Nor do the
+copies of one capture, or the rows that lack both URL and time.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from arrears.functions.sql import literal
 from arrears.llm.documents import let
 from arrears.llm.groups import join_salted
+from arrears.operators.rows import hot_keys, join_hot_keys
 from arrears.sources.workspace import broadcast_if_small, materialize
 
 # The host and the path of a URL, with or without its scheme.
@@ -69,7 +71,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     precedence = f"size({_labels('pattern')}), size({_segments('pattern')}), verdict = 'allow'"
     deciding = F.expr(f"max(struct({precedence}, list_name, pattern, verdict, valid_from, valid_to)) AS entry")
     decisions = materialize(_in_force(probes, intervals).groupBy("capture").agg(deciding))
-    return keyed.join(decisions, "capture", "left").selectExpr(
+    # Copies of a capture may be alike in every column, so they are spread by the partition that they come from.
+    judged = join_hot_keys(keyed, decisions, "capture", hot_keys(keyed, "capture"), F.spark_partition_id(), "left")
+    return judged.selectExpr(
         "row.*", "entry.verdict <=> 'block' AS blocked", *(f"entry.{name}" for name in _RESULTS[1:])
     )
 

@@ -4,9 +4,11 @@ import math
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from arrears.llm.url_lists import judge_captures, validity_intervals
 from arrears.sources.tables import small_table
-from tests.llm.corpus import bag, by_id, with_clashing_columns
+from tests.llm.corpus import bag, by_id, shuffle_joins, with_clashing_columns
 from tests.support import executed_plan, rows_of
 
 CHANGES = "list_name string, verdict string, pattern string, action string, effective_at bigint, expires_at bigint"
@@ -64,3 +66,13 @@ def test_awkward_captures_each_get_a_verdict(spark):
     assert bag(judged.select("doc_id", "blocked")) == bag([(row[0], row in blocked) for row in blocked + passed])
     assert judge_captures(captures, changes.limit(0)).where("NOT blocked").count() == len(blocked + passed)
     assert judge_captures(captures.limit(0), changes).collect() == []
+
+
+def test_copies_of_one_capture_are_spread_over_tasks(spark):
+    urls = "IF(id % 2 = 0, 'a.test', NULL) AS url", "IF(id % 2 = 0, 5L, NULL) AS fetched_at"
+    changes = small_table(spark, [("l", "block", "a.test", "add", 5, None)], CHANGES)
+    with shuffle_joins(spark):
+        judged = judge_captures(spark.range(0, 6_400, numPartitions=32).selectExpr(*urls), changes)
+        tasks = judged.withColumn("task", F.spark_partition_id()).groupBy("blocked", "task").count().collect()
+    assert [sum(rows for blocked, _, rows in tasks if blocked == verdict) for verdict in (True, False)] == [3_200] * 2
+    assert max(rows for _, _, rows in tasks) < 1_600
