@@ -5,6 +5,10 @@ return the columns that they were given. Null and empty texts leave at the first
 second, but every stage accepts them, and an empty table gives an empty table.
 """
 
+import argparse
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,9 @@ from arrears.llm.quality import keep_good_documents
 from arrears.llm.secret_scan import redact_secrets
 from arrears.llm.simhash import drop_near_duplicates
 from arrears.llm.tokenization import Tokenizer
+from arrears.session import build_session
+from arrears.sources.files import write_json
+from arrears.sources.stages import Stages
 from arrears.sources.tables import read_table, write_table
 from arrears.sources.workspace import new_folder
 
@@ -56,9 +63,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each writes Parquet to the shared folder for the next to read."""
-    docs, output = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return what the last one wrote.
+
+    Each stage writes Parquet under ``output`` for the next to read, by default in a new place in the shared folder.
+    ``documents_kept.json`` says how many rows each has left. A restart with the same ``output`` skips the finished
+    stages, unless their documents, the benchmark or the tokenizer's folder have changed.
+    """
+    output = output or new_folder(spark, "corpus")
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    kept = {"input": docs.count()}
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        folder, progress = f"{output}/{name}", Stages(docs.select("text").union(benchmark.select("text")), output)
+        progress.run(name, lambda: write_table(stage(spark, docs, sf_dir), folder), os.environ.get("TOKENIZER_DIR"))
+        docs = spark.read.parquet(folder)
+        kept[name] = docs.count()
+    write_json(spark, f"{output}/documents_kept.json", kept)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder to write to, or that of a run to resume")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,7 @@
+import json
+
+import pytest
+
 import corpus_pipeline
 from arrears.sources.tables import small_table
 from tests.llm.corpus import AWKWARD_ROWS, prose, with_clashing_columns
@@ -30,3 +34,31 @@ def test_every_stage_takes_awkward_rows_and_empty_tables(spark, tmp_path):
         assert len(result.collect()) == count, name
         assert stage is corpus_pipeline.tokenize or result.dtypes == docs.dtypes
         assert stage(spark, nothing, str(tmp_path)).collect() == []
+
+
+def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, tmp_path, monkeypatch):
+    write_inputs(spark, tmp_path, enumerate(["one", "two", "three"]))
+    arguments, calls = ["--input", str(tmp_path), "--output", str(tmp_path / "out")], []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.where("doc_id > 2")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["first", "second", "second"]
+    assert json.loads((tmp_path / "out/documents_kept.json").read_text()) == {"input": 3, "first": 2, "second": 0}
+
+    new_items = small_table(spark, [(1, prose(30, 51))], "item_id bigint, text string")
+    new_items.write.mode("append").parquet(f"{tmp_path}/benchmark.parquet")
+    corpus_pipeline.main(arguments)
+    assert calls[3:] == ["first", "second"]
