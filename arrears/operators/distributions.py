@@ -31,7 +31,8 @@ def values_at(counts: DataFrame, keys: Sequence[str], positions: Sequence[str])
     """Per group: its ``size``, and as the array ``found`` its values at some positions of the sorted order.
 
     A position counts from 0 and is an expression of ``size``. The counts per range of values tell in which
-    ranges the positions lie, and only those few ranges are shuffled and sorted.
+    ranges the positions lie, and only those few ranges are shuffled and sorted. The groups are features, or features
+    by label: at most one row per group and position is broadcast.
     """
     ranged, in_range = with_ranges(counts, "value"), [*keys, "range_no"]
     needed = (
@@ -40,7 +41,7 @@ def values_at(counts: DataFrame, keys: Sequence[str], positions: Sequence[str])
         .selectExpr("*", f"sum(held) {over(keys, 'range_no')} - held AS start", f"sum(held) {over(keys)} AS size")
         .where(any_of(f"({position} >= start AND {position} < start + held)" for position in positions))
     )
-    placed = ranged.join(broadcast_if_small(needed), in_range)
+    placed = ranged.join(F.broadcast(needed), in_range)
     placed = placed.selectExpr("*", f"start + sum(n) {over(in_range, 'value')} AS passed")
     found = array(f"min(IF(passed > {position}, value, NULL))" for position in positions)
     return placed.groupBy(*keys, "size").agg(F.expr(found).alias("found"))
@@ -184,8 +185,8 @@ def _bandwidths(counts: DataFrame, series: Sequence[str]) -> DataFrame:
 
 
 def _beside_quartiles(counts: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Aggregate each group once more, now that its mean and quartiles are known."""
-    known = broadcast_if_small(quartiles(counts, keys))
+    """Aggregate each group once more, beside its one row of quartiles."""
+    known = F.broadcast(quartiles(counts, keys))
     return counts.join(known, list(keys)).groupBy(*known.columns).agg(*map(F.expr, aggregates))
 
 
