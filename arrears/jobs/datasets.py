@@ -16,7 +16,7 @@ from arrears.operators.encoding import encode, restore_types, zero_fill
 from arrears.operators.neighbors import APPROXIMATE, EXACT
 from arrears.operators.oversampling import synthetic_rows, with_synthetic
 from arrears.operators.rows import long_values, name_features
-from arrears.operators.sampling import SPLIT_SEED, TEST_SHARE, class_balance, stratified_split
+from arrears.operators.sampling import SPLIT_SEED, TEST_SHARE, split_with_balance
 from arrears.operators.scaling import (
     apply_scaler,
     drop_constant,
@@ -72,8 +72,9 @@ def split_cleaned(
     """Encode and split accounts that are already cleaned, such as merged exports. Ids must be unique."""
     encoded = encode(restore_types(cleaned))
     Preparation().save(cleaned.sparkSession, output)
-    stored = write_splits(stratified_split(encoded, test_share, seed), output, file_format)
-    for row in write_table(class_balance(stored), f"{output}/class_balance").collect():
+    splits, balance = split_with_balance(encoded, test_share, seed)
+    stored = write_splits(splits, output, file_format)
+    for row in write_table(balance, f"{output}/class_balance").collect():
         log.info("%s has %d rows, %.1f%% with label %d", row.split_name, row.split_rows, 100 * row.share, row.label)
     return stored
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from arrears.functions.draws import random_bits
 from arrears.functions.sql import any_of, literal, quoted
 from arrears.operators.ordering import over, shuffled_positions, sorted_positions, with_random_ranges
+from arrears.sources.tables import small_table
 
 TEST_SHARE = 0.2
 SPLIT_SEED = 12345
@@ -36,20 +37,30 @@ def stratified_split(table: DataFrame, test_share: float = TEST_SHARE, seed: int
     Each label's last test row in a seeded random order is found by counting the ids per range of that order
     and sorting the one range in which the quota runs out. The rows are compared with it where they lie.
     """
-    draw = random_bits(seed, "id")
+    return split_with_balance(table, test_share, seed)[0]
+
+
+def split_with_balance(table: DataFrame, test_share: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The ``stratified_split`` and its ``class_balance``, which the quotas give without another pass."""
+    keys = with_random_ranges(table.select("id", "label"), "id", seed)
+    ranges = keys.groupBy("label", "range_no").count().collect()
+    sizes = _label_sizes(ranges)
+    quotas, draw = holdout_quotas(sizes, test_share), random_bits(seed, "id")
     is_test = [
         f"(label = {last.label} AND ({draw} < {last.draw} OR {draw} = {last.draw} AND id <= {literal(last.id)}))"
-        for last in _last_test_rows(table, test_share, seed)
+        for last in _last_test_rows(keys, ranges, quotas)
     ]
     others = (quoted(name) for name in table.columns if name != "id")
-    return table.selectExpr("id", f"IF({any_of(is_test)}, 'test', 'train') AS split_name", *others)
+    splits = table.selectExpr("id", f"IF({any_of(is_test)}, 'test', 'train') AS split_name", *others)
+    sets = {"train": sizes - Counter(quotas), "test": quotas}
+    counts = [(name, label, n) for name, own in sets.items() for label, n in own.items() if n]
+    schema = f"split_name string, label {dict(table.dtypes)['label']}, n bigint"
+    return splits, _with_shares(small_table(table.sparkSession, counts, schema))
 
 
 def class_balance(splits: DataFrame) -> DataFrame:
     """The size of each set and the count and share of each label in it."""
-    counts = splits.groupBy("split_name", "label").agg(F.count("*").alias("n"))
-    sized = counts.selectExpr("*", f"sum(n) {over(['split_name'])} AS split_rows")
-    return sized.selectExpr("*", "n / split_rows AS share")
+    return _with_shares(splits.groupBy("split_name", "label").agg(F.count("*").alias("n")))
 
 
 def stratified_folds(table: DataFrame, fold_counts: Sequence[int]) -> DataFrame:
@@ -75,17 +86,23 @@ def exact_sample(table: DataFrame, size: int, seed: int = SAMPLE_SEED) -> DataFr
     return drawn.selectExpr(f"row_number() {over([], f'{draw}, id')} AS draw_no", "*")
 
 
-def _last_test_rows(table: DataFrame, test_share: float, seed: int) -> list[Row]:
-    """The label, draw and id of the row that fills each label's quota of test places."""
-    keys = with_random_ranges(table.select("id", "label"), "id", seed)
-    ranges = keys.groupBy("label", "range_no").count().collect()
+def _with_shares(counts: DataFrame) -> DataFrame:
+    sized = counts.selectExpr("*", f"sum(n) {over(['split_name'])} AS split_rows")
+    return sized.selectExpr("*", "n / split_rows AS share")
+
+
+def _label_sizes(ranges: Sequence[Row]) -> Counter[int]:
     sizes: Counter[int] = Counter()
     for label, _, rows in ranges:
         sizes[label] += rows
     if None in sizes:
         raise ValueError(f"{sizes[None]} rows have no label to stratify by")
+    return sizes
 
-    places_left, in_last_range, is_last = holdout_quotas(sizes, test_share), [], []
+
+def _last_test_rows(keys: DataFrame, ranges: Sequence[Row], quotas: Mapping[int, int]) -> list[Row]:
+    """The label, draw and id of the row that fills each label's quota of test places."""
+    places_left, in_last_range, is_last = dict(quotas), [], []
     for label, range_no, rows in sorted(ranges):
         if 0 < places_left[label] <= rows:
             in_last_range.append(f"(label = {label} AND range_no = {range_no})")
