@@ -20,6 +20,7 @@ _BARE_WORDS = ("{place}", "{place}'s {word}", ". {place}", "{word}. {place},", "
 _FACTS = (
     "lives at {address}|Address: {address}|{address}|wohnt in der {address}|habite au {address}|vive en {address}"
     "|call {local_phone}|Tel: {local_phone}|phone {local_phone}|Telefon {local_phone}|{local_phone}"
+    "|{international_phone} {long_number}"
     "|born on {birth_date}|born {birth_date}|DOB: {birth_date}|date of birth {birth_date}|geboren am {birth_date}"
     "|né le {birth_date}|nacido el {birth_date}|SSN {id_number}|SSN: {id_number}|passport number {id_number}"
     "|passport {id_number}|social security number {id_number}|Ausweisnummer {id_number}|DNI {id_number}"
@@ -29,6 +30,7 @@ _DECOYS = (
     "|order {serial}|{serial}|in {place}|from {place}|the {place}|{year}-{year}|under the {place} {place} License"
     '|Copyright {year}|{place} Inc.|key = "{serial}"|{acronym}|{acronym}-{acronym} {number}.{number}'
     "|{acronym}!! {acronym}!!|### {place}|*** {place} ***|stand by. {place}|close by. {place}|{place} {place} {place}"
+    "|{chant}|{chant}|{word} by. {place}|{word}. By. {place} {word}"
 ).split("|")
 
 _SYLLABLES = [consonant + vowel for consonant in "bcdfghjklmnprstvwz" for vowel in (*"aeiou", "an", "er", "el", "or")]
@@ -39,10 +41,12 @@ _STREETS = (
     "|{place} Straße {number}|{number} rue {place}|Calle {place} {number}"
 ).split("|")
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0## ########", "0# ## ## ## ##")
+# The pattern finds these, unless one runs into the next number and so seems to have too many digits.
+_INTERNATIONAL_PHONES = ("+# (###) ###-####", "+## (##) ####-####")
 _ID_NUMBERS = ("###-##-####", "###-##-####", "#########", "X########")
 _SLOT = re.compile(r"\{(\w+)\}")
 ENTITY_KINDS = ("person", "address", "local_phone", "birth_date", "id_number")
-_KINDS = {"surname": "person", **{kind: kind for kind in ENTITY_KINDS}}
+_KINDS = {"surname": "person", "international_phone": "local_phone", **{kind: kind for kind in ENTITY_KINDS}}
 _CUES = filter(None, (phrase.partition("{")[0] for phrase in (*_INTRODUCTIONS, *_FACTS)))
 _CUED_ENTITY = re.compile(rf"\b(?:{'|'.join(map(re.escape, _CUES))})[A-Z0-9]")
 
@@ -93,12 +97,18 @@ def _value(slot: str, surname: str, draw: random.Random) -> str:
             return _name(draw).lower()
         case "stutter":
             return " ".join([draw.choice(("st", "el", "le", "at", "am", "on", "rue", "by."))] * draw.randint(1, 7))
+        case "chant":
+            return " ".join([draw.choice((_name(draw), _name(draw), "St"))] * draw.randint(4, 16))
         case "acronym":
             return _name(draw).upper()
         case "address":
             return _SLOT.sub(lambda inner: _value(inner[1], surname, draw), draw.choice(_STREETS))
         case "local_phone":
             return digits(draw.choice(_PHONES))
+        case "international_phone":
+            return digits(draw.choice(_INTERNATIONAL_PHONES))
+        case "long_number":
+            return digits(draw.choice(("#" * draw.randint(10, 16), "###.###.##.###", "##.###.###.###")))
         case "id_number":
             return digits(draw.choice(_ID_NUMBERS))
         case "serial":

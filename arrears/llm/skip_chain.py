@@ -25,7 +25,9 @@ _OFFSETS = range(-3, 3)
 # Line feeds between documents, as many as keep one document out of the other's features.
 _PADDING = 3
 _LONGEST_NUMBER = 15
-_SHAPES = 32 + _LONGEST_NUMBER + 1
+# The shape of a word that repeats the one before it. A run of those would otherwise look like a long name.
+_ECHO = 32 + _LONGEST_NUMBER + 1
+_SHAPES = _ECHO + 1
 _PLACE_FACTORS = redrawn(np.arange(64, dtype=np.uint64), 0)
 _STRONGEST_PENALTY = 12.0
 _LEAST_WORD_COUNT = 5
@@ -84,6 +86,7 @@ def tokenize(texts: pa.Array, alphabet: Alphabet) -> Tokens:
     doc = np.arange(len(firsts)).repeat(np.diff(start.searchsorted(firsts), append=len(start)))
     origin = firsts[doc] + _PADDING
     word, stem = hashed[end] - hashed[start], hashed[stem_end] - hashed[start]
+    shape[(word == np.roll(word, 1)) & in_word[start] & ~is_number] = _ECHO
     return Tokens(doc, start - origin, end - origin, word, stem, shape, is_mention)
 
 
