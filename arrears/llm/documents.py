@@ -1,7 +1,7 @@
 """What the corpus operators share: how they read a text, tell rows apart and hand texts to Python."""
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -64,6 +64,16 @@ def texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     return zip(positions.to_pylist(), texts.take(positions).to_pylist())
 
 
+def replace_spans(text: str, replacements: Iterable[tuple[int, int, str]]) -> str:
+    """Apply (start, end, replacement). Spans that overlap go together, for the replacement of the first and longest."""
+    pieces, done = [], 0
+    for start, end, replacement in sorted(replacements, key=lambda span: (span[0], -span[1])):
+        if start >= done:
+            pieces += text[done:start], replacement
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
 def sample_texts(docs: DataFrame, rows: int, seed: int = 0) -> DataFrame:
     """The ``text`` of at most ``rows`` documents, drawn by their ids and so the same under any partitioning."""
     drawn = docs.selectExpr(f"{uniform(seed, 'doc_id')} AS draw", "text")

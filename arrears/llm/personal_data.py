@@ -12,9 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arrears.llm.characters import Alphabet, unicode_alphabet
-from arrears.llm.documents import sample_texts, text_function, texts_matching
+from arrears.llm.documents import replace_spans, sample_texts, text_function, texts_matching
 from arrears.llm.planted_entities import Span, is_plain, plant_entities
 from arrears.llm.skip_chain import SkipChain, fit_skip_chain, tokenize
 from arrears.session import share
@@ -90,6 +91,20 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     return docs.withColumn("personal_data", spans)
 
 
+def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
+    """Every row with each span of its ``text`` replaced by its kind, as in [EMAIL]. Other texts, and nulls, stay."""
+    shared = share(docs.sparkSession, tagger or bootstrap_tagger(docs))
+
+    def masked(text: pa.Scalar, spans: list[Span]) -> str | None:
+        masks = [(start, end, f"[{kind.upper()}]") for kind, start, end in spans]
+        return replace_spans(text.as_py(), masks) if masks else None
+
+    def changes(texts: pa.Array) -> pa.Array:
+        return pa.array(map(masked, texts, shared.value.spans(texts)), pa.string())
+
+    return docs.withColumn("text", F.coalesce(text_function(changes, pa.string()), "text"))
+
+
 def pattern_spans(text: str) -> list[Span]:
     """E-mail addresses, IPv4 addresses, card numbers that pass the Luhn check, and international phone numbers."""
     ips = (match for match in _IP.finditer(text) if all(map(_fits_byte, match[0].split("."))))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.documents import text_function, texts_matching
+from arrears.llm.documents import replace_spans, text_function, texts_matching
 from arrears.llm.key_formats import from_base64, key_kind, token_kind
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -64,12 +64,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     """Every row with one placeholder for each run of overlapping findings. Other texts, and nulls, stay as they are."""
 
     def redacted(text: str) -> str:
-        pieces, done = [], 0
-        for finding in findings(text):
-            if finding.start >= done:
-                pieces += text[done : finding.start], placeholder
-            done = max(done, finding.end)
-        return "".join([*pieces, text[done:]])
+        return replace_spans(text, ((found.start, found.end, placeholder) for found in findings(text)))
 
     def changes(texts: pa.Array) -> pa.Array:
         changed = {no: redacted(text) for no, text in texts_matching(texts, _ANY_CANDIDATE)}

@@ -13,11 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arrears.llm import queries
-from arrears.llm.personal_data import bootstrap_tagger, find_personal_data, pattern_spans
+from arrears.llm.personal_data import bootstrap_tagger, find_personal_data, mask_personal_data, pattern_spans
 from arrears.llm.planted_entities import plant_entities
 from arrears.llm.skip_chain import SkipChain, tokenize
 from arrears.sources.tables import read_table
-from tests.llm.corpus import AWKWARD_ROWS, bag, documents, prose, with_clashing_columns
+from tests.llm.corpus import AWKWARD_ROWS, bag, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -70,6 +70,10 @@ def test_plain_prose_is_left_alone(tagger, unseen_texts):
     assert len(tagged) <= 0.02 * len(unseen_texts)
 
 
+def test_a_word_said_again_and_again_is_no_name(tagger):
+    assert found_in(tagger, f"{prose(9, 1)}. {'Thedor ' * 40}{'St ' * 40}{prose(9, 2)}") == []
+
+
 def test_a_distant_mention_is_labelled_only_through_its_skip_edge(tagger):
     later = f"{prose(500, 1)}. Okafor and the {prose(500, 2)}. Thedor and the {prose(9, 3)}"
     assert found_in(tagger, f"the Dr. Okafor and {later}") == [("person", "Okafor")] * 2
@@ -99,6 +103,15 @@ def test_awkward_rows_each_get_a_result(tagger, awkward_docs):
     assert find_personal_data(nothing, bootstrap_tagger(nothing, examples=20)).collect() == []
 
 
+def test_masking_replaces_each_span_by_its_kind(spark, tagger):
+    texts = [None, "", "nothing here", "😀 the Dr. Okafor and no@example.org", "from 10.0.0.1@example.org on"]
+    docs = with_clashing_columns(documents(spark, texts))
+    masked = mask_personal_data(docs, tagger)
+    assert masked.dtypes == docs.dtypes
+    assert by_id(masked, "text") == [*texts[:3], "😀 the Dr. [PERSON] and [EMAIL]", "from [EMAIL] on"]
+    assert mask_personal_data(docs.limit(0), tagger).collect() == []
+
+
 def test_the_query_lists_pattern_spans_by_kind_and_then_tagged_ones(spark, tmp_path):
     texts = [None, "😀 Mrs. Okafor uses 10.0.0.1 and no@example.org", *(prose(70, seed) for seed in range(50))]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
