@@ -3,7 +3,8 @@
 The model grows with the corpus, so it is neither collected nor broadcast. Documents are stored in blocks of bounded
 size. Each block obtains the corpus-wide counts of just the n-grams that it contains, builds that part of the
 backoff automaton, and reads its texts through it. The blocks are bucketed, so the counts travel to the texts and no
-text is shuffled.
+text is shuffled. The counts are exchanged in two halves, the shorter n-grams and then the longest, and the first
+half's shuffle files are freed before the second begins.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from arrears.llm.backoff_automaton import Automaton, token_probability
 from arrears.llm.documents import TEXT
 from arrears.llm.ngram_counts import block_ngrams, received_counts, total_counts
-from arrears.session import task_slots
+from arrears.session import default_settings, task_slots
 from arrears.sources.workspace import bucketed, materialize
 
 ORDER = 3
@@ -28,6 +29,7 @@ PRIOR = 300.0
 BLOCK_BYTES = 5 << 20
 
 _SCORES = "learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def score_documents(
@@ -42,12 +44,12 @@ def score_documents(
     """
     if order < 1 or prior <= 0:
         raise ValueError("A language model needs an order of at least 1 and a positive prior")
-    size = Observation()
+    spark, size, lengths = docs.sparkSession, Observation(), range(1, order + 1)
     rows = docs.select("doc_id", F.expr(TEXT).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     rows = _in_blocks(rows, block_bytes).observe(size, F.expr("sum(octet_length(text) + 1) AS bytes"))
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        tables, sizes = block_ngrams(block["text"], order)
+        tables, sizes = block_ngrams(block["text"], lengths)
         counts, tokens = list(received_counts(replies, order)), tables[0].ending_at
 
         def by_text(of_tokens: np.ndarray) -> np.ndarray:
@@ -65,11 +67,12 @@ def score_documents(
             }
         )
 
-    with bucketed(rows, "block") as blocks:
-        shards = max(math.ceil((size.get["bytes"] or 0) / block_bytes), task_slots(docs.sparkSession))
-        of_tokens = materialize(total_counts(blocks, [1], shards))
+    with bucketed(rows, "block") as blocks, default_settings(spark, _FREE_SHUFFLES_AT_ONCE):
+        shards = max(math.ceil((size.get["bytes"] or 0) / block_bytes), task_slots(spark))
+        shorter = materialize(total_counts(blocks, lengths[:-1] or lengths, shards))
+        of_tokens = shorter.where("length = 1")
         totals = tuple(of_tokens.selectExpr("coalesce(sum(counted), 0)", "coalesce(sum(distinct_counted), 0)").first())
-        replies = of_tokens.union(total_counts(blocks, range(2, order + 1), shards)) if order > 1 else of_tokens
+        replies = shorter.union(total_counts(blocks, lengths[-1:], shards)) if order > 1 else shorter
         schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_SCORES)])
         return materialize(blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, schema))
 

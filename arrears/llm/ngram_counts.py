@@ -8,7 +8,7 @@ Words are identified by 64-bit fingerprints and longer n-grams by 56-bit ones. A
 length, a share of about n / 2^56 is therefore counted together with another.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +40,8 @@ class Ngrams(NamedTuple):
     ending_at: np.ndarray
 
 
-def block_ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[Ngrams], np.ndarray]:
-    """The n-grams of each length up to ``order``, and each text's number of tokens.
+def block_ngrams(texts: pa.ChunkedArray, lengths: range) -> tuple[list[Ngrams], np.ndarray]:
+    """The n-grams of each of the ``lengths``, and each text's number of tokens.
 
     The tokens are an initial END and then, for each text, its words with A to Z in lower case and an END.
     """
@@ -53,28 +53,29 @@ def block_ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[Ngrams], np.n
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(False)), np.uint64)
 
     fingerprints, ranks = np.unique(hashes, return_inverse=True)
-    tables = [Ngrams(fingerprints, ranks.astype(np.int32)[tokens])]
+    tables = [Ngrams(fingerprints, ranks.astype(np.int32)[tokens])] if 1 in lengths else []
     chained, is_whole = hashes[tokens], np.arange(len(tokens)) > 0
-    for length in range(2, order + 1):
+    for length in range(2, lengths.stop):
         chained = redrawn(np.roll(chained, 1), length) ^ hashes[tokens]
-        fingerprints, ranks = np.unique(chained[is_whole] >> 8, return_inverse=True)
-        ending_at = np.full(len(tokens), -1, np.int32)
-        ending_at[is_whole] = ranks
-        tables.append(Ngrams(fingerprints, ending_at))
+        if length in lengths:
+            fingerprints, ranks = np.unique(chained[is_whole] >> 8, return_inverse=True)
+            ending_at = np.full(len(tokens), -1, np.int32)
+            ending_at[is_whole] = ranks
+            tables.append(Ngrams(fingerprints, ending_at))
         is_whole = np.roll(is_whole & (tokens > 0), 1)
     return tables, word_counts + 1
 
 
-def total_counts(blocks: DataFrame, lengths: Sequence[int], shards: int) -> DataFrame:
+def total_counts(blocks: DataFrame, lengths: range, shards: int) -> DataFrame:
     """For rows of (block, text, learn): the replies that tell each block how often its n-grams were learnt.
 
     Over all replies, ``counted`` and ``distinct_counted`` add up to the numbers of n-grams learnt.
     """
 
     def ask(block: pa.Table) -> pa.Table:
-        tables, sizes = block_ngrams(block["text"], max(lengths))
+        tables, sizes = block_ngrams(block["text"], lengths)
         is_learnt = np.append(False, block["learn"].to_numpy().repeat(sizes))
-        requests = [_requests(tables[length - 1], length, is_learnt, shards, block["block"][0]) for length in lengths]
+        requests = [_requests(*of_length, is_learnt, shards, block["block"][0]) for of_length in zip(tables, lengths)]
         return pa.concat_tables(requests)
 
     requests = blocks.groupBy("block").applyInArrow(ask, _REQUESTS)
