@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from arrears.functions.sql import finite
 from arrears.operators import curves, distributions, metrics
 from arrears.operators.ordering import over
-from arrears.operators.rows import line_up
+from arrears.operators.rows import Lookup, line_up
 from arrears.operators.score_log import once_per_event
 from arrears.sources.tables import write_tables
-from arrears.sources.workspace import broadcast_if_small, materialize
+from arrears.sources.workspace import materialize
 
 SCORE_BINS = 20
 RUN = ["run_id"]
@@ -42,7 +42,7 @@ def evaluate_predictions(scored: DataFrame, output: str) -> DataFrame:
 
 def evaluate_runs(log: DataFrame, runs: DataFrame, output: str) -> DataFrame:
     """Write the evaluation tables of every listed run and return the metrics, one row per run."""
-    listed = log.join(broadcast_if_small(runs.select("run_id")), RUN, "left_semi")
+    listed = Lookup.of(runs.select(*RUN).distinct(), RUN).attach_to(log, spread_by="score_id")
     tables = evaluation_tables(once_per_event(listed), RUN)
     tables["metrics"] = runs.join(tables["metrics"], RUN, "left").selectExpr(
         *runs.columns, "coalesce(n, 0) AS n", *metrics.MEASURES, "roc_auc", "average_precision"
@@ -62,7 +62,7 @@ def compare_variants(log: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def score_chart(scored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def score_chart(scored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Lookup]:
     """The counted finite scores of each group and their axes, for ``histogram`` and ``density``."""
     values = scored.selectExpr(*keys, "score AS value").where(f"{finite('value')} IS NOT NULL")
     counts = distributions.count_values(values, keys)

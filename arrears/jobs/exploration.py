@@ -8,7 +8,7 @@ from arrears.operators import components, distributions, profiling, selection
 from arrears.operators.cleaning import clean, decode, drop_incomplete
 from arrears.operators.encoding import encode
 from arrears.operators.moments import correlation_matrix
-from arrears.operators.rows import line_up, long_values, name_features
+from arrears.operators.rows import Lookup, line_up, long_values, name_features
 from arrears.schema import BILLS, CATEGORICALS, FEATURES, NUMERICS, PAYMENTS
 from arrears.session import concurrently
 from arrears.sources.csv_files import write_csv
@@ -125,7 +125,7 @@ def _selection(encoded: DataFrame, features: int) -> DataFrame:
     return selection.selection_summary(encoded.sparkSession, information.relevance, chosen)
 
 
-def _chart(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _chart(counts: DataFrame) -> tuple[DataFrame, Lookup]:
     """The counted values that are charted, and the axis of each feature."""
     is_payment = F.col("feature_no").isin([NUMERICS.index(name) for name in PAYMENTS])
     charted = counts.where(~is_payment | (F.col("value") <= LARGEST_CHARTED_PAYMENT))

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.exports import clean_lines, latest_accounts, parse_export_lines, quarantined_lines
+from arrears.operators.rows import Lookup
 from arrears.schema import CLEAN_COLUMNS
 from arrears.session import concurrently
 from arrears.sources.batch_table import BatchTable
 from arrears.sources.csv_files import write_csv
 from arrears.sources.tables import write_table
-from arrears.sources.workspace import broadcast_if_small, materialize
+from arrears.sources.workspace import materialize
 
 MERGE_BATCHES = 3
 
@@ -38,13 +39,13 @@ def merge_export_files(lines: DataFrame, output: str, batches: int = MERGE_BATCH
     spark = lines.sparkSession
     files = lines.groupBy("file_name", "exported_at").agg(F.count("*").alias("n_lines"))
     ledger = BatchTable(spark, f"{output}/applied_files", files.schema)
-    waiting = materialize(files.join(ledger.read(), files.columns, "left_anti"))
-    new_lines = lines.join(broadcast_if_small(waiting), ["file_name", "exported_at"], "left_semi")
+    waiting = Lookup.of(files.join(ledger.read(), files.columns, "left_anti"), ["file_name", "exported_at"])
+    new_lines = waiting.attach_to(lines, spread_by="line_no").drop("n_lines")
     arrived = materialize(clean_lines(parse_export_lines(new_lines)))
     accounts = BatchTable(spark, f"{output}/accounts", arrived.schema, latest_accounts, ["id"])
-    for in_batch in _time_spans(waiting, batches):
+    for in_batch in _time_spans(waiting.rows, batches):
         accounts.apply(accounts.next_batch_no(), arrived.where(in_batch))
-        ledger.apply(ledger.next_batch_no(), waiting.where(in_batch))
+        ledger.apply(ledger.next_batch_no(), waiting.rows.where(in_batch))
     return accounts.read()
 
 

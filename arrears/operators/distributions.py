@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from arrears.functions.sql import any_of, array, literal, literal_array, zero_below
 from arrears.operators.ordering import over, with_ranges
-from arrears.operators.rows import line_up
-from arrears.sources.workspace import broadcast_if_small, materialize
+from arrears.operators.rows import Lookup, line_up
+from arrears.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -100,31 +100,29 @@ def approx_quartiles(values: DataFrame, keys: Sequence[str], rank_error: float =
     )
 
 
-def value_axes(counts: DataFrame, keys: Sequence[str], bins: str) -> DataFrame:
+def value_axes(counts: DataFrame, keys: Sequence[str], bins: str) -> Lookup:
     """The axis of each group's chart: its extremes ``lo`` and ``hi`` and its number of ``bins``.
 
-    ``bins`` is an expression over the keys. The extremes of a single value are moved 0.5 outwards. The result is
-    stored, and marked for broadcasting if it is small.
+    ``bins`` is an expression over the keys. The extremes of a single value are moved 0.5 outwards.
     """
     margin = "IF(min(value) = max(value), 0.5D, 0D)"
     axes = counts.groupBy(*keys).agg(F.expr(f"min(value) - {margin} AS lo"), F.expr(f"max(value) + {margin} AS hi"))
-    return broadcast_if_small(axes.selectExpr("*", f"{bins} AS bins"))
+    return Lookup.of(axes.selectExpr("*", f"{bins} AS bins"), keys)
 
 
-def histogram(counts: DataFrame, axes: DataFrame, by_label: bool = False) -> DataFrame:
+def histogram(counts: DataFrame, axes: Lookup, by_label: bool = False) -> DataFrame:
     """Counts in the equal-width bins of ``value_axes``, empty bins included. The last bin is closed.
 
     With ``by_label``, labels 0 and 1 are counted apart in the same bins.
     """
-    keys = _axis_keys(axes)
-    series = [*keys, "label"] if by_label else keys
+    series = [*axes.keys, "label"] if by_label else axes.keys
     filled = (
-        counts.join(axes, keys)
+        axes.attach_to(counts, spread_by="value")
         .withColumn("bin_no", F.expr("int(least(1 + floor(try_divide((value - lo) * bins, hi - lo)), bins))"))
         .groupBy(*series, "bin_no")
         .agg(F.sum("n").alias("n"))
     )
-    charts = axes.selectExpr("*", "explode(array(0, 1)) AS label") if by_label else axes
+    charts = axes.rows.selectExpr("*", "explode(array(0, 1)) AS label") if by_label else axes.rows
     every_bin = charts.selectExpr("*", "explode(sequence(1, bins)) AS bin_no").selectExpr(
         *series,
         "bin_no",
@@ -135,15 +133,14 @@ def histogram(counts: DataFrame, axes: DataFrame, by_label: bool = False) -> Dat
     return line_up([every_bin, filled], [*series, "bin_no"])
 
 
-def density(counts: DataFrame, axes: DataFrame, by_label: bool = False, points: int = DENSITY_POINTS) -> DataFrame:
+def density(counts: DataFrame, axes: Lookup, by_label: bool = False, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian density curves along ``value_axes`` with Scott's bandwidth, scaled to overlay the histogram.
 
     A series with fewer than two distinct values has no curve. Each value is spread only over the points
     that it can affect, and the sums are formed before anything is shuffled.
     """
-    keys = _axis_keys(axes)
-    series = [*keys, "label"] if by_label else keys
-    curves = broadcast_if_small(_bandwidths(counts, series).join(axes, keys))
+    series = [*axes.keys, "label"] if by_label else axes.keys
+    curves = Lookup.of(_bandwidths(counts, series).join(axes.rows, axes.keys), series)
     x = f"lo + point * (hi - lo) / {points - 1}"
 
     def point_near(bandwidths: int) -> str:
@@ -151,14 +148,14 @@ def density(counts: DataFrame, axes: DataFrame, by_label: bool = False, points:
         return f"int(greatest(0, least(rint({place}), {points - 1})))"
 
     sums = (
-        counts.join(curves, series)
+        curves.attach_to(counts, spread_by="value")
         .selectExpr("*", f"explode(sequence({point_near(-_KERNEL_REACH)}, {point_near(_KERNEL_REACH)})) AS point")
         .selectExpr(*series, "point", "n", f"({x} - value) / bandwidth AS z")
         .groupBy(*series, "point")
         .agg(F.expr("sum(n * exp(-0.5D * z * z)) AS mass"))
     )
     height = "coalesce(mass, 0D) * (hi - lo) / bins / (bandwidth * sqrt(2 * pi()))"
-    every_point = curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+    every_point = curves.rows.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
     return line_up([every_point, sums], [*series, "point"]).selectExpr(
         *series, "point + 1 AS point_no", f"{x} AS x", f"{zero_below(height, 1e-9)} AS height"
     )
@@ -173,7 +170,8 @@ def _deviation(centre: str) -> str:
 def _bandwidths(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     means = counts.groupBy(*series).agg(F.expr("sum(n * value) / sum(n) AS mean"))
     return (
-        counts.join(broadcast_if_small(means), list(series))
+        Lookup.of(means, series)
+        .attach_to(counts, spread_by="value")
         .groupBy(*series)
         .agg(
             F.expr(f"{_deviation('mean')} * pow(sum(n), -0.2D) AS bandwidth"),
@@ -188,7 +186,3 @@ def _beside_quartiles(counts: DataFrame, keys: Sequence[str], *aggregates: str)
     """Aggregate each group once more, beside its one row of quartiles."""
     known = F.broadcast(quartiles(counts, keys))
     return counts.join(known, list(keys)).groupBy(*known.columns).agg(*map(F.expr, aggregates))
-
-
-def _axis_keys(axes: DataFrame) -> list[str]:
-    return [name for name in axes.columns if name not in ("lo", "hi", "bins")]

@@ -1,6 +1,7 @@
 """General row operations: filtering on parsed values, unpivoting, previews, latest rows and lookups."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.sql import literal, literal_array, quoted, vector
 from arrears.session import shuffle_width
+from arrears.sources.workspace import MAX_BROADCAST_BYTES, measured
 
 HOT_KEY_SHARE = 0.01
 _SALTS_PER_PARTITION = 4
@@ -74,7 +76,13 @@ def hot_keys(table: DataFrame, key: str) -> list:
 
 
 def join_hot_keys(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str | Column, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: Sequence,
+    spread_by: str | Column,
+    how: str = "inner",
+    further_keys: Sequence[str] = (),
 ) -> DataFrame:
     """The inner or left join of two large tables, of which ``lookup`` has one row per key.
 
@@ -85,4 +93,25 @@ def join_hot_keys(
     salts = F.expr(f"IF({is_hot}, {_SALTS_PER_PARTITION * shuffle_width(facts.sparkSession)}L, 1L)")
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [key, *further_keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Stored ``rows``, one per value of the ``keys``, for joining to facts of which one key may hold most."""
+
+    rows: DataFrame
+    keys: list[str]
+    size_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        rows, size_bytes = measured(table)
+        return cls(rows, list(keys), size_bytes)
+
+    def attach_to(self, facts: DataFrame, spread_by: str | Column) -> DataFrame:
+        """The inner join. A small lookup is broadcast; for a larger one, the facts' hot first keys are salted."""
+        if self.size_bytes <= MAX_BROADCAST_BYTES:
+            return facts.join(F.broadcast(self.rows), self.keys)
+        key, *further_keys = self.keys
+        return join_hot_keys(facts, self.rows, key, hot_keys(facts, key), spread_by, further_keys=further_keys)

@@ -13,9 +13,8 @@ from arrears.functions.cells import csv_cells, decimal, flag_or_decimal, heading
 from arrears.functions.sql import all_filled, elements, finite, literal, literal_array, vector
 from arrears.operators.cleaning import decode
 from arrears.operators.encoding import encode
-from arrears.operators.rows import where_computed
+from arrears.operators.rows import Lookup, where_computed
 from arrears.schema import ACCOUNT_COLUMNS, ENCODED_NAME_PATTERN, FEATURES, RAW_COLUMNS, RAW_FIRST_STATUS, RAW_LABEL
-from arrears.sources.workspace import broadcast_if_small
 
 LINE_KEY = ("upload_id", "line_no")
 
@@ -81,8 +80,8 @@ def parse_upload_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY, are_dis
     headers = describe_headers(_with_header_key(lines.select("header_line").distinct()))
     keyed = _with_header_key(lines).select(*keep, "header_key", "line_text")
     cells = (
-        (keyed if are_distinct else once_per_line(keyed))
-        .join(broadcast_if_small(headers.drop("header_line")), "header_key")
+        Lookup.of(headers.drop("header_line"), ["header_key"])
+        .attach_to(keyed if are_distinct else once_per_line(keyed), spread_by=F.struct(*keep))
         .withColumn("cells", F.expr(csv_cells("line_text")))
     )
     carried = [*keep, "cells", "feature_places"]

@@ -75,14 +75,20 @@ def bucketed(table: DataFrame, key: str) -> Iterator[DataFrame]:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a table, and in the same pass find out how many bytes its rows take as text."""
+    size = Observation()
+    stored = materialize(table.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS bytes")))
+    return stored, size.get["bytes"] or 0
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialize one side of a join and broadcast it if its measured size allows.
 
-    A larger table is joined by a shuffle, in which adaptive execution splits the hot keys.
+    A larger table is joined by a plain shuffle. Where one key may be hot, use ``operators.rows.Lookup``.
     """
-    size = Observation()
-    stored = materialize(table.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS bytes")))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= max_bytes else stored
+    stored, size = measured(table)
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 class LoopState:

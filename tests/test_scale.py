@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from arrears.operators import curves, oversampling, score_log
+from arrears.operators import curves, oversampling, rows, score_log
 from arrears.operators.neighbors import nearest_neighbors
-from arrears.plans import evaluation, exploration, preparation
+from arrears.plans import evaluation, exploration, preparation, uploads
 from arrears.session import default_settings
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan
 
 # As on a cluster, no side is small enough to broadcast and there are many partitions.
 CLUSTER_LIKE = {
@@ -44,6 +44,24 @@ def test_a_hot_account_is_split_over_tasks_when_outcomes_are_attached(spark, hot
     assert largest_task_share(spark, attached) < 0.1 and attached.count() == 30_000
 
 
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, hot_log, monkeypatch):
+    monkeypatch.setattr(rows, "MAX_BROADCAST_BYTES", 0)
+    table = spark.range(20_000).selectExpr("id", "explode(array(0, 1)) AS label", "-id AS detail")
+    attached = rows.Lookup.of(table, ["id", "label"]).attach_to(hot_log, spread_by="score_id")
+    assert largest_task_share(spark, attached) < 0.1
+    assert_same_rows(attached, hot_log.join(table, ["id", "label"]))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [evaluation.score_histogram, evaluation.score_density, uploads.prepare_uploads, preparation.merge_export_files],
+)
+def test_results_are_the_same_when_no_lookup_can_be_broadcast(spark, awkward_dir, monkeypatch, query):
+    broadcast = query(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(rows, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(query(spark, awkward_dir), broadcast)
+
+
 def test_a_hot_account_is_aggregated_away_before_segments_are_attached(hot_log, accounts):
     plan = executed_plan(score_log.metrics_by_segment(hot_log, accounts))
     assert re.search(r"Join .*HashAggregate\(keys=\[id#\d+L, run_id#\d+L\]", plan, re.DOTALL)
