@@ -29,7 +29,8 @@ LINES = r"\n"
 PARAGRAPHS = r"\n(?:[^\S\n]*+\n)++"
 # Where a pasted passage may start: after the end of a sentence or line, or before a capitalized word.
 SENTENCES = r"\s(?:(?<=[.!?…]\s)|(?<=\n)|(?=[A-ZÀ-Þ][^A-ZÀ-Þ]))|[。！？]"
-MIN_CHARS = 100
+MIN_CHARS = 1
+RUN_CHARS = 100
 
 _UNITS = pa.list_(pa.struct({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()}))
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
@@ -46,9 +47,9 @@ def remove_repeated_units(
     """Every row with its ``text`` rid of the units that occur earlier, and the spans that were ``removed``.
 
     The units are the lines or paragraphs. Unless ``sentences`` is None, so is the shortest run of sentences from each
-    one on that has ``min_chars``, which finds a passage within a line that is new as a whole. Units are equal if their
-    words are, after Unicode and case folding. Those with fewer than ``min_chars`` characters don't count, since short
-    ones recur by chance; lower that to strip menus and footers as well.
+    one on that has ``RUN_CHARS``, which finds a passage within a line that is new as a whole; shorter runs recur by
+    chance. Units are equal if their words are, after Unicode and case folding. Those with fewer than ``min_chars``
+    characters don't count, so by default every line with a word does, menus and footers included.
 
     Earlier means a lower value of the expression ``rank``, nulls last, and then a lower offset, so repeats within a
     text go too. Different rows of one rank are ordered by id and hash; identical rows are one document and get one
@@ -108,7 +109,8 @@ def _units(separator: re.Pattern, sentences: re.Pattern | None, min_chars: int,
 
     spans = set(pairwise(bisect_left(borders, line) for line in lines))
     if sentences:
-        spans |= {(no, bisect_left(offsets, offsets[no] + min_chars + 1)) for no, part in enumerate(parts) if part}
+        run_chars = max(min_chars, RUN_CHARS)
+        spans |= {(no, bisect_left(offsets, offsets[no] + run_chars + 1)) for no, part in enumerate(parts) if part}
     return [
         (xxhash.xxh3_128_digest(words[offsets[first] : offsets[last]]), borders[first], borders[last])
         for first, last in spans

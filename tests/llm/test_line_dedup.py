@@ -35,13 +35,22 @@ def test_the_query_cuts_a_pasted_passage_out_of_its_line(spark, tmp_path):
     texts = [passage.join(around[0]), passage.join(around[1]), "".join(around[2])]
     documents(spark, texts).repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
     span = len(around[1][0]), len(around[1][0] + passage)
+    footer = len("See also. Home.")
+    footers = [(len(text) - footer, len(text)) for text in texts]
     assert rows_of(queries.deduplicated_lines(spark, str(tmp_path))) == [
         (0, 0, 0, [], texts[0]),
-        (1, 1, len(passage), [span], "".join(around[1])),
-        (2, 0, 0, [], texts[2]),
+        (1, 2, len(passage) + footer, [span, footers[1]], "".join(around[1])[:-footer]),
+        (2, 1, footer, [footers[2]], texts[2][:-footer]),
     ]
 
 
+def test_the_query_removes_short_lines_but_no_short_sentence_within_a_line(spark, tmp_path):
+    own = [f"{prose(20, seed)}. Thank you. {prose(20, seed + 9).capitalize()}\n***\n\n" for seed in range(3)]
+    texts = [f"Home\n{text}{prose(8, 99)}" for text in own]
+    documents(spark, texts).repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(queries.deduplicated_lines(spark, str(tmp_path)), "text") == [texts[0], *own[1:]]
+
+
 def test_paragraphs_may_be_wrapped_differently_and_ranked_by_any_expression(spark):
     docs = documents(spark, ["one two\nthree\n\nfour", "five\n \n\none\ntwo three", "four"])
     result = remove_repeated_units(docs, PARAGRAPHS, sentences=None, min_chars=1, rank="nullif(-doc_id, -2)")
