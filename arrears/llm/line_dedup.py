@@ -2,7 +2,7 @@
 
 Each unit is normalized and hashed to 128 bits. A task first settles the repeats among its own units, and only its
 earliest one per digest competes with those of other tasks. So a line that fills a third of the corpus sends one row
-per task to its group. Only digests and offsets take part in that; the texts are joined once, to cut the spans out.
+per task to its group. Only digests and offsets take part in that; the texts are joined to cut the spans out.
 """
 
 import re
@@ -23,6 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from arrears.functions.sql import quoted
 from arrears.llm.documents import ROW_KEY, text_function
 from arrears.llm.groups import with_salt
+from arrears.llm.passages import candidate_passages
+from arrears.session import default_settings
+from arrears.sources.workspace import materialize
 
 # What ends a line or a paragraph. It belongs to that unit and is removed with it.
 LINES = r"\n"
@@ -32,6 +35,7 @@ SENTENCES = r"\s(?:(?<=[.!?…]\s)|(?<=\n)|(?=[A-ZÀ-Þ][^A-ZÀ-Þ]))|[。！？
 MIN_CHARS = 1
 RUN_CHARS = 100
 
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _UNITS = pa.list_(pa.struct({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()}))
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 _WORD = re.compile(r"[^\W_]+")
@@ -48,8 +52,11 @@ def remove_repeated_units(
 
     The units are the lines or paragraphs. Unless ``sentences`` is None, so is the shortest run of sentences from each
     one on that has ``RUN_CHARS``, which finds a passage within a line that is new as a whole; shorter runs recur by
-    chance. Units are equal if their words are, after Unicode and case folding. Those with fewer than ``min_chars``
-    characters don't count, so by default every line with a word does, menus and footers included.
+    chance. So, too, is every run of 51 words, so that a repeat of that length or more goes from its first word to its
+    last, wherever those stand. Equal runs of words that overlap, as in a chant, are one occurrence.
+
+    Units are equal if their words are, after Unicode and case folding. Those with fewer than ``min_chars`` characters
+    don't count, so by default every line with a word does, menus and footers included.
 
     Earlier means a lower value of the expression ``rank``, nulls last, and then a lower offset, so repeats within a
     text go too. Different rows of one rank are ordered by id and hash; identical rows are one document and get one
@@ -61,15 +68,13 @@ def remove_repeated_units(
     places = docs.selectExpr(f"{rank} AS rank", "doc_id", "xxhash64(string(text)) AS text_hash", "text")
     found = text_function(lambda texts: pa.array(map(find_units, texts.to_pylist()), _UNITS), _UNITS)
     units = places.select("rank", "doc_id", "text_hash", F.inline_outer(found)).where("digest IS NOT NULL")
-    removals = (
-        _repeats(units)
-        .groupBy(F.concat_ws(":", "doc_id", "text_hash").alias("row_key"))
-        .agg(F.expr("sort_array(collect_set(array(start, `end`))) AS spans"))
-    )
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES_AT_ONCE):
+        spans = _repeated_spans(candidate_passages(places, min_chars)).union(_repeated_spans(units))
+    removals = spans.groupBy("row_key").agg(F.expr("sort_array(flatten(collect_list(spans))) AS spans"))
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_without, texts.to_pylist(), spans.to_pylist()), _CUT)
+        return pa.array(map(_without, texts.to_pylist(), spans), _CUT)
 
     joined = docs.selectExpr(f"{ROW_KEY} AS row_key", "struct(*) AS row").join(removals, "row_key", "left")
     result = joined.withColumn("cut", cut(F.expr("nvl2(spans, make_valid_utf8(string(row.text)), NULL)"), "spans"))
@@ -77,6 +82,13 @@ def remove_repeated_units(
     return result.selectExpr(*(columns | {"text": "coalesce(cut.text, row.text) AS text"}).values(), "cut.removed")
 
 
+def _repeated_spans(units: DataFrame) -> DataFrame:
+    """The stored ``spans`` of the repeats of each ``row_key``, each with its start in the upper 32 bits."""
+    by_row = _repeats(units).groupBy("doc_id", "text_hash")
+    spans = by_row.agg(F.expr("collect_set(bigint(start) << 32 | `end`) AS spans"))
+    return materialize(spans.select(F.concat_ws(":", "doc_id", "text_hash").alias("row_key"), "spans"))
+
+
 def _repeats(units: DataFrame) -> DataFrame:
     """The units that aren't the earliest with their digest."""
     order = [F.asc_nulls_last(name) for name in ("rank", "doc_id", "text_hash", "start")]
@@ -118,9 +130,10 @@ def _units(separator: re.Pattern, sentences: re.Pattern | None, min_chars: int,
     ]
 
 
-def _without(text: str | None, spans: list[list[int]] | None) -> tuple[str | None, list[tuple[int, int]]]:
+def _without(text: str | None, spans: pa.ListScalar) -> tuple[str | None, list[tuple[int, int]]]:
     borders: list[int] = []
-    for start, end in spans or ():
+    for span in spans.values.to_numpy().tolist() if spans.is_valid else ():
+        start, end = divmod(span, 1 << 32)
         if borders and start <= borders[-1]:
             borders[-1] = max(borders[-1], end)
         else:

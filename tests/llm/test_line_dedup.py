@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 
 from arrears.llm import queries
 from arrears.llm.line_dedup import PARAGRAPHS, remove_repeated_units
@@ -51,6 +52,28 @@ def test_the_query_removes_short_lines_but_no_short_sentence_within_a_line(spark
     assert by_id(queries.deduplicated_lines(spark, str(tmp_path)), "text") == [texts[0], *own[1:]]
 
 
+def test_the_query_removes_the_words_that_a_plain_search_for_51_shared_ones_finds(spark, tmp_path):
+    draw, source = random.Random(0), prose(600, 0).split()
+    texts = [" ".join(source), f"{prose(51, 1)} one {prose(51, 1)} two"]
+    for no, length in enumerate([50, 51, 52, 64, 76, 200] * 8):
+        first = draw.randrange(len(source) - length)
+        passage = draw.choice([" ", ", ", " 😀 "]).join(source[first : first + length])
+        passage = passage.replace("é", draw.choice(["é", "e\u0301"]))
+        texts.append(f"{prose(no % 7, no + 10)} straße{no} {passage} after{no} {prose(no % 5, no + 100)}")
+    documents(spark, texts).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+
+    seen, expected, word = set(), [], re.compile("[\\w\u0301]+")
+    for words in map(word.findall, texts):
+        folded, repeated = [unicodedata.normalize("NFKC", own) for own in words], set()
+        for first in range(len(words) - 50):
+            if (run := tuple(folded[first : first + 51])) in seen:
+                repeated.update(range(first, first + 51))
+            seen.add(run)
+        expected.append([own for no, own in enumerate(words) if no not in repeated])
+    assert sum(kept != word.findall(text) for kept, text in zip(expected, texts)) == 41
+    assert list(map(word.findall, by_id(queries.deduplicated_lines(spark, str(tmp_path)), "text"))) == expected
+
+
 def test_paragraphs_may_be_wrapped_differently_and_ranked_by_any_expression(spark):
     docs = documents(spark, ["one two\nthree\n\nfour", "five\n \n\none\ntwo three", "four"])
     result = remove_repeated_units(docs, PARAGRAPHS, sentences=None, min_chars=1, rank="nullif(-doc_id, -2)")
