@@ -4,10 +4,14 @@ Besides the usual chain of neighbouring tokens, each capitalized word or long nu
 in the same document, however far away. Mentions are the same if they agree but for case and a final s. All such
 edges share one potential that penalizes different labels, so "Dr. Okafor" lends its label to a bare "Okafor". The
 edges close loops, and the marginals come from loopy belief propagation. Label 0 is for tokens outside any entity.
+
+A sweep passes messages forwards and backwards along each whole chain of mentions, and each document is swept until
+its messages settle.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +22,11 @@ from arrears.functions.draws import redrawn
 from arrears.llm.characters import ALPHANUMERIC, DIGIT, SIGN, UPPER, Alphabet, code_points
 from arrears.llm.documents import ranges
 
-SWEEPS = 10
-
+# A document has settled when a sweep changes the logarithm of none of its messages by this much.
+_TOLERANCE = 1e-3
+# Messages can circle a loop for ever, so after so many sweeps their steps shrink by this factor with each further one.
+_UNDAMPED_SWEEPS = 30
+_DAMPING = 0.95
 # A token is described by the words and shapes at these distances.
 _OFFSETS = range(-3, 3)
 # Line feeds between documents, as many as keep one document out of the other's features.
@@ -103,14 +110,17 @@ class SkipChain:
     couplings: np.ndarray
 
     def labels(self, tokens: Tokens) -> np.ndarray:
-        """Each token's most probable label.
+        """Each token's most probable label. A mention left outside gets that of ``_paired_labels`` instead.
 
         If no token of a document prefers an entity by itself, its best labelling has none, and it needs no messages.
         """
         scores = self._scores(self._attributes(tokens))
         has_evidence = np.bincount(tokens.doc, scores.max(axis=0) > scores[0])[:-1] > 0
         active, labels = tokens.of_documents(has_evidence), np.zeros(len(tokens.doc), np.intp)
-        labels[active] = self._propagate(scores[:, active], tokens.select(active))[0].argmax(axis=0)
+        tokens = tokens.select(active)
+        own, heard = self._messages(scores[:, active], tokens)
+        joint = (own * heard.prod(axis=(0, 1))).argmax(axis=0)
+        labels[active] = np.where(joint > 0, joint, self._paired_labels(_normal(own * heard[0].prod(axis=0)), tokens))
         return labels
 
     def gradients(self, tokens: Tokens, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,24 +149,68 @@ class SkipChain:
         return np.ascontiguousarray(scores.T)
 
     def _propagate(self, scores: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """Each token's belief, and for both ends of every edge their beliefs without the message along that edge.
-
-        The number of sweeps is fixed, so a document's labels don't depend on which others share its batch.
+        """Each token's belief, and for both ends of every edge their beliefs without the message along that edge."""
+        own, heard = self._messages(scores, tokens)
+        beliefs = _normal(own * heard.prod(axis=(0, 1)))
+        return beliefs, [
+            (_normal(beliefs[:, earlier] / backward[:, earlier]), _normal(beliefs[:, later] / forward[:, later]))
+            for (earlier, later), (forward, backward) in zip(tokens.edges(), heard)
+        ]
+
+    def _messages(self, scores: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's own potential, and the settled ``heard[chain or skip, forward or backward, label, token]``.
+
+        Each document stops by itself, so its labels don't depend on which others share its batch.
+        """
+        own = np.exp((scores - scores.max(axis=0)).clip(min=-2 * _STRONGEST_PENALTY), order="C")
+        own[1:, tokens.start < 0] = 0
+        heard, places = np.ones((2, 2, *own.shape), own.dtype), np.arange(len(tokens.doc))
+        before = heard.copy()
+        for sweep in count(1):
+            after = self._sweep(own.take(places, axis=1), before, tokens)
+            if sweep > _UNDAMPED_SWEEPS:
+                after = before * (after / before) ** _DAMPING ** (sweep - _UNDAMPED_SWEEPS)
+            has_moved = (np.abs(np.log(after / before)).max(axis=(0, 1, 2)) > _TOLERANCE) & (tokens.start >= 0)
+            unsettled = tokens.of_documents(np.bincount(tokens.doc, has_moved)[:-1] > 0) & has_moved.any()
+            heard[..., places[~unsettled]] = after.compress(~unsettled, axis=-1)
+            if not unsettled.any():
+                return own, heard
+            tokens, places, before = tokens.select(unsettled), places[unsettled], after.compress(unsettled, axis=-1)
+
+    def _sweep(self, own: np.ndarray, heard: np.ndarray, tokens: Tokens) -> np.ndarray:
+        """The messages after one step between neighbours, and a pass in each direction along all mentions."""
+        (of_chain, of_skip), heard = np.exp(self.couplings), heard.copy()
+        chain, skip = heard
+        evidence = own * skip[0] * skip[1]
+        chain[0][:, 1:] = of_chain.T @ _normal(evidence * chain[0])[:, :-1]
+        chain[1][:, :-1] = of_chain @ _normal(evidence * chain[1])[:, 1:]
+
+        evidence, (earlier, later) = own * chain[0] * chain[1], tokens.edges()[1]
+        depth = np.arange(len(earlier)) - _first_edges(earlier, later)
+        levels = np.split(depth.argsort(), np.bincount(depth).cumsum()[:-1])
+        passes = (of_skip.T, earlier, later, levels), (of_skip, later, earlier, levels[::-1])
+        for messages, (potential, senders, receivers, steps) in zip(skip, passes):
+            for edges in steps:
+                sent = evidence.take(senders[edges], axis=1) * messages.take(senders[edges], axis=1)
+                messages[:, receivers[edges]] = potential @ _normal(sent)
+        return heard
+
+    def _paired_labels(self, in_context: np.ndarray, tokens: Tokens) -> np.ndarray:
+        """The label that each mention would have if its only fellow were the one that most looks like an entity.
+
+        Each bare mention speaks a little against being a name, so jointly enough of them outweigh any introduction.
+        In a pair, neither their number nor their distance matters. ``in_context`` is the belief without skip messages.
         """
-        beliefs = np.exp((scores - scores.max(axis=0)).clip(min=-2 * _STRONGEST_PENALTY), order="C")
-        beliefs[1:, tokens.start < 0] = 0
-        families = list(zip(tokens.edges(), np.exp(self.couplings)))
-        forward, backward = ([np.float32(1)] * len(families) for _ in range(2))
-        for _ in range(SWEEPS):
-            cavities = []
-            for no, ((earlier, later), potential) in enumerate(families):
-                left, right = _normal(beliefs[:, earlier] / backward[no]), _normal(beliefs[:, later] / forward[no])
-                to_later, to_earlier = potential.T @ left, potential @ right
-                beliefs[:, later] *= to_later / forward[no]
-                beliefs[:, earlier] *= to_earlier / backward[no]
-                beliefs, forward[no], backward[no] = _normal(beliefs), to_later, to_earlier
-                cavities.append((left, right))
-        return beliefs, cavities
+        earlier, later = tokens.edges()[1]
+        mentions, found_at = np.unique(np.append(earlier, later), return_index=True)
+        chains = np.tile(_first_edges(earlier, later), 2)[found_at]
+        order = np.lexsort((in_context[0, mentions], chains))
+        mentions, best = mentions[order], chains[order].searchsorted(chains[order])
+        fellows = mentions[best + (best == np.arange(len(best)))]
+        potential, lent, labels = np.exp(self.couplings[1]), in_context[:, fellows], np.zeros(len(tokens.doc), np.intp)
+        messages = np.where(fellows < mentions, potential.T @ lent, potential @ lent)
+        labels[mentions] = (in_context[:, mentions] * messages).argmax(axis=0)
+        return labels
 
 
 def fit_skip_chain(tokens: Tokens, labels: np.ndarray, kinds: Sequence[str], epochs: int = 3) -> SkipChain:
@@ -180,5 +234,10 @@ def fit_skip_chain(tokens: Tokens, labels: np.ndarray, kinds: Sequence[str], epo
     return model
 
 
+def _first_edges(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """For each skip edge, the number of the first one in its chain of mentions."""
+    return np.maximum.accumulate(np.arange(len(earlier)) * (earlier != np.roll(later, 1)))
+
+
 def _normal(columns: np.ndarray) -> np.ndarray:
     return columns / columns.sum(axis=0)

@@ -83,6 +83,24 @@ def test_a_distant_mention_is_labelled_only_through_its_skip_edge(tagger):
     assert found_in(replace(tagger, model=chain_only), f"the Dr. Okafor and {later}") == [("person", "Okafor")]
 
 
+@pytest.mark.parametrize("mentions", [30, 400])
+def test_one_introduction_labels_every_mention(tagger, mentions):
+    bare = [f"{prose(12, no)}. Okafor and the {prose(12, -no)}. Thedor and the" for no in range(1, mentions + 1)]
+    for place in (0, mentions // 2, mentions):
+        text = " ".join([*bare[:place], "the Dr. Okafor and", *bare[place:]])
+        assert found_in(tagger, text) == [("person", "Okafor")] * (mentions + 1)
+    assert found_in(tagger, " ".join(bare)) == []
+
+
+def test_evidence_crosses_a_whole_chain_of_mentions_in_both_directions(tagger):
+    tokens = tokenize(pa.array(["Anna and " * 200]), tagger.alphabet)
+    model = SkipChain(pd.Index([]), np.zeros(0), np.float32([np.zeros((2, 2)), 12 * (np.eye(2) - 1)]))
+    for introduction in np.flatnonzero(tokens.is_mention)[[0, -1]]:
+        scores = np.zeros((2, len(tokens.doc)))
+        scores[1, introduction] = 8
+        assert model._propagate(scores, tokens)[0][1, tokens.is_mention].min() > 0.99
+
+
 def test_beliefs_on_a_loop_are_close_to_the_exact_marginals(tagger):
     draw = np.random.default_rng(0)
     tokens = tokenize(pa.array(["Anna met one more Anna today"]), tagger.alphabet)
