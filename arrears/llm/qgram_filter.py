@@ -31,6 +31,9 @@ class MatchRule:
     ``window`` characters and start every ``stride``; the last one ends with the item. A shorter item is one window,
     and one of fewer than ``shortest`` characters is never reported, since it could occur by chance. ``q`` affects
     only the speed.
+
+    So that a short quote from any place in an item is found, a window also starts at each word. It ends after
+    ``quote_words`` words or ``window`` characters, whichever comes first, and needs ``shortest`` characters too.
     """
 
     window: int = 100
@@ -38,9 +41,10 @@ class MatchRule:
     shortest: int = 30
     error_rate: float = 0.1
     q: int = 7
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
-        if not 0 < self.shortest <= self.window or self.stride < 1 or self.error_rate < 0:
+        if not 0 < self.shortest <= self.window or min(self.stride, self.quote_words) < 1 or self.error_rate < 0:
             raise ValueError("Windows need positive lengths and strides, and the error rate can't be negative")
         if self.least_hits(np.arange(self.shortest, self.window + 1)).min() < 1:
             raise ValueError("With so many edits a match might share no q-gram; lower q or the error rate")
@@ -84,13 +88,19 @@ class QgramIndex:
         item, first, length = (column[length >= rule.shortest] for column in (item, first, length))
         size = length.clip(max=rule.window)
         windows = -((size - length) // rule.stride) + 1
-        self._item, self._size, self._windows = (column.repeat(windows) for column in (item, size, windows))
         offset = ranges(np.zeros_like(windows), windows) * rule.stride
-        self._first = first.repeat(windows) + np.minimum(offset, (length - size).repeat(windows))
+        strided = first.repeat(windows) + np.minimum(offset, (length - size).repeat(windows)), size.repeat(windows)
+        self._first, self._size = np.unique(np.hstack([strided, self._quotes(first, length)]), axis=1).copy()
+        owner = first.searchsorted(self._first, "right") - 1
+        self._item, self._windows = item[owner], np.bincount(owner)[owner]
 
         places = ranges(first, length - rule.q + 1)
-        self._least_hits = np.zeros(len(self._codes), np.int32)
-        self._least_hits[places] = rule.least_hits(size).repeat(length - rule.q + 1)
+        # For each place, the fewest hits that any window over it needs.
+        self._least_hits = np.full(len(self._codes), rule.window, np.int32)
+        needed = rule.least_hits(self._size).astype(np.int32)
+        for shift in range(rule.window - rule.q + 1):
+            reaches = shift <= self._size - rule.q
+            np.minimum.at(self._least_hits, self._first[reaches] + shift, needed[reaches])
         hashes = self._hashes(self._codes)[places]
         self._places = places[hashes.argsort()].astype(np.int32)
         distinct, self._counts = np.unique(hashes, return_counts=True)
@@ -129,6 +139,16 @@ class QgramIndex:
         summary = by_pair.agg({"window": "nunique", "edits": "min", "start": "min", "end": "max"})
         return summary.rename(columns={"window": "n_matched"})
 
+    def _quotes(self, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The starts of the windows that begin at a word of these items, over their sizes."""
+        rule, in_word, places = self._rule, self._codes > ord(" "), ranges(first, length)
+        is_start = in_word[places] & ~in_word[places - 1]
+        starts, limits = places[is_start], (first + length).repeat(length)[is_start]
+        ends = places[in_word[places] & ~in_word[places + 1]][rule.quote_words - 1 :] + 1
+        sizes = np.full(len(starts), rule.window)
+        sizes[: len(ends)] = (ends - starts[: len(ends)]).clip(max=rule.window)
+        return np.stack([starts, sizes])[:, (starts + sizes <= limits) & (sizes >= rule.shortest)]
+
     def _fold(self, texts: pa.Array) -> _Folded:
         """The gaps between the texts are as wide as a band, so that no alignment or band serves two of them."""
         gap = self._rule.band_width

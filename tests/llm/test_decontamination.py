@@ -33,9 +33,16 @@ def plain_matches(texts, items, rule):
         for item_no, item in enumerate(folded(item).strip() for item in items):
             size = min(len(item), rule.window)
             starts = {*range(0, len(item) - size, rule.stride), len(item) - size}
-            edits = [n for start in starts if (n := fewest_edits(item[start : start + size], text)) <= rule.edits(size)]
+            spans = {(start, start + size) for start in starts}
+            words = list(re.finditer(r"\S+", item))
+            for no, word in enumerate(words):
+                end = min([word.start() + rule.window, *(last.end() for last in words[no + rule.quote_words - 1 :])])
+                if word.start() + rule.shortest <= end <= len(item):
+                    spans.add((word.start(), end))
+            windows = [item[start:end] for start, end in spans]
+            edits = [n for window in windows if (n := fewest_edits(window, text)) <= rule.edits(len(window))]
             if edits and size >= rule.shortest:
-                yield text_no, item_no, len(starts), len(edits), min(edits)
+                yield text_no, item_no, len(windows), len(edits), min(edits)
 
 
 def mutated(text, edits, draw):
@@ -60,6 +67,15 @@ def test_the_filter_loses_no_match_of_a_full_alignment(rule, most_hits, monkeypa
     assert list(found[["text", "item", "n_windows", "n_matched", "edits"]].itertuples(index=False)) == expected
 
 
+def test_13_words_quoted_from_any_place_in_an_item_are_a_leak():
+    for words in (prose(60, 1).split(), [word[:2] for word in prose(60, 2).split()]):
+        index = QgramIndex(pa.array([prose(30, 3), " ".join(words)]), MatchRule())
+        for length, leaks in ((13, True), (4, False)):
+            quotes = [" ".join(words[first : first + length]) for first in range(len(words) - length + 1)]
+            found = index.search(pa.array([f"{prose(9, 4)} {quote} {prose(9, 5)}" for quote in quotes]))
+            assert found[["text", "item"]].to_numpy().tolist() == [[no, 1] for no in range(len(quotes)) if leaks]
+
+
 def test_a_passage_split_between_two_documents_is_no_leak():
     item = prose(12, 1)
     assert QgramIndex(pa.array([item]), MatchRule()).search(pa.array([item[:35], item[35:]])).empty
