@@ -1,5 +1,6 @@
 """Fitted trees, whether one, a forest or a boosted sum: scoring, explaining and storing them as a table."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -109,7 +110,29 @@ class Trees:
                 goes_right = values.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
                 node = self.children.take(2 * node + goes_right)
             totals[:, start : start + step] = self.value.take(node).cumsum(axis=0, dtype=float)[counts - 1]
-        return np.exp(-np.logaddexp(0, -totals)) if self.kind == "boosting" else totals / counts[:, None]
+        return self.scores_from(totals, counts[:, None])
+
+    def scores_from(self, totals: np.ndarray, trees: np.ndarray | int) -> np.ndarray:
+        """The scores for these sums of leaf values over so many trees."""
+        return np.exp(-np.logaddexp(0, -totals)) if self.kind == "boosting" else totals / trees
+
+    def leaf_values(self, tree_no: int, height: int, matrix: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row reaches in one tree."""
+        node, row_starts = self.roots[tree_no], np.arange(len(matrix)) * matrix.shape[1]
+        for _ in range(height):
+            goes_right = matrix.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
+            node = self.children.take(2 * node + goes_right).astype(np.intp)
+        return self.value.take(node)
+
+    def outlines(self) -> list[tuple[int, bytes]]:
+        """Each tree's height, and its splits and leaves as bytes that are the same for equal trees."""
+        levels = [(trees, nodes, np.full(len(nodes), depth)) for depth, (trees, nodes) in enumerate(self._levels())]
+        tree, node, depth = (np.concatenate(column) for column in zip(*levels))
+        is_leaf = self.children[node, 0] == node
+        feature = np.where(is_leaf, LEAF, self.feature[node])
+        records = np.column_stack([depth, feature, np.where(is_leaf, self.value[node], self.threshold[node])])
+        by_tree = np.split(records[tree.argsort(kind="stable")], np.bincount(tree).cumsum()[:-1])
+        return [(int(own[-1, 0]), own.tobytes()) for own in by_tree]
 
     def reading(self, features: Sequence[str]) -> "Trees":
         """The same trees for vectors of these features, which include all that they split on."""
@@ -162,6 +185,36 @@ class Trees:
             trees, nodes = trees[splits].repeat(2), self.children[nodes[splits]].ravel()
 
 
+class Panel:
+    """Candidates that are scored together, each a model and how many of its leading trees to use.
+
+    A tree that several models have in the same place is walked once.
+    """
+
+    def __init__(self, candidates: Sequence[tuple[Trees, int]]):
+        self._models = list({id(model): model for model, _ in candidates}.values())
+        model_nos = {id(model): no for no, model in enumerate(self._models)}
+        by_place = [defaultdict(list) for _ in range(max(trees for _, trees in candidates))]
+        self._complete = defaultdict(list)
+        for no, (model, trees) in enumerate(candidates):
+            self._complete[trees].append((no, model_nos[id(model)]))
+        for no, model in enumerate(self._models):
+            for sharing, outline in zip(by_place, model.outlines()):
+                sharing[outline].append(no)
+        self._sharing = [[(height, nos) for (height, _), nos in sharing.items()] for sharing in by_place]
+
+    def scores(self, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each candidate's number with its scores for a batch of rows."""
+        totals, matrix = np.zeros((len(self._models), len(matrix))), np.ascontiguousarray(matrix)
+        for tree_no, sharing in enumerate(self._sharing):
+            for height, model_nos in sharing:
+                values = self._models[model_nos[0]].leaf_values(tree_no, height, matrix)
+                for no in model_nos:
+                    totals[no] += values
+            for candidate_no, no in self._complete[tree_no + 1]:
+                yield candidate_no, self._models[no].scores_from(totals[no], tree_no + 1)
+
+
 def check_size(nodes: int) -> None:
     if nodes > MAX_NODES:
         raise ValueError(f"Trees are broadcast, so those used together may have at most {MAX_NODES} nodes")

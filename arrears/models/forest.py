@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arrears.models.blocks import BLOCK_ROWS, Block, FittingSets
 from arrears.models.ensemble import Trees, check_size
-from arrears.models.grove import SPLIT, ForestSettings, Frontier, Grove, finished_trees
+from arrears.models.grove import SPLIT, ForestSettings, Frontier, Grove, count_labels, finished_trees
 from arrears.models.tree_search import Fit, search_trees
 from arrears.models.tuning import Candidate, Folds, Search
 from arrears.session import share, task_slots
@@ -83,11 +83,9 @@ def _best_splits(blocks: DataFrame, tasks: int, frontiers: Mapping[int, Frontier
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for groves, alike in groupby(rows, key=lambda row: row[0].as_py()):
-            sums = {no: 0 for no in groves if no in shared.value}
-            for _, *buffers in alike:
-                block = Block.from_buffers(*(buffer.as_buffer() for buffer in buffers))
-                sums = {no: sums[no] + shared.value[no].count(block) for no in sums}
-            yield _payloads((no, _narrowed(counts)) for no, counts in sums.items())
+            blocks = (Block.from_buffers(*(buffer.as_buffer() for buffer in buffers)) for _, *buffers in alike)
+            own = {no: shared.value[no] for no in groves if no in shared.value}
+            yield from (_payloads([counted]) for counted in count_labels(own, blocks))
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         rows = (row for batch in batches for row in zip(batch["grove"].to_pylist(), batch["payload"]))

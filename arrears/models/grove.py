@@ -5,8 +5,10 @@ the path to it. So a tree is the same under any partitioning, and the top of a d
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,7 +21,7 @@ UNLIMITED_DEPTH = 2**31 - 1
 # ``counts`` are the rows with label 0 and 1: in a split those of the ``total`` that go left, in a node all of its own.
 _FIELDS = [("feature", np.int16), ("cut", np.uint8), ("gain", float), ("counts", np.int64, 2)]
 SPLIT = np.dtype([*_FIELDS, ("total", np.int64, 2)])
-_NODE = np.dtype([*_FIELDS, ("left", np.int32), ("depth", np.int32), ("path", np.uint64)])
+_NODE = np.dtype([*_FIELDS, ("tree", np.int16), ("left", np.int32), ("depth", np.int32), ("path", np.uint64)])
 _NODES_PER_PASS = 1_024
 # A split that gains less than this per row gains only rounding noise.
 _LEAST_GAIN = 1e-12
@@ -41,6 +43,38 @@ class ForestSettings:
             raise ValueError("Trees need a number, depth and leaf size of at least 1, and Gini or entropy as impurity")
 
 
+class Sapling(NamedTuple):
+    """One tree of a ``Frontier``, with its nodes and slots numbered from 0."""
+
+    draw_no: int | None
+    height: int
+    width: int
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    slots: np.ndarray
+    tried: np.ndarray
+
+    @property
+    def identity(self) -> tuple:
+        """Saplings that agree in this get the same counts from the same rows."""
+        arrays = self.feature, self.cut, self.left, self.slots, self.tried
+        return self.width, *(array.tobytes() for array in arrays)
+
+    def count(self, bins: np.ndarray, row: np.ndarray, label: np.ndarray, weight: np.ndarray, sums: np.ndarray) -> None:
+        """Add the drawn rows of a block to the ``sums`` by tried feature, label, slot and bin."""
+        node, starts = 0, self.feature * np.intp(bins.shape[1])
+        for _ in range(self.height):
+            node = self.left.take(node) + (bins.take(starts.take(node) + row) > self.cut.take(node))
+        slot = self.slots.take(node)
+        if slot.min(initial=0) < 0:
+            is_open = np.flatnonzero(slot >= 0)
+            slot, row, label, weight = (column.take(is_open) for column in (slot, row, label, weight))
+        cell = (label * len(self.tried) + slot) * self.width
+        for own, starts in zip(sums.reshape(len(sums), -1), self.tried.T * np.intp(bins.shape[1])):
+            np.add.at(own, cell + bins.take(starts.take(slot) + row), weight)
+
+
 @dataclass(frozen=True)
 class Frontier:
     """What tasks need for one pass of a grove.
@@ -53,6 +87,7 @@ class Frontier:
     draw_nos: Sequence[int]
     height: int
     width: int
+    tree: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     left: np.ndarray
@@ -64,32 +99,27 @@ class Frontier:
         """That of the counts: by label, slot, tried feature and bin."""
         return 2, *self.tried.shape, self.width
 
-    def count(self, block: Block) -> np.ndarray:
-        size = len(block.labels)
-        weights = np.array([poisson_counts(redrawn(block.keys, no)) for no in self.draw_nos] or [np.ones(size)])
-        tree, row = np.nonzero(weights)
-        node, starts = tree, self.feature * np.intp(size)
-        for _ in range(self.height):
-            node = self.left.take(node) + (block.bins.take(starts.take(node) + row) > self.cut.take(node))
-        is_open = self.slots.take(node) >= 0
-        slot, weight, row = self.slots.take(node[is_open]), weights[tree, row][is_open].astype(float), row[is_open]
-        cell = (block.labels.take(row) * np.intp(len(self.tried)) + slot) * self.width
-        counts = np.empty(self.shape, np.int64)
-        for no, starts in enumerate(self.tried.T * np.intp(size)):
-            own = np.bincount(cell + block.bins.take(starts.take(slot) + row), weight, counts[:, :, no].size)
-            counts[:, :, no] = own.reshape(2, -1, self.width)
-        return counts
+    def saplings(self) -> Iterator[tuple[np.ndarray, Sapling]]:
+        """Each tree that has nodes to be split, with their slots."""
+        for tree in np.unique(self.tree[self.slots >= 0]):
+            nodes = np.flatnonzero(self.tree == tree)
+            is_open = self.slots[nodes] >= 0
+            slots, own_slots = self.slots[nodes[is_open]], np.where(is_open, is_open.cumsum() - 1, -1)
+            splits = self.feature[nodes], self.cut[nodes], nodes.searchsorted(self.left[nodes])
+            draw_no = self.draw_nos[tree] if self.draw_nos else None
+            yield slots, Sapling(draw_no, self.height, self.width, *splits, own_slots, self.tried[slots])
 
     def best_splits(self, counts: np.ndarray) -> np.ndarray:
         """From the counts of all rows, each slot's best split, the first among equals. A gain of 0 means none."""
-        left = counts.cumsum(axis=3, dtype=float).reshape(2, len(self.tried), -1)
+        tried = self.tried
+        left = counts.cumsum(axis=3, dtype=float).reshape(2, len(tried), -1)
         total = left[:, :, -1:]
         right = total - left
         gains = self._impurity(*total) - (self._impurity(*left) + self._impurity(*right))
         gains *= np.minimum(left[0] + left[1], right[0] + right[1]) >= self.settings.min_leaf
         slot, best = np.arange(len(gains)), gains.argmax(axis=1)
         splits = np.zeros(len(slot), SPLIT)
-        splits["feature"], splits["cut"] = self.tried[slot, best // self.width], best % self.width
+        splits["feature"], splits["cut"] = tried[slot, best // self.width], best % self.width
         splits["gain"] = gains[slot, best] * (gains[slot, best] > _LEAST_GAIN * total.sum(axis=(0, 2)))
         splits["counts"], splits["total"] = left[:, slot, best].T, total[:, :, 0].T
         return splits
@@ -102,6 +132,33 @@ class Frontier:
         return every - (each[0] + each[1])
 
 
+def count_labels(frontiers: Mapping[int, Frontier], blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each frontier's counts over blocks of their common fitting set.
+
+    Models that differ only in their settings draw the same samples and often grow the same trees, the more so the
+    more rows there are. Each sample is drawn once, and each distinct tree is counted once.
+    """
+    by_draw, parts = defaultdict(dict), defaultdict(list)
+    for no, frontier in frontiers.items():
+        for slots, sapling in frontier.saplings():
+            alike, identity = by_draw[sapling.draw_no], sapling.identity
+            if identity not in alike:
+                alike[identity] = sapling, np.zeros((sapling.tried.shape[1], 2, len(slots), sapling.width), np.int64)
+            parts[no].append((slots, alike[identity][1]))
+    for block in blocks:
+        for draw_no, alike in by_draw.items():
+            draws = np.ones_like(block.labels) if draw_no is None else poisson_counts(redrawn(block.keys, draw_no))
+            row = np.flatnonzero(draws > 0)
+            label, weight = block.labels.take(row).astype(np.intp), draws.take(row).astype(np.int64)
+            for sapling, sums in alike.values():
+                sapling.count(block.bins, row, label, weight, sums)
+    for no, frontier in frontiers.items():
+        counts = np.empty(frontier.shape, np.min_scalar_type(max(sums.max() for _, sums in parts[no])))
+        for slots, sums in parts[no]:
+            counts[:, slots] = sums.transpose(1, 2, 0, 3)
+        yield no, counts
+
+
 class Grove:
     """Some trees of one model. If ``is_random``, each sees a bootstrap sample and a few features per node."""
 
@@ -111,6 +168,7 @@ class Grove:
         self._tries = math.ceil(math.sqrt(len(self._widths))) if is_random else len(self._widths)
         self.nodes = np.zeros(0, _NODE)
         self.waiting = self._add_nodes(redrawn(np.array(draw_nos).astype(np.uint64), 0), depth=0, counts=0)
+        self.nodes["tree"] = self.waiting
 
     def frontier(self) -> Frontier:
         opened = self.waiting[:_NODES_PER_PASS]
@@ -119,7 +177,7 @@ class Grove:
         draws = redrawn(self.nodes["path"][opened, None] + np.arange(len(self._widths), dtype=np.uint64), 2)
         draws[:, self._widths == 1] = np.iinfo(np.uint64).max
         tried = np.sort(draws.argsort(axis=1, kind="stable")[:, : self._tries]).astype(np.int16)
-        splits = (self.nodes[name].copy() for name in ("feature", "cut", "left"))
+        splits = (self.nodes[name].copy() for name in ("tree", "feature", "cut", "left"))
         height = self.nodes["depth"][opened].max()
         return Frontier(self._settings, self._draw_nos, height, self._widths.max(), *splits, slots, tried)
 
@@ -135,6 +193,7 @@ class Grove:
         counts = np.stack([splits["counts"], splits["total"] - splits["counts"]], axis=1).reshape(-1, 2)
         children = self._add_nodes(paths, self.nodes["depth"][parents].repeat(2) + 1, counts)
         self.nodes["left"][parents] = children[::2]
+        self.nodes["tree"][children] = self.nodes["tree"][parents].repeat(2)
         self.waiting = np.append(self.waiting, children[self._may_split(children)])
 
     def _add_nodes(self, paths: np.ndarray, depth: np.ndarray | int, counts: np.ndarray | int) -> np.ndarray:

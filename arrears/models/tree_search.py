@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix
 from arrears.models.booster import BoostingSettings
-from arrears.models.ensemble import Trees, check_size
+from arrears.models.ensemble import Panel, Trees, check_size
 from arrears.models.grove import ForestSettings
 from arrears.models.tuning import Candidate, Folds, Search
 from arrears.operators.metrics import CELLS, DECISION_THRESHOLD, add_counts
@@ -68,26 +68,19 @@ def search_trees(
 
 
 def _validation_counts(folds: Folds, fold: int, candidates: Sequence[tuple[Trees, int]]) -> DataFrame:
-    """Each task's confusion counts on one fold, given for each candidate a model and how many of its trees to use.
-
-    Candidates with the same model share one walk.
-    """
-    sharing: dict[int, list[int]] = {}
-    for no, (model, _) in enumerate(candidates):
-        sharing.setdefault(id(model), []).append(no)
-    check_size(sum(len(candidates[nos[0]][0].value) for nos in sharing.values()))
-    shared = share(folds.rows.sparkSession, candidates)
+    """Each task's confusion counts on one fold, given for each candidate a model and how many of its trees to use."""
+    check_size(sum({id(model): len(model.value) for model, _ in candidates}.values()))
+    shared, size = share(folds.rows.sparkSession, Panel(candidates)), len(candidates)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        counts = {cell: np.zeros(len(models), dtype=np.int64) for cell in CELLS}
+        counts = {cell: np.zeros(size, dtype=np.int64) for cell in CELLS}
         for batch in filter(len, batches):
-            matrix, labels = to_matrix(batch["vector"]), batch["label"].to_numpy()
-            for nos in sharing.values():
-                scores = models[nos[0]][0].staged_scores(matrix, [models[no][1] for no in nos])
+            labels = batch["label"].to_numpy()
+            for no, scores in shared.value.scores(to_matrix(batch["vector"])):
+                predictions = scores > DECISION_THRESHOLD
                 for cell, (label, prediction) in CELLS.items():
-                    counts[cell][nos] += ((labels == label) & ((scores > DECISION_THRESHOLD) == prediction)).sum(axis=1)
-        yield pa.record_batch({"candidate_no": np.arange(len(models)), **counts})
+                    counts[cell][no] += np.count_nonzero((labels == label) & (predictions == prediction))
+        yield pa.record_batch({"candidate_no": np.arange(size), **counts})
 
     schema = ", ".join(f"{name} bigint" for name in ("candidate_no", *CELLS))
     held_out = folds.held_out().where(f"set_no = {fold}").select("label", "vector")
