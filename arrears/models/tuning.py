@@ -1,7 +1,7 @@
 """Cross-validation: the folds that candidates are fitted to and the table of their results."""
 
 import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.functions.arrow import to_matrix, to_vectors
 from arrears.functions.sql import literal_array
 from arrears.operators.distributions import count_values, values_at
 from arrears.operators.metrics import measures
@@ -26,6 +27,8 @@ QUANTILES = 64
 
 # Mean scores this close are equal, and the earlier candidate wins.
 _TIE = 1e-12
+_GAPS = 2_048
+_LEAST_ROWS_PER_GAP = 16
 
 
 def candidates_of(grid: Grid) -> list[Candidate]:
@@ -99,7 +102,7 @@ def make_folds(
 
 def feature_quantiles(rows: DataFrame) -> np.ndarray:
     """For each feature of the rows' ``vector``, its exact values at equal steps from its minimum to its maximum."""
-    counts = count_values(long_vectors(rows, []), ["feature_no"])
+    counts = count_values(long_vectors(_coarsened(rows.select("vector")), []), ["feature_no"])
     positions = [f"{step} * (size - 1) DIV {QUANTILES}" for step in range(QUANTILES + 1)]
     return np.array([row.found for row in sorted(values_at(counts, ["feature_no"], positions).collect())], float)
 
@@ -158,6 +161,40 @@ class Search:
         return self.candidate_table(spark).groupBy(parameter).agg(F.avg(mean).alias(mean))
 
 
+def _coarsened(rows: DataFrame) -> DataFrame:
+    """Vectors with the same quantiles but few distinct values, which are all that has to be shuffled and sorted.
+
+    A sample cuts each feature into gaps. The values in a gap that holds no quantile are rounded up to its end.
+    """
+    size = rows.count()
+    if size <= _LEAST_ROWS_PER_GAP * _GAPS:
+        return rows
+    sample = to_matrix(rows.sample(_GAPS / size, seed=0).toArrow()["vector"])
+    ends = np.sort(np.pad(sample.T, ((0, 0), (0, 1)), constant_values=np.nan))
+
+    def gaps_of(vectors: pa.Array) -> np.ndarray:
+        gaps = [own.searchsorted(values) for own, values in zip(ends, to_matrix(vectors).T)]
+        return np.transpose(gaps) + np.arange(len(ends)) * ends.shape[1]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(ends.size, np.int64)
+        for batch in filter(len, batches):
+            held += np.bincount(gaps_of(batch["vector"]).ravel(), minlength=ends.size)
+        yield pa.record_batch({"gap": np.flatnonzero(held), "n": held[held > 0]})
+
+    counts = rows.mapInArrow(count, "gap bigint, n bigint").groupBy("gap").sum("n").toArrow().sort_by("gap")
+    gaps, held = (column.to_numpy() for column in counts.columns)
+    positions = size * np.arange(len(ends))[:, None] + np.arange(QUANTILES + 1) * (size - 1) // QUANTILES
+    holds_quantile = np.isin(np.arange(ends.size), gaps[held.cumsum().searchsorted(positions, "right")])
+
+    @F.arrow_udf("array<double>")
+    def rounded(vectors: pa.Array) -> pa.Array:
+        own = gaps_of(vectors)
+        return to_vectors(np.where(holds_quantile[own], to_matrix(vectors), ends.ravel()[own]))
+
+    return rows.select(rounded("vector").alias("vector"))
+
+
 def _synthetic(sets: DataFrame, types: Mapping[str, str]) -> DataFrame:
     rows = synthetic_vectors(sets, list(types.values()))
     return rows.selectExpr("set_no", f"CAST(-synthetic_no AS {dict(sets.dtypes)['id']}) AS id", "label", "vector")
