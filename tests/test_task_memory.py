@@ -23,3 +23,8 @@ def test_queries_that_reach_every_leaf_need_no_list_of_their_visits():
     queries, points = np.random.default_rng(0).normal(size=(2, 26_000, 16))
     (query, _, _), peak = peak_megabytes(nearest_in_tile, queries, np.full(len(queries), np.inf), points, 2, 1.0)
     assert len(query) == 2 * len(queries) and peak < 50
+
+
+def test_the_visitors_of_a_tile_are_taken_a_few_batches_at_a_time():
+    batches = iter([pa.record_batch({"id": np.arange(4_000)})] * 100)
+    assert len(next(neighbors._gathered(batches))) == 12_000 and len(list(batches)) == 97
