@@ -23,6 +23,7 @@ _FIELDS = [("feature", np.int16), ("cut", np.uint8), ("gain", float), ("counts",
 SPLIT = np.dtype([*_FIELDS, ("total", np.int64, 2)])
 _NODE = np.dtype([*_FIELDS, ("tree", np.int16), ("left", np.int32), ("depth", np.int32), ("path", np.uint64)])
 _NODES_PER_PASS = 1_024
+_CUTS_AT_ONCE = 2**15
 # A split that gains less than this per row gains only rounding noise.
 _LEAST_GAIN = 1e-12
 
@@ -111,7 +112,11 @@ class Frontier:
 
     def best_splits(self, counts: np.ndarray) -> np.ndarray:
         """From the counts of all rows, each slot's best split, the first among equals. A gain of 0 means none."""
-        tried = self.tried
+        step = max(_CUTS_AT_ONCE // math.prod(self.shape[2:]), 1)
+        parts = (slice(first, first + step) for first in range(0, len(self.tried), step))
+        return np.concatenate([self._best_of(counts[:, part], self.tried[part]) for part in parts])
+
+    def _best_of(self, counts: np.ndarray, tried: np.ndarray) -> np.ndarray:
         left = counts.cumsum(axis=3, dtype=float).reshape(2, len(tried), -1)
         total = left[:, :, -1:]
         right = total - left

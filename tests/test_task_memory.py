@@ -28,3 +28,15 @@ def test_queries_that_reach_every_leaf_need_no_list_of_their_visits():
 def test_the_visitors_of_a_tile_are_taken_a_few_batches_at_a_time():
     batches = iter([pa.record_batch({"id": np.arange(4_000)})] * 100)
     assert len(next(neighbors._gathered(batches))) == 12_000 and len(list(batches)) == 97
+
+
+def test_splits_of_a_wide_level_are_chosen_in_little_memory():
+    bins = np.random.default_rng(0).integers(0, 64, (42, 20_000), dtype=np.uint8)
+    block = Block(bins, (bins.sum(axis=0) > 42 * 31.5).astype(np.uint8), np.arange(20_000, dtype=np.uint64))
+    binning = Binning(tuple(map(str, range(42))), np.tile([*range(63), np.inf], (42, 1)), 20_000, 10_000)
+    grove = Grove(ForestSettings(max_depth=9), binning, [0], False)
+    while len(grove.waiting):
+        frontier = grove.frontier()
+        splits, peak = peak_megabytes(frontier.best_splits, dict(count_labels({0: frontier}, [block]))[0])
+        grove.settle(splits)
+    assert len(splits) > 200 and peak < 10
