@@ -5,7 +5,7 @@ the N rows have a strictly smaller value.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ _BATCHES_PER_COUNT = 10
 _CELLS = ["a", "b", "level_a", "level_b", "n"]
 
 Pair = tuple[int, int]
+# A column's distinct levels, and each row's place among them in the narrowest type that holds it.
+Coded = tuple[np.ndarray, np.ndarray]
 
 
 def pair_information(table: DataFrame, columns: Sequence[str], pairs: Sequence[Pair], bins: int = BINS) -> DataFrame:
@@ -37,11 +39,9 @@ def pair_information(table: DataFrame, columns: Sequence[str], pairs: Sequence[P
     cuts = _level_cuts(table, columns, bins)
 
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = filter(len, batches)
-        while several := list(itertools.islice(filled, _BATCHES_PER_COUNT)):
-            values = np.vstack([to_matrix(batch["vector"]) for batch in several]).T
-            levels = [np.searchsorted(cuts[no], column) if no in cuts else column for no, column in enumerate(values)]
-            yield _joint_counts([np.unique(column, return_inverse=True) for column in levels], pairs)
+        coded = (_coded(to_matrix(batch["vector"]), cuts) for batch in filter(len, batches))
+        for several in itertools.batched(coded, _BATCHES_PER_COUNT):
+            yield _joint_counts([_recoded(parts) for parts in zip(*several)], pairs)
 
     cells = (
         with_vector(table, columns, keep=[])
@@ -98,12 +98,25 @@ def _level_cuts(table: DataFrame, columns: Sequence[str], bins: int) -> dict[int
     return {columns.index(doubles[row.feature_no]): np.array(row.found) for row in cuts}
 
 
-def _joint_counts(coded: Sequence[tuple[np.ndarray, np.ndarray]], pairs: Sequence[Pair]) -> pa.RecordBatch:
+def _coded(matrix: np.ndarray, cuts: Mapping[int, np.ndarray]) -> list[Coded]:
+    columns = (np.searchsorted(cuts[no], column) if no in cuts else column for no, column in enumerate(matrix.T))
+    distinct = (np.unique(column, return_inverse=True) for column in columns)
+    return [(levels, codes.astype(np.min_scalar_type(len(levels)))) for levels, codes in distinct]
+
+
+def _recoded(parts: Sequence[Coded]) -> Coded:
+    """One column of several batches under their common levels."""
+    levels = np.unique(np.concatenate([own for own, _ in parts]))
+    narrow = np.min_scalar_type(len(levels))
+    return levels, np.concatenate([levels.searchsorted(own).astype(narrow).take(codes) for own, codes in parts])
+
+
+def _joint_counts(coded: Sequence[Coded], pairs: Sequence[Pair]) -> pa.RecordBatch:
     """The occupied cells of each pair's contingency table, given each column's (levels, codes)."""
     tables = []
     for a, b in pairs:
         (levels_a, codes_a), (levels_b, codes_b) = coded[a], coded[b]
-        codes = codes_a * len(levels_b) + codes_b
+        codes = codes_a * np.intp(len(levels_b)) + codes_b
         if len(levels_a) * len(levels_b) <= len(codes):
             counts = np.bincount(codes)
             cells, counts = np.flatnonzero(counts), counts[counts > 0]

@@ -40,3 +40,10 @@ def test_splits_of_a_wide_level_are_chosen_in_little_memory():
         splits, peak = peak_megabytes(frontier.best_splits, dict(count_labels({0: frontier}, [block]))[0])
         grove.settle(splits)
     assert len(splits) > 200 and peak < 10
+
+
+def test_batches_wait_for_joint_counting_as_one_byte_per_value():
+    batches = [information._coded(np.array([[5.0, value], [7.0, 0.5]]), {1: np.array([1.0])}) for value in (0.0, 9.0)]
+    assert {codes.itemsize for batch in batches for _, codes in batch} == {1}
+    levels, codes = information._recoded([batch[1] for batch in batches])
+    assert levels[codes].tolist() == [0, 0, 1, 0] and codes.itemsize == 1
