@@ -1,13 +1,24 @@
 """The geometry behind the neighbour join: cutting space into cells, and searching one tile of points."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import ClassVar, Self
 
 import numpy as np
 
 _MAX_AXES = 16
+# Up to this many features with few distinct values are axes of their own.
+_MAX_DISCRETE_AXES = 32
+_FEW_VALUES = 16
+# A cut between clusters is chosen on about this many points. It leaves each side this share of them at least, and no
+# cell with more than so many times the average.
+_POINTS_PER_CUT = 512
+_LEAST_SIDE = 0.1
+_MOST_LOAD = 1.4
 _LEAF_POINTS = 400
 _SAMPLE_POINTS_PER_LEAF = 32
+# An exact search first scans the leaves within this share of the radius, which narrows it for all others.
+_FIRST_REACH = 0.4
 _CHUNK_ROWS = 1024
 _PAIRS_PER_SCAN = 2**17
 # Queries are searched in chunks that have at most this many neighbours, and this many leaves that they might visit.
@@ -19,27 +30,28 @@ _SLACK = 1e-12
 _LARGEST = 1e100
 _ENDLESS = 1e150
 
-# A node is split on ``axis`` at ``cut``; ``low`` and ``high`` are its own extent along that axis.
-SPLIT = np.dtype([("node", np.int32), ("axis", np.int32), ("cut", float), ("low", float), ("high", float)])
-_NO_SPLIT = np.array((0, 0, np.inf, -np.inf, np.inf), SPLIT)
+# A node is split on ``axis`` at ``cut`` into its ``sides``; ``low`` and ``high`` are its own extent along that axis.
+_CUT = [("axis", np.int32), ("cut", float), ("low", float), ("high", float)]
+SPLIT = np.dtype([("node", np.int32), *_CUT, ("sides", np.int32, 2)])
+_NO_SPLIT = np.array((0, 0, np.inf, -np.inf, np.inf, (0, 0)), SPLIT)
 
 
 @dataclass(frozen=True)
 class Cells:
     """Space cut into 2**depth boxes by median splits along the principal axes of a sample.
 
-    Node 1 is the whole space, and ``splits[i]`` divides node i into the nodes 2i and 2i + 1.
+    Node 1 is the whole space, ``splits[i]`` divides node i, and the nodes from 2**depth on are the cells.
     """
 
+    sample_rows: ClassVar[int] = 32
     origin: np.ndarray
     rotation: np.ndarray
     splits: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> "Cells":
+    def fit(cls, sample: np.ndarray, depth: int) -> Self:
         origin = _tame(sample).mean(axis=0)
-        centred = _tame(sample) - origin
-        whole = cls(origin, np.linalg.eigh(centred.T @ centred)[1][:, -_MAX_AXES:], np.full(1, _NO_SPLIT))
+        whole = cls(origin, cls._axes(_tame(sample) - origin), np.full(1, _NO_SPLIT))
         return whole.deepened(depth, whole.split_cell(0, sample, depth))
 
     @property
@@ -47,38 +59,37 @@ class Cells:
         return len(self.splits).bit_length() - 1
 
     def split_cell(self, cell: int, sample: np.ndarray, depth: int) -> np.ndarray:
-        """The splits that divide one cell's sample evenly, down to the given depth."""
-        top = 2**self.depth + cell
-        lows, highs = np.full(self.rotation.shape[1], -np.inf), np.full(self.rotation.shape[1], np.inf)
-        for node in (top >> steps_up for steps_up in reversed(range(self.depth))):
-            parent = self.splits[node // 2]
-            (lows if node % 2 else highs)[parent["axis"]] = parent["cut"]
-
-        found, waiting = [], [(top, self._place(sample), lows, highs)]
+        """The splits that divide one cell's sample about evenly, down to the given depth."""
+        top, levels = 2**self.depth + cell, depth - self.depth
+        unused = (node for level in range(1, levels) for node in range(top << level, (top + 1) << level))
+        found, most = [], _MOST_LOAD * len(sample) / 2**levels
+        waiting = [(top, range(top << levels, (top + 1) << levels), self._place(sample), *self._borders(top))]
         while waiting:
-            node, points, lows, highs = waiting.pop()
-            if node < 2**depth and len(points):
-                axis = points.var(axis=0).argmax()
-                cut, on_axis = np.median(points[:, axis]), np.arange(len(lows)) == axis
-                found.append((node, axis, cut, lows[axis], highs[axis]))
-                waiting.append((2 * node, points[points[:, axis] <= cut], lows, np.where(on_axis, cut, highs)))
-                waiting.append((2 * node + 1, points[points[:, axis] > cut], np.where(on_axis, cut, lows), highs))
+            node, cells, points, lows, highs = waiting.pop()
+            if len(cells) > 1:
+                axis, cut, lower = self._cut(points, len(cells), most) if len(points) else (0, np.inf, len(cells) // 2)
+                parts, on_axis = (cells[:lower], cells[lower:]), np.arange(len(lows)) == axis
+                left, right = (next(unused) if len(part) > 1 else part[0] for part in parts)
+                found.append((node, axis, cut, lows[axis], highs[axis], (left, right)))
+                waiting.append((left, parts[0], points[points[:, axis] <= cut], lows, np.where(on_axis, cut, highs)))
+                waiting.append((right, parts[1], points[points[:, axis] > cut], np.where(on_axis, cut, lows), highs))
         return np.array(found, SPLIT)
 
-    def deepened(self, depth: int, further: np.ndarray) -> "Cells":
+    def deepened(self, depth: int, further: np.ndarray) -> Self:
         """These cells divided down to a greater depth by the results of ``split_cell``."""
         splits = np.full(2**depth, _NO_SPLIT)
+        splits["sides"] = np.arange(2 * len(splits)).reshape(-1, 2)
         splits[: len(self.splits)] = self.splits
         splits[further["node"]] = further
-        return Cells(self.origin, self.rotation, splits)
+        return replace(self, splits=splits)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point lies in."""
         place, row, node = self._place(points), np.arange(len(points)), np.ones(len(points), dtype=int)
-        for _ in range(self.depth):
-            split = self.splits.take(node)
-            node = 2 * node + (place[row, split["axis"]] > split["cut"])
-        return node - 2**self.depth
+        while len(row := row[node[row] < len(self.splits)]):
+            split = self.splits.take(node[row])
+            node[row] = np.where(place[row, split["axis"]] > split["cut"], *split["sides"].T[::-1])
+        return node - len(self.splits)
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The (row, cell) pairs, by ascending row, in which the cell comes within the row's radius."""
@@ -86,25 +97,144 @@ class Cells:
         chunks = [self._descend(points[at : at + _CHUNK_ROWS], radius[at : at + _CHUNK_ROWS], at) for at in starts]
         return tuple(np.concatenate(column) for column in zip(*chunks))
 
+    def visitors(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell that comes within the radius of any rows, with those rows."""
+        is_due = np.zeros((len(self.splits), len(points)), bool)
+        for chunk in _chunks(len(points)):
+            rows, cells = self.within(points[chunk], radius[chunk])
+            is_due[cells, chunk.start + rows] = True
+        return ((cell, np.flatnonzero(is_due[cell])) for cell in np.flatnonzero(is_due.any(axis=1)))
+
+    @staticmethod
+    def _axes(centred: np.ndarray) -> np.ndarray:
+        return np.linalg.eigh(centred.T @ centred)[1][:, -_MAX_AXES:]
+
+    @staticmethod
+    def _cut(points: np.ndarray, cells: int, most: float) -> tuple[int, float, int]:
+        """Where to divide points that get so many cells of at ``most`` points: axis, cut and the cells below it."""
+        axis = points.var(axis=0).argmax()
+        return axis, np.median(points[:, axis]), cells // 2
+
+    def _borders(self, node: int) -> tuple[np.ndarray, np.ndarray]:
+        if node == 1:
+            return np.full(self.rotation.shape[1], -np.inf), np.full(self.rotation.shape[1], np.inf)
+        [(parent, is_upper)] = np.argwhere(self.splits["sides"] == node)
+        lows, highs = self._borders(parent)
+        (lows if is_upper else highs)[self.splits["axis"][parent]] = self.splits["cut"][parent]
+        return lows, highs
+
+    def _budget(self, points: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        margin = _SLACK * np.linalg.norm(_tame(points) - self.origin, axis=1)
+        return (np.minimum(radius, _ENDLESS) * (1 + _SLACK) + margin) ** 2
+
     def _place(self, points: np.ndarray) -> np.ndarray:
         """Coordinates along the axes. By einsum they don't depend on the batch, so a point always has one cell."""
         return np.einsum("rf,fa->ra", _tame(points) - self.origin, self.rotation)
 
     def _descend(self, points: np.ndarray, radius: np.ndarray, first_row: int) -> tuple[np.ndarray, np.ndarray]:
         place, row, node = self._place(points), np.arange(len(points)), np.ones(len(points), dtype=int)
-        margin = _SLACK * np.linalg.norm(_tame(points) - self.origin, axis=1)
         # What is left of the squared radius after reaching the node's box (Arya and Mount, 1993).
-        budget = (np.minimum(radius, _ENDLESS) * (1 + _SLACK) + margin) ** 2
-        for _ in range(self.depth):
+        budget, arrived = self._budget(points, radius), []
+        while len(row):
+            is_cell = node >= len(self.splits)
+            if is_cell.any():
+                arrived.append((row[is_cell], node[is_cell]))
+                row, node, budget = row[~is_cell], node[~is_cell], budget[~is_cell]
             split = self.splits.take(node)
-            x = place[row, split["axis"]]
-            near = 2 * node + (x > split["cut"])
+            x, (lower, upper) = place[row, split["axis"]], split["sides"].T
+            near = np.where(x > split["cut"], upper, lower)
             across = budget - (x - split["cut"]) ** 2 + (x - x.clip(split["low"], split["high"])) ** 2
             far = across >= 0
-            row, node = np.append(row, row[far]), np.append(near, near[far] ^ 1)
+            row, node = np.append(row, row[far]), np.append(near, (lower + upper - near)[far])
             budget = np.append(budget, across[far])
+        row, node = (np.concatenate(column, dtype=int) for column in zip(*arrived))
         by_row = np.argsort(row.astype(np.uint16), kind="stable")
-        return first_row + row[by_row], node[by_row] - 2**self.depth
+        return first_row + row[by_row], node[by_row] - len(self.splits)
+
+
+@dataclass(frozen=True)
+class Clusters(Cells):
+    """Cells that are cut where their points lie furthest apart, and are reached only within the box around them.
+
+    Flags and counts aren't rotated, so the gaps between their values stay empty and keep the boxes apart. ``boxes``
+    holds the lower and the upper corner of each node, as far down as the cells went when they were ``enclosed``.
+    """
+
+    sample_rows: ClassVar[int] = 128
+    boxes: np.ndarray | None = None
+
+    def extents(self, points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Each cell's lower and upper corner around those of the located points that it holds. NaN if none."""
+        corners = np.full((len(self.splits), 2, self.rotation.shape[1]), np.nan)
+        for cell, rows in _rows_by_cell(np.arange(len(points)), cells).items():
+            place = (_tame(points.take(rows, axis=0)) - self.origin) @ self.rotation
+            corners[cell] = np.fmin.reduce(place), np.fmax.reduce(place)
+        return corners
+
+    def enclosed(self, extents: np.ndarray) -> Self:
+        """These cells with their boxes, given the ``extents`` of all points that are to be found in them."""
+        boxes, nodes = np.concatenate([np.zeros_like(extents), extents]), [1]
+        for node in nodes:
+            nodes += self.splits["sides"][node].tolist() if node < len(extents) else []
+        for node in reversed(nodes):
+            if node < len(extents):
+                boxes[node] = joined_boxes(*boxes[self.splits["sides"][node]])
+        return replace(self, boxes=boxes)
+
+    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_reached = np.zeros((len(self.boxes) // 2, len(points)), bool)
+        for cell, rows in self.visitors(points, radius):
+            is_reached[cell, rows] = True
+        rows, cells = Cells.within(self, points, radius)
+        kept = is_reached[cells // (len(self.splits) // len(is_reached)), rows]
+        return rows[kept], cells[kept]
+
+    def visitors(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each enclosed cell whose box comes within the radius of any rows, with those rows."""
+        place, budget = (_tame(points) - self.origin) @ self.rotation, self._budget(points, radius)
+        waiting, first_cell = [(1, np.arange(len(points)))], len(self.boxes) // 2
+        while waiting:
+            node, rows = waiting.pop()
+            gaps = np.empty(len(rows))
+            for chunk in _chunks(len(rows)):
+                gaps[chunk] = _to_box(place.take(rows[chunk], axis=0), *self.boxes[node])
+            rows = rows[gaps <= budget.take(rows)]
+            if len(rows) and node >= first_cell:
+                yield node - first_cell, rows
+            elif len(rows):
+                waiting += [(side, rows) for side in self.splits["sides"][node].tolist()]
+
+    @staticmethod
+    def _axes(centred: np.ndarray) -> np.ndarray:
+        is_discrete = np.count_nonzero(np.diff(np.sort(centred.T)), axis=1) < _FEW_VALUES
+        by_spread = centred.var(axis=0).argsort(kind="stable")
+        discrete, units = by_spread[is_discrete[by_spread]][-_MAX_DISCRETE_AXES:], np.eye(centred.shape[1])
+        others = np.setdiff1d(by_spread, discrete)
+        return np.hstack([units[:, discrete], units[:, others] @ Cells._axes(centred[:, others])])
+
+    @staticmethod
+    def _cut(points: np.ndarray, cells: int, most: float) -> tuple[int, float, int]:
+        """The allowed cut with the most variance between its two sides (Otsu, 1979), or else the median."""
+        values = np.sort(points[:: max(len(points) // _POINTS_PER_CUT, 1)].T)
+        share = np.arange(1, values.shape[1]) / values.shape[1]
+        lower = (share * cells).round().clip(1, cells - 1)
+        load = len(points) * np.maximum(share / lower, (1 - share) / (cells - lower))
+        is_allowed = (load <= most) & (np.minimum(share, 1 - share) >= _LEAST_SIDE) & (np.diff(values) > 0)
+        if not is_allowed.any():
+            return Cells._cut(points, cells, most)
+        sums = (values - values.mean(axis=1, keepdims=True)).cumsum(axis=1)[:, :-1]
+        axis, at = divmod(np.where(is_allowed, sums**2 / (share * (1 - share)), -1).argmax(), len(share))
+        return axis, values[axis, at : at + 2].mean(), int(lower[at])
+
+
+def cells_for(reach: float) -> type[Cells]:
+    """The kind of cells to search in. A shortened radius would miss tight boxes, so it needs cells that touch."""
+    return Cells if reach < 1 else Clusters
+
+
+def joined_boxes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The boxes around two others each. The last two axes are the corner and the coordinate."""
+    return np.stack([np.fmin(one, other)[..., 0, :], np.fmax(one, other)[..., 1, :]], axis=-2)
 
 
 def depth_for(cells: float) -> int:
@@ -116,7 +246,7 @@ def nearest_in_tile(
     queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float, tolerance: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``Leaves.nearest`` for points that are searched only once."""
-    return Leaves(points, k, len(points)).nearest(queries, radius, np.ones(len(points), bool), reach, tolerance)
+    return Leaves(points, k, len(points), reach).nearest(queries, radius, np.ones(len(points), bool), tolerance)
 
 
 def tiers(query: np.ndarray, distance: np.ndarray, tolerance: float) -> np.ndarray:
@@ -138,14 +268,18 @@ def ranks(query: np.ndarray) -> np.ndarray:
 class Leaves:
     """The points of a tile, cut into leaves for searches that each consider about ``eligible`` of them."""
 
-    def __init__(self, points: np.ndarray, k: int, eligible: int):
+    def __init__(self, points: np.ndarray, k: int, eligible: int, reach: float):
         depth = depth_for(eligible / max(_LEAF_POINTS, 8 * k))
-        self._points, self._k = points, k
-        self._cells = Cells.fit(points[:: max(len(points) // (2**depth * _SAMPLE_POINTS_PER_LEAF), 1)], depth)
-        self._members = self._by_leaf(points)
+        sample = points[:: max(len(points) // (2**depth * _SAMPLE_POINTS_PER_LEAF), 1)]
+        self._points, self._k, self._reaches, self._cells = points, k, [reach], cells_for(reach).fit(sample, depth)
+        leaves = self._located(points)
+        self._members = _rows_by_cell(np.arange(len(points)), leaves)
+        if isinstance(self._cells, Clusters):
+            self._cells = self._cells.enclosed(self._cells.extents(points, leaves))
+            self._reaches = [_FIRST_REACH, reach]
 
     def nearest(
-        self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, reach: float, tolerance: float
+        self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, tolerance: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's k nearest eligible points within its radius, as (query, point, distance) by query and rank.
 
@@ -154,7 +288,7 @@ class Leaves:
         """
         step, found = max(min(_NEIGHBORS_AT_ONCE // self._k, _VISITS_AT_ONCE >> self._cells.depth), 1), []
         for chunk in _chunks(len(queries), step):
-            query, point = self._shortlisted(queries[chunk], radius[chunk], is_eligible, reach, tolerance)
+            query, point = self._shortlisted(queries[chunk], radius[chunk], is_eligible, tolerance)
             query += chunk.start
             distance = self._distances(queries, query, point)
             order = np.argsort(tiers(query, distance, tolerance) * len(self._points) + point)
@@ -162,30 +296,26 @@ class Leaves:
             found.append((query[order], point[order], distance[order]))
         return tuple(np.concatenate(column) for column in zip(*found))
 
-    def _by_leaf(self, points: np.ndarray) -> dict[int, np.ndarray]:
-        leaves = np.concatenate([self._cells.locate(points[chunk]) for chunk in _chunks(len(points))])
-        return _rows_by_cell(np.arange(len(points)), leaves)
+    def _located(self, points: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._cells.locate(points[chunk]) for chunk in _chunks(len(points))])
 
     def _shortlisted(
-        self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, reach: float, tolerance: float
+        self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, tolerance: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        shortlist, at_home = _Shortlist(queries, radius, self._points, self._k, tolerance), self._by_leaf(queries)
+        shortlist = _Shortlist(queries, radius, self._points, self._k, tolerance)
+        is_seen = np.zeros((2**self._cells.depth, len(queries)), bool)
 
-        def visit(rows: np.ndarray, leaf: int) -> None:
-            if leaf in self._members and len(members := self._members[leaf][is_eligible[self._members[leaf]]]):
+        def visit(leaf: int, rows: np.ndarray) -> None:
+            rows, members = rows[~is_seen[leaf].take(rows)], self._members.get(leaf, rows[:0])
+            is_seen[leaf, rows] = True
+            if len(rows) and len(members := members[is_eligible[members]]):
                 shortlist.visit(rows, members)
 
-        for leaf, rows in at_home.items():
-            visit(rows, leaf)
-        narrowed = reach * np.sqrt(shortlist.tightened())
-        is_due = np.zeros((2**self._cells.depth, len(queries)), bool)
-        for chunk in _chunks(len(queries)):
-            rows, leaves = self._cells.within(queries[chunk], narrowed[chunk])
-            is_due[leaves, chunk.start + rows] = True
-        for leaf, rows in at_home.items():
-            is_due[leaf, rows] = False
-        for leaf in np.flatnonzero(is_due.any(axis=1)):
-            visit(np.flatnonzero(is_due[leaf]), leaf)
+        for leaf, rows in _rows_by_cell(np.arange(len(queries)), self._located(queries)).items():
+            visit(leaf, rows)
+        for reach in self._reaches:
+            for leaf, rows in self._cells.visitors(queries, reach * np.sqrt(shortlist.tightened())):
+                visit(leaf, rows)
         return shortlist.pairs()
 
     def _distances(self, queries: np.ndarray, query: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -218,15 +348,16 @@ class _Shortlist:
         points = _tame(self._points.take(leaf, axis=0))
         origin, points = np.append(points[0], 0), points - points[0]
         norms = np.einsum("pf,pf->p", points, points)
-        terms = np.column_stack([-2 * points, norms]).T
         lows, highs = np.append(points.min(axis=0), 1), np.append(points.max(axis=0), 1)
+        varying = np.flatnonzero(lows < highs)
+        terms, used = np.column_stack([-2 * points[:, varying], norms]).T, np.append(varying, -1)
         for chunk in _chunks(len(rows), max(_PAIRS_PER_SCAN // len(leaf), 1)):
             queries = self._queries.take(rows[chunk], axis=0) - origin
-            to_box = queries - np.minimum(np.maximum(queries, lows), highs)
             own = np.einsum("qf,qf->q", queries[:, :-1], queries[:, :-1])
             error = _SLACK * (own + norms.max())
-            near = np.flatnonzero(np.einsum("qf,qf->q", to_box, to_box) - error <= self._bound[rows[chunk]])
-            self._admit(rows[chunk][near], leaf, queries[near] @ terms, (own - error)[near], (own + error)[near])
+            near = np.flatnonzero(_to_box(queries, lows, highs) - error <= self._bound[rows[chunk]])
+            partial = queries.take(near, axis=0)[:, used] @ terms
+            self._admit(rows[chunk][near], leaf, partial, (own - error)[near], (own + error)[near])
         if self._unchecked > 2 * self._best.size:
             self.pairs()
 
@@ -281,5 +412,13 @@ def _rows_by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct, np.split(rows[order], starts[1:])))
 
 
+def _to_box(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Each point's squared distance from a box."""
+    gaps = np.maximum(points, lows)
+    np.minimum(gaps, highs, out=gaps)
+    gaps -= points
+    return np.einsum("qf,qf->q", gaps, gaps)
+
+
 def _tame(points: np.ndarray) -> np.ndarray:
     return points.clip(-_LARGEST, _LARGEST)

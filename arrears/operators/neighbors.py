@@ -3,7 +3,7 @@
 1. Of identical pool rows only the k with the smallest ids can ever be neighbours, so the rest are left out.
 2. The pool is cut into tiles of bounded size that are compact in space.
 3. Each query searches the tile it lies in. The k-th distance found there bounds its search radius.
-4. It is then sent to just those other tiles that come within this radius, and the finds are merged.
+4. It is then sent to just those other tiles whose rows' box comes within this radius, and the finds are merged.
 
 Tiles with many visitors are searched by several tasks, so neither side has a hot key. A task holds one tile while
 its visitors stream past. The two-step plan follows Lu et al., "Efficient processing of k nearest neighbor joins using
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_lists, to_matrix
-from arrears.functions.geometry import Cells, Leaves, ranks, tiers
+from arrears.functions.geometry import Cells, Leaves, cells_for, ranks, tiers
 from arrears.functions.sql import lookup, quoted
 from arrears.operators.ordering import over
 from arrears.operators.tiling import home_tile, lay_out_tiles, other_tiles
@@ -91,7 +91,7 @@ def neighbor_lists(
 
     types = {"vector": F.col("vector").cast("array<double>"), "subsets": F.col("subsets").cast("array<int>")}
     queries, pool = queries.withColumns(types), _without_surplus_copies(pool.withColumns(types), k)
-    cells = lay_out_tiles(pool, tile_rows)
+    cells = lay_out_tiles(pool, tile_rows, cells_for(reach))
     *first_tiles, tiles = accumulate((2**own.depth for own in cells.values()), initial=0)
     search = _Search(
         cells=share(pool.sparkSession, cells),
@@ -120,7 +120,7 @@ def neighbor_lists(
 class _Tile:
     """The pool rows that one task holds, in the order in which they win ties."""
 
-    def __init__(self, rows: pa.Table, columns: list[str], k: int):
+    def __init__(self, rows: pa.Table, columns: list[str], k: int, reach: float):
         order = pc.sort_indices(rows, [(name, "ascending") for name in columns]).to_numpy()
         self.details, subsets = rows.select(columns).take(order), rows["subsets"].take(order).combine_chunks()
         self._subset, self._member = subsets.flatten().to_numpy(), subsets.value_parent_indices().to_numpy()
@@ -129,7 +129,7 @@ class _Tile:
             points, places = np.empty((len(rows), len(rows["vector"][0]))), order.argsort()
             for vectors in rows["vector"].chunks:
                 points[places[: len(vectors)]], places = to_matrix(vectors), places[len(vectors) :]
-            self.leaves = Leaves(points, k, np.unique_counts(self._subset).counts.max(initial=0))
+            self.leaves = Leaves(points, k, np.unique_counts(self._subset).counts.max(initial=0), reach)
 
     def is_in(self, subset_no: int) -> np.ndarray:
         is_member = np.zeros(len(self.details), bool)
@@ -220,10 +220,10 @@ class _Search:
                 for are_visitors, arrivals in groupby(meeting, key=lambda arrival: arrival[1]):
                     rows = (arrival[2] for arrival in arrivals)
                     if not are_visitors:
-                        tile = _Tile(pa.Table.from_batches(rows), self.neighbor_columns, self.k)
+                        tile = _Tile(pa.Table.from_batches(rows), self.neighbor_columns, self.k, self.reach)
                         continue
                     for asking in _gathered(rows):
-                        tile = tile or _Tile(asking.schema.empty_table(), self.neighbor_columns, self.k)
+                        tile = tile or _Tile(asking.schema.empty_table(), self.neighbor_columns, self.k, self.reach)
                         yield from visit(asking, tile).to_batches()
 
         slots, longest = task_slots(pool.sparkSession), _MOST_VISITS_PER_TILE_ROW * self.tile_rows
@@ -260,7 +260,7 @@ class _Search:
         parts = [(np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0))]
         for subset_no in np.unique(subset) if tile.leaves else ():
             own = np.flatnonzero(subset == subset_no)
-            settings = tile.is_in(subset_no), self.reach, self.tolerance
+            settings = tile.is_in(subset_no), self.tolerance
             query, point, distance = tile.leaves.nearest(vectors[asker[own]], radius[own], *settings)
             parts.append((own[query], point, distance))
         search, point, distance = (np.concatenate(column) for column in zip(*parts))

@@ -1,6 +1,6 @@
 """Cutting a table of vectors into tiles of bounded size that are compact in space."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_lists, to_matrix
 from arrears.functions.draws import uniform
-from arrears.functions.geometry import SPLIT, Cells, depth_for
+from arrears.functions.geometry import SPLIT, Cells, Clusters, depth_for, joined_boxes
 from arrears.functions.sql import lookup
 from arrears.session import share
 
 # A pool gets at least this many tiles, whatever the cluster, unless they would be tiny.
 _FEWEST_TILES = 16
 _SMALLEST_TILE_ROWS = 1_000
-_SAMPLE_ROWS_PER_CELL = 32
 _FIRST_DEPTH = 9
-# The cells are broadcast, at 32 bytes each. Beyond this number they hold more rows, which each task cuts into leaves.
+# The cells are broadcast, at 40 bytes each. Beyond this number they hold more rows, which each task cuts into leaves.
 _MAX_CELLS = 2**22
 
 
-def lay_out_tiles(pool: DataFrame, tile_rows: int) -> dict[int, Cells]:
+def lay_out_tiles(pool: DataFrame, tile_rows: int, kind: type[Cells] = Cells) -> dict[int, Cells]:
     """The tiles of each set in a pool of (set_no, neighbor_id, vector). Samples shape them, but every row gets one.
 
     A small collected sample gives the first cells. A larger pool has each of these divided further by a task.
@@ -38,16 +37,46 @@ def lay_out_tiles(pool: DataFrame, tile_rows: int) -> dict[int, Cells]:
     }
 
     def sample_for(wanted: Mapping[int, int]) -> DataFrame:
-        shares = {set_no: _SAMPLE_ROWS_PER_CELL * (2**depth + 8) / sizes[set_no] for set_no, depth in wanted.items()}
+        shares = {set_no: kind.sample_rows * (2**depth + 8) / sizes[set_no] for set_no, depth in wanted.items()}
         return pool.where(f"{uniform(0, 'neighbor_id', 'vector')} < {lookup('set_no', shares)}")
 
     first_depths = {set_no: min(depth, _FIRST_DEPTH) for set_no, depth in depths.items()}
     sample = sample_for(first_depths).toArrow().sort_by("neighbor_id")
     points, set_nos = to_matrix(sample["vector"]), sample["set_no"].to_numpy()
-    cells = {set_no: Cells.fit(points[set_nos == set_no], depth) for set_no, depth in first_depths.items()}
+    cells = {set_no: kind.fit(points[set_nos == set_no], depth) for set_no, depth in first_depths.items()}
+    if kind is Clusters and any(depths.values()):
+        cells = _enclosed(cells, pool)
     return cells if depths == first_depths else _divided(cells, depths, sample_for(depths))
 
 
+def _enclosed(cells: Mapping[int, Clusters], pool: DataFrame) -> dict[int, Clusters]:
+    """The cells with the boxes around all of their rows, since a sample would miss the outermost."""
+    shared = share(pool.sparkSession, cells)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        extents = {}
+        for batch in filter(len, batches):
+            set_nos, vectors = batch["set_no"].to_numpy(), to_matrix(batch["vector"])
+            for set_no in np.unique(set_nos).tolist():
+                own, points = shared.value[set_no], vectors[set_nos == set_no]
+                further = own.extents(points, own.locate(points))
+                extents[set_no] = joined_boxes(further, extents.get(set_no, further))
+        for set_no, corners in extents.items():
+            cell, axis = np.nonzero(~np.isnan(corners[:, 0]))
+            ends = {"low": corners[cell, 0, axis], "high": corners[cell, 1, axis]}
+            yield pa.record_batch({"set_no": np.full(len(cell), set_no), "cell": cell, "axis": axis, **ends})
+
+    schema = "set_no bigint, cell bigint, axis bigint, low double, high double"
+    parts = pool.select("set_no", "vector").mapInArrow(measure, schema).groupBy("set_no", "cell", "axis")
+    set_nos, cell, axis, *ends = (one.to_numpy() for one in parts.agg(F.min("low"), F.max("high")).toArrow().columns)
+    enclosed = {}
+    for set_no, own in cells.items():
+        corners, rows = np.full((2**own.depth, 2, own.rotation.shape[1]), np.nan), set_nos == set_no
+        corners[cell[rows], :, axis[rows]] = np.column_stack(ends)[rows]
+        enclosed[set_no] = own.enclosed(corners)
+    return enclosed
+
+
 def _divided(cells: Mapping[int, Cells], depths: Mapping[int, int], sample: DataFrame) -> dict[int, Cells]:
     def divide(rows: pa.Table) -> pa.Table:
         set_no, cell = rows["set_no"][0].as_py(), rows["tile"][0].as_py()
@@ -78,5 +107,5 @@ def home_tile(cells: Broadcast[Mapping[int, Cells]]) -> Column:
 
 def other_tiles(cells: Cells, points: np.ndarray, radius: np.ndarray, visited: int) -> pa.ListArray:
     """For each point, the tiles within its radius except the one already visited."""
-    rows, tiles = cells.within(points, radius)
+    rows, tiles = cells.within(points, radius) if cells.depth else np.zeros((2, 0), int)
     return to_lists(tiles[tiles != visited], np.bincount(rows[tiles != visited], minlength=len(points)))
