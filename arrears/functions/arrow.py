@@ -1,8 +1,13 @@
 """Copy-free conversions between Arrow list columns and NumPy arrays, for code that runs inside tasks."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
+# Room of this size comes straight from the system: it takes no memory until it is written, and goes back when freed.
+_FIRST_ROOM_BYTES = 64 << 20
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long lists as the rows of a matrix."""
@@ -14,6 +19,20 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.to_numpy().reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def stacked(batches: Iterable[pa.Array]) -> np.ndarray:
+    """The vectors of a stream as one matrix of doubles. No batch is kept once it has been copied."""
+    matrix, rows = np.empty((0, 0)), 0
+    for part in map(to_matrix, filter(len, batches)):
+        if rows + len(part) > len(matrix):
+            room = max(2 * rows + len(part), _FIRST_ROOM_BYTES // max(8 * part.shape[1], 1))
+            filled, matrix = matrix[:rows], np.empty((room, part.shape[1]))
+            matrix[:rows] = filled.reshape(rows, part.shape[1])
+            del filled
+        matrix[rows : rows + len(part)] = part
+        rows += len(part)
+    return matrix[:rows]
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)

@@ -10,7 +10,7 @@ its visitors stream past. The two-step plan follows Lu et al., "Efficient proces
 MapReduce" (VLDB 2012).
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from arrears.functions.arrow import to_lists, to_matrix
+from arrears.functions.arrow import stacked, to_lists, to_matrix
 from arrears.functions.geometry import Cells, Leaves, cells_for, ranks, tiers
 from arrears.functions.sql import lookup, quoted
 from arrears.operators.ordering import over
@@ -120,16 +120,22 @@ def neighbor_lists(
 class _Tile:
     """The pool rows that one task holds, in the order in which they win ties."""
 
-    def __init__(self, rows: pa.Table, columns: list[str], k: int, reach: float):
-        order = pc.sort_indices(rows, [(name, "ascending") for name in columns]).to_numpy()
+    def __init__(self, batches: Iterable[pa.RecordBatch], columns: list[str], k: int, reach: float):
+        others = []
+
+        def vectors_of(batch: pa.RecordBatch) -> pa.Array:
+            # The columns of a batch share one buffer, which any view of them would keep alive.
+            others.append(batch.select([*columns, "subsets"]).take(np.arange(len(batch))))
+            return batch["vector"]
+
+        points, rows = stacked(map(vectors_of, batches)), pa.Table.from_batches(others)
+        order = pc.sort_indices(rows, [(name, "ascending") for name in columns]).to_numpy().astype(np.intp)
         self.details, subsets = rows.select(columns).take(order), rows["subsets"].take(order).combine_chunks()
         self._subset, self._member = subsets.flatten().to_numpy(), subsets.value_parent_indices().to_numpy()
-        self.leaves = None
-        if len(rows):
-            points, places = np.empty((len(rows), len(rows["vector"][0]))), order.argsort()
-            for vectors in rows["vector"].chunks:
-                points[places[: len(vectors)]], places = to_matrix(vectors), places[len(vectors) :]
-            self.leaves = Leaves(points, k, np.unique_counts(self._subset).counts.max(initial=0), reach)
+        for coordinate in points.T:
+            coordinate[:] = coordinate.take(order)
+        eligible = np.unique_counts(self._subset).counts.max(initial=0)
+        self.leaves = Leaves(points, k, eligible, reach) if len(rows) else None
 
     def is_in(self, subset_no: int) -> np.ndarray:
         is_member = np.zeros(len(self.details), bool)
@@ -214,17 +220,21 @@ class _Search:
     def _meet(self, queries: DataFrame, pool: DataFrame, visits: int, visit: Callable, columns: str) -> DataFrame:
         """Bring each tile together with its visitors, copying it once for every lane of them."""
 
+        def host(meeting: Iterator[tuple[int, bool, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+            tile = None
+            for are_visitors, arrivals in groupby(meeting, key=lambda arrival: arrival[1]):
+                rows = (arrival[2] for arrival in arrivals)
+                if not are_visitors:
+                    tile = _Tile(rows, self.neighbor_columns, self.k, self.reach)
+                    continue
+                for asking in _gathered(rows):
+                    tile = tile or _Tile([asking.to_batches()[0][:0]], self.neighbor_columns, self.k, self.reach)
+                    yield from visit(asking, tile).to_batches()
+
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, meeting in groupby(_arrivals(batches), key=lambda arrival: arrival[0]):
-                tile = None
-                for are_visitors, arrivals in groupby(meeting, key=lambda arrival: arrival[1]):
-                    rows = (arrival[2] for arrival in arrivals)
-                    if not are_visitors:
-                        tile = _Tile(pa.Table.from_batches(rows), self.neighbor_columns, self.k, self.reach)
-                        continue
-                    for asking in _gathered(rows):
-                        tile = tile or _Tile(asking.schema.empty_table(), self.neighbor_columns, self.k, self.reach)
-                        yield from visit(asking, tile).to_batches()
+                yield from host(meeting)
+                pa.default_memory_pool().release_unused()
 
         slots, longest = task_slots(pool.sparkSession), _MOST_VISITS_PER_TILE_ROW * self.tile_rows
         lane_rows = min(max(visits // (_TASKS_PER_SLOT * slots), min(self.tile_rows, TILE_ROWS)), longest)

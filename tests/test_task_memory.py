@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from arrears.functions.arrow import stacked, to_vectors
 from arrears.functions.geometry import nearest_in_tile
 from arrears.models.blocks import Binning, Block
 from arrears.models.grove import ForestSettings, Grove, count_labels
@@ -30,6 +31,32 @@ def test_the_visitors_of_a_tile_are_taken_a_few_batches_at_a_time():
     assert len(next(neighbors._gathered(batches))) == 12_000 and len(list(batches)) == 97
 
 
+def streamed_tile(points, reach):
+    """A tile of points that arrive last id first, and the most bytes of earlier batches that it held at a time."""
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for ids in np.array_split(np.arange(len(points))[::-1], 40):
+            batch = pa.record_batch({"id": ids, "vector": to_vectors(points[ids]), "subsets": [[0]] * len(ids)})
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.ipc.read_record_batch(batch.serialize(), batch.schema)
+
+    return neighbors._Tile(batches(), ["id"], 5, reach), max(held)
+
+
+def test_a_tile_lets_go_of_each_batch_that_it_has_copied():
+    points = np.random.default_rng(0).normal(size=(20_000, 42))
+    tile, held = streamed_tile(points, neighbors.EXACT)
+    _, point, _ = tile.leaves.nearest(points[:50], np.full(50, np.inf), tile.is_in(0), 0.0)
+    assert tile.details["id"].take(point[::5]).to_pylist() == list(range(50)) and held < points.nbytes / 4
+
+
+def test_a_stacked_matrix_outgrows_its_first_room(monkeypatch):
+    monkeypatch.setattr("arrears.functions.arrow._FIRST_ROOM_BYTES", 100)
+    matrix = np.arange(300.0).reshape(100, 3)
+    assert stacked(map(to_vectors, np.split(matrix, [0, 3, 4, 50]))).tolist() == matrix.tolist()
+
+
 def test_splits_of_a_wide_level_are_chosen_in_little_memory():
     bins = np.random.default_rng(0).integers(0, 64, (42, 20_000), dtype=np.uint8)
     block = Block(bins, (bins.sum(axis=0) > 42 * 31.5).astype(np.uint8), np.arange(20_000, dtype=np.uint64))
