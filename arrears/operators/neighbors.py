@@ -39,6 +39,7 @@ _TASKS_PER_SLOT = 2
 _LANES_PER_TASK = 2
 _MOST_VISITS_PER_TILE_ROW = 8
 _VISITORS_AT_ONCE = 10_000
+_ROWS_PER_ARRIVAL = 2_000
 _QUERIES_PER_MERGE = 2_048
 # Rows arrive in the order of one number: the tile, then these many bits for the lane, and these many for the turn.
 # The tile's own rows have turn 0.
@@ -284,11 +285,12 @@ class _Search:
 
 
 def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
-    """Sorted batches cut into runs of one meeting and side: its number, whether they are visitors, and the rows."""
+    """Sorted batches as short runs of one meeting and side: its number, whether they are visitors, and the rows."""
     for batch in filter(len, batches):
         meeting, turn = np.divmod(batch["arrival"].to_numpy(), 2**_TURN_BITS)
         borders = np.flatnonzero(np.diff(2 * meeting + (turn > 0))) + 1
-        for start, stop in pairwise([0, *borders.tolist(), len(batch)]):
+        starts = sorted({*range(0, len(batch), _ROWS_PER_ARRIVAL), *borders.tolist()})
+        for start, stop in pairwise([*starts, len(batch)]):
             yield meeting[start], turn[start] > 0, batch[start:stop]
 
 

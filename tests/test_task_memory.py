@@ -31,6 +31,14 @@ def test_the_visitors_of_a_tile_are_taken_a_few_batches_at_a_time():
     assert len(next(neighbors._gathered(batches))) == 12_000 and len(list(batches)) == 97
 
 
+def test_visitors_that_begin_within_a_batch_do_not_double_a_search():
+    turns = (np.arange(40_000) >= 100).astype(int)
+    batches = (pa.record_batch({"arrival": part}) for part in np.split(turns, 4))
+    visitors = (rows for _, are_visitors, rows in neighbors._arrivals(batches) if are_visitors)
+    sizes = [len(asking) for asking in neighbors._gathered(visitors)]
+    assert sum(sizes) == 39_900 and max(sizes) <= 12_000
+
+
 def streamed_tile(points, reach):
     """A tile of points that arrive last id first, and the most bytes of earlier batches that it held at a time."""
     before, held = pa.total_allocated_bytes(), []
