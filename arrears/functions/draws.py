@@ -9,6 +9,8 @@ import numpy as np
 
 # The distribution function of a Poisson variable with mean 1, as far as 32 random bits can tell it from 1.
 _POISSON_STEPS = (np.cumsum([1 / math.e / math.factorial(count) for count in range(12)]) * 2**32).astype(np.uint32)
+# Fewer than 4 in 1,000 rows are drawn this often.
+_RARE_COUNT = 5
 
 
 def random_bits(seed: int, *keys: str) -> str:
@@ -42,4 +44,9 @@ def normal_noise(bits: np.ndarray, count: int) -> np.ndarray:
 
 def poisson_counts(bits: np.ndarray) -> np.ndarray:
     """Inside a task: how often each row is drawn into a bootstrap sample of a large table."""
-    return ((bits >> 32).astype(np.uint32) >= _POISSON_STEPS[:, None]).sum(axis=0, dtype=np.uint8)
+    shares, counts = (bits >> 32).astype(np.uint32), np.zeros(len(bits), np.uint8)
+    for step in _POISSON_STEPS[:_RARE_COUNT]:
+        counts += (shares >= step).view(np.uint8)
+    rare = np.flatnonzero(counts == _RARE_COUNT)
+    counts[rare] = _POISSON_STEPS.searchsorted(shares[rare], "right")
+    return counts

@@ -17,8 +17,6 @@ _LEAST_SIDE = 0.1
 _MOST_LOAD = 1.4
 _LEAF_POINTS = 400
 _SAMPLE_POINTS_PER_LEAF = 32
-# An exact search first scans the leaves within this share of the radius, which narrows it for all others.
-_FIRST_REACH = 0.4
 _CHUNK_ROWS = 1024
 _PAIRS_PER_SCAN = 2**17
 # Queries are searched in chunks that have at most this many neighbours, and this many leaves that they might visit.
@@ -271,12 +269,11 @@ class Leaves:
     def __init__(self, points: np.ndarray, k: int, eligible: int, reach: float):
         depth = depth_for(eligible / max(_LEAF_POINTS, 8 * k))
         sample = points[:: max(len(points) // (2**depth * _SAMPLE_POINTS_PER_LEAF), 1)]
-        self._points, self._k, self._reaches, self._cells = points, k, [reach], cells_for(reach).fit(sample, depth)
+        self._points, self._k, self._reach, self._cells = points, k, reach, cells_for(reach).fit(sample, depth)
         leaves = self._located(points)
         self._members = _rows_by_cell(np.arange(len(points)), leaves)
         if isinstance(self._cells, Clusters):
             self._cells = self._cells.enclosed(self._cells.extents(points, leaves))
-            self._reaches = [_FIRST_REACH, reach]
 
     def nearest(
         self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, tolerance: float
@@ -313,9 +310,8 @@ class Leaves:
 
         for leaf, rows in _rows_by_cell(np.arange(len(queries)), self._located(queries)).items():
             visit(leaf, rows)
-        for reach in self._reaches:
-            for leaf, rows in self._cells.visitors(queries, reach * np.sqrt(shortlist.tightened())):
-                visit(leaf, rows)
+        for leaf, rows in self._cells.visitors(queries, self._reach * np.sqrt(shortlist.tightened())):
+            visit(leaf, rows)
         return shortlist.pairs()
 
     def _distances(self, queries: np.ndarray, query: np.ndarray, point: np.ndarray) -> np.ndarray:

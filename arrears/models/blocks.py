@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix
+from arrears.functions.draws import redrawn
 from arrears.functions.sql import lookup
 from arrears.models.tuning import QUANTILES, Folds, feature_quantiles
 from arrears.operators.parcels import PARCELS, address, pack, unpack
@@ -25,6 +26,8 @@ UNSPLIT = 255
 _BLOCKS_PER_SLOT = 4
 _BLOCKS_PER_TASK = 32
 _BATCHES_PER_SENDING = 16
+# Equal rows that would fill more than this share of a block are spread over several.
+_MOST_ALIKE = 1 / 16
 
 
 class Block(NamedTuple):
@@ -39,6 +42,11 @@ class Block(NamedTuple):
         matrix = np.frombuffer(bins, np.uint8).reshape(-1, len(labels))
         return cls(matrix, np.frombuffer(labels, np.uint8), np.frombuffer(keys, np.uint64))
 
+    def run_ends(self) -> np.ndarray:
+        """The last row of each run of rows that are equal in their bins and label."""
+        differs = (self.bins[:, 1:] != self.bins[:, :-1]).any(axis=0) | (self.labels[1:] != self.labels[:-1])
+        return np.flatnonzero(np.append(differs, True))
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -86,13 +94,15 @@ class FittingSets:
         pairs = zip(layouts, sizes)
         return cls(rows, [Binning(tuple(names), _edges(values, bins), *size[1:]) for (names, values), size in pairs])
 
-    def blocks(self, set_of_unit: Sequence[int], block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, int]:
+    def blocks(
+        self, set_of_unit: Sequence[int], block_rows: int = BLOCK_ROWS, in_runs: bool = False
+    ) -> tuple[DataFrame, int]:
         """The blocks as (units, bins, labels, keys), and the number of tasks that they are dealt to.
 
         A unit is a group of trees or models that learn from one set. While there are too few blocks to occupy the
         cluster, each is copied into lanes that take its units in turn. Rows are binned before their only shuffle, and
         a task gets consecutive blocks, so that it has sums to report for few sets. Sums over blocks are exact, so no
-        model depends on how they are cut or dealt.
+        model depends on how they are cut or dealt. With ``in_runs``, rows that are equal once binned lie together.
         """
         slots, units = task_slots(self.rows.sparkSession), _units_by_set(set_of_unit)
         counts = {set_no: math.ceil(self.binnings[set_no].rows / block_rows) for set_no in units}
@@ -116,11 +126,14 @@ class FittingSets:
             for several in batched(map(binned, batches), _BATCHES_PER_SENDING):
                 for no in set().union(*several):
                     records = np.concatenate([by_set[no] for by_set in several if no in by_set])
-                    yield from pack([(no, firsts[no] + records["key"] % counts[no], records)]).to_batches()
+                    block = _shared_blocks(records, counts[no]) if in_runs else records["key"] % counts[no]
+                    yield from pack([(no, firsts[no] + block, records)]).to_batches()
 
         def assemble(parcels: pa.Table) -> pa.Table:
             set_no, lane = address(parcels)[0], parcels["lane"][0].as_py()
             records = unpack(parcels, layouts[set_no])
+            if in_runs:
+                records = records.take(_fingerprints(records).argsort())
             return pa.table(
                 {
                     "units": pa.array([units[set_no][lane::lanes]], pa.list_(pa.int32())),
@@ -143,6 +156,20 @@ class FittingSets:
         return blocks, tasks
 
 
+def _fingerprints(records: np.ndarray) -> np.ndarray:
+    """A hash of each record's label and bins."""
+    words = np.zeros((len(records), math.ceil(records["bytes"].shape[1] / 8)), np.uint64)
+    words.view(np.uint8)[:, : records["bytes"].shape[1]] = records["bytes"]
+    return reduce(lambda bits, word: redrawn(bits ^ word, 0), words.T, 0)
+
+
+def _shared_blocks(records: np.ndarray, blocks: int) -> np.ndarray:
+    """A block for each record, the same for equal ones unless they are so common that they would crowd it."""
+    distinct, kind, copies = np.unique(_fingerprints(records), return_inverse=True, return_counts=True)
+    spread = 1 + ((copies - 1) * blocks / (len(records) * _MOST_ALIKE)).astype(np.uint64)
+    return (distinct[kind] % blocks + records["key"] % spread[kind]) % blocks
+
+
 def _quantiles(folds: Folds) -> np.ndarray:
     return folds.quantiles()
 

@@ -63,7 +63,7 @@ def grow_forests(fits: Sequence[Fit], sets: FittingSets, kind: str, block_rows:
 
     models = {fit: groves_of(fit) for fit in fits}
     groves = [grove for own in models.values() for grove in own]
-    blocks, tasks = sets.blocks([fit.set_no for fit, own in models.items() for _ in own], block_rows)
+    blocks, tasks = sets.blocks([fit.set_no for fit, own in models.items() for _ in own], block_rows, in_runs=True)
     with cached(blocks):
         while frontiers := {no: grove.frontier() for no, grove in enumerate(groves) if len(grove.waiting)}:
             check_size(sum(len(grove.nodes) for grove in groves))

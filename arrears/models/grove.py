@@ -141,7 +141,8 @@ def count_labels(frontiers: Mapping[int, Frontier], blocks: Iterable[Block]) ->
     """Each frontier's counts over blocks of their common fitting set.
 
     Models that differ only in their settings draw the same samples and often grow the same trees, the more so the
-    more rows there are. Each sample is drawn once, and each distinct tree is counted once.
+    more rows there are. Each sample is drawn once, and each distinct tree is counted once. A run of equal rows
+    walks a tree as one row with the sum of their draws.
     """
     by_draw, parts = defaultdict(dict), defaultdict(list)
     for no, frontier in frontiers.items():
@@ -151,12 +152,16 @@ def count_labels(frontiers: Mapping[int, Frontier], blocks: Iterable[Block]) ->
                 alike[identity] = sapling, np.zeros((sapling.tried.shape[1], 2, len(slots), sapling.width), np.int64)
             parts[no].append((slots, alike[identity][1]))
     for block in blocks:
+        ends = block.run_ends()
+        bins, labels = block.bins.take(ends, axis=1), block.labels.take(ends).astype(np.intp)
+        run = ends.searchsorted(np.arange(len(block.labels)))
         for draw_no, alike in by_draw.items():
-            draws = np.ones_like(block.labels) if draw_no is None else poisson_counts(redrawn(block.keys, draw_no))
-            row = np.flatnonzero(draws > 0)
-            label, weight = block.labels.take(row).astype(np.intp), draws.take(row).astype(np.int64)
+            draws = None if draw_no is None else poisson_counts(redrawn(block.keys, draw_no))
+            weights = np.bincount(run, draws)
+            row = np.flatnonzero(weights > 0)
+            label, weight = labels.take(row), weights.take(row).astype(np.int64)
             for sapling, sums in alike.values():
-                sapling.count(block.bins, row, label, weight, sums)
+                sapling.count(bins, row, label, weight, sums)
     for no, frontier in frontiers.items():
         counts = np.empty(frontier.shape, np.min_scalar_type(max(sums.max() for _, sums in parts[no])))
         for slots, sums in parts[no]:
