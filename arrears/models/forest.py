@@ -25,7 +25,7 @@ from arrears.models.ensemble import Trees, check_size
 from arrears.models.grove import SPLIT, ForestSettings, Frontier, Grove, count_labels, finished_trees
 from arrears.models.tree_search import Fit, search_trees
 from arrears.models.tuning import Candidate, Folds, Search
-from arrears.session import share, task_slots
+from arrears.session import default_settings, share, task_slots
 from arrears.sources.workspace import cached
 
 BINS = {"tree": 64, "forest": 32}
@@ -35,6 +35,8 @@ _TREES_PER_GROVE = 25
 # No task adds up one grove's counts from more than this many others.
 _FAN_IN = 256
 _PAYLOADS = "grove int, payload binary"
+# A block is one row, so Spark's limit on rows would hand a task all of its blocks at once.
+_FEW_BLOCKS_AT_ONCE = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def fit_forest(rows: DataFrame, features: Sequence[str], kind: str, settings: ForestSettings | None = None) -> Trees:
@@ -64,7 +66,7 @@ def grow_forests(fits: Sequence[Fit], sets: FittingSets, kind: str, block_rows:
     models = {fit: groves_of(fit) for fit in fits}
     groves = [grove for own in models.values() for grove in own]
     blocks, tasks = sets.blocks([fit.set_no for fit, own in models.items() for _ in own], block_rows, in_runs=True)
-    with cached(blocks):
+    with cached(blocks), default_settings(blocks.sparkSession, _FEW_BLOCKS_AT_ONCE):
         while frontiers := {no: grove.frontier() for no, grove in enumerate(groves) if len(grove.waiting)}:
             check_size(sum(len(grove.nodes) for grove in groves))
             for found in _best_splits(blocks, tasks, frontiers).to_pylist():

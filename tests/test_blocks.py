@@ -1,9 +1,13 @@
 """How fitting rows are binned, packed and dealt to tasks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from arrears.models import forest
 from arrears.models.blocks import Binning, Block, FittingSets
+from arrears.models.grove import ForestSettings
+from arrears.models.tree_search import Fit
 from tests.support import executed_plan
 
 
@@ -27,3 +31,21 @@ def test_a_task_holds_the_blocks_of_few_sets(sets, monkeypatch):
 def test_rows_are_binned_before_their_only_shuffle(sets):
     plan = executed_plan(sets.blocks(range(8))[0])
     assert plan.count("Exchange") == 1 and "MapInArrow" in plan.split("Exchange")[1]
+
+
+def test_a_growing_tree_gets_the_blocks_of_a_task_a_few_at_a_time(spark, monkeypatch):
+    batch_bytes, best_splits = [], forest._best_splits
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    def watched(blocks, *others):
+        batch_bytes.extend(row.bytes for row in blocks.mapInArrow(sizes, "bytes bigint").collect())
+        return best_splits(blocks, *others)
+
+    monkeypatch.setattr(forest, "_best_splits", watched)
+    monkeypatch.setattr("arrears.models.blocks.task_slots", lambda spark: 1)
+    rows = spark.range(300_000).selectExpr("0 AS set_no", "id", "0 AS label", "array_repeat(0D, 42) AS vector")
+    binning = Binning(tuple(map(str, range(42))), np.tile([0.0, np.inf], (42, 1)), rows=300_000, defaults=0)
+    forest.grow_forests([Fit(0, ForestSettings(max_depth=1))], FittingSets(rows, [binning]), "tree")
+    assert sum(batch_bytes) > 15e6 and max(batch_bytes) < 6e6
