@@ -12,7 +12,7 @@ _FIRST_ROOM_BYTES = 64 << 20
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long lists as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
     values = vectors.flatten()
     if values.null_count or vectors.null_count:
         raise ValueError("Features must not be missing; clean the rows or apply zero_fill first")

@@ -333,7 +333,8 @@ class _Shortlist:
     def __init__(self, queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, tolerance: float):
         self._widening = (1 + tolerance) ** 2
         self._bound = np.minimum(radius, _ENDLESS) ** 2 * (1 + _SLACK)
-        self._queries, self._points, self._k = np.column_stack([_tame(queries), np.ones(len(queries))]), points, k
+        self._queries, self._points, self._k = np.ones((len(queries), queries.shape[1] + 1)), points, k
+        queries.clip(-_LARGEST, _LARGEST, out=self._queries[:, :-1])
         self._best, self._held = np.full((len(queries), 2 * k), np.inf), np.zeros(len(queries), int)
         self._found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))]
         self._unchecked = 0

@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from arrears.functions.arrow import stacked, to_vectors
+from arrears.functions.arrow import stacked, to_matrix, to_vectors
 from arrears.functions.geometry import nearest_in_tile
 from arrears.models.blocks import Binning, Block
 from arrears.models.grove import ForestSettings, Grove, count_labels
@@ -65,6 +65,13 @@ def test_a_stacked_matrix_outgrows_its_first_room(monkeypatch):
     assert stacked(map(to_vectors, np.split(matrix, [0, 3, 4, 50]))).tolist() == matrix.tolist()
 
 
+def test_the_vectors_of_gathered_visitors_are_read_without_a_copy():
+    points = np.arange(30.0).reshape(10, 3)
+    [asking] = neighbors._gathered(iter([pa.record_batch({"vector": to_vectors(points)})[2:]]))
+    matrix = to_matrix(asking["vector"])
+    assert np.shares_memory(matrix, points) and matrix.tolist() == points[2:].tolist()
+
+
 def test_splits_of_a_wide_level_are_chosen_in_little_memory():
     bins = np.random.default_rng(0).integers(0, 64, (42, 20_000), dtype=np.uint8)
     block = Block(bins, (bins.sum(axis=0) > 42 * 31.5).astype(np.uint8), np.arange(20_000, dtype=np.uint64))
