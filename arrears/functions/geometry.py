@@ -276,20 +276,21 @@ class Leaves:
             self._cells = self._cells.enclosed(self._cells.extents(points, leaves))
 
     def nearest(
-        self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, tolerance: float
+        self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, tolerance: float, k: int | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's k nearest eligible points within its radius, as (query, point, distance) by query and rank.
 
         Distances that are equal, up to a relative ``tolerance``, go to the earlier point. A query scans its own leaf,
         and then those that its narrowed radius still reaches. Only the pairs that this shortlists are measured exactly.
         """
-        step, found = max(min(_NEIGHBORS_AT_ONCE // self._k, _VISITS_AT_ONCE >> self._cells.depth), 1), []
+        k = k or self._k
+        step, found = max(min(_NEIGHBORS_AT_ONCE // k, _VISITS_AT_ONCE >> self._cells.depth), 1), []
         for chunk in _chunks(len(queries), step):
-            query, point = self._shortlisted(queries[chunk], radius[chunk], is_eligible, tolerance)
+            query, point = self._shortlisted(queries[chunk], radius[chunk], is_eligible, tolerance, k)
             query += chunk.start
             distance = self._distances(queries, query, point)
             order = np.argsort(tiers(query, distance, tolerance) * len(self._points) + point)
-            order = order[(ranks(query[order]) < self._k) & (distance <= radius[query])[order]]
+            order = order[(ranks(query[order]) < k) & (distance <= radius[query])[order]]
             found.append((query[order], point[order], distance[order]))
         return tuple(np.concatenate(column) for column in zip(*found))
 
@@ -297,9 +298,9 @@ class Leaves:
         return np.concatenate([self._cells.locate(points[chunk]) for chunk in _chunks(len(points))])
 
     def _shortlisted(
-        self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, tolerance: float
+        self, queries: np.ndarray, radius: np.ndarray, is_eligible: np.ndarray, tolerance: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        shortlist = _Shortlist(queries, radius, self._points, self._k, tolerance)
+        shortlist = _Shortlist(queries, radius, self._points, k, tolerance)
         is_seen = np.zeros((2**self._cells.depth, len(queries)), bool)
 
         def visit(leaf: int, rows: np.ndarray) -> None:

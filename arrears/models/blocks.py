@@ -28,6 +28,8 @@ _BLOCKS_PER_TASK = 32
 _BATCHES_PER_SENDING = 16
 # Equal rows that would fill more than this share of a block are spread over several.
 _MOST_ALIKE = 1 / 16
+# Each further set that a row is counted for adds about this share of work, so shared blocks are cut smaller.
+_WORK_PER_FURTHER_SET = 0.15
 
 
 class Block(NamedTuple):
@@ -66,36 +68,50 @@ class Binning:
         return self.edges[feature, np.where(cut == UNSPLIT, 0, cut)]
 
 
+class Part(NamedTuple):
+    """Rows that belong to the same fitting sets, which have the same bins."""
+
+    set_nos: Sequence[int]
+    rows: int
+    defaults: int
+
+
 @dataclass(frozen=True)
 class FittingSets:
-    """Rows of (set_no, id, label, vector), and the binning of each set."""
+    """Rows of (set_no, id, label, vector), and the binning of each set.
+
+    Where sets overlap, ``distinct`` has each row once, with the number of one of the ``parts`` as its set_no.
+    """
 
     rows: DataFrame
     binnings: Sequence[Binning]
+    distinct: DataFrame | None = None
+    parts: Mapping[int, Part] | None = None
 
     @classmethod
     def single(cls, rows: DataFrame, features: Sequence[str], bins: int) -> "FittingSets":
-        return cls._counted(rows.withColumn("set_no", F.lit(0)), [(features, feature_quantiles(rows))], bins)
+        layouts, rows = [(features, feature_quantiles(rows))], rows.withColumn("set_no", F.lit(0))
+        return cls(rows, _binnings(_counted(rows, [[0]]), layouts, bins))
 
     @classmethod
     def of_folds(cls, datasets: Sequence[Folds], bins: int) -> "FittingSets":
         """The fitting sets of all datasets, numbered through. Those of one dataset share its bins."""
-        tables, layouts = [], []
+        tables, pieces, layouts, sets_of_part = [], [], [], []
         for folds, quantiles in zip(datasets, concurrently(datasets[0].rows.sparkSession, _quantiles, datasets)):
-            tables.append(folds.fitting(range(folds.count + 1)).withColumn("set_no", F.col("set_no") + len(layouts)))
-            layouts += [(folds.features, quantiles)] * (folds.count + 1)
-        return cls._counted(reduce(DataFrame.unionByName, tables), layouts, bins)
-
-    @classmethod
-    def _counted(cls, rows: DataFrame, layouts: Sequence[tuple[Sequence[str], np.ndarray]], bins: int) -> "FittingSets":
-        sizes = sorted(rows.groupBy("set_no").agg(F.count("*"), F.sum("label")).collect())
-        if len(sizes) < len(layouts):
-            raise ValueError("There are too few rows: a fitting set is empty")
-        pairs = zip(layouts, sizes)
-        return cls(rows, [Binning(tuple(names), _edges(values, bins), *size[1:]) for (names, values), size in pairs])
+            own = range(len(layouts), len(layouts) + folds.count + 1)
+            tables.append(_numbered_from(own.start, folds.fitting(range(len(own)))))
+            layouts += [(folds.features, quantiles)] * len(own)
+            pieces.append(_numbered_from(len(sets_of_part), folds.held_out()))
+            sets_of_part += [[no for no in own if no != lacking] for lacking in own[:-1]]
+            if folds.synthetic is not None:
+                pieces.append(_numbered_from(len(sets_of_part), folds.synthetic))
+                sets_of_part += [[no] for no in own]
+        rows, distinct = (reduce(DataFrame.unionByName, own) for own in (tables, pieces))
+        parts = _counted(distinct, sets_of_part)
+        return cls(rows, _binnings(parts, layouts, bins), distinct, parts)
 
     def blocks(
-        self, set_of_unit: Sequence[int], block_rows: int = BLOCK_ROWS, in_runs: bool = False
+        self, set_of_unit: Sequence[int], block_rows: int = BLOCK_ROWS, in_runs: bool = False, shared: bool = False
     ) -> tuple[DataFrame, int]:
         """The blocks as (units, bins, labels, keys), and the number of tasks that they are dealt to.
 
@@ -103,13 +119,20 @@ class FittingSets:
         cluster, each is copied into lanes that take its units in turn. Rows are binned before their only shuffle, and
         a task gets consecutive blocks, so that it has sums to report for few sets. Sums over blocks are exact, so no
         model depends on how they are cut or dealt. With ``in_runs``, rows that are equal once binned lie together.
+        With ``shared``, a row of several sets lies in one block, which lists the units of all of them.
         """
-        slots, units = task_slots(self.rows.sparkSession), _units_by_set(set_of_unit)
-        counts = {set_no: math.ceil(self.binnings[set_no].rows / block_rows) for set_no in units}
+        source, parts = self.rows, {no: Part([no], own.rows, own.defaults) for no, own in enumerate(self.binnings)}
+        if shared and self.parts:
+            source, parts = self.distinct, self.parts
+        slots, by_set, units, counts, edges = task_slots(source.sparkSession), _units_by_set(set_of_unit), {}, {}, {}
+        for no, part in parts.items():
+            if served := [set_no for set_no in part.set_nos if set_no in by_set]:
+                units[no] = [unit for set_no in served for unit in by_set[set_no]]
+                counts[no] = math.ceil(part.rows * (1 + _WORK_PER_FURTHER_SET * (len(served) - 1)) / block_rows)
+                edges[no] = self.binnings[served[0]].edges
         firsts, total = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist())), sum(counts.values())
         lanes = min(*map(len, units.values()), math.ceil(_BLOCKS_PER_SLOT * slots / total))
         tasks = min(total * lanes, slots * math.ceil(total / (slots * _BLOCKS_PER_TASK)))
-        edges = {set_no: self.binnings[set_no].edges for set_no in units}
         layouts = {no: np.dtype([("key", np.uint64), ("bytes", np.uint8, (1 + len(edges[no]),))]) for no in units}
 
         def binned(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
@@ -144,7 +167,7 @@ class FittingSets:
             )
 
         blocks = (
-            self.rows.where(F.col("set_no").isin(list(units)))
+            source.where(F.col("set_no").isin(list(units)))
             .selectExpr("set_no", "label", "vector", "xxhash64(id) AS key")
             .mapInArrow(send, PARCELS)
             .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
@@ -156,6 +179,29 @@ class FittingSets:
         return blocks, tasks
 
 
+def _numbered_from(first: int, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(f"set_no + {first} AS set_no", "id", "label", "vector")
+
+
+def _counted(rows: DataFrame, sets_of_part: Sequence[Sequence[int]]) -> dict[int, Part]:
+    """The parts that have any rows, by ascending number."""
+    counts = rows.groupBy("set_no").agg(F.count("*"), F.expr("coalesce(sum(label), 0)"))
+    sizes = {no: size for no, *size in counts.collect()}
+    return {no: Part(set_nos, *sizes[no]) for no, set_nos in enumerate(sets_of_part) if no in sizes}
+
+
+def _binnings(
+    parts: Mapping[int, Part], layouts: Sequence[tuple[Sequence[str], np.ndarray]], bins: int
+) -> list[Binning]:
+    binnings = []
+    for set_no, (names, quantiles) in enumerate(layouts):
+        sizes = [(part.rows, part.defaults) for part in parts.values() if set_no in part.set_nos]
+        if not sizes:
+            raise ValueError("There are too few rows: a fitting set is empty")
+        binnings.append(Binning(tuple(names), _edges(quantiles, bins), *map(sum, zip(*sizes))))
+    return binnings
+
+
 def _fingerprints(records: np.ndarray) -> np.ndarray:
     """A hash of each record's label and bins."""
     words = np.zeros((len(records), math.ceil(records["bytes"].shape[1] / 8)), np.uint64)

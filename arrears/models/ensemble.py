@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix
+from arrears.models.branches import SHALLOW, Branch, leaf_codes
 from arrears.session import share
 from arrears.sources.tables import small_table
 
@@ -116,11 +117,15 @@ class Trees:
         """The scores for these sums of leaf values over so many trees."""
         return np.exp(-np.logaddexp(0, -totals)) if self.kind == "boosting" else totals / trees
 
-    def leaf_values(self, tree_no: int, height: int, matrix: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row reaches in one tree."""
-        node, row_starts = self.roots[tree_no], np.arange(len(matrix)) * matrix.shape[1]
+    def leaf_values(self, tree_no: int, height: int, columns: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row reaches in one tree, given the values by feature and row."""
+        node, leaves = self.roots[tree_no], []
+        if height <= SHALLOW:
+            codes = leaf_codes(self._branch(node, leaves), columns)
+            return self.value[leaves].take(codes)
+        row = np.arange(columns.shape[1])
         for _ in range(height):
-            goes_right = matrix.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
+            goes_right = columns.take(self.feature.take(node) * np.intp(len(row)) + row) > self.threshold.take(node)
             node = self.children.take(2 * node + goes_right).astype(np.intp)
         return self.value.take(node)
 
@@ -176,6 +181,14 @@ class Trees:
                     impurity double, prediction int"""
         return small_table(spark, rows, schema)
 
+    def _branch(self, node: int, leaves: list[int]) -> Branch:
+        """The tree below a node. Its leaves are added to the list and have their places there as codes."""
+        left, right = self.children[node].tolist()
+        if left == node:
+            leaves.append(node)
+            return len(leaves) - 1
+        return self.feature[node], self.threshold[node], self._branch(left, leaves), self._branch(right, leaves)
+
     def _levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The (tree numbers, nodes) that can be reached at each depth."""
         trees, nodes = np.arange(len(self.roots)), self.roots
@@ -188,27 +201,29 @@ class Trees:
 class Panel:
     """Candidates that are scored together, each a model and how many of its leading trees to use.
 
-    A tree that several models have in the same place is walked once.
+    A tree that several models have in the same place is walked once, and equal models are added up once.
     """
 
     def __init__(self, candidates: Sequence[tuple[Trees, int]]):
-        self._models = list({id(model): model for model, _ in candidates}.values())
-        model_nos = {id(model): no for no, model in enumerate(self._models)}
+        distinct, model_nos = {}, {}
+        for model in {id(model): model for model, _ in candidates}.values():
+            model_nos[id(model)], _ = distinct.setdefault((model.kind, *model.outlines()), (len(distinct), model))
+        self._models = [model for _, model in distinct.values()]
         by_place = [defaultdict(list) for _ in range(max(trees for _, trees in candidates))]
         self._complete = defaultdict(list)
         for no, (model, trees) in enumerate(candidates):
             self._complete[trees].append((no, model_nos[id(model)]))
-        for no, model in enumerate(self._models):
-            for sharing, outline in zip(by_place, model.outlines()):
+        for no, (_, *outlines) in enumerate(distinct):
+            for sharing, outline in zip(by_place, outlines):
                 sharing[outline].append(no)
         self._sharing = [[(height, nos) for (height, _), nos in sharing.items()] for sharing in by_place]
 
     def scores(self, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each candidate's number with its scores for a batch of rows."""
-        totals, matrix = np.zeros((len(self._models), len(matrix))), np.ascontiguousarray(matrix)
+        totals, columns = np.zeros((len(self._models), len(matrix))), np.ascontiguousarray(matrix.T)
         for tree_no, sharing in enumerate(self._sharing):
             for height, model_nos in sharing:
-                values = self._models[model_nos[0]].leaf_values(tree_no, height, matrix)
+                values = self._models[model_nos[0]].leaf_values(tree_no, height, columns)
                 for no in model_nos:
                     totals[no] += values
             for candidate_no, no in self._complete[tree_no + 1]:

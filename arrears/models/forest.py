@@ -6,7 +6,8 @@ candidates, where MLlib would rebin and reread the rows for each model.
 
 Growth is greedy from the top, so a shallower tree, or one that needs more rows to split, is a pruning of the
 largest one, and a smaller forest is the start of a larger one. A search therefore grows only one model per
-fold, impurity and leaf size, and derives all other candidates from it.
+fold, impurity and leaf size, and derives all other candidates from it. The folds of shallow trees also share the blocks
+of their real rows, so such a row is binned and drawn once, and counted once for a node that they have in common.
 """
 
 import math
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.models.blocks import BLOCK_ROWS, Block, FittingSets
+from arrears.models.branches import SHALLOW
 from arrears.models.ensemble import Trees, check_size
-from arrears.models.grove import SPLIT, ForestSettings, Frontier, Grove, count_labels, finished_trees
+from arrears.models.grove import SPLIT, ForestSettings, Frontier, Grove, count_labels, finished_trees, narrowed
 from arrears.models.tree_search import Fit, search_trees
 from arrears.models.tuning import Candidate, Folds, Search
 from arrears.session import default_settings, share, task_slots
@@ -65,7 +67,10 @@ def grow_forests(fits: Sequence[Fit], sets: FittingSets, kind: str, block_rows:
 
     models = {fit: groves_of(fit) for fit in fits}
     groves = [grove for own in models.values() for grove in own]
-    blocks, tasks = sets.blocks([fit.set_no for fit, own in models.items() for _ in own], block_rows, in_runs=True)
+    set_of_grove = [fit.set_no for fit, own in models.items() for _ in own]
+    # Deep trees of different folds share few nodes, and have too many for a task to count several folds at once.
+    is_shallow = all(fit.settings.max_depth <= SHALLOW for fit in fits)
+    blocks, tasks = sets.blocks(set_of_grove, block_rows, in_runs=True, shared=is_shallow)
     with cached(blocks), default_settings(blocks.sparkSession, _FEW_BLOCKS_AT_ONCE):
         while frontiers := {no: grove.frontier() for no, grove in enumerate(groves) if len(grove.waiting)}:
             check_size(sum(len(grove.nodes) for grove in groves))
@@ -97,7 +102,7 @@ def _best_splits(blocks: DataFrame, tasks: int, frontiers: Mapping[int, Frontier
             yield no, sum(parts, np.uint64(0)).reshape(shape)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from (_payloads([(no, _narrowed(counts))]) for no, counts in added(batches))
+        yield from (_payloads([(no, narrowed(counts))]) for no, counts in added(batches))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _payloads((no, shared.value[no].best_splits(counts)) for no, counts in added(batches))
@@ -114,10 +119,6 @@ def _best_splits(blocks: DataFrame, tasks: int, frontiers: Mapping[int, Frontier
         shared.destroy()
 
 
-def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(counts.max()))
-
-
 def _payloads(arrays: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
     """One row per grove with the bytes of its array."""
     rows = {no: array.tobytes() for no, array in arrays}

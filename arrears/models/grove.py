@@ -7,13 +7,14 @@ the path to it. So a tree is the same under any partitioning, and the top of a d
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
 from arrears.functions.draws import poisson_counts, redrawn
 from arrears.models.blocks import UNSPLIT, Binning, Block
+from arrears.models.branches import SHALLOW, Branch, leaf_codes
 from arrears.models.ensemble import Trees
 
 UNLIMITED_DEPTH = 2**31 - 1
@@ -44,7 +45,8 @@ class ForestSettings:
             raise ValueError("Trees need a number, depth and leaf size of at least 1, and Gini or entropy as impurity")
 
 
-class Sapling(NamedTuple):
+@dataclass(frozen=True)
+class Sapling:
     """One tree of a ``Frontier``, with its nodes and slots numbered from 0."""
 
     draw_no: int | None
@@ -62,18 +64,58 @@ class Sapling(NamedTuple):
         arrays = self.feature, self.cut, self.left, self.slots, self.tried
         return self.width, *(array.tobytes() for array in arrays)
 
+    def slot_identities(self) -> list[object]:
+        """Likewise for each slot: the splits on its way and its tried features. A deep tree's are all unique."""
+        if self.height > SHALLOW:
+            return [object() for _ in self.tried]
+        paths = {0: ()}
+        for node, (*split, left) in enumerate(zip(self.feature.tolist(), self.cut.tolist(), self.left.tolist())):
+            if left != node:
+                paths[left], paths[left + 1] = (*paths[node], *split, 0), (*paths[node], *split, 1)
+        opened = np.flatnonzero(self.slots >= 0).tolist()
+        return [(paths[node], *tried) for node, tried in zip(opened, self.tried.tolist())]
+
+    def only(self, slots: Sequence[int]) -> "Sapling":
+        """The same tree with just these of its slots."""
+        renumbered = np.full(len(self.tried) + 1, -1)
+        renumbered[slots] = np.arange(len(slots))
+        return replace(self, slots=renumbered[self.slots], tried=self.tried[slots])
+
     def count(self, bins: np.ndarray, row: np.ndarray, label: np.ndarray, weight: np.ndarray, sums: np.ndarray) -> None:
-        """Add the drawn rows of a block to the ``sums`` by tried feature, label, slot and bin."""
-        node, starts = 0, self.feature * np.intp(bins.shape[1])
-        for _ in range(self.height):
-            node = self.left.take(node) + (bins.take(starts.take(node) + row) > self.cut.take(node))
-        slot = self.slots.take(node)
+        """Add the drawn rows of a block to the ``sums`` by tried feature, slot, label and bin."""
+        slot = self._slots_of(bins, row)
         if slot.min(initial=0) < 0:
             is_open = np.flatnonzero(slot >= 0)
             slot, row, label, weight = (column.take(is_open) for column in (slot, row, label, weight))
-        cell = (label * len(self.tried) + slot) * self.width
-        for own, starts in zip(sums.reshape(len(sums), -1), self.tried.T * np.intp(bins.shape[1])):
-            np.add.at(own, cell + bins.take(starts.take(slot) + row), weight)
+        cell = (slot.astype(np.min_scalar_type(sums[0].size)) * 2 + label) * self.width
+        if len(self.tried) == 1:
+            columns = (bins[feature].take(row) for feature in self.tried[0])
+        else:
+            slot, starts = slot.astype(np.intp, copy=False), self.tried.T * np.intp(bins.shape[1])
+            columns = (bins.take(own.take(slot) + row) for own in starts)
+        for own, column in zip(sums, columns):
+            np.add.at(own.reshape(-1), cell + column, weight)
+
+    def _slots_of(self, bins: np.ndarray, row: np.ndarray) -> np.ndarray:
+        if self.height <= SHALLOW:
+            return leaf_codes(self._branches, bins).view(np.int8).take(row)
+        node, starts = 0, self.feature * np.intp(bins.shape[1])
+        for _ in range(self.height):
+            node = self.left.take(node) + (bins.take(starts.take(node) + row) > self.cut.take(node))
+        return self.slots.take(node)
+
+    @cached_property
+    def _branches(self) -> Branch:
+        """The splits that lead to any slot, with the slots as codes."""
+        feature, cut, left, codes = (own.tolist() for own in (self.feature, self.cut, self.left, self.slots % 256))
+
+        def below(node: int) -> Branch:
+            if left[node] == node:
+                return codes[node]
+            sides = below(left[node]), below(left[node] + 1)
+            return sides[0] if sides[0] == sides[1] else (feature[node], cut[node], *sides)
+
+        return below(0)
 
 
 @dataclass(frozen=True)
@@ -108,7 +150,7 @@ class Frontier:
             slots, own_slots = self.slots[nodes[is_open]], np.where(is_open, is_open.cumsum() - 1, -1)
             splits = self.feature[nodes], self.cut[nodes], nodes.searchsorted(self.left[nodes])
             draw_no = self.draw_nos[tree] if self.draw_nos else None
-            yield slots, Sapling(draw_no, self.height, self.width, *splits, own_slots, self.tried[slots])
+            yield slots, Sapling(draw_no, self.height, int(self.width), *splits, own_slots, self.tried[slots])
 
     def best_splits(self, counts: np.ndarray) -> np.ndarray:
         """From the counts of all rows, each slot's best split, the first among equals. A gain of 0 means none."""
@@ -137,36 +179,66 @@ class Frontier:
         return every - (each[0] + each[1])
 
 
+class _Tally:
+    """The counts of trees that see the same sample. A node that several of them have is counted once.
+
+    ``sums`` go by tried feature, place, label and bin, and ``places`` has those of each tree's slots.
+    """
+
+    def __init__(self, saplings: Sequence[Sapling]):
+        by_tree, by_slot, self.places, self._counted = {}, {}, [], []
+        for sapling in saplings:
+            if (identity := sapling.identity) not in by_tree:
+                first = len(by_slot)
+                by_tree[identity] = [by_slot.setdefault(own, len(by_slot)) for own in sapling.slot_identities()]
+                if new := [slot for slot, place in enumerate(by_tree[identity]) if place >= first]:
+                    self._counted.append((sapling.only(new), slice(first, len(by_slot))))
+            self.places.append(by_tree[identity])
+        # A task has a few dozen blocks, whose draws are far too few to overflow.
+        self.sums = np.zeros((saplings[0].tried.shape[1], len(by_slot), 2, saplings[0].width), np.uint32)
+
+    def add(self, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
+        row = np.flatnonzero(weights > 0)
+        label, weight = labels.take(row), weights.take(row)
+        for sapling, places in self._counted:
+            sapling.count(bins, row, label, weight, self.sums[:, places])
+
+
 def count_labels(frontiers: Mapping[int, Frontier], blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each frontier's counts over blocks of their common fitting set.
+    """Each frontier's counts over blocks that all of them learn from.
 
-    Models that differ only in their settings draw the same samples and often grow the same trees, the more so the
-    more rows there are. Each sample is drawn once, and each distinct tree is counted once. A run of equal rows
-    walks a tree as one row with the sum of their draws.
+    Models that differ only in their settings or their fold draw the same samples and often grow the same nodes, the
+    more so the more rows there are. Each sample is drawn once, and each distinct node is counted once. A run of equal
+    rows walks a tree as one row with the sum of their draws.
     """
-    by_draw, parts = defaultdict(dict), defaultdict(list)
+    by_draw, parts = defaultdict(list), defaultdict(list)
     for no, frontier in frontiers.items():
         for slots, sapling in frontier.saplings():
-            alike, identity = by_draw[sapling.draw_no], sapling.identity
-            if identity not in alike:
-                alike[identity] = sapling, np.zeros((sapling.tried.shape[1], 2, len(slots), sapling.width), np.int64)
-            parts[no].append((slots, alike[identity][1]))
+            by_draw[sapling.draw_no].append((no, slots, sapling))
+    tallies = {draw_no: _Tally([sapling for *_, sapling in trees]) for draw_no, trees in by_draw.items()}
+    for draw_no, tally in tallies.items():
+        for (no, slots, _), places in zip(by_draw.pop(draw_no), tally.places):
+            parts[no].append((slots, tally.sums, places))
     for block in blocks:
         ends = block.run_ends()
-        bins, labels = block.bins.take(ends, axis=1), block.labels.take(ends).astype(np.intp)
-        run = ends.searchsorted(np.arange(len(block.labels)))
-        for draw_no, alike in by_draw.items():
-            draws = None if draw_no is None else poisson_counts(redrawn(block.keys, draw_no))
-            weights = np.bincount(run, draws)
-            row = np.flatnonzero(weights > 0)
-            label, weight = labels.take(row), weights.take(row).astype(np.int64)
-            for sapling, sums in alike.values():
-                sapling.count(bins, row, label, weight, sums)
+        bins, labels = block.bins.take(ends, axis=1), block.labels.take(ends)
+        others = np.delete(np.arange(len(block.labels)), ends)
+        keys, run = block.keys.take(np.append(ends, others)), ends.searchsorted(others)
+        for draw_no, tally in tallies.items():
+            draws = np.ones(len(keys)) if draw_no is None else poisson_counts(redrawn(keys, draw_no))
+            weights = draws[: len(ends)].astype(np.uint32)
+            np.add.at(weights, run, draws[len(ends) :].astype(np.uint32))
+            tally.add(bins, labels, weights)
     for no, frontier in frontiers.items():
-        counts = np.empty(frontier.shape, np.min_scalar_type(max(sums.max() for _, sums in parts[no])))
-        for slots, sums in parts[no]:
-            counts[:, slots] = sums.transpose(1, 2, 0, 3)
-        yield no, counts
+        counts = np.empty(frontier.shape, np.uint32)
+        for slots, sums, places in parts[no]:
+            counts[:, slots] = sums.take(places, axis=1).transpose(2, 1, 0, 3)
+        yield no, narrowed(counts)
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max()), copy=False)
 
 
 class Grove:

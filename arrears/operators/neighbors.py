@@ -41,6 +41,8 @@ _MOST_VISITS_PER_TILE_ROW = 8
 _VISITORS_AT_ONCE = 10_000
 _ROWS_PER_ARRIVAL = 2_000
 _QUERIES_PER_MERGE = 2_048
+# A search that serves several subsets at once looks for this many times k rows.
+_JOINT_SURPLUS = 2
 # Rows arrive in the order of one number: the tile, then these many bits for the lane, and these many for the turn.
 # The tile's own rows have turn 0.
 _LANE_BITS, _TURN_BITS = 28, 8
@@ -269,8 +271,13 @@ class _Search:
         subsets, vectors = asking["subsets"].combine_chunks(), to_matrix(asking["vector"])
         subset, asker = subsets.flatten().to_numpy(), subsets.value_parent_indices().to_numpy()
         parts = [(np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0))]
-        for subset_no in np.unique(subset) if tile.leaves else ():
-            own = np.flatnonzero(subset == subset_no)
+        is_open = np.full(len(subset), tile.leaves is not None)
+        if tile.leaves and self.reach >= EXACT and not self.tolerance and len(subset) > _JOINT_SURPLUS * len(asking):
+            for settled, finds in self._search_jointly(vectors, subset, asker, radius, tile):
+                is_open[settled] = False
+                parts.append(finds)
+        for subset_no in np.unique(subset[is_open]):
+            own = np.flatnonzero(is_open & (subset == subset_no))
             settings = tile.is_in(subset_no), self.tolerance
             query, point, distance = tile.leaves.nearest(vectors[asker[own]], radius[own], *settings)
             parts.append((own[query], point, distance))
@@ -283,6 +290,30 @@ class _Search:
         finds = subset[search], distance, *(column.combine_chunks() for column in details.columns)
         return {name: to_lists(values, counts) for name, values in zip(self._find_columns, finds)}, narrowed
 
+    def _search_jointly(
+        self, vectors: np.ndarray, subset: np.ndarray, asker: np.ndarray, radius: np.ndarray, tile: _Tile
+    ) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+        """Per subset, the searches that one wider search of the whole tile settles, and their finds.
+
+        A query's nearest rows of a subset are the first of that subset among its nearest of all. That list is long
+        enough if it has k of them, or leaves out nothing within the radius.
+        """
+        wanted, widest = _JOINT_SURPLUS * self.k, np.zeros(len(vectors))
+        np.maximum.at(widest, asker, radius)
+        query, point, distance = tile.leaves.nearest(vectors, widest, np.ones(len(tile.details), bool), 0.0, wanted)
+        points, distances = np.zeros((len(vectors), wanted), int), np.full((len(vectors), wanted), np.nan)
+        places = query, ranks(query)
+        points[places], distances[places] = point, distance
+        for subset_no in np.unique(subset):
+            own = np.flatnonzero(subset == subset_no)
+            point, distance = points[asker[own]], distances[asker[own]]
+            is_near = distance <= radius[own, None]
+            is_found = is_near & tile.is_in(subset_no)[point]
+            rank_no = is_found.cumsum(axis=1)
+            is_settled = (rank_no[:, -1] >= self.k) | ~is_near[:, -1]
+            kept = np.nonzero(is_found & (rank_no <= self.k) & is_settled[:, None])
+            yield own[is_settled], (own[kept[0]], point[kept], distance[kept])
+
 
 def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
     """Sorted batches as short runs of one meeting and side: its number, whether they are visitors, and the rows."""

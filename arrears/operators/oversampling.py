@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.arrow import to_matrix, to_vectors
 from arrears.functions.draws import choice, uniform
-from arrears.functions.sql import literal_array, lookup, quoted
+from arrears.functions.sql import array, literal_array, lookup, quoted
 from arrears.operators.neighbors import EXACT, neighbor_lists
 from arrears.operators.ordering import shuffled_positions
 from arrears.operators.rows import with_vector
@@ -22,6 +22,8 @@ NEIGHBORS = 5
 SEED = 42
 
 _DRAWS_PER_TASK = 100_000
+# For much wider vectors Spark generates a method too long for the JVM to compile, and a trip to NumPy costs less.
+_MOST_FEATURES_IN_SQL = 16
 
 
 class Shortfall(NamedTuple):
@@ -124,7 +126,8 @@ def _rarer_rows(sets: DataFrame, needs: dict[int, Shortfall]) -> DataFrame:
     """The rows that have the rarer label of some set, with their ``subsets`` narrowed to those sets."""
     rarer_in = [F.array(*(F.lit(no) for no, need in needs.items() if need.label == label)) for label in (0, 1)]
     own = F.when(F.col("label") == 0, rarer_in[0]).when(F.col("label") == 1, rarer_in[1]).cast("array<int>")
-    return sets.select(F.array_intersect("subsets", own).alias("subsets"), "id", "vector").where("size(subsets) > 0")
+    rarer = sets.where(F.col("label").isin(sorted({need.label for need in needs.values()})))
+    return rarer.select(F.array_intersect("subsets", own).alias("subsets"), "id", "vector").where("size(subsets) > 0")
 
 
 def _draws(sets: DataFrame, needs: dict[int, Shortfall], seed: int) -> DataFrame:
@@ -146,6 +149,9 @@ def _draws(sets: DataFrame, needs: dict[int, Shortfall], seed: int) -> DataFrame
 
 
 def _interpolated(types: Sequence[str]) -> Column:
+    """The point at ``gap`` on the way from ``vector`` to ``neighbor``, with each value put back into its type."""
+    if len(types) <= _MOST_FEATURES_IN_SQL:
+        return F.expr(array(_interpolated_value(no, kind) for no, kind in enumerate(types))).cast("array<double>")
     is_flag, is_integer = np.array(types) == "boolean", np.char.endswith(types, "int")
 
     @F.arrow_udf("array<double>")
@@ -155,3 +161,10 @@ def _interpolated(types: Sequence[str]) -> Column:
         return to_vectors(np.where(is_flag, values != 0, np.where(is_integer, np.trunc(values), values)))
 
     return between("vector", "neighbor", "gap")
+
+
+def _interpolated_value(no: int, kind: str) -> str:
+    value = f"get(vector, {no}) + gap * (get(neighbor, {no}) - get(vector, {no}))"
+    if kind == "boolean":
+        return f"double({value} != 0)"
+    return f"double(bigint({value}))" if kind.endswith("int") else value
