Line dedup: compare copied stretches whole, not passage by passage

Symptom: The line dedup query (deduplicated_lines) shuffled over six times the bytes that it read.
Evidence: On 0.10 GB its largest exchange held 5.2 million rows (245 MB), one for every 51-word passage of text that may recur.
Fix: A stretch of passages that an earlier row has word for word is settled as one span; only the other stretches are still compared by passage. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 836 -> 766 s, shuffle 3.53 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 257 -> 136 MB; at 6 GB of input CPU 5722 -> 4853 s, shuffle 43.99 -> 30.07 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.20 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 0.6 GB of input CPU 495 -> 460 s, shuffle 1.35 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.72 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 155 -> 101 MB.

@@ -8,13 +8,10 @@ per task to its group. Only digests and offsets take part in that; the texts are
 import re
 import unicodedata
 from bisect import bisect_left
-from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from arrears.functions.sql import quoted
 from arrears.llm.documents import ROW_KEY, text_function
 from arrears.llm.groups import with_salt
-from arrears.llm.passages import candidate_passages
+from arrears.llm.passages import KNOWN_REPEAT, candidate_passages
+from arrears.llm.task_repeats import with_task_repeats
 from arrears.session import default_settings
 from arrears.sources.workspace import materialize
 
@@ -91,23 +89,12 @@ def _repeated_spans(units: DataFrame) -> DataFrame:
 
 def _repeats(units: DataFrame) -> DataFrame:
     """The units that aren't the earliest with their digest."""
-    order = [F.asc_nulls_last(name) for name in ("rank", "doc_id", "text_hash", "start")]
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest, first_place = pa.array([b""]), 0
-        for batch in filter(len, batches):
-            digests, places = pa.concat_arrays([digest, batch["digest"]]), np.append(first_place, batch["place"])
-            is_new = np.append(True, pc.not_equal(digests[1:], digests[:-1]).to_numpy(False))
-            first_places = places[is_new][is_new.cumsum() - 1]
-            digest, first_place = digests[-1:], first_places[-1]
-            yield batch.drop_columns("place").append_column("is_repeat", pa.array((places != first_places)[1:]))
-
-    place = F.xxhash64("doc_id", "text_hash", "start")
-    in_task = units.sortWithinPartitions("digest", *order).withColumn("place", place)
-    marked = in_task.mapInArrow(mark, units.withColumn("is_repeat", F.lit(False)).schema.toNullable())
+    order, place = units.drop("digest", "end").columns, units.drop("rank", "digest", "end").columns
+    is_known = F.col("is_repeat") | (F.col("digest") == KNOWN_REPEAT)
+    marked = with_task_repeats(units, order, place).withColumn("is_repeat", is_known)
     # Known repeats have nothing to compete for, and are scattered so as to burden no one task.
-    laned = with_salt(marked, "doc_id, text_hash, start").withColumn("salt", F.expr("IF(is_repeat, salt, -1)"))
-    standing = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*order))
+    laned = with_salt(marked, ", ".join(place)).withColumn("salt", F.expr("IF(is_repeat, salt, -1)"))
+    standing = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*map(F.asc_nulls_last, order)))
     return laned.withColumn("standing", standing).where("is_repeat OR standing > 1")
 
 

@@ -3,6 +3,9 @@
 A passage's anchor is the least hash of its shorter runs of words (winnowing; Schleimer, Wilkerson and Aiken, 2003).
 A stretch of neighbouring passages has one anchor, so anchors are cheap to compare across the corpus. Equal passages
 have equal anchors, so hashing only the passages whose anchor recurs loses no repeat.
+
+Copied text falls into the same stretches as its source, except at its two ends. A stretch that an earlier row has word
+for word is a repeat as a whole, and that row stands in for it, so only the other stretches are compared by passage.
 """
 
 import sys
@@ -24,16 +27,21 @@ from arrears.functions.draws import redrawn
 from arrears.llm.characters import code_points
 from arrears.llm.documents import SLICE_BYTES, TEXT, ranges, slice_bounds, text_function
 from arrears.llm.groups import with_salt
+from arrears.llm.task_repeats import with_task_repeats
 from arrears.session import share
 from arrears.sources.workspace import broadcast_if_small
 
 PASSAGE_WORDS = 51
+# In place of the digest of a span that is already known to occur earlier.
+KNOWN_REPEAT = b""
 
 # The minimum of 32 neighbouring hashes is found by doubling its reach.
 _REACHES = (1, 2, 4, 8, 16)
 _ANCHOR_WORDS = PASSAGE_WORDS - sum(_REACHES)
 _PLACE_FACTORS = np.full(_ANCHOR_WORDS, 0x9E3779B97F4A7C15, np.uint64).cumprod()
-_STRETCHES = pa.list_(pa.struct({"anchor": pa.int64(), "first": pa.int64(), "length": pa.int64()}))
+_STRETCHES = pa.list_(
+    pa.struct({"anchor": pa.int64(), "digest": pa.binary(), "first": pa.int64(), "length": pa.int64()})
+)
 _OTHER, _LETTER, _MARK = range(3)
 
 
@@ -50,7 +58,8 @@ class _Words(NamedTuple):
 def candidate_passages(places: DataFrame, min_chars: int) -> DataFrame:
     """A row with ``digest``, ``start`` and ``end`` in place of the ``text`` for each passage that may recur.
 
-    ``places`` has a ``doc_id`` and a ``text_hash`` too. Passages of fewer than ``min_chars`` characters are left out.
+    The other columns of ``places`` order the rows, and all but ``rank`` tell them apart. Stretches that an earlier row
+    has are given whole, as a ``KNOWN_REPEAT``. Passages of fewer than ``min_chars`` characters are left out.
     """
     keys, classes = places.drop("text").schema, share(places.sparkSession, _classes())
     schema = StructType([*keys, *StructType.fromDDL("digest binary, start int, `end` int")]).toNullable()
@@ -59,27 +68,40 @@ def candidate_passages(places: DataFrame, min_chars: int) -> DataFrame:
         for batch in batches:
             for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 rows = batch[start:end]
-                text, *found = _passages(_words(rows["text"], classes.value), rows["stretches"], min_chars)
-                yield pa.record_batch([*rows.select(keys.names).take(text).columns, *found], schema.names)
-
-    owned = places.withColumn("owner", F.xxhash64("doc_id", "text_hash"))
-    found = text_function(lambda texts: _stretches(texts, classes.value), _STRETCHES)
-    recurring = _recurring(owned.select("owner", F.inline_outer(found)).where("anchor IS NOT NULL"))
-    by_owner = recurring.groupBy("owner").agg(F.expr("sort_array(collect_set(first << 32 | length)) AS stretches"))
-    chosen = owned.join(broadcast_if_small(by_owner), "owner")
-    return chosen.selectExpr(*keys.names, f"{TEXT} AS text", "stretches").mapInArrow(expand, schema)
-
-
-def _recurring(stretches: DataFrame) -> DataFrame:
-    """The stretches that share their anchor with another, or are long enough to hold one passage twice.
-
-    They are counted by anchor and salt, and only one of each salt meets the others, so no anchor burdens one task.
+                words = _words(rows["text"], classes.value)
+                for text, *found in (_passages(words, rows["undecided"]), _copied_spans(words, rows["copied"])):
+                    yield pa.record_batch([*rows.select(keys.names).take(text).columns, *found], schema.names)
+
+    row_keys = places.drop("rank", "text").columns
+    owner = F.struct(*row_keys).alias("owner")
+    found = text_function(lambda texts: _stretches(texts, classes.value, min_chars), _STRETCHES)
+    stretches = places.select(*keys.names, F.inline_outer(found)).where("anchor IS NOT NULL")
+    recurring = _recurring(stretches, keys.names, row_keys).withColumn("stretch", F.expr("first << 32 | length"))
+    by_owner = recurring.groupBy(owner).agg(
+        F.expr("sort_array(collect_set(stretch) FILTER (WHERE is_repeat)) AS copied"),
+        F.expr("sort_array(collect_set(stretch) FILTER (WHERE NOT is_repeat)) AS undecided"),
+    )
+    chosen = places.select("*", owner).join(broadcast_if_small(by_owner), "owner")
+    return chosen.selectExpr(*keys.names, f"{TEXT} AS text", "copied", "undecided").mapInArrow(expand, schema)
+
+
+def _recurring(stretches: DataFrame, order: list[str], row_keys: list[str]) -> DataFrame:
+    """The stretches that an earlier row has, as ``is_repeat``, and those of the rest whose passages may recur.
+
+    The latter share their anchor with another of the rest, or are long enough to hold one passage twice. They are
+    counted by anchor and salt, and only one of each salt meets the others, so no anchor burdens one task.
     """
-    lane = Window.partitionBy("anchor", "salt").orderBy("owner", "first")
-    has_company = F.count("*").over(lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > 1
-    counted = with_salt(stretches, "owner, first").withColumns({"shared": has_company, "no": F.row_number().over(lane)})
-    met = counted.withColumn("salt", F.expr("IF(no = 1, -1, salt)")).withColumn("met", has_company)
-    return met.where(f"shared OR met OR length > {PASSAGE_WORDS}")
+    # Equal stretches get one salt, except for the repeats that their own task has settled.
+    spread_by = f"digest, IF(is_repeat, xxhash64({', '.join(row_keys)}), 0)"
+    laned = with_salt(with_task_repeats(stretches, order, row_keys), spread_by).repartition("anchor", "salt")
+    equals = Window.partitionBy("anchor", "salt", "digest").orderBy(*map(F.asc_nulls_last, order))
+    settled = laned.withColumn("is_repeat", F.col("is_repeat") | (F.rank().over(equals) > 1))
+
+    lane, undecided = Window.partitionBy("anchor", "salt"), F.count_if(~F.col("is_repeat"))
+    has_company, so_far = undecided.over(lane) > 1, lane.orderBy("digest").rowsBetween(Window.unboundedPreceding, 0)
+    counted = settled.withColumns({"shared": has_company, "no": undecided.over(so_far)})
+    met = counted.withColumn("salt", F.expr("IF(no = 1 AND NOT is_repeat, -1, salt)")).withColumn("met", has_company)
+    return met.where(f"is_repeat OR shared OR met OR length > {PASSAGE_WORDS}")
 
 
 def _classes() -> np.ndarray:
@@ -107,8 +129,8 @@ def _words(texts: pa.Array, classes: np.ndarray) -> _Words:
     return _Words(folded, offsets, text, *((border - gaps[text] - 1).astype(np.int32) for border in (start, end)))
 
 
-def _stretches(texts: pa.Array, classes: np.ndarray) -> pa.Array:
-    """For each text, the anchor, the first word and the number of passages of each of its stretches."""
+def _stretches(texts: pa.Array, classes: np.ndarray, min_chars: int) -> pa.Array:
+    """For each text, the anchor, the digest, the first word and the number of passages of each of its stretches."""
     words = _words(texts, classes)
     if len(words.text) < PASSAGE_WORDS:
         return pa.array([[]] * len(texts), _STRETCHES)
@@ -120,26 +142,45 @@ def _stretches(texts: pa.Array, classes: np.ndarray) -> pa.Array:
         anchors = np.minimum(anchors[:-reach], anchors[reach:])
 
     passages = np.flatnonzero(words.text[: 1 - PASSAGE_WORDS] == words.text[PASSAGE_WORDS - 1 :])
+    if min_chars > PASSAGE_WORDS:
+        chars = np.append(0, (np.frombuffer(words.folded, np.uint8) & 0xC0 != 0x80).cumsum())[words.offsets]
+        passages = passages[chars[passages + PASSAGE_WORDS] - chars[passages] > min_chars]
     opening = np.flatnonzero((np.diff(passages, prepend=-2) > 1) | (anchors[passages] != anchors[passages - 1]))
     first, bounds = passages[opening], words.text.searchsorted(np.arange(len(texts) + 1))
-    columns = anchors[first], first - bounds[words.text[first]], np.diff(opening, append=len(passages))
+    length = np.diff(opening, append=len(passages))
+    digests = pa.array(_digests(words, first, length + PASSAGE_WORDS - 1), pa.binary(), size=len(first))
+    columns = anchors[first], digests, first - bounds[words.text[first]], length
     stretches = pa.StructArray.from_arrays(columns, fields=list(_STRETCHES.value_type))
     return pa.ListArray.from_arrays(first.searchsorted(bounds).astype(np.int32), stretches)
 
 
-def _passages(words: _Words, stretches: pa.Array, min_chars: int) -> tuple:
-    """The text, digest, start and end of the passages in these stretches. Equal ones that overlap count as one."""
+def _digests(words: _Words, first: np.ndarray, count: np.ndarray | int) -> Iterator[bytes]:
+    """128 bits for each run of ``count`` words."""
+    spans = map(slice, words.offsets[first].tolist(), (words.offsets[first + count] - 1).tolist())
+    return map(xxhash.xxh3_128_digest, map(words.folded.__getitem__, spans))
+
+
+def _located(words: _Words, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's stretches begin among the words of all texts, and their numbers of passages."""
     first, length = np.divmod(stretches.flatten().to_numpy(), 1 << 32)
     text = np.arange(len(stretches)).repeat(stretches.value_lengths().to_numpy())
-    first = ranges(words.text.searchsorted(text) + first, length)
-    spans = map(slice, words.offsets[first].tolist(), (words.offsets[first + PASSAGE_WORDS] - 1).tolist())
-    digests = b"".join(map(xxhash.xxh3_128_digest, map(words.folded.__getitem__, spans)))
-    halves = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+    return words.text.searchsorted(text) + first, length
+
+
+def _copied_spans(words: _Words, stretches: pa.Array) -> tuple:
+    """The text, ``KNOWN_REPEAT``, start and end of each unbroken series of these stretches."""
+    first, length = _located(words, stretches)
+    opens = first != np.roll(first + length, 1)
+    first, last = first[opens], (first + length)[np.roll(opens, -1)] + PASSAGE_WORDS - 2
+    return words.text[first], pa.repeat(KNOWN_REPEAT, len(first)), words.start[first], words.end[last]
+
+
+def _passages(words: _Words, stretches: pa.Array) -> tuple:
+    """The text, digest, start and end of the passages in these stretches. Equal ones that overlap count as one."""
+    first = ranges(*_located(words, stretches))
+    halves = np.frombuffer(b"".join(_digests(words, first, PASSAGE_WORDS)), np.uint64).reshape(-1, 2)
 
     order = halves[:, 0].argsort(kind="stable")
-    if min_chars > PASSAGE_WORDS:
-        chars = np.append(0, (np.frombuffer(words.folded, np.uint8) & 0xC0 != 0x80).cumsum())[words.offsets]
-        order = order[(chars[first + PASSAGE_WORDS] - chars[first] > min_chars)[order]]
     first, halves, opens = first[order], halves[order], np.ones(len(order), bool)
     opens[1:] = (halves[1:] != halves[:-1]).any(axis=1) | (np.diff(first) >= PASSAGE_WORDS)
     first, last = first[opens], first[np.roll(opens, -1)] + PASSAGE_WORDS - 1

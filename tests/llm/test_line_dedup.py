@@ -2,8 +2,12 @@ import random
 import re
 import unicodedata
 
+import pytest
+from pyspark.sql import functions as F
+
 from arrears.llm import queries
 from arrears.llm.line_dedup import PARAGRAPHS, remove_repeated_units
+from arrears.llm.passages import candidate_passages
 from arrears.session import default_settings
 from tests.llm.corpus import AWKWARD_ROWS, bag, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -89,3 +93,43 @@ def test_awkward_rows_stay_and_identical_ones_share_their_result(awkward_docs):
     for twins in (docs.where("doc_id = 6").repartition(count) for count in (1, 3)):
         assert bag(remove_repeated_units(twins).select("text")) == bag(twins.select("text"))
     assert remove_repeated_units(docs.limit(0)).collect() == []
+
+
+def plainly_removed(rows, min_chars=1):
+    """The spans of each (doc_id, text) that a search of all runs of 51 words, in reading order, finds again."""
+    seen, removed = set(), {}
+    for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
+        words, own, places = list(re.finditer(r"\w+", row[1] or "")), {}, set()
+        for first in range(len(words) - 50):
+            run = " ".join(word[0].lower() for word in words[first : first + 51])
+            latest, is_repeat = own.get(run, (first, run in seen))
+            own[run] = first, is_repeat or first - latest >= 51
+            if own[run][1] and len(run) >= min_chars:
+                places.update(range(words[first].start(), words[first + 50].end()))
+        seen.update(own)
+        removed[row] = sorted(places)
+    return removed
+
+
+@pytest.mark.parametrize(("min_chars", "partitions"), [(1, 1), (1, 5), (330, 3)])
+def test_copies_that_overlap_chant_or_have_twins_lose_what_a_plain_search_finds(spark, min_chars, partitions):
+    draw = random.Random(1)
+    sources = [[f"{no}{'x' * draw.randrange(6)}" for no in range(400)], ["la"] * 400, ["do", "re", "mi"] * 133]
+    rows = []
+    for no in range(60):
+        starts = [(draw.choices(sources, [6, 1, 1])[0], draw.randrange(250)) for _ in range(draw.randint(1, 3))]
+        parts = [" ".join(source[first : first + draw.choice([50, 51, 60, 150])]) for source, first in starts]
+        rows.append((no, f"own{no} " + f" and{no} ".join(parts * draw.choice([1, 1, 2]))))
+    rows += [rows[0], rows[9], (None, f"unnamed {rows[3][1]}"), (60, None), (61, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("original", F.col("text"))
+    found = remove_repeated_units(docs.repartition(partitions), sentences=None, min_chars=min_chars).collect()
+    expected = plainly_removed(rows, min_chars)
+    assert len(found) == len(rows)
+    for row in found:
+        assert [place for span in row.removed for place in range(*span)] == expected[row.doc_id, row.original]
+
+
+def test_a_copied_text_is_compared_by_passage_only_at_its_ends(spark):
+    texts = [f"{prose(60, no + 1)} {prose(3_000, 0)} {prose(60, no + 50)}" for no in range(20)]
+    places = documents(spark, texts).repartition(4).selectExpr("doc_id AS rank", "doc_id", "0L AS text_hash", "text")
+    assert candidate_passages(places, 1).count() < 3_000
