Line dedup: shuffle units with their id alone where ids are unique

Symptom: The line dedup query (deduplicated_lines) still shuffled nearly five times the bytes that it read.
Evidence: Every line, sentence run and stretch carried its id twice and a 64-bit hash of its text, which does not compress; lines and runs took 157 MB on 0.10 GB, 44 bytes a row.
Fix: The rank is left out when it is the id, and the hash when a count of the id column shows that no id repeats or is missing. Other tables keep the hash, and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 836 -> 766 s, shuffle 3.53 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 257 -> 136 MB; at 6 GB of input CPU 5722 -> 4853 s, shuffle 43.99 -> 30.07 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.20 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 0.6 GB of input CPU 495 -> 460 s, shuffle 1.35 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.72 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 155 -> 101 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from arrears.functions.sql import quoted
-from arrears.llm.documents import ROW_KEY, text_function
+from arrears.llm.documents import text_function
 from arrears.llm.groups import with_salt
 from arrears.llm.passages import KNOWN_REPEAT, candidate_passages
 from arrears.llm.task_repeats import with_task_repeats
@@ -63,9 +63,11 @@ def remove_repeated_units(
     """
     patterns = re.compile(separator), sentences and re.compile(sentences)
     find_units = partial(_units, *patterns, max(min_chars, 1))
-    places = docs.selectExpr(f"{rank} AS rank", "doc_id", "xxhash64(string(text)) AS text_hash", "text")
+    row_keys = _row_keys(docs)
+    order = row_keys if rank == "doc_id" else {"rank": rank, **row_keys}
+    places = docs.selectExpr(*(f"{value} AS {name}" for name, value in order.items()), "text")
     found = text_function(lambda texts: pa.array(map(find_units, texts.to_pylist()), _UNITS), _UNITS)
-    units = places.select("rank", "doc_id", "text_hash", F.inline_outer(found)).where("digest IS NOT NULL")
+    units = places.select(*order, F.inline_outer(found)).where("digest IS NOT NULL")
     with default_settings(docs.sparkSession, _FREE_SHUFFLES_AT_ONCE):
         spans = _repeated_spans(candidate_passages(places, min_chars)).union(_repeated_spans(units))
     removals = spans.groupBy("row_key").agg(F.expr("sort_array(flatten(collect_list(spans))) AS spans"))
@@ -74,17 +76,25 @@ def remove_repeated_units(
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_without, texts.to_pylist(), spans), _CUT)
 
-    joined = docs.selectExpr(f"{ROW_KEY} AS row_key", "struct(*) AS row").join(removals, "row_key", "left")
+    row_key = f"concat_ws(':', {', '.join(row_keys.values())}) AS row_key"
+    joined = docs.selectExpr(row_key, "struct(*) AS row").join(removals, "row_key", "left")
     result = joined.withColumn("cut", cut(F.expr("nvl2(spans, make_valid_utf8(string(row.text)), NULL)"), "spans"))
     columns = {name: f"row.{quoted(name)}" for name in docs.drop("removed").columns}
     return result.selectExpr(*(columns | {"text": "coalesce(cut.text, row.text) AS text"}).values(), "cut.removed")
 
 
+def _row_keys(docs: DataFrame) -> dict[str, str]:
+    """The expressions that tell rows apart, by name. Every unit carries them, so ids stand alone where they can."""
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return {"doc_id": "doc_id"}
+    return {"doc_id": "doc_id", "text_hash": "xxhash64(string(text))"}
+
+
 def _repeated_spans(units: DataFrame) -> DataFrame:
     """The stored ``spans`` of the repeats of each ``row_key``, each with its start in the upper 32 bits."""
-    by_row = _repeats(units).groupBy("doc_id", "text_hash")
-    spans = by_row.agg(F.expr("collect_set(bigint(start) << 32 | `end`) AS spans"))
-    return materialize(spans.select(F.concat_ws(":", "doc_id", "text_hash").alias("row_key"), "spans"))
+    row_keys = units.drop("rank", "digest", "start", "end").columns
+    spans = _repeats(units).groupBy(*row_keys).agg(F.expr("collect_set(bigint(start) << 32 | `end`) AS spans"))
+    return materialize(spans.select(F.concat_ws(":", *row_keys).alias("row_key"), "spans"))
 
 
 def _repeats(units: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from arrears.llm import queries
+from arrears.llm import line_dedup, queries
 from arrears.llm.line_dedup import PARAGRAPHS, remove_repeated_units
 from arrears.llm.passages import candidate_passages
 from arrears.session import default_settings
@@ -133,3 +133,16 @@ def test_a_copied_text_is_compared_by_passage_only_at_its_ends(spark):
     texts = [f"{prose(60, no + 1)} {prose(3_000, 0)} {prose(60, no + 50)}" for no in range(20)]
     places = documents(spark, texts).repartition(4).selectExpr("doc_id AS rank", "doc_id", "0L AS text_hash", "text")
     assert candidate_passages(places, 1).count() < 3_000
+
+
+@pytest.mark.parametrize(
+    ("ids", "keys"),
+    [(["a", "b"], ["doc_id"]), (["a", "a"], ["doc_id", "text_hash"]), (["", None], ["doc_id", "text_hash"])],
+)
+def test_units_carry_the_hash_of_their_text_only_if_ids_repeat_or_are_missing(spark, monkeypatch, ids, keys):
+    carried, repeats = [], line_dedup._repeats
+    monkeypatch.setattr(line_dedup, "_repeats", lambda units: carried.append(units.columns) or repeats(units))
+    docs = spark.createDataFrame(list(zip(ids, ["Home\none", "Home\ntwo"])), "doc_id string, text string")
+    texts = sorted(row.text for row in remove_repeated_units(docs).collect())
+    assert texts in (["Home\none", "two"], ["Home\ntwo", "one"])
+    assert carried == [[*keys, "digest", "start", "end"]] * 2
