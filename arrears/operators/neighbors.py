@@ -4,6 +4,7 @@
 2. The pool is cut into tiles of bounded size that are compact in space.
 3. Each query searches the tile it lies in. The k-th distance found there bounds its search radius.
 4. It is then sent to just those other tiles whose rows' box comes within this radius, and the finds are merged.
+   If there is no such tile, its finds are final and aren't shuffled.
 
 Tiles with many visitors are searched by several tasks, so neither side has a hot key. A task holds one tile while
 its visitors stream past. The two-step plan follows Lu et al., "Efficient processing of k nearest neighbor joins using
@@ -113,11 +114,12 @@ def neighbor_lists(
     queries = queries.withColumns({"tile": tile, "query_no": F.monotonically_increasing_id()})
     at_home = materialize(queries.observe(first, F.expr("count(*) AS visits")))
     found = search.first_visit(at_home, pool, first.get["visits"])
-    if search.tiles > len(cells):
-        found = materialize(found.observe(later, F.expr("coalesce(sum(size(tiles)), 0) AS visits")))
-        further = search.later_visits(found, pool, later.get["visits"])
-        found = further.unionByName(found.select(*map(quoted, further.columns)))
-    return search.merged(found, pool)
+    if search.tiles == len(cells):
+        return search.merged(found, pool)
+    found = materialize(found.observe(later, F.expr("coalesce(sum(size(tiles)), 0) AS visits")))
+    further = search.later_visits(found, pool, later.get["visits"])
+    pending = found.where("size(tiles) > 0").select(*map(quoted, further.columns))
+    return search.merged(further.unionByName(pending), pool, settled=found.where("size(tiles) = 0"))
 
 
 class _Tile:
@@ -189,8 +191,11 @@ class _Search:
         queries = first.selectExpr(*carried, "explode(tiles) AS tile")
         return self._meet(queries, pool, visits, visit, _declared(first, self.query_columns))
 
-    def merged(self, found: DataFrame, pool: DataFrame) -> DataFrame:
-        """Per query and subset, the k best of what all its visits have ``found``."""
+    def merged(self, found: DataFrame, pool: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+        """Per query and subset, the k best of what all its visits have ``found``.
+
+        Queries that their first visit has ``settled`` have nothing to gather, and are listed where they lie.
+        """
 
         def merge(visits: pa.Table) -> pa.Table:
             finds = pa.table({name: pc.list_flatten(visits[name]) for name in self._find_columns})
@@ -210,11 +215,17 @@ class _Search:
             lists = lists.append_column("subset_no", finds["subset_no"].take(order[starts]))
             return lists.append_column("found", to_lists(entries, np.diff(starts, append=len(order))))
 
+        def merge_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _QUERIES_PER_MERGE):
+                    yield from merge(pa.table(batch[start : start + _QUERIES_PER_MERGE])).to_batches()
+
         found_type = f"array<struct<distance double, {_declared(pool, self.neighbor_columns)}>>"
         schema = f"{_declared(found, self.query_columns)}, subset_no int, found {found_type}"
-        columns = map(quoted, [*self.query_columns, *self._find_columns])
+        columns = [quoted(name) for name in (*self.query_columns, *self._find_columns)]
         bundled = found.selectExpr(*columns, f"query_no DIV {_QUERIES_PER_MERGE} AS bundle")
-        return bundled.groupBy("bundle").applyInArrow(merge, schema)
+        lists = bundled.groupBy("bundle").applyInArrow(merge, schema)
+        return lists if settled is None else lists.union(settled.select(*columns).mapInArrow(merge_in_place, schema))
 
     @property
     def _find_columns(self) -> list[str]:
